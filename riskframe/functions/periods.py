@@ -15,6 +15,8 @@ SPANISH_MONTHS = (
     "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre",
 )
 
+_MONTH_NUMBERS = {name: number for number, name in enumerate(ENGLISH_MONTHS, start=1)}
+
 
 def period_year(period: ColumnOrName) -> Column:
     """The period divided by 100, rounded down."""
@@ -59,9 +61,10 @@ def period_from_text(text: ColumnOrName) -> Column:
     The day is never looked at, so a wrong day such as 31-FEB-18 still gives its month.
     """
     text = column(text)
-    month = F.nullif(F.find_in_set(F.substring(text, 4, 3), F.lit(",".join(ENGLISH_MONTHS))), F.lit(0))
-    has_year = F.substring(text, 8, 1).between("0", "9") & F.substring(text, 9, 1).between("0", "9")
-    return F.when(has_year, (F.substring(text, 8, 2).try_cast("int") + 2000) * 100 + month)
+    month = F.try_element_at(constant(_MONTH_NUMBERS, "map<string,int>"), F.substring(text, 4, 3))
+    # The digits around the year rule out what a cast would forgive at either end: signs and white space.
+    year_00 = F.concat(F.lit("20"), F.rpad(F.substring(text, 8, 2), 2, "?"), F.lit("00")).try_cast("int")
+    return month + year_00
 
 
 def period_label(period: ColumnOrName, prefix: str = "") -> Column:

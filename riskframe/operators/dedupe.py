@@ -33,8 +33,8 @@ def last_per_key(df: DataFrame, keys: Names, order_by: Names) -> DataFrame:
     return top_per_key(df, keys, order, 1, "__place").drop("__place")
 
 
-def first_with_maximum(df: DataFrame, keys: Names, order_by: Names, value: str) -> DataFrame:
-    """The first row of each key, with ``value`` replaced by the key's greatest. NaN counts as null.
+def first_with_maximum(df: DataFrame, keys: Names, order_by: Names, value: str, within: Names = ()) -> DataFrame:
+    """The first row of each key ``within`` each group, with ``value`` replaced by their greatest. NaN is null.
 
     Rows with a null in their key are reduced too, but as they are not known to describe the same thing,
     the first keeps its own value.
@@ -42,7 +42,7 @@ def first_with_maximum(df: DataFrame, keys: Names, order_by: Names, value: str)
     keys = names(keys)
     reduced = (
         null_nans(df, value)
-        .groupBy(*map(quoted, keys))
+        .groupBy(*map(quoted, [*names(within), *keys]))
         .agg(F.min_by(F.struct("*"), sort_key(names(order_by))).alias("__first"), F.max(quoted(value)).alias("__max"))
         .select("__first.*", "__max")
     )

@@ -19,7 +19,6 @@ from riskframe.operators.cells import HAS_VALUE, VALUE, cell_text, column_name,
 from riskframe.operators.joins import lookup
 from riskframe.operators.profile import DEFAULT_TOP_VALUES, most_frequent
 from riskframe.operators.series import Series
-from riskframe.operators.skew import find_hot_keys
 from riskframe.workspace import materialize
 
 # The names that nulls and folded values take as categories.
@@ -143,7 +142,7 @@ def _translate(df: DataFrame, mapping: DataFrame, probes: Mapping[str, tuple[str
         old, new = f"__old_{i}", f"__new_{i}"
         table = mapping.where(F.col("column_name") == source).selectExpr(f"old AS {old}", f"new AS {new}")
         if source in too_large:
-            rows = lookup(rows.withColumn(old, text), table, old, row_key, hot=find_hot_keys(df.select(text.alias(old)), [old]))
+            rows = lookup(rows.withColumn(old, text), table, old, row_key, like=df.select(text.alias(old)))
         else:
             rows = rows.withColumn(old, text).join(F.broadcast(table), old, "left")
         results[name] = F.col(new)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.expressions import Names, column, names, quoted
 from riskframe.operators.dedupe import first_per_key
-from riskframe.operators.skew import HotKeys, find_hot_keys, key_hash
+from riskframe.operators.skew import find_hot_keys, key_hash
 
 _SALT = "__salt"
 _KEY = "__key"
@@ -24,7 +24,7 @@ def lookup(
     spread_by: Names,
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     *,
-    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or few, per key. Neither side needs to be small.
@@ -33,12 +33,12 @@ def lookup(
     key's table rows are copied to each part. This also works where adaptive skew handling does not, namely
     against an aggregated table. Spark still broadcasts the table if it measures it to be small.
 
-    ``hot`` spares the search for hot keys, for example when a cheaper table has the same distribution.
+    Where ``rows`` is costly to compute, hot keys can be sought in a table ``like`` it, such as its raw source.
     Null keys match nothing, unless ``null_safe``.
     """
     on = names(on)
     columns = rows.columns + ([name for name in table.columns if name not in on] if how in ("left", "inner") else [])
-    hot = find_hot_keys(rows, on) if hot is None else hot
+    hot = find_hot_keys(rows if like is None else like, on)
     join_on = on
     if hot:
         rows = rows.withColumn(_SALT, F.pmod(key_hash(names(spread_by)), hot.parts(on)).cast("int"))
@@ -60,6 +60,7 @@ def fallback_lookup(
     *,
     matched_by: str = "matched_by",
     recover_keys: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach at most one table row to each row, matching on the first of its keys that is not null.
 
@@ -68,6 +69,7 @@ def fallback_lookup(
     the table column that matched. With ``recover_keys``, a row's null keys are filled from its match.
 
     The table is indexed under all its keys at once, so this is one equi-join however many keys there are.
+    ``spread_by`` and ``like`` are those of ``lookup``.
     """
     found_keys = {own: f"__found_{i}" for i, own in enumerate(keys)} if recover_keys else {}
     entries = [F.struct(F.lit(name).alias("__kind"), column(name).cast("string").alias("__value")) for name in keys.values()]
@@ -77,13 +79,12 @@ def fallback_lookup(
         .withColumns({matched_by: F.col("__kind")} | {slot: column(keys[own]) for own, slot in found_keys.items()})
         .drop(*keys.values())
     )
-    probes = rows.withColumns(
-        {
-            "__kind": F.coalesce(*[F.when(column(own).isNotNull(), other) for own, other in keys.items()]),
-            "__value": F.coalesce(*[column(own).cast("string") for own in keys]),
-        }
-    )
-    matched = lookup(probes, index, ["__kind", "__value"], spread_by)
+    probe = {
+        "__kind": F.coalesce(*[F.when(column(own).isNotNull(), other) for own, other in keys.items()]),
+        "__value": F.coalesce(*[column(own).cast("string") for own in keys]),
+    }
+    like = rows if like is None else like
+    matched = lookup(rows.withColumns(probe), index, list(probe), spread_by, like=like.withColumns(probe))
     recovered = {own: F.coalesce(column(own), F.col(slot)) for own, slot in found_keys.items()}
     return matched.withColumns(recovered).drop("__kind", "__value", *found_keys.values())
 

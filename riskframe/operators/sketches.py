@@ -29,20 +29,20 @@ def approx_distinct_profile(df: DataFrame, columns: Names | None = None, precisi
     return estimated.selectExpr("column_name", "n_values", "least(estimate, n_values) AS n_distinct")
 
 
-def approx_quartiles(df: DataFrame, columns: Names | None = None, rank_error: float = 0.001) -> DataFrame:
-    """Per numeric column: exact count and extremes, and values that rank within ``rank_error`` of the quartiles."""
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-    accuracy = math.ceil(2 / rank_error)
+def approx_quartiles(df: DataFrame, columns: Names | None = None, sketch_size: int = 8192) -> DataFrame:
+    """Per numeric column: exact count and extremes, and values of the column that rank close to its quartiles.
 
-    def measures(value: str) -> str:
-        return (
-            f"count({value}) AS n_values, double(min({value})) AS min_value, double(max({value})) AS max_value, "
-            f"percentile_approx(double({value}), array({shares}), {accuracy}) AS quartiles"
-        )
-
-    estimated = aggregate_each(df, numeric_columns(df) if columns is None else names(columns), measures)
-    quartiles = [f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)]
-    return estimated.selectExpr("column_name", "n_values", "min_value", *quartiles, "max_value")
+    A KLL sketch of the default size misses a rank by 0.014% of the rows as its standard error, so 0.1% is safe.
+    """
+    shares = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
+    columns = numeric_columns(df) if columns is None else names(columns)
+    quantiles = f"kll_sketch_get_quantile_double(sketch, array({', '.join(f'{share}D' for share in shares.values())}))"
+    return (
+        aggregate_each(df, columns, lambda value: f"kll_sketch_agg_double(double({value}), {sketch_size}) AS sketch")
+        .selectExpr("column_name", "sketch", "kll_sketch_get_n_double(sketch) AS n_values")
+        .selectExpr("column_name", "n_values", f"if(n_values = 0, NULL, {quantiles}) AS found")
+        .selectExpr("column_name", "n_values", *[f"found[{i}] AS {name}" for i, name in enumerate(shares)])
+    )
 
 
 def heavy_hitters(df: DataFrame, columns: Names | None = None, share: float = 0.01) -> DataFrame:

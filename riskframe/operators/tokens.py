@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.expressions import Names, column, constant, distinct_names, names, quoted
@@ -63,12 +65,6 @@ def count_tokens(df: DataFrame, vocabulary: DataFrame, fields: Names, row_key: s
     return _tally(tokenized.withColumns(kept), fields)
 
 
-def total_tokens(fields: Names) -> Column:
-    """From ``count_tokens``, the sum of all a row's counts; 0 if it has none."""
-    totals = [f"coalesce(aggregate(map_values({quoted(field)}), 0, (total, n) -> total + n), 0)" for field in names(fields)]
-    return F.expr(" + ".join(totals))
-
-
 def token_lists(counted: DataFrame, fields: Names, keep: Names) -> DataFrame:
     """From ``count_tokens``, one row per row and ``field_name`` with the arrays ``tokens`` and ``token_counts``."""
     keep = names(keep)
@@ -88,20 +84,34 @@ def token_columns(vocabulary: DataFrame, fields: Names, max_per_field: int = MAX
     return layout
 
 
-def widen(counted: DataFrame, vocabulary: DataFrame, layout: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Replace the maps of ``count_tokens`` by the count columns of ``token_columns``; null for null text.
+def widen_tokens(
+    df: DataFrame, vocabulary: DataFrame, layout: Mapping[str, Mapping[str, str]], row_key: str, total: str | None = None
+) -> DataFrame:
+    """Replace each text field by the count columns that ``token_columns`` laid out; they are null for null text.
 
     A vocabulary grows with the data, but a row cannot grow without end. Where a field has more tokens than
-    columns, the counts of the others stay in the map ``<field>_more_tokens``, so nothing is lost.
+    columns, the counts of the others go into the map ``<field>_more_tokens``, so nothing is lost.
+    ``total`` names an extra column for the sum of all a row's counts.
     """
     n_tokens = dict(vocabulary.groupBy("field_name").agg(F.count("vocabulary_no")).collect())
-    flat = []
-    for field, columns in layout.items():
-        counts = quoted(field)
-        flat += [f"if({counts} IS NULL, NULL, coalesce({counts}['{token}'], 0)) AS {quoted(name)}" for token, name in columns.items()]
-        if n_tokens.get(field, 0) > len(columns):
-            flat.append(f"map_filter({counts}, (token, n) -> NOT {_among(list(columns))}) AS {quoted(f'{field}_more_tokens')}")
-    return counted.selectExpr("*", *flat).drop(*layout)
+    overflow = {f"{field}_more_tokens": field for field in layout if n_tokens.get(field, 0) > len(layout[field])}
+    for name, field in overflow.items():
+        others = vocabulary.where(F.col("field_name") == field).where(f"NOT {_among(list(layout[field]))}")
+        df = count_tokens(df.withColumn(name, column(field)), others.withColumn("field_name", F.lit(name)), name, row_key)
+
+    counts = {field: f"__counts_{i}" for i, field in enumerate(layout) if layout[field]}
+    for field, slot in counts.items():
+        vectorizer = CountVectorizerModel.from_vocabulary(list(layout[field]), inputCol="__tokens", outputCol=slot)
+        vectors = vectorizer.transform(df.withColumn("__tokens", tokenize(F.coalesce(column(field), F.lit("")))))
+        dense = F.when(column(field).isNotNull(), vector_to_array(F.col(slot)).cast("array<int>"))
+        df = vectors.withColumn(slot, dense).drop("__tokens")
+
+    flat = [f"{slot}[{i}] AS {quoted(name)}" for field, slot in counts.items() for i, name in enumerate(layout[field].values())]
+    if total:
+        parts = [*counts.values(), *[f"map_values({quoted(name)})" for name in overflow]]
+        sums = [f"coalesce(aggregate({part}, 0, (so_far, n) -> so_far + n), 0)" for part in parts]
+        flat.append(f"{' + '.join(sums) or 0} AS {quoted(total)}")
+    return df.selectExpr("*", *flat).drop(*layout, *counts.values())
 
 
 def _among(tokens: Sequence[str]) -> str:

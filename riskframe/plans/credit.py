@@ -65,9 +65,10 @@ def debt_snapshots(policies: DataFrame, persons: DataFrame, reports: DataFrame)
     The reports are rearranged into one row per customer and booking month that they can serve. So the policies
     take part in a single join, and a customer's rows never multiply with that customer's reports.
     """
-    owners = persons.selectExpr("id_persona AS id_unico", "cuc").dropna().distinct()
+    owners = persons.selectExpr("id_persona AS id_unico", "cuc").dropna()
     monthly = settled_reports(reports.select("report_id", "id_unico", "periodo", "saldo_sbs"))
-    offers = lookup(owners, monthly, "id_unico", "cuc", "inner").withColumn("age", F.explode(F.lit(list(SNAPSHOT_OFFSETS))))
+    owned = lookup(owners.distinct(), monthly, "id_unico", "cuc", "inner", like=owners)
+    offers = owned.withColumn("age", F.explode(F.lit(list(SNAPSHOT_OFFSETS))))
     snapshots = offers.groupBy("cuc", shift_period("periodo", F.col("age")).alias("periodo")).agg(
         *[F.expr(f"max_by(saldo_sbs, if(age = {age}, report_id, NULL)) AS saldo_{age}") for age in SNAPSHOT_OFFSETS]
     )

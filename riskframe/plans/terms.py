@@ -46,13 +46,20 @@ def with_term_months(policies: DataFrame, rules: TermRules = TermRules()) -> Dat
     return dated.withColumn("duracion", F.coalesce(month_index(cancelled) - month_index("perini"), F.lit(12)))
 
 
+def _is_annual() -> Column:
+    return F.col("perfin") == F.col("perini") + 100
+
+
+def _has_premium(rules: TermRules) -> Column:
+    return (F.col("prima_emitida") > rules.min_premium) & ~F.isnan("prima_emitida")
+
+
 def rejection_reason(rules: TermRules = TermRules()) -> Column:
     """Why a row of ``with_term_months`` is no term: bad_dates, not_annual or low_premium. Null if it is one."""
-    has_premium = F.coalesce(nan_to_null("prima_emitida") > rules.min_premium, F.lit(False))
     return (
         F.when(F.expr("perini IS NULL OR perfin IS NULL"), "bad_dates")
-        .when(F.expr("perfin != perini + 100"), "not_annual")
-        .when(~has_premium, "low_premium")
+        .when(~_is_annual(), "not_annual")
+        .when(~F.coalesce(_has_premium(rules), F.lit(False)), "low_premium")
     )
 
 
@@ -62,7 +69,7 @@ def clean_terms(policies: DataFrame, rules: TermRules = TermRules()) -> DataFram
     The amount that is modelled is the reserve, so it becomes ``mto_siniestro``, with 0 for none. The amount
     paid so far moves to ``mto_siniestro_pagado``.
     """
-    return with_modelled_amount(with_term_months(policies, rules).where(rejection_reason(rules).isNull()))
+    return with_modelled_amount(with_term_months(policies, rules).where(_has_premium(rules) & _is_annual()))
 
 
 def with_modelled_amount(policies: DataFrame) -> DataFrame:
@@ -76,15 +83,15 @@ def first_statements(policies: DataFrame) -> DataFrame:
     return first_per_key(policies, TERM_KEY, "row_id")
 
 
-def with_vehicles(terms: DataFrame, vehicles: DataFrame) -> DataFrame:
+def with_vehicles(terms: DataFrame, vehicles: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Attach register details by plate or, only where the plate is null, by engine number.
 
     Of several register rows the earliest wins. Doors and seats become numbers, and ``auto_diff`` is how far
-    the sum insured lies below the price when new.
+    the sum insured lies below the price when new. Placeholder plates are sought in ``like``, as in ``lookup``.
     """
     register = rename(vehicles, {"row_id": "vehicle_row_id"})
     register = register.withColumns({name: parse_double(name) for name in ("puertas", "asientos")})
-    matched = fallback_lookup(terms, register, VEHICLE_KEYS, prefer="vehicle_row_id", spread_by="row_id")
+    matched = fallback_lookup(terms, register, VEHICLE_KEYS, prefer="vehicle_row_id", spread_by="row_id", like=like)
     return matched.withColumn("auto_diff", nan_to_null("valor_auto_nuevo") - nan_to_null("sumaseg"))
 
 
@@ -97,9 +104,9 @@ def intake_outcomes(policies: DataFrame, vehicles: DataFrame, rules: TermRules =
     judged = with_term_months(null_missing(policies), rules).withColumn("reason", rejection_reason(rules))
     terms = first_statements(judged.where("reason IS NULL")).select("row_id", *VEHICLE_KEYS)
     register = null_missing(vehicles.selectExpr("row_id AS vehicle_row_id", *VEHICLE_KEYS.values()))
-    found = fallback_lookup(terms, register, VEHICLE_KEYS, prefer="vehicle_row_id", spread_by="row_id").selectExpr(
-        "row_id", "CASE matched_by WHEN 'placa' THEN 'by_plate' WHEN 'motor' THEN 'by_engine' ELSE 'no_vehicle' END AS found"
-    )
+    matched = fallback_lookup(terms, register, VEHICLE_KEYS, prefer="vehicle_row_id", spread_by="row_id", like=judged)
+    how = "CASE matched_by WHEN 'placa' THEN 'by_plate' WHEN 'motor' THEN 'by_engine' ELSE 'no_vehicle' END"
+    found = matched.selectExpr("row_id", f"{how} AS found")
     return judged.join(found, "row_id", "left").selectExpr(
         "row_id", "periodo", "prima_emitida", "coalesce(reason, found, 'repeated') AS outcome", "found IS NULL AS is_dropped"
     )

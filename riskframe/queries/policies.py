@@ -31,7 +31,8 @@ def clean_policy_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attach_vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each term with its register details, found by plate or, without a plate, by engine number."""
-    matched = terms.with_vehicles(terms.first_statements(_statements(spark, sf_dir)), read_table(spark, sf_dir, "vehicles"))
+    statements, vehicles = _statements(spark, sf_dir), read_table(spark, sf_dir, "vehicles")
+    matched = terms.with_vehicles(terms.first_statements(statements), vehicles, like=statements)
     details = (*schemas.VEHICLE_CATEGORIES, "anho_fab", "puertas", "asientos", "auto_diff")
     return matched.select("row_id", *terms.TERM_KEY, "vehicle_row_id", "matched_by", *details)
 

@@ -47,7 +47,7 @@ def latest_churn_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def churn_max_per_plate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each churn delivery reduced to one row per plate: its first, carrying the plate's highest probability."""
     scores = read_table(spark, sf_dir, "churn_scores").select(*_CHURN_COLUMNS)
-    return first_with_maximum(scores, ["periodo", "p_auto"], "row_id", "prob")
+    return first_with_maximum(scores, "p_auto", "row_id", "prob", within="periodo")
 
 
 def renewal_churn_worklist(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import storage
-from riskframe.expressions import constant, distinct_names
+from riskframe.expressions import constant, distinct_names, quoted
 from riskframe.functions.missing import ALL_MARKERS, STANDARD_MARKERS, markers_to_null
 from riskframe.functions.numbers import parse_as
+from riskframe.operators.cleaning import null_missing
 from riskframe.operators.joins import lookup
 from riskframe.sources.csv import GZIP_ENDING, LATIN_1, PINNED_NAMES, count_numbers
 from riskframe.sources.files import top_folder
@@ -30,6 +31,9 @@ SUMMARY_SUFFIX = "_summary.csv"
 MAX_COLUMNS = 10_000
 
 _FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
+# Counting commas is much cheaper than splitting, and settles nearly every line.
+_HAS_SURPLUS = """if(octet_length(line_text) - octet_length(replace(line_text, ',')) < size(header),
+    false, size(fields) > size(header))"""
 
 
 def split_fields(line: Column) -> Column:
@@ -44,10 +48,6 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _field(name: str, markers: Sequence[str]) -> Column:
-    return markers_to_null(F.get("fields", F.array_position("header", name).cast("int") - 1), markers)
-
-
 @dataclass(frozen=True)
 class CsvFolder:
     """The lines and headers of the data files under a folder. ``file_path`` is always relative to that folder."""
@@ -81,18 +81,18 @@ class CsvFolder:
         )
         return cls(lines.drop("block"), materialize(headers, "csv-headers"))
 
-    def records(self) -> DataFrame:
-        """Every record as ``file_path``, ``line_text``, its ``fields`` and its file's ``header``."""
-        paired = lookup(self.lines.where("line_text != ''"), self.headers, "uri", "line_no", "inner")
-        body = paired.where("line_no != header_no")
-        return body.select("file_path", "line_text", split_fields(F.col("line_text")).alias("fields"), "header")
+    def records(self, **per_file: Column) -> DataFrame:
+        """Every record as ``file_path``, ``line_text``, its ``fields`` and its file's ``header``.
+
+        ``per_file`` adds columns that are computed from the header, once per file rather than once per line.
+        """
+        paired = lookup(self.lines, self.headers.withColumns(per_file), "uri", "line_no", "inner")
+        body = paired.where("line_text != '' AND line_no != header_no")
+        return body.select("file_path", "line_text", split_fields(F.col("line_text")).alias("fields"), "header", *per_file)
 
     def surplus_lines(self) -> DataFrame:
         """``file_path`` and ``line_text`` of the records with more fields than their header. Tables leave them out."""
-        return self.records().where("size(fields) > size(header)").select("file_path", "line_text")
-
-    def _well_formed(self) -> DataFrame:
-        return self.records().where("size(fields) <= size(header)")
+        return self.records().where(_HAS_SURPLUS).select("file_path", "line_text")
 
     def column_names(self) -> list[str]:
         """All header names, ordered by their leftmost place in any file."""
@@ -111,7 +111,10 @@ class CsvFolder:
         if columns is None:
             found = self.column_names()
             columns = dict(zip(distinct_names(["file_path", *found])[1:], found, strict=True))
-        return self._well_formed().select("file_path", *[_field(header, markers).alias(name) for name, header in columns.items()])
+        wanted = constant(list(columns.values()), "array<string>")
+        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+        fields = [f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
+        return null_missing(self.records(places=places).where(f"NOT {_HAS_SURPLUS}").selectExpr("file_path", *fields), markers)
 
     def typed_table(self, types: Mapping[str, str], markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
         """Like ``text_table``, for the header names in ``types``.
@@ -145,13 +148,11 @@ class CsvFolder:
     def cells(self, markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
         """``file_path``, ``column_name`` and ``text`` of every cell, and a null cell for each name of each header."""
         names_once = F.expr("transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL))")
-        folder = replace(self, headers=self.headers.withColumn("header", names_once))
-        empty_records = folder.headers.selectExpr("file_path", "CAST(array() AS array<string>) AS fields", "header")
+        records = self.records(names=names_once).where(f"NOT {_HAS_SURPLUS}").select("file_path", "names", "fields")
         return (
-            folder._well_formed()
-            .drop("line_text")
-            .union(empty_records)
-            .selectExpr("file_path", "inline_outer(arrays_zip(header, fields)) AS (column_name, text)")
+            records.union(self.headers.selectExpr("file_path", "header", "CAST(array() AS array<string>)"))
+            .selectExpr("file_path", "fields", "posexplode_outer(names) AS (place, column_name)")
+            .selectExpr("file_path", "column_name", "get(fields, place) AS text")
             .where("column_name IS NOT NULL")
             .withColumn("text", markers_to_null("text", markers))
         )
