@@ -116,16 +116,15 @@ def fit(
     The rows come from ``prepare``. ``label`` is never null, and 0 or 1 for the binary objective.
     """
     examples = prepared.select("key", "values", column(label).cast("double").alias("label"), in_holdout.alias("in_holdout"))
-    n_fitted, n_holdout, mean = examples.selectExpr(
-        "count_if(NOT in_holdout)", "count_if(in_holdout)", "avg(if(in_holdout, NULL, label))"
-    ).first()
+    known = examples.selectExpr("if(in_holdout, NULL, label) AS y")
+    n_fitted, n_holdout, mean, varies = known.selectExpr("count(y)", "count_if(y IS NULL)", "avg(y)", "min(y) < max(y)").first()
     fitted = _arranged(examples.where("NOT in_holdout"), n_fitted, features)
     holdout = examples.where("in_holdout")
 
     model = BoostedTrees(objective, features, _base_margin(objective, mean or 0.0), [])
     curve: list[float | None] = []
     best, last = 1, None
-    with closing(_grow(fitted, model, settings, seed) if n_fitted else (0.0 for _ in count())) as more_trees:
+    with closing(_grow(fitted, model, settings, seed) if varies else (0.0 for _ in count())) as more_trees:
         while last is None and len(curve) < settings.round_limit:
             # Patience cannot run out before this round, so the rounds up to it are scored together.
             next_check = min(best + settings.patience, settings.round_limit)

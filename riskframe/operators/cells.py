@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, IntegralType, NumericType
 
 from riskframe.expressions import constant, quoted, small_table
 from riskframe.operators.cleaning import value_sql
+from riskframe.operators.skew import task_group
 
 VALUE = ("number", "whole", "text")
 HAS_VALUE = "number IS NOT NULL OR text IS NOT NULL"
@@ -72,17 +73,21 @@ def column_text(df: DataFrame, name: str) -> Column:
     return F.expr(f"string({value_sql(df, name)}{' + 0' if is_double else ''})")
 
 
-def column_list(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, so that a report also covers columns without any value."""
-    return small_table(df.sparkSession, enumerate(columns), "column_no int, column_name string")
+def for_every_column(found: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Results by ``column_no`` under their ``column_name``, with a row of nulls for each column that has none."""
+    listed = small_table(found.sparkSession, enumerate(columns), "column_no int, column_name string")
+    return listed.join(found, "column_no", "left").drop("column_no")
 
 
-def aggregate_each(df: DataFrame, columns: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
-    """One row per column, with the named aggregates that ``measures`` writes as SQL for a column's value.
+def partial_aggregates(df: DataFrame, columns: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
+    """For each ``column_no``, a bounded number of partial results for the caller to merge.
 
-    It suits aggregates of fixed size: one scan, and only one row per task is shuffled.
+    ``measures`` writes named aggregates of fixed size as SQL, given a column's value. All columns are aggregated
+    side by side in one scan, so no cell is shuffled, and no task ever merges the results of all others.
     """
     if not columns:
         raise ValueError("There are no columns to aggregate")
-    structs = ", ".join(f"struct({i} AS column_no, {measures(value_sql(df, name))})" for i, name in enumerate(columns))
-    return df.selectExpr(f"array({structs}) AS columns").selectExpr("inline(columns)").select(column_name(columns), "*")
+    structs = [f"struct({i} AS column_no, {measures(value_sql(df, name))})" for i, name in enumerate(columns)]
+    side_by_side = F.expr(f"array({', '.join(structs)}) AS columns")
+    grouped = df.selectExpr(*map(quoted, columns)).withColumn("__group", task_group()).groupBy("__group")
+    return grouped.agg(side_by_side).selectExpr("inline(columns)")

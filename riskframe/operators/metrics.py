@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.expressions import ColumnOrName, Names, column, constant, names, quoted, small_table
 from riskframe.functions.missing import nan_to_null
 from riskframe.operators.series import Series
-from riskframe.operators.skew import count_at_most
+from riskframe.operators.skew import count_at_most, task_group
 from riskframe.workspace import materialize
 
 _CLASS_SIZES = ("coalesce(sum(positives), 0) AS n_positive", "coalesce(sum(negatives), 0) AS n_negative")
@@ -60,8 +60,8 @@ def auc(df: DataFrame, positive: Column, score: ColumnOrName, by: Names = ()) ->
 def approx_auc(df: DataFrame, positive: Column, score: ColumnOrName, by: Names = (), error: float = 0.002) -> DataFrame:
     """Exact class counts, and ``auc`` within ``error`` of the exact one, from one pass of quantile sketches.
 
-    Each class is replaced by ``m`` equally heavy quantiles. That moves its distribution function by at most
-    ``1 / 2m`` plus the sketch's rank error, and the AUC by at most the sum over both classes.
+    A group of tasks replaces its rows of a class by ``m`` equally heavy quantiles. That moves the distribution
+    function by at most ``1 / 2m`` plus the sketch's rank error, and the AUC by at most the sum over both classes.
     """
     by = names(by)
     keys = [*map(quoted, by)]
@@ -69,20 +69,17 @@ def approx_auc(df: DataFrame, positive: Column, score: ColumnOrName, by: Names =
     shares = constant([(i + 0.5) / n_points for i in range(n_points)], "array<double>")
     sketched = (
         _scored(df, positive, score, by)
-        .groupBy(*keys, "is_positive")
+        .withColumn("task_group", task_group())
+        .groupBy(*keys, "is_positive", "task_group")
         .agg(F.count("*").alias("n_rows"), F.percentile_approx("score", shares, accuracy).alias("points"))
     )
     points = (
         sketched.selectExpr(*keys, "is_positive", "n_rows", "explode(points) AS score")
         .groupBy(*keys, "score")
-        .agg(
-            F.expr("count_if(is_positive) AS positives"),
-            F.expr("count_if(NOT is_positive) AS negatives"),
-            F.expr("max(if(is_positive, n_rows, 0)) AS n_positive"),
-            F.expr("max(if(is_positive, 0, n_rows)) AS n_negative"),
-        )
+        .agg(F.expr("sum(if(is_positive, n_rows, 0)) AS positives"), F.expr("sum(if(is_positive, 0, n_rows)) AS negatives"))
     )
-    sizes = [f"coalesce(max({name}), 0) AS {name}" for name in ("n_positive", "n_negative")]
+    # Every row now counts once per quantile, which leaves the AUC as it is.
+    sizes = [f"coalesce(sum({name}s), 0) div {n_points} AS n_{name}" for name in ("positive", "negative")]
     return (
         Series(points, by, "score", null_is_key=True, short=True)
         .running_sums({"negatives_so_far": F.col("negatives")})

@@ -6,7 +6,7 @@ one task. ``sketches`` has cheaper estimates for tables where even one shuffle o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from riskframe.expressions import Names, ascending, constant, names, quoted, small_table
 from riskframe.functions.numbers import plain_decimal
 from riskframe.functions.text import with_count
-from riskframe.operators.cells import HAS_VALUE, VALUE, aggregate_each, cell_text, column_list, column_name, frequencies
+from riskframe.operators.cells import HAS_VALUE, VALUE, cell_text, column_name, for_every_column, frequencies
+from riskframe.operators.cleaning import value_sql
 from riskframe.operators.columns import numeric_columns, text_columns
 from riskframe.operators.dedupe import top_per_key
 from riskframe.operators.series import Series
@@ -37,14 +38,15 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: its place from 1, the table's shape, and the number and share of missing cells."""
-    counted = aggregate_each(df, df.columns, lambda value: f"count(*) AS n_rows, count({value}) AS n_values")
-    return counted.selectExpr(
-        "column_name",
-        "column_no + 1 AS column_no",
-        f"{len(df.columns)} AS n_columns",
+    counts = ", ".join(f"count({value_sql(df, name)})" for name in df.columns)
+    counted = df.selectExpr("count(*) AS n_rows", f"array({counts}) AS counts")
+    return counted.selectExpr("n_rows", "posexplode(counts) AS (column_no, n_values)").select(
+        column_name(df.columns),
+        F.expr("column_no + 1 AS column_no"),
+        F.lit(len(df.columns)).alias("n_columns"),
         "n_rows",
-        "n_rows - n_values AS n_nulls",
-        "try_divide(n_rows - n_values, n_rows) AS null_share",
+        F.expr("n_rows - n_values AS n_nulls"),
+        F.expr("try_divide(n_rows - n_values, n_rows) AS null_share"),
     )
 
 
@@ -52,7 +54,7 @@ def distinct_profile(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """Per column: ``n_distinct``, the exact number of different values."""
     columns = _chosen(df, columns)
     counted = frequencies(df, columns).where(HAS_VALUE).groupBy("column_no").agg(F.count("*").alias("n_distinct"))
-    return _for_every_column(df, columns, counted).fillna(0)
+    return for_every_column(counted, columns).fillna(0)
 
 
 def value_counts(df: DataFrame, columns: Names, at_least: int = 1, fewer_than: int | None = None) -> DataFrame:
@@ -73,7 +75,7 @@ def top_values(df: DataFrame, columns: Names | None = None, n: int = DEFAULT_TOP
     """Per column: ``top_1`` to ``top_<n>`` as ``value (1,234)``, and empty text in the places left over."""
     columns = _chosen(df, columns)
     labels = _top_labels(frequencies(df, columns), n).drop("top_value", "top_count")
-    return _for_every_column(df, columns, labels).fillna("")
+    return for_every_column(labels, columns).fillna("")
 
 
 def categorical_domains(df: DataFrame, columns: Names | None = None, fewer_than: int = 200) -> DataFrame:
@@ -85,7 +87,7 @@ def categorical_domains(df: DataFrame, columns: Names | None = None, fewer_than:
     # A column that fills all the places is too large to be listed, so the values beyond are never needed.
     smallest = top_per_key(frequencies(df, columns).where(HAS_VALUE), "column_no", ascending(VALUE), fewer_than, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", cell_text().alias("value"))))["value"]
-    domains = _for_every_column(df, columns, smallest.groupBy("column_no").agg(in_order.alias("found")))
+    domains = for_every_column(smallest.groupBy("column_no").agg(in_order.alias("found")), columns)
     listed = F.coalesce("found", F.array().cast("array<string>"))
     sized = domains.select("column_name", F.size(listed).alias("n_distinct"), listed.alias("domain_values"))
     return sized.where(F.col("n_distinct") < fewer_than)
@@ -95,7 +97,7 @@ def numeric_summary(df: DataFrame, columns: Names | None = None, quantiles: Mapp
     """Per numeric column: count, mean, sample deviation, extremes and exact, linearly interpolated quantiles."""
     columns = numeric_columns(df) if columns is None else names(columns)
     counts = materialize(frequencies(df, columns), "frequencies")
-    return _for_every_column(df, columns, _number_statistics(counts, quantiles)).fillna(0, "n_values")
+    return for_every_column(_number_statistics(counts, quantiles), columns).fillna(0, "n_values")
 
 
 def grouped_profile(df: DataFrame, by: Names, columns: Names) -> DataFrame:
@@ -146,10 +148,6 @@ def _named(measures: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()]
 
 
-def _for_every_column(df: DataFrame, columns: Sequence[str], found: DataFrame) -> DataFrame:
-    return column_list(df, columns).join(found, "column_no", "left").drop("column_no")
-
-
 def _top_names(n: int) -> list[str]:
     return [f"top_{place}" for place in range(1, n + 1)]
 

@@ -28,8 +28,8 @@ class Series:
     """The rows of a table, grouped into series by ``keys`` and ordered by ``order_by``, nulls last.
 
     ``order_by`` should tell the rows of a series apart. Rows with a null in their key belong to no series,
-    unless ``null_is_key``. Pass ``short=True`` where no series can be long, for example with one row per
-    month, to skip the search for hot series.
+    unless ``null_is_key``. Pass ``short=True`` where no key, null or not, can have many rows, for example with
+    one row per month. Hot series are then not sought, and later steps on the same keys reuse the shuffle.
     """
 
     def __init__(self, df: DataFrame, keys: Names, order_by: Names, *, null_is_key: bool = False, short: bool = False):
@@ -158,7 +158,7 @@ class Series:
         return {name: F.when(self._is_member, value) for name, value in results.items()}
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*map(column, self.keys), F.col(_SLICE))
+        return self._across_slices() if self._short else Window.partitionBy(*map(column, self.keys), F.col(_SLICE))
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*map(column, self.keys))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.expressions import Names, names
-from riskframe.operators.cells import aggregate_each
+from riskframe.operators.cells import column_name, for_every_column, partial_aggregates
 from riskframe.operators.columns import numeric_columns, text_columns
 from riskframe.operators.profile import QUARTILES
 
@@ -20,13 +21,15 @@ def approx_distinct_profile(df: DataFrame, columns: Names | None = None, precisi
 
     The sketch has ``2 ** precision`` registers; 14 gives a standard error of 0.8%.
     """
+    columns = df.columns if columns is None else names(columns)
 
     def measures(value: str) -> str:
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {precision})"
-        return f"count({value}) AS n_values, hll_sketch_estimate({sketch}) AS estimate"
+        return f"count({value}) AS n, hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {precision}) AS sketch"
 
-    estimated = aggregate_each(df, df.columns if columns is None else names(columns), measures)
-    return estimated.selectExpr("column_name", "n_values", "least(estimate, n_values) AS n_distinct")
+    merged = partial_aggregates(df, columns, measures).groupBy("column_no").agg(
+        F.sum("n").alias("n_values"), F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS n_distinct")
+    )
+    return for_every_column(merged, columns).fillna(0)
 
 
 def approx_quartiles(df: DataFrame, columns: Names | None = None, sketch_size: int = 8192) -> DataFrame:
@@ -36,13 +39,15 @@ def approx_quartiles(df: DataFrame, columns: Names | None = None, sketch_size: i
     """
     shares = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
     columns = numeric_columns(df) if columns is None else names(columns)
-    quantiles = f"kll_sketch_get_quantile_double(sketch, array({', '.join(f'{share}D' for share in shares.values())}))"
-    return (
-        aggregate_each(df, columns, lambda value: f"kll_sketch_agg_double(double({value}), {sketch_size}) AS sketch")
-        .selectExpr("column_name", "sketch", "kll_sketch_get_n_double(sketch) AS n_values")
-        .selectExpr("column_name", "n_values", f"if(n_values = 0, NULL, {quantiles}) AS found")
-        .selectExpr("column_name", "n_values", *[f"found[{i}] AS {name}" for i, name in enumerate(shares)])
+    merged = (
+        partial_aggregates(df, columns, lambda value: f"kll_sketch_agg_double(double({value}), {sketch_size}) AS sketch")
+        .groupBy("column_no")
+        .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .where("n_values > 0")
     )
+    estimates = [f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}" for name, share in shares.items()]
+    return for_every_column(merged.selectExpr("column_no", "n_values", *estimates), columns).fillna(0, "n_values")
 
 
 def heavy_hitters(df: DataFrame, columns: Names | None = None, share: float = 0.01) -> DataFrame:
@@ -51,15 +56,18 @@ def heavy_hitters(df: DataFrame, columns: Names | None = None, share: float = 0.
     Every value in at least ``share`` of the rows is reported, and none in fewer than half that share.
     Counts are off by less than a quarter of that share of the rows.
     """
+    columns = text_columns(df) if columns is None else names(columns)
     reported = math.ceil(2 / share)
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR * 5 / share)
 
     def measures(value: str) -> str:
-        return f"count(*) AS n_all, approx_top_k(string({value}), {reported}, {tracked}) AS found"
+        return f"count(*) AS n, approx_top_k_accumulate(string({value}), {tracked}) AS sketch"
 
     return (
-        aggregate_each(df, text_columns(df) if columns is None else names(columns), measures)
-        .selectExpr("column_name", "n_all", "inline(found) AS (cell_value, n_rows)")
+        partial_aggregates(df, columns, measures)
+        .groupBy("column_no")
+        .agg(F.sum("n").alias("n_all"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("column_no", "n_all", f"inline(approx_top_k_estimate(sketch, {reported})) AS (cell_value, n_rows)")
         .where(f"cell_value IS NOT NULL AND n_rows >= {0.75 * share}D * n_all")
-        .drop("n_all")
+        .select(column_name(columns), "cell_value", "n_rows")
     )

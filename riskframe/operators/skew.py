@@ -22,6 +22,7 @@ MIN_SLICE_ROWS_SETTING = "spark.riskframe.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 8192
 SAMPLE_ROWS_PER_SLICE = 32
+TASK_GROUPS = 1024
 
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -44,6 +45,14 @@ def has_null(keys: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in keys) or "false")
 
 
+def task_group() -> Column:
+    """A key that deals the tasks of a scan out to ``TASK_GROUPS`` groups.
+
+    Sketches aggregated by it merge in two levels. Otherwise one task would receive a sketch from every other.
+    """
+    return F.spark_partition_id() % TASK_GROUPS
+
+
 def _sample(df: DataFrame, columns: Sequence[str], rows_per_slice: int) -> DataFrame | None:
     """About ``rows_per_slice`` rows for each slice; None if the whole table is too small to need slices."""
     min_slice_rows = int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
