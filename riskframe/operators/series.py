@@ -145,9 +145,7 @@ class Series:
         return rows.join(F.broadcast(summaries), slice_key == F.col(_SLICE_KEY), "left").drop(_SLICE_KEY)
 
     def _slices(self, min_rows: int = 1) -> Slices:
-        if self._short:
-            return Slices(1, F.lit(0), F.lit(False))
-        return slice_series(self.df, self.keys, self.order_by, min_rows)
+        return Slices.uncut() if self._short else slice_series(self.df, self.keys, self.order_by, min_rows)
 
     def _with_slice(self, slices: Slices) -> DataFrame:
         # Rows without a series need no neighbours, so they are scattered instead of meeting under the null key.

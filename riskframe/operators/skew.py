@@ -2,7 +2,7 @@
 
 A table is thought of as up to ``MAX_SLICES`` slices of equal size, and a key is hot if it fills more than
 one. Hot keys are found in a sample of a few dozen rows per slice. The sample only decides how work is
-divided: results are exact whatever it holds. At most ``MAX_SLICES`` short rows are ever collected, and
+divided: results are exact whatever it holds. At most ``MAX_CUTS`` short rows are ever collected, and
 they enter the plan as literals, so a retried task sends each row where the first attempt sent it.
 """
 
@@ -21,9 +21,12 @@ from riskframe.functions.scales import look_up
 MIN_SLICE_ROWS_SETTING = "spark.riskframe.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 8192
+MAX_CUTS = 2 * MAX_SLICES
+SLICES_PER_TASK = 8
 SAMPLE_ROWS_PER_SLICE = 32
 TASK_GROUPS = 1024
 
+_COLUMNS_OF_A_PLAIN_ROW = 20
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -53,14 +56,20 @@ def task_group() -> Column:
     return F.spark_partition_id() % TASK_GROUPS
 
 
-def _sample(df: DataFrame, columns: Sequence[str], rows_per_slice: int) -> DataFrame | None:
-    """About ``rows_per_slice`` rows for each slice; None if the whole table is too small to need slices."""
-    min_slice_rows = int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def _sample(df: DataFrame, columns: Sequence[str], rows_per_slice: int, row_weight: int = 1) -> DataFrame | None:
+    """About ``rows_per_slice`` rows for each slice; None if the whole table is too small to need slices.
+
+    Slices are made several times smaller than a task's fair share of the rows, but not smaller than is worthwhile.
+    """
+    spark = df.sparkSession
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_rows = df.count()
-    n_slices = min(n_rows // min_slice_rows, MAX_SLICES)
+    n_slices = min(n_rows * row_weight // min_slice_rows, SLICES_PER_TASK * n_tasks, MAX_SLICES)
     if n_slices < 2:
         return None
-    return df.select(*map(quoted, dict.fromkeys(columns))).sample(min(1.0, n_slices * rows_per_slice / n_rows), seed=0)
+    share = min(1.0, n_slices * rows_per_slice / n_rows)
+    return df.select(*map(quoted, dict.fromkeys(columns))).sample(share, seed=0)
 
 
 @dataclass(frozen=True)
@@ -75,27 +84,31 @@ class Slices:
     number: Column
     is_cut: Column
 
+    @classmethod
+    def uncut(cls) -> Slices:
+        """Every series as one slice."""
+        return cls(1, F.lit(0), F.lit(False))
+
 
 def slice_series(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], min_rows: int = 1) -> Slices:
     """Cut the hot series of ``df`` so that every slice but a series' last holds at least ``min_rows`` rows."""
-    uncut = Slices(1, F.lit(0), F.lit(False))
     stride = max(SAMPLE_ROWS_PER_SLICE, min_rows)
-    sample = _sample(df, [*keys, *order_by], stride)
+    sample = _sample(df, [*keys, *order_by], stride, row_weight=1 + len(df.columns) // _COLUMNS_OF_A_PLAIN_ROW)
     if sample is None:
-        return uncut
+        return Slices.uncut()
 
     position = sort_key([*keys, *order_by])
-    sampled_before = F.row_number().over(Window.partitionBy(key_hash(keys), *map(column, keys)).orderBy(*ascending(order_by))) - 1
+    sampled_before = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*ascending(order_by))) - 1
     cuts = (
         sample.distinct()
         .select(position.alias("position"), key_hash(keys).alias("key_hash"), sampled_before.alias("before"))
         .where(f"before > 0 AND before % {stride} = 0")
         .orderBy("position")
-        .limit(2 * MAX_SLICES)
+        .limit(MAX_CUTS)
     )
     found = cuts.select(F.to_json("position", _LOSSLESS_JSON).alias("json"), "key_hash").collect()
     if not found:
-        return uncut
+        return Slices.uncut()
     listed = F.lit("[" + ",".join(cut.json for cut in found) + "]")
     positions = F.from_json(listed, ArrayType(cuts.schema["position"].dataType), _LOSSLESS_JSON)
     is_cut = _hash_among(keys, sorted({cut.key_hash for cut in found}))
@@ -112,10 +125,14 @@ def count_at_most(sorted_values: Column, n_values: int, value: Column) -> Column
     """How many entries of a sorted array are at most ``value``, by binary search."""
     steps = F.array(*[F.lit(1 << power) for power in reversed(range(max(n_values, 1).bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, passed + step - 1) <= value, passed + step).otherwise(passed)
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(sorted_values, passed + step - 1) <= wanted, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # Passing the value through an array computes it once, rather than at every step.
+    return F.transform(F.array(value), search)[0]
 
 
 @dataclass(frozen=True)

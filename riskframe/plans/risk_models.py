@@ -88,6 +88,10 @@ class RiskModels:
         """The terms of the training period that models of this target fit on or hold out."""
         return self.table.rows.where(self.periods["train"].contains("perini")).where(TARGETS[target].rows)
 
+    def later_rows(self) -> DataFrame:
+        """The terms that began after the training period. No model was fitted or stopped on them."""
+        return self.table.rows.where(F.col("perini") > F.lit(self.periods["train"].last))
+
     def load(self, target: str, split_no: int) -> Fit:
         """A stored model with its learning curve. Raises if it is missing or stems from another training table."""
         phase = self._phase(target, split_no)
@@ -119,8 +123,8 @@ class RiskModels:
     def evaluate_out_of_time(self, target: str, split_no: int, folder: str) -> DataFrame:
         """AUC and Gini of a stored classifier per test period. Predictions and ROC points are written to ``folder``."""
         tests = {name: months for name, months in self.periods.items() if name != "train"}
-        later = self.table.rows.where(F.col("perini") > F.lit(self.periods["train"].last))
-        predicted = later.select("row_id", "perini", target, self.load(target, split_no).model.prediction().alias("prob"))
+        model = self.load(target, split_no).model
+        predicted = self.later_rows().select("row_id", "perini", target, model.prediction().alias("prob"))
         memberships = F.array_compact(F.array(*[F.when(months.contains("perini"), name) for name, months in tests.items()]))
         tested = store(predicted, storage.join(folder, "predictions")).withColumn("test_name", F.explode(memberships))
 

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several reference statements share. None of them uses the library's own constants."""
+"""Pieces of DuckDB SQL that several statements share. None of them uses the library's own constants."""
 
 from __future__ import annotations
 

@@ -80,6 +80,12 @@ def infer_csv_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store(inferred, new_folder(spark, "inferred-types"))
 
 
+def read_csv_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The person files as one table with every column they have, typed by inference; identifiers stay text."""
+    deliveries = _deliveries(spark, sf_dir, _PERSON_FOLDER)
+    return deliveries.as_inferred(deliveries.inferred_types(), _PERSON_FOLDER)
+
+
 def read_csv_either_extension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivery requested both as .csv and as .csv.gz, with the file that served each request."""
     deliveries = CsvFolder.read(spark, _landing_folder(spark, sf_dir))

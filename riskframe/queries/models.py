@@ -67,11 +67,25 @@ def score_renewals(spark: SparkSession, sf_dir: str) -> DataFrame:
     datasets = Datasets(spark, sf_dir)
     renewals = datasets.read(SETTINGS.renewals, schemas.RENEWALS)
     persons = datasets.read(SETTINGS.persons, schemas.PERSONS)
-    churn_scores = datasets.read(SETTINGS.churn_scores, schemas.CHURN_SCORES)
+    churn_scores = datasets.read_latest(SETTINGS.churn_scores, schemas.CHURN_SCORES, AS_OF)
     models = stored_models(spark, sf_dir, ANY_CLAIM, CLAIM_AMOUNT)
     return scoring.score_renewals(models, renewals, persons, churn_scores, AS_OF, new_folder(spark, "renewal-scores"))
 
 
+def renewal_scores_per_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of the fifteen stored models predicts for each due plate, to see where an ensemble is unsure."""
+    datasets = Datasets(spark, sf_dir)
+    renewals = datasets.read(SETTINGS.renewals, schemas.RENEWALS)
+    persons = datasets.read(SETTINGS.persons, schemas.PERSONS)
+    models = stored_models(spark, sf_dir, LARGE_CLAIM, ANY_CLAIM, CLAIM_AMOUNT)
+    return scoring.Scorer(models, with_large_claims=True).score_per_model(scoring.due_terms(models, renewals, persons))
+
+
+def expected_loss_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected against actual losses of the terms after the training period, in ten equal bands of expected loss."""
+    return scoring.backtest(stored_models(spark, sf_dir, ANY_CLAIM, CLAIM_AMOUNT))
+
+
 def _fit_one(spark: SparkSession, sf_dir: str, target: str, resume: bool = False) -> RiskModels:
     models = stored_models(spark, sf_dir)
     models.train([target], [_FIRST_SPLIT], resume)

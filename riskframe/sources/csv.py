@@ -120,10 +120,12 @@ def write_csv(
         if isinstance(field.dataType, ArrayType | MapType | StructType)
     }
     flat = null_nans(df).withColumns(nested)
-    writer = flat.write
     if folder_per:
         writer = flat.hint("rebalance", column(folder_per)).write.partitionBy(folder_per)
         writer = writer.option("partitionOverwriteMode", "dynamic")
+    else:
+        storage.check_replaceable(df.sparkSession, path)
+        writer = flat.write
     writer.mode("overwrite").options(
         **_DIALECT,
         encoding=encoding,

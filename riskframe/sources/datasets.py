@@ -8,13 +8,24 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe import storage
 from riskframe.expressions import column, distinct_names
 from riskframe.functions.numbers import parse_as
+from riskframe.operators.joins import lookup
+from riskframe.operators.series import Series
 from riskframe.sources.csv import GZIP_ENDING, PLAIN_ENDING, read_csv_text
+from riskframe.sources.snapshots import NoRecentSnapshot, latest_snapshot, recent_months
+from riskframe.workspace import materialize
 
 PARQUET_ENDING = ".parquet"
+ROW_ID = "row_id"
+MONTH_IN_NAME = "{month}"
+
+Schema = Mapping[str, str]
+_BLOCK = ("__file", "__block")
+_LINE = "__line"
 
 
 class MissingColumns(ValueError):
@@ -32,61 +43,116 @@ class Datasets:
     spark: SparkSession
     folder: str
 
-    def read(self, name: str, schema: Mapping[str, str] | None = None, spread_by: str | None = None) -> DataFrame:
+    def check(self, name: str, schema: Schema) -> None:
+        """Raise unless the dataset exists and has the columns of ``schema``. Only its header is read."""
+        path = self._locate(name)
+        _require_columns(self._open(name, path), name, schema, _is_csv(path))
+
+    def read(self, name: str, schema: Schema | None = None, spread_by: str | None = None) -> DataFrame:
         """Read a dataset. With a ``schema`` of names and SQL types, check that it has these columns and type them.
 
         Column names are then matched without case or outer spaces, and come back in lower case. Other columns stay.
+        CSV is parsed once, into Parquet; if it lacks a required ``row_id``, its rows are numbered in file order.
 
         Jobs that do much work per row name a unique column as ``spread_by``. If the dataset is a single file that
         would leave most cores idle, its rows are then shared out by that column.
         """
         path = self._locate(name)
-        if path is None:
-            table = self.spark.table(name)
-        elif path.endswith(PARQUET_ENDING):
-            table = self.spark.read.parquet(path)
-        else:
-            # Gzip cannot be split anyway, so it costs nothing there to allow line breaks inside quotes.
-            table = read_csv_text(self.spark, path, multiline=path.endswith(GZIP_ENDING))
+        table = self._open(name, path)
         if schema is not None:
-            table = _conform(table, name, schema)
-        if spread_by and path:
-            cores = self.spark.sparkContext.defaultParallelism
-            if 2 * (storage.max_readers(self.spark, path) or cores) < cores:
-                return table.repartition(cores, column(spread_by))
-        return table
+            _require_columns(table, name, schema, _is_csv(path))
+            if _is_csv(path):
+                return self._parsed_once(table, path, schema)
+            table = _typed(table, schema)
+        return self._spread(table, path, spread_by) if spread_by and path else table
+
+    def read_latest(self, name: str, schema: Schema, as_of: int, period: str = "periodo") -> DataFrame:
+        """The newest recent month of a monthly dataset. Raises ``NoRecentSnapshot`` if there is none.
+
+        The months are told apart by the column ``period`` or, if the name contains ``{month}``, by their names.
+        """
+        if MONTH_IN_NAME not in name:
+            return latest_snapshot(self.read(name, schema), as_of, period=period)
+        months = recent_months(as_of)
+        others = {wanted: kind for wanted, kind in schema.items() if wanted != period}
+        for month in months:
+            delivery = name.replace(MONTH_IN_NAME, str(month))
+            if any(storage.exists(self.spark, path) for path in self._paths(delivery)):
+                return self.read(delivery, others).withColumn(period, F.lit(month))
+        raise NoRecentSnapshot(name, months)
 
     def fingerprint(self, name: str) -> dict[str, Any] | None:
         """Something that changes when the dataset is replaced; None for a catalog table, where that is unknown."""
         path = self._locate(name)
         return None if path is None else storage.fingerprint(self.spark, path)
 
-    def _locate(self, name: str) -> str | None:
+    def _paths(self, name: str) -> list[str]:
         stem = re.sub(r"\.csv(\.gz)?$", "", name)
-        first = name + PARQUET_ENDING if stem == name else name
-        paths = [storage.join(self.folder, file) for file in dict.fromkeys([first, stem + GZIP_ENDING, stem + PLAIN_ENDING])]
-        for path in paths:
+        files = [name + PARQUET_ENDING if stem == name else name, stem + GZIP_ENDING, stem + PLAIN_ENDING]
+        return [storage.join(self.folder, file) for file in dict.fromkeys(files)]
+
+    def _locate(self, name: str) -> str | None:
+        """The dataset's path, or None if it is a catalog table."""
+        for path in self._paths(name):
             if storage.exists(self.spark, path):
                 return path
-        if re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII) and stem == name and self.spark.catalog.tableExists(name):
+        if re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII) and not _is_csv(name) and self.spark.catalog.tableExists(name):
             return None
-        raise FileNotFoundError(f"Dataset {name} is neither a table nor one of {', '.join(paths)}")
+        raise FileNotFoundError(f"Dataset {name} is neither a table nor one of {', '.join(self._paths(name))}")
+
+    def _open(self, name: str, path: str | None) -> DataFrame:
+        if _is_csv(path):
+            # Gzip cannot be split anyway, so it costs nothing there to allow line breaks inside quotes.
+            return read_csv_text(self.spark, path, multiline=path.endswith(GZIP_ENDING))
+        return self.spark.table(name) if path is None else self.spark.read.parquet(path)
+
+    def _spread(self, table: DataFrame, path: str, by: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        leaves_cores_idle = 2 * (storage.max_readers(self.spark, path) or cores) < cores
+        return table.repartition(cores, column(by)) if leaves_cores_idle else table
+
+    def _parsed_once(self, texts: DataFrame, path: str, schema: Schema) -> DataFrame:
+        origin = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+        placed = texts.select("*", *origin).toDF(*texts.columns, *_BLOCK, _LINE)
+        rows = materialize(_typed(self._spread(placed, path, _LINE), schema), "csv-rows")
+        if ROW_ID in schema and ROW_ID not in rows.columns:
+            rows = _numbered_in_file_order(rows)
+        return rows.drop(*_BLOCK, _LINE)
 
 
-def _conform(table: DataFrame, name: str, schema: Mapping[str, str]) -> DataFrame:
-    table = table.toDF(*distinct_names(header.strip().lower() for header in table.columns))
-    found = dict(table.dtypes)
+def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """The named dataset of a folder, as it is stored."""
+    return Datasets(spark, folder).read(name, spread_by=spread_by)
+
+
+def _is_csv(path: str | None) -> bool:
+    return path is not None and path.endswith((PLAIN_ENDING, GZIP_ENDING))
+
+
+def _plain_names(table: DataFrame) -> list[str]:
+    return distinct_names(header.strip().lower() for header in table.columns)
+
+
+def _require_columns(table: DataFrame, name: str, schema: Schema, can_be_numbered: bool) -> None:
+    found = _plain_names(table) + ([ROW_ID] if can_be_numbered else [])
     missing = [wanted for wanted in schema if wanted not in found]
     if missing:
         raise MissingColumns(f"Dataset {name} lacks the required columns {', '.join(missing)}")
+
+
+def _typed(table: DataFrame, schema: Schema) -> DataFrame:
+    table = table.toDF(*_plain_names(table))
     retyped = {
-        wanted: parse_as(wanted, kind) if found[wanted] == "string" else column(wanted).try_cast(kind)
-        for wanted, kind in schema.items()
-        if found[wanted] != kind
+        name: parse_as(name, schema[name]) if found == "string" else column(name).try_cast(schema[name])
+        for name, found in table.dtypes
+        if found != schema.get(name, found)
     }
     return table.withColumns(retyped)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
-    """The named dataset of a folder, as it is stored."""
-    return Datasets(spark, folder).read(name, spread_by=spread_by)
+def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
+    """Lines are numbered consecutively within a block of a file, so only the blocks need to be put in order."""
+    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("n_rows"), F.max(_LINE).alias("last_line"))
+    counted = Series(blocks, (), _BLOCK).running_sums({"n_so_far": F.col("n_rows")})
+    shifted = lookup(rows, counted.selectExpr(*_BLOCK, "n_so_far - last_line AS __shift"), _BLOCK, _LINE)
+    return shifted.withColumn(ROW_ID, F.col(_LINE) + F.col("__shift")).drop("__shift")

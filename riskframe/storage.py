@@ -51,6 +51,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is free or holds only what a Spark writer leaves behind.
+
+    Spark's overwrite mode would empty any folder that it is pointed at by mistake.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    from_a_writer = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_SUCCESS,_temporary,.*.crc}")
+    is_folder = file_system.getFileStatus(location).isDirectory()
+    if not is_folder or len(file_system.listStatus(location)) > len(file_system.listStatus(location, from_a_writer)):
+        raise FileExistsError(f"{path} holds something other than an earlier output, so it is not replaced")
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
     """Location, size and modification time of a file or folder, to notice that an input was replaced."""
     file_system, location = _locate(spark, path)

@@ -38,6 +38,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write a table as Parquet, replacing an earlier one, and return a scan of it."""
+    storage.check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

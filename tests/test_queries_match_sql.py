@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly what that SQL returns."""
+"""Every query that is also stated in DuckDB SQL returns exactly what that SQL returns."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from riskframe import cli
+from riskframe.functions.rowwise import row_mean
 from riskframe.models import boosting
 from riskframe.plans import training_table
 from riskframe.plans.risk_models import ANY_CLAIM
@@ -93,6 +94,21 @@ def test_the_whole_run_and_the_stream_agree_with_the_scoring_phase(spark, folder
     assert_rows(streams.stream_renewal_scoring(spark, folder), scored.drop("churn_prob"))
 
 
+def test_the_ensemble_means_are_those_of_the_single_models(spark, folder, scored):
+    members = models.renewal_scores_per_model(spark, folder)
+    assert len(members.columns) == 3 + 15
+    means = [row_mean([f"{name}_{k}" for k in range(1, 6)]) for name in ("prob2", "prob3")]
+    assert_rows(members.select("placa", *means), scored.select("placa", "prob2", "prob3"))
+
+
+def test_higher_expected_losses_come_true_on_later_terms(spark, folder, scores):
+    bands = models.expected_loss_backtest(spark, folder).toPandas().sort_values("band")
+    later = duck(folder).execute(f"FROM ({models_sql.BUILD_TRAINING_TABLE}) WHERE perini > 201705").df()
+    assert list(bands.band) == list(range(1, 11)) and bands.n_terms.max() - bands.n_terms.min() <= 1
+    assert (bands.n_terms.sum(), bands.actual_loss.sum()) == (len(later), pytest.approx(later.target3.sum()))
+    assert bands.expected_loss.is_monotonic_increasing and bands.actual_loss[5:].sum() > bands.actual_loss[:5].sum()
+
+
 def test_downgrades_are_predicted_for_later_months_only(spark):
     folder = data_folder("sf0.1")
     predicted = models.credit_downgrade_model(spark, folder)

@@ -13,11 +13,13 @@ import pytest
 from riskframe import workspace
 from riskframe.operators.series import Series
 from riskframe.plans.folder_profile import SET_ASIDE_FOLDER, profile_folder
+from riskframe.queries import files_sql
+from riskframe.queries.files import read_csv_inferred
 from riskframe.sources import csv, files, snapshots
 from riskframe.sources.csv_folder import CsvFolder
 from riskframe.sources.datasets import Datasets, MissingColumns
 from riskframe.sources.keyed_table import KeyedTable
-from tests.helpers import NAN, assert_rows, settings, tiny_slices
+from tests.helpers import NAN, assert_rows, duck, settings, tiny_slices
 
 
 def put(path, text):
@@ -144,6 +146,39 @@ def test_datasets_are_found_by_name_and_held_to_their_schema(spark, table, tmp_p
         datasets.read("absent")
 
 
+def test_csv_rows_without_an_id_are_numbered_in_file_order(spark, tmp_path):
+    for name, numbers in {"a": range(1, 100), "b": range(100, 3000)}.items():
+        put(tmp_path / f"parts.csv/{name}.csv", "N\n" + "".join(f"{n}\n" for n in numbers))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        numbered = Datasets(spark, str(tmp_path)).read("parts", {"row_id": "bigint", "n": "int"})
+    assert_rows(numbered, [(n, n) for n in range(1, 3000)])
+
+
+def test_monthly_deliveries_can_carry_their_month_in_their_name(spark, tmp_path):
+    for month, ending in {201805: ".csv", 201809: ".csv.gz", 201812: ".csv"}.items():
+        put(tmp_path / f"{month}/scores_{month}{ending}", f"PROB\n0.{month}\n")
+    datasets, schema = Datasets(spark, str(tmp_path)), {"periodo": "int", "prob": "double"}
+    assert_rows(datasets.read_latest("{month}/scores_{month}", schema, 201811), [(0.201809, 201809)])
+    with pytest.raises(snapshots.NoRecentSnapshot):
+        datasets.read_latest("{month}/scores_{month}", schema, 201804)
+
+
+@pytest.mark.parametrize("write", [csv.write_csv, workspace.store])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    precious = put(tmp_path / "notes.txt", "keep me")
+    for path in (str(tmp_path), precious):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_the_inferred_table_has_the_inferred_types_and_every_value(spark, odd_folder):
+    inferred = f"SELECT inferred_type, n_values FROM ({files_sql.INFER_CSV_TYPES}) WHERE folder = 'personas'"
+    typed = read_csv_inferred(spark, odd_folder).drop("file_path")
+    counts = typed.toPandas().count()
+    assert_rows([(kind, int(counts[name])) for name, kind in typed.dtypes], duck(odd_folder).execute(inferred).fetchall())
+
+
 def test_sorted_files_read_in_name_order_give_sorted_rows(spark, tmp_path):
     with tiny_slices(spark, 100):
         workspace.store(Series(spark.range(1000).selectExpr("hash(id) AS x"), (), "x").numbered("place"), str(tmp_path / "sorted"))
