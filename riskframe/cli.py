@@ -44,7 +44,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskframe", description="Profiling, features and renewal-risk scoring on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="riskframe", description="Profiling, features and renewal-risk scoring on Spark."
+    )
     commands = parser.add_subparsers(required=True)
 
     renewals = commands.add_parser("renewals", help="run the monthly job, from raw policies to expected losses")
@@ -54,10 +56,20 @@ def _parser() -> argparse.ArgumentParser:
     renewals.add_argument("--output", help="folder for the result (default: WORK/results)")
     renewals.add_argument("--as-of", required=True, type=int, metavar="YYYYMM", help="month of the run")
     for dataset in ("policies", "vehicles", "renewals", "persons", "churn_scores"):
-        renewals.add_argument(f"--{dataset.replace('_', '-')}", default=dataset, metavar="NAME", help="dataset name (default: %(default)s)")
-    renewals.add_argument("--round-limit", type=int, default=MAX_ROUNDS, help="most boosting rounds per model (default: %(default)s)")
+        renewals.add_argument(
+            f"--{dataset.replace('_', '-')}",
+            default=dataset,
+            metavar="NAME",
+            help="dataset name (default: %(default)s)",
+        )
+    renewals.add_argument(
+        "--round-limit", type=int, default=MAX_ROUNDS, help="most boosting rounds per model (default: %(default)s)"
+    )
     renewals.add_argument(
-        "--rounds-per-step", type=int, default=BoostingSettings.rounds_per_step, help="trees grown together (default: %(default)s)"
+        "--rounds-per-step",
+        type=int,
+        default=BoostingSettings.rounds_per_step,
+        help="trees grown together (default: %(default)s)",
     )
     renewals.add_argument("--restart", action="store_true", help="redo the phases that an earlier run stored")
 

@@ -115,9 +115,13 @@ def fit(
 
     The rows come from ``prepare``. ``label`` is never null, and 0 or 1 for the binary objective.
     """
-    examples = prepared.select("key", "values", column(label).cast("double").alias("label"), in_holdout.alias("in_holdout"))
+    examples = prepared.select(
+        "key", "values", column(label).cast("double").alias("label"), in_holdout.alias("in_holdout")
+    )
     known = examples.selectExpr("if(in_holdout, NULL, label) AS y")
-    n_fitted, n_holdout, mean, varies = known.selectExpr("count(y)", "count_if(y IS NULL)", "avg(y)", "min(y) < max(y)").first()
+    n_fitted, n_holdout, mean, varies = known.selectExpr(
+        "count(y)", "count_if(y IS NULL)", "avg(y)", "min(y) < max(y)"
+    ).first()
     fitted = _arranged(examples.where("NOT in_holdout"), n_fitted, features)
     holdout = examples.where("in_holdout")
 
@@ -128,7 +132,9 @@ def fit(
         while last is None and len(curve) < settings.round_limit:
             # Patience cannot run out before this round, so the rounds up to it are scored together.
             next_check = min(best + settings.patience, settings.round_limit)
-            next_check = min(math.ceil(next_check / settings.rounds_per_step) * settings.rounds_per_step, settings.round_limit)
+            next_check = min(
+                math.ceil(next_check / settings.rounds_per_step) * settings.rounds_per_step, settings.round_limit
+            )
             model = replace(model, trees=[*model.trees, *islice(more_trees, next_check - len(curve))])
             curve += _holdout_scores(holdout, model, first_round=len(curve) + 1)
             best, last = best_and_last_round(curve, settings.patience, maximize=objective == "binary")
@@ -155,7 +161,9 @@ def _arranged(examples: DataFrame, n_rows: int, features: FeatureSpace) -> DataF
 def _grow(fitted: DataFrame, start: BoostedTrees, settings: BoostingSettings, seed: int) -> Iterator[Tree]:
     """The tree of each round in turn. A step is only run when its first tree is asked for."""
     predicted = response(start.objective, F.col("margin"))
-    curvature = F.greatest(predicted * (1 - predicted), F.lit(_MIN_CURVATURE)) if start.objective == "binary" else F.lit(1.0)
+    curvature = F.greatest(
+        predicted * (1 - predicted), F.lit(_MIN_CURVATURE)
+    ) if start.objective == "binary" else F.lit(1.0)
     newton = {"newton_step": (F.col("label") - predicted) / curvature, "curvature": curvature}
     learner = RandomForestRegressor(
         labelCol="newton_step",

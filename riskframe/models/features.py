@@ -38,7 +38,10 @@ class FeatureSpace:
         """
         sizes = categories.groupBy("column_name", "code").agg(F.sum("n_rows").alias("n_rows"))
         commonest = top_per_key(sizes, "column_name", [F.desc("n_rows"), F.asc("code")], max_levels, "place").collect()
-        levels = {name: sorted(row.code for row in commonest if row.column_name == source) for name, source in categorical.items()}
+        levels = {
+            name: sorted(row.code for row in commonest if row.column_name == source)
+            for name, source in categorical.items()
+        }
         return cls(list(names), {name: codes for name, codes in levels.items() if codes})
 
     def values(self) -> Column:

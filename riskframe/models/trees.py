@@ -22,7 +22,9 @@ Objective = Literal["binary", "regression"]
 # A leaf's value, or a split: {"feature": 3, "at_most": 0.5 or "among": [0, 2], "yes": Tree, "no": Tree}.
 Tree = float | dict[str, Any]
 
-_NODE = re.compile(r"Predict: (?P<value>\S+)|If \(feature (?P<feature>\d+) (?:<= (?P<at_most>\S+)|in \{(?P<among>.*)\})\)")
+_NODE = re.compile(
+    r"Predict: (?P<value>\S+)|If \(feature (?P<feature>\d+) (?:<= (?P<at_most>\S+)|in \{(?P<among>.*)\})\)"
+)
 
 
 def trees_of(forest: RandomForestRegressionModel, weight: float) -> list[Tree]:
@@ -111,7 +113,9 @@ def rank_features(spark: SparkSession, models: Sequence[BoostedTrees], top: int
     """``feature``, ``feature_no``, mean ``importance`` over the models, and ``place``; ties keep the list's order."""
     means = np.mean([model.importances() for model in models], axis=0)
     names = models[0].features.names
-    ranked = [(names[i], int(i) + 1, means[i], place) for place, i in enumerate(np.argsort(-means, kind="stable"), start=1)]
+    ranked = [
+        (names[i], int(i) + 1, means[i], place) for place, i in enumerate(np.argsort(-means, kind="stable"), start=1)
+    ]
     return small_table(spark, ranked[:top], "feature string, feature_no int, importance double, place int")
 
 

@@ -50,7 +50,9 @@ def null_missing(df: DataFrame, markers: Sequence[str] = ALL_MARKERS, count_as:
     expressions = {name: value_sql(df, name) for name in df.columns}
     expressions |= {name: f"if({_is_marker(name, markers)}, NULL, {quoted(name)})" for name in texts}
     if count_as:
-        df = df.withColumn(count_as, F.expr(" + ".join(["0", *[f"if({_is_marker(name, markers)}, 1, 0)" for name in texts]])))
+        df = df.withColumn(
+            count_as, F.expr(" + ".join(["0", *[f"if({_is_marker(name, markers)}, 1, 0)" for name in texts]]))
+        )
     return _rewrite(df, expressions)
 
 

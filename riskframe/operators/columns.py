@@ -104,5 +104,8 @@ def downcast(df: DataFrame, plan: list[Narrowing] | None = None) -> DataFrame:
     """The table with its numeric columns in the planned types, by default those of ``plan_downcast``."""
     types = {step.column_name: step.new_type for step in (plan_downcast(df) if plan is None else plan)}
     return df.selectExpr(
-        *[f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" if name in types else quoted(name) for name in df.columns]
+        *[
+            f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" if name in types else quoted(name)
+            for name in df.columns
+        ]
     )

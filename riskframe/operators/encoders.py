@@ -44,7 +44,9 @@ def learn_labels(df: DataFrame, columns: Names) -> DataFrame:
 def apply_labels(df: DataFrame, labels: DataFrame, outputs: Mapping[str, str], row_key: Names) -> DataFrame:
     """Add the learned code of each value; null for nulls and unseen values. ``row_key`` tells rows apart."""
     probes = {name: (source, column_text(df, source)) for name, source in outputs.items()}
-    return _translate(df, labels.selectExpr("column_name", "cell_value AS old", "code AS new", "n_rows"), probes, row_key)
+    return _translate(
+        df, labels.selectExpr("column_name", "cell_value AS old", "code AS new", "n_rows"), probes, row_key
+    )
 
 
 def restore_labels(df: DataFrame, labels: DataFrame, code_columns: Mapping[str, str], row_key: Names) -> DataFrame:
@@ -80,7 +82,11 @@ def apply_top_values(
 
 
 def learn_categories(
-    df: DataFrame, columns: Names, min_rows: int = MIN_CATEGORY_ROWS, null_as: str = NULL_CATEGORY, rare_as: str = RARE_CATEGORY
+    df: DataFrame,
+    columns: Names,
+    min_rows: int = MIN_CATEGORY_ROWS,
+    null_as: str = NULL_CATEGORY,
+    rare_as: str = RARE_CATEGORY,
 ) -> DataFrame:
     """``column_name``, ``cell_value``, ``n_rows``, ``category`` and ``code`` of every value.
 
@@ -91,7 +97,9 @@ def learn_categories(
     texts = df.select(*[F.coalesce(column_text(df, name), F.lit(null_as)).alias(name) for name in columns])
     category = F.when(F.col("n_rows") >= min_rows, F.col("text")).otherwise(rare_as)
     values = materialize(
-        frequencies(texts, columns).select(column_name(columns), F.expr("text AS cell_value"), "n_rows", category.alias("category")),
+        frequencies(texts, columns).select(
+            column_name(columns), F.expr("text AS cell_value"), "n_rows", category.alias("category")
+        ),
         "categories",
     )
     categories = values.groupBy("column_name", "category").agg(F.sum("n_rows").alias("n_rows"))
@@ -116,10 +124,14 @@ def apply_categories(
     common = categories.where(~is_rare).selectExpr("column_name", "cell_value AS old", "code AS new", "n_rows")
     probes = {name: (source, F.coalesce(column_text(df, source), F.lit(null_as))) for name, source in outputs.items()}
     coded = _translate(df, common, probes, row_key)
-    return coded.withColumns({name: F.coalesce(column(name), F.lit(rare_codes.get(source))) for name, source in outputs.items()})
+    return coded.withColumns(
+        {name: F.coalesce(column(name), F.lit(rare_codes.get(source))) for name, source in outputs.items()}
+    )
 
 
-def _translate(df: DataFrame, mapping: DataFrame, probes: Mapping[str, tuple[str, Column]], row_key: Names) -> DataFrame:
+def _translate(
+    df: DataFrame, mapping: DataFrame, probes: Mapping[str, tuple[str, Column]], row_key: Names
+) -> DataFrame:
     """For each probe, look its text up among the ``old`` texts of its ``column_name``, and add the ``new`` value.
 
     Each column's part of the mapping is measured first. A short one becomes a literal, a medium one is

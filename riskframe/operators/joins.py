@@ -47,7 +47,9 @@ def lookup(
         join_on = [*on, _SALT]
     if null_safe:
         whole_key = F.struct(*map(quoted, join_on))
-        rows, table, join_on = rows.withColumn(_KEY, whole_key), table.withColumn(_KEY, whole_key).drop(*join_on), [_KEY]
+        rows = rows.withColumn(_KEY, whole_key)
+        table = table.withColumn(_KEY, whole_key).drop(*join_on)
+        join_on = [_KEY]
     return rows.join(table, join_on, how).selectExpr(*map(quoted, columns))
 
 
@@ -72,7 +74,9 @@ def fallback_lookup(
     ``spread_by`` and ``like`` are those of ``lookup``.
     """
     found_keys = {own: f"__found_{i}" for i, own in enumerate(keys)} if recover_keys else {}
-    entries = [F.struct(F.lit(name).alias("__kind"), column(name).cast("string").alias("__value")) for name in keys.values()]
+    entries = [
+        F.struct(F.lit(name).alias("__kind"), column(name).cast("string").alias("__value")) for name in keys.values()
+    ]
     indexed = table.select("*", F.inline(F.array(*entries))).where(F.col("__value").isNotNull())
     index = (
         first_per_key(indexed, ["__kind", "__value"], prefer)

@@ -76,7 +76,10 @@ def approx_auc(df: DataFrame, positive: Column, score: ColumnOrName, by: Names =
     points = (
         sketched.selectExpr(*keys, "is_positive", "n_rows", "explode(points) AS score")
         .groupBy(*keys, "score")
-        .agg(F.expr("sum(if(is_positive, n_rows, 0)) AS positives"), F.expr("sum(if(is_positive, 0, n_rows)) AS negatives"))
+        .agg(
+            F.expr("sum(if(is_positive, n_rows, 0)) AS positives"),
+            F.expr("sum(if(is_positive, 0, n_rows)) AS negatives"),
+        )
     )
     # Every row now counts once per quantile, which leaves the AUC as it is.
     sizes = [f"coalesce(sum({name}s), 0) div {n_points} AS n_{name}" for name in ("positive", "negative")]

@@ -85,7 +85,9 @@ def categorical_domains(df: DataFrame, columns: Names | None = None, fewer_than:
     """
     columns = text_columns(df) if columns is None else names(columns)
     # A column that fills all the places is too large to be listed, so the values beyond are never needed.
-    smallest = top_per_key(frequencies(df, columns).where(HAS_VALUE), "column_no", ascending(VALUE), fewer_than, "place")
+    smallest = top_per_key(
+        frequencies(df, columns).where(HAS_VALUE), "column_no", ascending(VALUE), fewer_than, "place"
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", cell_text().alias("value"))))["value"]
     domains = for_every_column(smallest.groupBy("column_no").agg(in_order.alias("found")), columns)
     listed = F.coalesce("found", F.array().cast("array<string>"))
@@ -93,7 +95,9 @@ def categorical_domains(df: DataFrame, columns: Names | None = None, fewer_than:
     return sized.where(F.col("n_distinct") < fewer_than)
 
 
-def numeric_summary(df: DataFrame, columns: Names | None = None, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
+def numeric_summary(
+    df: DataFrame, columns: Names | None = None, quantiles: Mapping[str, float] = QUARTILES
+) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes and exact, linearly interpolated quantiles."""
     columns = numeric_columns(df) if columns is None else names(columns)
     counts = materialize(frequencies(df, columns), "frequencies")
@@ -116,7 +120,9 @@ def grouped_profile(df: DataFrame, by: Names, columns: Names) -> DataFrame:
     return profiled.select(*keys, column_name(columns), *measures)
 
 
-def describe(df: DataFrame, columns: Names | None = None, top: int = DEFAULT_TOP_VALUES, summary: bool = True) -> DataFrame:
+def describe(
+    df: DataFrame, columns: Names | None = None, top: int = DEFAULT_TOP_VALUES, summary: bool = True
+) -> DataFrame:
     """The full profile, one row per column.
 
     It always has the type, its kind in ``tipo``, and counts of nulls, values and distinct values. Unless ``top``
@@ -124,7 +130,9 @@ def describe(df: DataFrame, columns: Names | None = None, top: int = DEFAULT_TOP
     """
     columns = _chosen(df, columns)
     kinds = dict.fromkeys(text_columns(df), "Categoria") | dict.fromkeys(numeric_columns(df), "Numero")
-    declared = [(i, name, df.schema[name].dataType.simpleString(), kinds.get(name, "")) for i, name in enumerate(columns)]
+    declared = [
+        (i, name, df.schema[name].dataType.simpleString(), kinds.get(name, "")) for i, name in enumerate(columns)
+    ]
     counts = materialize(frequencies(df, columns), "frequencies")
     measures = {
         "n_nulls": f"sum(if({HAS_VALUE}, 0, n_rows))",
@@ -165,10 +173,11 @@ def _number_statistics(counts: DataFrame, quantiles: Mapping[str, float]) -> Dat
     placed = Series(counts.where("number IS NOT NULL"), "column_no", VALUE).running_sums(
         {"n_so_far": F.col("n_rows")}, totals={"n_all": F.col("n_rows"), "total": F.expr("number * n_rows")}
     )
+    squared_deviations = "sum(if(n_rows = n_all, 0, n_rows * pow(number - total / n_all, 2)))"
     measures = {
         "n_values": "max(n_all)",
         "mean_value": "max(total) / max(n_all)",
-        "std_value": "sqrt(try_divide(sum(if(n_rows = n_all, 0, n_rows * pow(number - total / n_all, 2))), max(n_all) - 1))",
+        "std_value": f"sqrt(try_divide({squared_deviations}, max(n_all) - 1))",
         "min_value": "min(number)",
     }
     for name, share in quantiles.items():

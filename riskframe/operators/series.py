@@ -80,7 +80,9 @@ class Series:
             rows,
             slices,
             per_slice=[F.sum(value).alias(carried[name]) for name, value in {**sums, **totals}.items()],
-            handed_over=[F.sum(slot).over(earlier if name in sums else every).alias(slot) for name, slot in carried.items()],
+            handed_over=[
+                F.sum(slot).over(earlier if name in sums else every).alias(slot) for name, slot in carried.items()
+            ],
         )
         for name, own in results.items():
             other = F.col(carried[name])

@@ -24,7 +24,8 @@ def approx_distinct_profile(df: DataFrame, columns: Names | None = None, precisi
     columns = df.columns if columns is None else names(columns)
 
     def measures(value: str) -> str:
-        return f"count({value}) AS n, hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {precision}) AS sketch"
+        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        return f"count({value}) AS n, hll_sketch_agg({hashed}, {precision}) AS sketch"
 
     merged = partial_aggregates(df, columns, measures).groupBy("column_no").agg(
         F.sum("n").alias("n_values"), F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS n_distinct")
@@ -40,7 +41,9 @@ def approx_quartiles(df: DataFrame, columns: Names | None = None, sketch_size: i
     shares = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
     columns = numeric_columns(df) if columns is None else names(columns)
     merged = (
-        partial_aggregates(df, columns, lambda value: f"kll_sketch_agg_double(double({value}), {sketch_size}) AS sketch")
+        partial_aggregates(
+            df, columns, lambda value: f"kll_sketch_agg_double(double({value}), {sketch_size}) AS sketch"
+        )
         .groupBy("column_no")
         .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))

@@ -59,7 +59,9 @@ def count_tokens(df: DataFrame, vocabulary: DataFrame, fields: Names, row_key: s
     listed = known.collect()
     tokenized = df.withColumns({field: tokenize(field) for field in fields})
     kept = {
-        field: F.expr(f"filter({quoted(field)}, token -> {_among([row.token for row in listed if row.field_name == field])})")
+        field: F.expr(
+            f"filter({quoted(field)}, token -> {_among([row.token for row in listed if row.field_name == field])})"
+        )
         for field in fields
     }
     return _tally(tokenized.withColumns(kept), fields)
@@ -73,7 +75,9 @@ def token_lists(counted: DataFrame, fields: Names, keep: Names) -> DataFrame:
     )
 
 
-def token_columns(vocabulary: DataFrame, fields: Names, max_per_field: int = MAX_COLUMNS_PER_FIELD) -> dict[str, dict[str, str]]:
+def token_columns(
+    vocabulary: DataFrame, fields: Names, max_per_field: int = MAX_COLUMNS_PER_FIELD
+) -> dict[str, dict[str, str]]:
     """For each field, the column names ``<field>__<token>`` of its commonest vocabulary tokens, by token."""
     known = vocabulary.where("vocabulary_no IS NOT NULL")
     commonest = top_per_key(known, "field_name", [F.desc("n_rows"), F.asc("token")], max_per_field, "place").collect()
@@ -85,7 +89,9 @@ def token_columns(vocabulary: DataFrame, fields: Names, max_per_field: int = MAX
 
 
 def widen_tokens(
-    df: DataFrame, vocabulary: DataFrame, layout: Mapping[str, Mapping[str, str]], row_key: str, total: str | None = None
+    df: DataFrame, vocabulary: DataFrame, layout: Mapping[
+        str, Mapping[str, str]
+    ], row_key: str, total: str | None = None
 ) -> DataFrame:
     """Replace each text field by the count columns that ``token_columns`` laid out; they are null for null text.
 
@@ -97,7 +103,9 @@ def widen_tokens(
     overflow = {f"{field}_more_tokens": field for field in layout if n_tokens.get(field, 0) > len(layout[field])}
     for name, field in overflow.items():
         others = vocabulary.where(F.col("field_name") == field).where(f"NOT {_among(list(layout[field]))}")
-        df = count_tokens(df.withColumn(name, column(field)), others.withColumn("field_name", F.lit(name)), name, row_key)
+        df = count_tokens(
+            df.withColumn(name, column(field)), others.withColumn("field_name", F.lit(name)), name, row_key
+        )
 
     counts = {field: f"__counts_{i}" for i, field in enumerate(layout) if layout[field]}
     for field, slot in counts.items():
@@ -106,7 +114,11 @@ def widen_tokens(
         dense = F.when(column(field).isNotNull(), vector_to_array(F.col(slot)).cast("array<int>"))
         df = vectors.withColumn(slot, dense).drop("__tokens")
 
-    flat = [f"{slot}[{i}] AS {quoted(name)}" for field, slot in counts.items() for i, name in enumerate(layout[field].values())]
+    flat = [
+        f"{slot}[{i}] AS {quoted(name)}"
+        for field, slot in counts.items()
+        for i, name in enumerate(layout[field].values())
+    ]
     if total:
         parts = [*counts.values(), *[f"map_values({quoted(name)})" for name in overflow]]
         sums = [f"coalesce(aggregate({part}, 0, (so_far, n) -> so_far + n), 0)" for part in parts]
@@ -130,7 +142,9 @@ def _tally(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     run_ends, tallies = {}, {}
     for field, end in ends.items():
         tokens = quoted(field)
-        run_ends[end] = F.expr(f"filter(transform({tokens}, (t, i) -> if(t <=> get({tokens}, i + 1), 0, i + 1)), n -> n > 0)")
+        run_ends[end] = F.expr(
+            f"filter(transform({tokens}, (t, i) -> if(t <=> get({tokens}, i + 1), 0, i + 1)), n -> n > 0)"
+        )
         runs = f"transform({end}, (n, i) -> struct({tokens}[n - 1], n - coalesce(get({end}, i - 1), 0)))"
         tallies[field] = F.expr(f"map_from_entries({runs})")
     in_order = df.withColumns({field: F.sort_array(column(field)) for field in fields})
@@ -139,15 +153,21 @@ def _tally(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _count_by_join(df: DataFrame, known: DataFrame, fields: Sequence[str], row_key: str) -> DataFrame:
     texts = _by_field(df, fields, [row_key]).withColumn("content", tokenize("content"))
-    uses = _tally(texts, ["content"]).select(quoted(row_key), "field_name", F.explode_outer("content").alias("token", "n"))
+    uses = _tally(texts, ["content"]).select(
+        quoted(row_key), "field_name", F.explode_outer("content").alias("token", "n")
+    )
     known_uses = lookup(materialize(uses, "token-uses"), known, ["field_name", "token"], row_key, "left_semi")
     # A group here is one row's tokens, so it is no larger than the texts that it came from.
     entries = [
-        F.sort_array(F.collect_list(F.when(F.col("field_name") == field, F.struct("token", "n")))).alias(f"__entries_{i}")
+        F.sort_array(
+            F.collect_list(F.when(F.col("field_name") == field, F.struct("token", "n")))
+        ).alias(f"__entries_{i}")
         for i, field in enumerate(fields)
     ]
     tallies = {
-        field: F.when(column(field).isNotNull(), F.coalesce(F.map_from_entries(f"__entries_{i}"), constant({}, "map<string,int>")))
+        field: F.when(
+            column(field).isNotNull(), F.coalesce(F.map_from_entries(f"__entries_{i}"), constant({}, "map<string,int>"))
+        )
         for i, field in enumerate(fields)
     }
     gathered = df.join(known_uses.groupBy(quoted(row_key)).agg(*entries), row_key, "left")

@@ -39,7 +39,15 @@ def with_claim_history(terms: DataFrame, for_next_term: bool = False) -> DataFra
     the history is the one that the renewal of each term will have, so it includes the term itself.
     """
     # A car has at most one term per month, so its series is short however many rows its customer has.
-    lagged = lags(terms, ["nro_siniestros", "mto_siniestro"], CAR_KEY, "periodo", HISTORY_TERMS, for_next_row=for_next_term, short=True)
+    lagged = lags(
+        terms,
+        ["nro_siniestros", "mto_siniestro"],
+        CAR_KEY,
+        "periodo",
+        HISTORY_TERMS,
+        for_next_row=for_next_term,
+        short=True,
+    )
     totalled = lagged.withColumns(
         {
             "flag_renovacion": flag(F.col(COUNT_LAGS[0]).isNotNull()),
@@ -50,5 +58,8 @@ def with_claim_history(terms: DataFrame, for_next_term: bool = False) -> DataFra
         }
     )
     return totalled.withColumns(
-        {f"{measure}_promedio": F.try_divide(f"{measure}_total", "nro_renovaciones") for measure in ("nro_siniestros", "mto_siniestro")}
+        {
+            f"{measure}_promedio": F.try_divide(f"{measure}_total", "nro_renovaciones")
+            for measure in ("nro_siniestros", "mto_siniestro")
+        }
     )

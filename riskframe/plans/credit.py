@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.periods import is_valid_period, month_index, period_gap, period_month, period_year, shift_period
+from riskframe.functions.periods import (
+    is_valid_period,
+    month_index,
+    period_gap,
+    period_month,
+    period_year,
+    shift_period,
+)
 from riskframe.functions.rowwise import row_null_count
 from riskframe.operators.cleaning import null_nans, snapshot_deltas
 from riskframe.operators.dedupe import last_per_key
@@ -72,6 +79,8 @@ def debt_snapshots(policies: DataFrame, persons: DataFrame, reports: DataFrame)
     snapshots = offers.groupBy("cuc", shift_period("periodo", F.col("age")).alias("periodo")).agg(
         *[F.expr(f"max_by(saldo_sbs, if(age = {age}, report_id, NULL)) AS saldo_{age}") for age in SNAPSHOT_OFFSETS]
     )
-    found = lookup(policies.select("row_id", "cuc", "periodo"), snapshots, ["cuc", "periodo"], "row_id").drop("cuc", "periodo")
+    found = lookup(
+        policies.select("row_id", "cuc", "periodo"), snapshots, ["cuc", "periodo"], "row_id"
+    ).drop("cuc", "periodo")
     counted = found.withColumn("n_null", row_null_count(snapshots_of("saldo")))
     return snapshot_deltas(counted, "saldo", SNAPSHOT_OFFSETS, keep_snapshots=True)

@@ -33,7 +33,13 @@ _RATIOS = {
     "debt_to_usual": ("saldo_sbs", "saldo_sbs_mean_12"),
 }
 _CODES = {"entidad_princ_code": "entidad_princ"}
-FEATURES = (*_CURRENT, *[name for means in _MEANS.values() for name in means], *_RATIOS, *lag_names("rating", _EARLIER_RATINGS), *_CODES)
+FEATURES = (
+    *_CURRENT,
+    *[name for means in _MEANS.values() for name in means],
+    *_RATIOS,
+    *lag_names("rating", _EARLIER_RATINGS),
+    *_CODES,
+)
 
 
 def cases(reports: DataFrame) -> DataFrame:
@@ -55,7 +61,9 @@ def cases(reports: DataFrame) -> DataFrame:
     )
 
 
-def fit_and_evaluate(reports: DataFrame, fit_until: int, folder: str, settings: BoostingSettings = SETTINGS) -> DataFrame:
+def fit_and_evaluate(
+    reports: DataFrame, fit_until: int, folder: str, settings: BoostingSettings = SETTINGS
+) -> DataFrame:
     """Fit on the cases up to the month ``fit_until``, and return each later case with its probability ``prob``.
 
     ``folder`` receives the model, its category codes, the predictions, AUC and Gini, and measures per cut-off.
@@ -75,5 +83,8 @@ def fit_and_evaluate(reports: DataFrame, fit_until: int, folder: str, settings:
     predicted = store(predicted, storage.join(folder, "predictions"))
     positive = F.col("downgraded") == 1
     store(metrics.auc(predicted, positive, "prob"), storage.join(folder, "auc"))
-    store(metrics.threshold_metrics(predicted, positive, "prob", metrics.even_cutoffs(0.05)), storage.join(folder, "cutoffs"))
+    store(
+        metrics.threshold_metrics(predicted, positive, "prob", metrics.even_cutoffs(0.05)),
+        storage.join(folder, "cutoffs"),
+    )
     return predicted

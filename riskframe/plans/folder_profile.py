@@ -15,7 +15,9 @@ from riskframe.workspace import materialize, store
 SET_ASIDE_FOLDER = "_surplus_lines"
 
 
-def profile_folder(spark: SparkSession, folder: str, suffix: str = SUMMARY_SUFFIX, top: int = DEFAULT_TOP_VALUES) -> DataFrame:
+def profile_folder(
+    spark: SparkSession, folder: str, suffix: str = SUMMARY_SUFFIX, top: int = DEFAULT_TOP_VALUES
+) -> DataFrame:
     """Profile the data files under a folder, one row per header name.
 
     The profile is also written beside the last file, under that file's name with ``suffix`` for its ending.

@@ -36,13 +36,17 @@ class HistoryStore:
         stored = stored.select(*_STATEMENT, F.lit(False).alias("is_new"), F.col("past_row_ids").alias("stored_past"))
         terms = first_per_key(stored.unionByName(arrived, allowMissingColumns=True), TERM_KEY, ["row_id", "is_new"])
         with_past = Series(with_claim_history(terms), CAR_KEY, "periodo", short=True).looking_back(
-            HISTORY_TERMS, lambda ordered: {"past_row_ids": F.collect_list("row_id").over(ordered.rowsBetween(-HISTORY_TERMS, -1))}
+            HISTORY_TERMS, lambda ordered: {
+                "past_row_ids": F.collect_list("row_id").over(ordered.rowsBetween(-HISTORY_TERMS, -1))
+            }
         )
         change = "CASE WHEN is_new THEN 'inserted' WHEN NOT past_row_ids <=> stored_past THEN 'updated' END"
-        self._table.upsert(with_past.withColumn("change_kind", F.expr(change)).where("change_kind IS NOT NULL"), extract_no)
+        self._table.upsert(
+            with_past.withColumn("change_kind", F.expr(change)).where("change_kind IS NOT NULL"), extract_no
+        )
 
     def read(self) -> DataFrame:
-        """Every term. ``change_kind`` says whether the latest extract inserted it, updated its past or left it unchanged."""
+        """Every term. ``change_kind`` is what the latest extract did to it: inserted, updated or unchanged."""
         is_latest = F.col(VERSION) == F.lit(self._table.latest_version())
         kind = F.when(is_latest, F.col("change_kind")).otherwise("unchanged")
         return self._table.with_versions().withColumn("change_kind", kind).drop(VERSION, "past_row_ids")

@@ -38,6 +38,7 @@ TARGETS = {
     ANY_CLAIM: Target("binary", min_leaf_rows=30),
     CLAIM_AMOUNT: Target("regression", min_leaf_rows=30, rows="target3 > 0"),
 }
+_SCORES = "target string, split_no int, n_rows bigint, n_holdout bigint, n_rounds int, metric string, score double"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,9 @@ class RiskModels:
         self.periods = settings.time_split.ranges(table.latest_start)
         self.splits = range(1, settings.n_splits + 1)
 
-    def train(self, targets: Iterable[str] = TARGETS, splits: Sequence[int] | None = None, resume: bool = False) -> None:
+    def train(
+        self, targets: Iterable[str] = TARGETS, splits: Sequence[int] | None = None, resume: bool = False
+    ) -> None:
         """Fit and store one model per target and split, replacing earlier ones.
 
         With ``resume``, models that were completely stored from this table and these settings are kept.
@@ -77,7 +80,10 @@ class RiskModels:
         in_period = self.table.rows.where(self.periods["train"].contains("perini"))
         prepared = boosting.prepare(in_period, features, "row_id", keep=["row_id", *TARGETS])
         with ThreadPoolExecutor(self.settings.parallel_fits) as pool:
-            fits = [pool.submit(inheritable_thread_target(self.table.spark)(self._fit), prepared, features, *model) for model in pending]
+            fits = [
+                pool.submit(inheritable_thread_target(self.table.spark)(self._fit), prepared, features, *model)
+                for model in pending
+            ]
             try:
                 for fit in fits:
                     fit.result()
@@ -109,11 +115,17 @@ class RiskModels:
         """One row per stored model: its rows, the rounds kept, and its AUC or RMSE on the held-out rows."""
         fits = {(target, split_no): self.load(target, split_no) for target in TARGETS for split_no in self.splits}
         rows = [
-            (*key, fit.n_fitted + fit.n_holdout, fit.n_holdout, fit.best_round, boosting.METRICS[fit.model.objective], fit.score)
+            (
+                *key,
+                fit.n_fitted + fit.n_holdout,
+                fit.n_holdout,
+                fit.best_round,
+                boosting.METRICS[fit.model.objective],
+                fit.score,
+            )
             for key, fit in fits.items()
         ]
-        schema = "target string, split_no int, n_rows bigint, n_holdout bigint, n_rounds int, metric string, score double"
-        return small_table(self.table.spark, rows, schema)
+        return small_table(self.table.spark, rows, _SCORES)
 
     def training_predictions(self, target: str, split_no: int, name: str) -> DataFrame:
         """``row_id``, the target, ``in_holdout`` and one stored model's prediction for each of its training rows."""
@@ -125,7 +137,9 @@ class RiskModels:
         tests = {name: months for name, months in self.periods.items() if name != "train"}
         model = self.load(target, split_no).model
         predicted = self.later_rows().select("row_id", "perini", target, model.prediction().alias("prob"))
-        memberships = F.array_compact(F.array(*[F.when(months.contains("perini"), name) for name, months in tests.items()]))
+        memberships = F.array_compact(
+            F.array(*[F.when(months.contains("perini"), name) for name, months in tests.items()])
+        )
         tested = store(predicted, storage.join(folder, "predictions")).withColumn("test_name", F.explode(memberships))
 
         positive = F.col(target) == 1
@@ -135,7 +149,15 @@ class RiskModels:
             small_table(self.table.spark, bounds, "test_name string, first_period int, last_period int")
             .join(metrics.auc(tested, positive, "prob", by="test_name"), "test_name", "left")
             .fillna(0, ["n_positive", "n_negative"])
-            .selectExpr("test_name", "first_period", "last_period", "n_positive + n_negative AS n_rows", "n_positive", "auc", "gini")
+            .selectExpr(
+                "test_name",
+                "first_period",
+                "last_period",
+                "n_positive + n_negative AS n_rows",
+                "n_positive",
+                "auc",
+                "gini",
+            )
         )
 
     def _fit(self, prepared: DataFrame, features: FeatureSpace, target: str, split_no: int) -> None:
@@ -152,14 +174,23 @@ class RiskModels:
         phase = self._phase(target, split_no)
         phase.begin()
         fit.model.save(self.table.spark, phase.path("model.json"))
-        facts = {"n_fitted": fit.n_fitted, "n_holdout": fit.n_holdout, boosting.METRICS[objective]: fit.score, "curve": fit.curve}
+        facts = {
+            "n_fitted": fit.n_fitted,
+            "n_holdout": fit.n_holdout,
+            boosting.METRICS[objective]: fit.score,
+            "curve": fit.curve,
+        }
         phase.finish(self._recipe(target), **facts)
 
     def _boosting(self, target: str) -> BoostingSettings:
         return replace(self.settings.boosting, min_leaf_rows=TARGETS[target].min_leaf_rows)
 
     def _recipe(self, target: str) -> dict:
-        return {"table": self.table.build_id, "months": asdict(self.periods["train"]), "boosting": asdict(self._boosting(target))}
+        return {
+            "table": self.table.build_id,
+            "months": asdict(self.periods["train"]),
+            "boosting": asdict(self._boosting(target)),
+        }
 
     def _phase(self, target: str, split_no: int) -> Phase:
         return Phase(self.table.spark, storage.join(self.table.work_folder, "models", target, f"split_{split_no}"))

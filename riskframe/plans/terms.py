@@ -108,5 +108,9 @@ def intake_outcomes(policies: DataFrame, vehicles: DataFrame, rules: TermRules =
     how = "CASE matched_by WHEN 'placa' THEN 'by_plate' WHEN 'motor' THEN 'by_engine' ELSE 'no_vehicle' END"
     found = matched.selectExpr("row_id", f"{how} AS found")
     return judged.join(found, "row_id", "left").selectExpr(
-        "row_id", "periodo", "prima_emitida", "coalesce(reason, found, 'repeated') AS outcome", "found IS NULL AS is_dropped"
+        "row_id",
+        "periodo",
+        "prima_emitida",
+        "coalesce(reason, found, 'repeated') AS outcome",
+        "found IS NULL AS is_dropped",
     )

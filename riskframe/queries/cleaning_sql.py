@@ -14,7 +14,8 @@ SELECT row_id, {each("nullif(upper(replace(trim(@, ' '), 'ß', 'ss')), '') AS @"
 
 REPLACE_VALUES = """
 SELECT row_id,
-       CASE WHEN color1 = 'PLATEADO' THEN 'PLATA' WHEN color1 IN ('PLATA', 'PLOMO') THEN 'GRIS' ELSE color1 END AS color1,
+       CASE WHEN color1 = 'PLATEADO' THEN 'PLATA'
+            WHEN color1 IN ('PLATA', 'PLOMO') THEN 'GRIS' ELSE color1 END AS color1,
        CASE WHEN clase IN ('PICK UP', 'CAMIONETA RURAL') THEN 'CAMIONETA' ELSE clase END AS clase,
        nullif(anho_fab, 0) AS anho_fab
 FROM vehicles

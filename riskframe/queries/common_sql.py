@@ -78,7 +78,9 @@ def moved(period: str, months: int) -> str:
 
 def top_labels(counts: str) -> str:
     """From ``counts`` with column_name, shown, sort_key and n: the six labels and the top value per column."""
-    labels = each("coalesce(max(shown || ' (' || format('{:,}', n) || ')') FILTER (place = @), '') AS top_@", range(1, 7))
+    labels = each(
+        "coalesce(max(shown || ' (' || format('{:,}', n) || ')') FILTER (place = @), '') AS top_@", range(1, 7)
+    )
     return f"""
         SELECT column_name, {labels},
                max(shown) FILTER (place = 1) AS top_value, max(n) FILTER (shown IS NOT NULL) AS top_count

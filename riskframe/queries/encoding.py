@@ -64,7 +64,9 @@ def encode_with_stored_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     outputs = {f"{name}_code": name for name in storage.read_json(spark, columns_path)}
     later = policies.where("periodo > 201705 OR periodo IS NULL")
-    return encoders.apply_categories(later, spark.read.parquet(codes_path), outputs, "row_id").select("row_id", *outputs)
+    return encoders.apply_categories(
+        later, spark.read.parquet(codes_path), outputs, "row_id"
+    ).select("row_id", *outputs)
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:

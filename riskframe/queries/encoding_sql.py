@@ -14,7 +14,8 @@ def category_codes(source: str, columns: list[str]) -> str:
     """Every value of the columns with its category and code."""
     counts = f"SELECT '@' AS column_name, coalesce(@, 'nan') AS cell_value, count(*) AS n_rows FROM {source} GROUP BY 2"
     return f"""SELECT *, (dense_rank() OVER (PARTITION BY column_name ORDER BY category) - 1)::INT AS code
-        FROM (SELECT *, if(n_rows >= 100, cell_value, 'otro') AS category FROM ({each(counts, columns, " UNION ALL ")}))"""
+        FROM (SELECT *, if(n_rows >= 100, cell_value, 'otro') AS category
+              FROM ({each(counts, columns, " UNION ALL ")}))"""
 
 
 def token_tables(source: str) -> str:

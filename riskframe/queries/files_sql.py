@@ -70,7 +70,9 @@ _PERSON_COLUMNS = {
     "id_persona": "ID_PERSONA", "cuc": "CUC", "tdoc_upper": "TDOC", "tdoc_lower": "tdoc", "documento": "DOCUMENTO",
     "dni": "dni", "ubigeo": "UBIGEO", "ingreso": "INGRESO", "ruc": "RUC",
 }
-_PERSON_FIELDS = [f"{no_marker(_field(repr(header)), STANDARD_MARKERS)} AS {name}" for name, header in _PERSON_COLUMNS.items()]
+_PERSON_FIELDS = [
+    f"{no_marker(_field(repr(header)), STANDARD_MARKERS)} AS {name}" for name, header in _PERSON_COLUMNS.items()
+]
 UNION_CSV_FOLDER = f"WITH {_RECORDS} SELECT file_path, {', '.join(_PERSON_FIELDS)} FROM whole WHERE folder = 'personas'"
 
 _IDENTIFIERS = """TDOC TIPO_DOCUMENTO TIPODOC DOCUMENTO DOC DOC_CONYUGE_FUENTE NRO_DOCUMENTO DOC_CONYUGE DNI PLACA

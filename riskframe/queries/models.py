@@ -22,7 +22,9 @@ from riskframe.workspace import application_folder, new_folder
 
 # Enough rounds for a sound model within minutes. A production run allows up to 5,000.
 ROUND_LIMIT = 120
-SETTINGS = renewal_run.RunSettings(training_table.TableSettings(AS_OF), ModelSettings(BoostingSettings(round_limit=ROUND_LIMIT)))
+SETTINGS = renewal_run.RunSettings(
+    training_table.TableSettings(AS_OF), ModelSettings(BoostingSettings(round_limit=ROUND_LIMIT))
+)
 _FIRST_SPLIT = 1
 
 
@@ -41,7 +43,9 @@ def stored_models(spark: SparkSession, sf_dir: str, *targets: str) -> RiskModels
 
 def renewal_loss_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole monthly job, resuming after the last stored phase: the expected loss of each plate that is due."""
-    return renewal_run.run(Datasets(spark, sf_dir), _work_folder(spark, sf_dir), SETTINGS, new_folder(spark, "expected-losses"))
+    return renewal_run.run(
+        Datasets(spark, sf_dir), _work_folder(spark, sf_dir), SETTINGS, new_folder(spark, "expected-losses")
+    )
 
 
 def build_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,7 +114,9 @@ def claim_severity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boosting_early_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hold-out AUC of the claim model after each boosting round, until it stopped improving."""
     fit = _fit_one(spark, sf_dir, ANY_CLAIM).load(ANY_CLAIM, _FIRST_SPLIT)
-    rounds = [(round_no, ROUND_LIMIT, auc, round_no == fit.best_round) for round_no, auc in enumerate(fit.curve, start=1)]
+    rounds = [
+        (round_no, ROUND_LIMIT, auc, round_no == fit.best_round) for round_no, auc in enumerate(fit.curve, start=1)
+    ]
     return small_table(spark, rounds, "round_no int, round_limit int, holdout_auc double, is_best boolean")
 
 

@@ -66,7 +66,9 @@ def merge_claim_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = HistoryStore(spark, new_folder(spark, "claim-history"))
     history.merge(policies.where(is_earlier), extract_no=1)
     history.merge(policies.where(~is_earlier), extract_no=2)
-    return history.read().select("row_id", "nro_renovaciones", "nro_siniestros_total", "mto_siniestro_total", "recencia", "change_kind")
+    return history.read().select(
+        "row_id", "nro_renovaciones", "nro_siniestros_total", "mto_siniestro_total", "recencia", "change_kind"
+    )
 
 
 def ordinal_scales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def customer_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def credit_snapshot_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each policy row's 29 credit measures: the current value and how it differed 6, 12 and 24 months earlier."""
-    return customers.with_credit_features(read_table(spark, sf_dir, "policies")).selectExpr("row_id", *customers.CREDIT_FEATURES)
+    return customers.with_credit_features(
+        read_table(spark, sf_dir, "policies")
+    ).selectExpr("row_id", *customers.CREDIT_FEATURES)
 
 
 def row_wise_snapshot_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

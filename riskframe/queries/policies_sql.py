@@ -162,9 +162,10 @@ CUSTOMER_DEMOGRAPHICS = f"SELECT row_id, {DEMOGRAPHIC_COLUMNS} FROM policies"
 CREDIT_SNAPSHOT_DELTAS = f"SELECT row_id, {CREDIT_COLUMNS} FROM policies"
 
 _FOUR = f"[{', '.join(map(no_nan, _snapshots('@')))}]"
+_SUM_AND_MEAN = f"coalesce(list_sum({_FOUR}), 0) AS @_sum, list_avg({_FOUR}) AS @_mean"
 ROW_WISE_SNAPSHOT_STATS = f"""
 SELECT row_id, {_null_count(CREDIT_SNAPSHOTS)} AS n_null, 116 - n_null AS n_filled,
-       {each(f"coalesce(list_sum({_FOUR}), 0) AS @_sum, list_avg({_FOUR}) AS @_mean", ["saldo_sbs", "saldo_veh_sbs", "ingreso"])}
+       {each(_SUM_AND_MEAN, ["saldo_sbs", "saldo_veh_sbs", "ingreso"])}
 FROM policies
 """
 

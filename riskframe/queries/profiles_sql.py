@@ -1,6 +1,14 @@
 """The exact results of ``profiles`` in DuckDB SQL."""
 
-from riskframe.queries.common_sql import POLICY_NUMBERS, POLICY_TEXTS, VEHICLE_DOUBLES, VEHICLE_TEXTS, each, no_nan, top_labels
+from riskframe.queries.common_sql import (
+    POLICY_NUMBERS,
+    POLICY_TEXTS,
+    VEHICLE_DOUBLES,
+    VEHICLE_TEXTS,
+    each,
+    no_nan,
+    top_labels,
+)
 
 _UNION = " UNION ALL "
 _COLUMNS = """(SELECT column_name, ordinal_position::INT AS column_no, data_type
@@ -21,7 +29,9 @@ _STATISTICS = """avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS mi
 _SHAPE = """SELECT '@' AS table_name, (SELECT count(*) FROM @) AS n_rows, count(*)::INT AS n_columns,
     list(column_name ORDER BY ordinal_position) AS column_names
     FROM information_schema.columns c WHERE c.table_name = '@'"""
-TABLE_SHAPES = each(_SHAPE, "policies vehicles persons renewals churn_scores bureau_months landing_lines".split(), _UNION)
+TABLE_SHAPES = each(
+    _SHAPE, "policies vehicles persons renewals churn_scores bureau_months landing_lines".split(), _UNION
+)
 
 DESCRIBE_TABLE = f"""
 WITH cells (column_name, dtype, shown, x) AS (
@@ -55,7 +65,8 @@ SELECT * EXCLUDE (top_value, top_count) FROM ({top_labels("counts")})
 """
 
 CATEGORICAL_DOMAINS = f"""
-SELECT column_name, count(x)::INT AS n_distinct, coalesce(list(x ORDER BY x) FILTER (x IS NOT NULL), []) AS domain_values
+SELECT column_name, count(x)::INT AS n_distinct,
+       coalesce(list(x ORDER BY x) FILTER (x IS NOT NULL), []) AS domain_values
 FROM (SELECT DISTINCT * FROM {_TEXTS}) GROUP BY column_name HAVING count(x) < 200
 """
 

@@ -8,7 +8,8 @@ SETTLED_REPORTS = f"""(SELECT * FROM bureau_months WHERE id_unico IS NOT NULL AN
 
 
 def _framed(function: str, value: str, key: str, least: int = 3) -> str:
-    return f"CASE WHEN {key} IS NOT NULL AND count({no_nan(value)}) OVER w >= {least} THEN {function}({no_nan(value)}) OVER w END"
+    value = no_nan(value)
+    return f"CASE WHEN {key} IS NOT NULL AND count({value}) OVER w >= {least} THEN {function}({value}) OVER w END"
 
 
 def _window(key: str, tie_break: str, preceding: object) -> str:
@@ -79,7 +80,8 @@ FROM filled GROUP BY id_unico
 """
 
 _SNAPSHOT_JOINS = " ".join(
-    f"LEFT JOIN debts d{age} ON d{age}.cuc = p.cuc AND d{age}.periodo = if({is_month('p.periodo')}, {moved('p.periodo', -age)}, NULL)"
+    f"LEFT JOIN debts d{age} ON d{age}.cuc = p.cuc "
+    f"AND d{age}.periodo = if({is_month('p.periodo')}, {moved('p.periodo', -age)}, NULL)"
     for age in (0, 6, 12, 24)
 )
 CREDIT_SNAPSHOTS_FOR_TERMS = f"""

@@ -74,7 +74,9 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = LATIN_1, multi
     return spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline).csv(path)
 
 
-def apply_types(texts: DataFrame, types: Mapping[str, str] | None = None, pinned: Collection[str] = PINNED_NAMES) -> DataFrame:
+def apply_types(
+    texts: DataFrame, types: Mapping[str, str] | None = None, pinned: Collection[str] = PINNED_NAMES
+) -> DataFrame:
     """Give text columns their declared ``types``, and infer the others from all rows in one pass.
 
     Text that does not fit a declared type becomes null.
@@ -150,4 +152,6 @@ def read_export(spark: SparkSession, path: str, schema: StructType, encoding: st
     """Read back what ``write_csv`` wrote from a flat table of this schema. Markers are ordinary text here."""
     as_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
     texts = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True, lineSep="\n").schema(as_text).csv(path)
-    return texts.selectExpr(*[f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema])
+    return texts.selectExpr(
+        *[f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
+    )

@@ -57,7 +57,12 @@ class CsvFolder:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, subfolder: str = "", skip_suffix: str = SUMMARY_SUFFIX, encoding: str = LATIN_1
+        cls,
+        spark: SparkSession,
+        folder: str,
+        subfolder: str = "",
+        skip_suffix: str = SUMMARY_SUFFIX,
+        encoding: str = LATIN_1,
     ) -> CsvFolder:
         """Read the data files at any depth below ``subfolder``, except those whose name ends in ``skip_suffix``."""
         prefix = storage.without_scheme(spark, folder).rstrip("/") + "/"
@@ -76,7 +81,12 @@ class CsvFolder:
             lines.where("block = 0")
             .groupBy("uri")
             .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-            .withColumns({"header": split_fields(F.col("header")), "file_path": F.substr(_path_of("uri"), F.lit(len(prefix) + 1))})
+            .withColumns(
+                {
+                    "header": split_fields(F.col("header")),
+                    "file_path": F.substr(_path_of("uri"), F.lit(len(prefix) + 1)),
+                }
+            )
             .where(~F.col("file_path").endswith(skip_suffix))
         )
         return cls(lines.drop("block"), materialize(headers, "csv-headers"))
@@ -88,7 +98,9 @@ class CsvFolder:
         """
         paired = lookup(self.lines, self.headers.withColumns(per_file), "uri", "line_no", "inner")
         body = paired.where("line_text != '' AND line_no != header_no")
-        return body.select("file_path", "line_text", split_fields(F.col("line_text")).alias("fields"), "header", *per_file)
+        return body.select(
+            "file_path", "line_text", split_fields(F.col("line_text")).alias("fields"), "header", *per_file
+        )
 
     def surplus_lines(self) -> DataFrame:
         """``file_path`` and ``line_text`` of the records with more fields than their header. Tables leave them out."""
@@ -96,13 +108,17 @@ class CsvFolder:
 
     def column_names(self) -> list[str]:
         """All header names, ordered by their leftmost place in any file."""
-        places = self.headers.selectExpr("posexplode(header) AS (place, name)").groupBy("name").agg(F.min("place").alias("place"))
+        places = self.headers.selectExpr(
+            "posexplode(header) AS (place, name)"
+        ).groupBy("name").agg(F.min("place").alias("place"))
         found = places.orderBy("place", "name").limit(MAX_COLUMNS + 1).collect()
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files have more than {MAX_COLUMNS} different header names")
         return [row.name for row in found]
 
-    def text_table(self, columns: Mapping[str, str] | None = None, markers: Sequence[str] = STANDARD_MARKERS) -> DataFrame:
+    def text_table(
+        self, columns: Mapping[str, str] | None = None, markers: Sequence[str] = STANDARD_MARKERS
+    ) -> DataFrame:
         """The records stacked by exact header name, as text, after ``file_path``. Absent fields are null.
 
         ``columns`` maps output names to header names. By default every header name is a column, with a number
@@ -114,7 +130,9 @@ class CsvFolder:
         wanted = constant(list(columns.values()), "array<string>")
         places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
         fields = [f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
-        return null_missing(self.records(places=places).where(f"NOT {_HAS_SURPLUS}").selectExpr("file_path", *fields), markers)
+        return null_missing(
+            self.records(places=places).where(f"NOT {_HAS_SURPLUS}").selectExpr("file_path", *fields), markers
+        )
 
     def typed_table(self, types: Mapping[str, str], markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
         """Like ``text_table``, for the header names in ``types``.
@@ -136,7 +154,9 @@ class CsvFolder:
         """``file_path``, ``column_name``, ``cell_value`` and ``n_rows`` of the texts that do not fit their type."""
         checked = {name: data_type for name, data_type in types.items() if data_type != "string"}
         texts = self.text_table({f"text_{i}": name for i, name in enumerate(checked)}, markers)
-        misfits = [F.when(parse_as(f"text_{i}", kind).isNull(), F.col(f"text_{i}")) for i, kind in enumerate(checked.values())]
+        misfits = [
+            F.when(parse_as(f"text_{i}", kind).isNull(), F.col(f"text_{i}")) for i, kind in enumerate(checked.values())
+        ]
         by_name = F.map_from_arrays(constant(list(checked), "array<string>"), F.array(*misfits).cast("array<string>"))
         return (
             texts.select("file_path", F.explode_outer(by_name).alias("column_name", "cell_value"))
@@ -191,7 +211,9 @@ class CsvFolder:
         other_ending = F.when(
             F.col("requested_path").endswith(GZIP_ENDING), F.regexp_replace("requested_path", r"\.gz\z", "")
         ).otherwise(F.concat("requested_path", F.lit(".gz")))
-        shapes = self.file_statistics().selectExpr("file_path AS read_path", "size(header) AS n_columns", "n_records AS n_rows")
+        shapes = self.file_statistics().selectExpr(
+            "file_path AS read_path", "size(header) AS n_columns", "n_records AS n_rows"
+        )
         choice = "struct(read_path != requested_path AS fell_back, read_path, n_columns, n_rows)"
         served = (
             requests.select("requested_path", F.explode(F.array("requested_path", other_ending)).alias("read_path"))
@@ -203,7 +225,9 @@ class CsvFolder:
         served = materialize(served, "csv-requests")
         unserved = served.where("read_path IS NULL").agg(F.count("*"), F.min("requested_path")).first()
         if unserved[0]:
-            raise FileNotFoundError(f"{unserved[0]} requests exist neither as .csv nor as .csv.gz, such as {unserved[1]}")
+            raise FileNotFoundError(
+                f"{unserved[0]} requests exist neither as .csv nor as .csv.gz, such as {unserved[1]}"
+            )
         return served
 
 

@@ -68,12 +68,14 @@ def list_files(spark: SparkSession, folder: str, fan_out_levels: int = 2) -> Dat
 
     entries = small_table(spark, [("", True, None)], _ENTRY)
     for _ in range(fan_out_levels):
-        entries = entries.mapInArrow(opener(False), _ENTRY).repartition(spark.sparkContext.defaultParallelism, "file_path")
+        entries = entries.mapInArrow(opener(False), _ENTRY).repartition(
+            spark.sparkContext.defaultParallelism, "file_path"
+        )
     return materialize(entries.mapInArrow(opener(True), _ENTRY).where("NOT is_folder").drop("is_folder"), "files")
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """Each ``file_path`` as top ``folder`` and ``relative_path``, with its last ``extension`` and how many share both."""
+    """Each ``file_path`` as top ``folder`` and ``relative_path``, with its last ``extension`` and its count."""
     described = files.select(
         top_folder("file_path").alias("folder"),
         F.regexp_replace("file_path", "^[^/]*/", "").alias("relative_path"),

@@ -17,7 +17,8 @@ from riskframe.streaming.upserts import RunningJob, start_upserts
 PROFILED_COLUMNS = ("saldo_sbs", "linea_tcmax", "ingreso", "num_ent_sbs")
 
 _PROFILE_SCHEMA = """
-    periodo int, column_name string, n_reports bigint, n_nulls bigint, mean_value double, min_value double, max_value double
+    periodo int, column_name string, n_reports bigint, n_nulls bigint,
+    mean_value double, min_value double, max_value double
 """
 _BALANCE_SCHEMA = """
     id_unico bigint, first_periodo int, last_periodo int, n_values int, saldo_mean double,
@@ -41,7 +42,9 @@ def start_column_profile(
             F.max("number").alias("max_value"),
         )
     )
-    return start_upserts(profile, KeyedTable(reports.sparkSession, folder, _PROFILE_SCHEMA, ("periodo", "column_name")), every=every)
+    return start_upserts(
+        profile, KeyedTable(reports.sparkSession, folder, _PROFILE_SCHEMA, ("periodo", "column_name")), every=every
+    )
 
 
 def start_rolling_balance(reports: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -54,7 +57,9 @@ def start_rolling_balance(reports: DataFrame, folder: str, every: str | None = N
 
     def new_frames(batch: DataFrame) -> DataFrame:
         stored = table.read(matching=batch.select("id_unico").distinct()).selectExpr("id_unico", "inline(frame)")
-        latest = top_per_key(settled_reports(batch.unionByName(stored)), "id_unico", [F.desc("periodo")], RECENT_MONTHS, "place")
+        latest = top_per_key(
+            settled_reports(batch.unionByName(stored)), "id_unico", [F.desc("periodo")], RECENT_MONTHS, "place"
+        )
         n_values = F.count("saldo_sbs")
         return latest.groupBy("id_unico").agg(
             F.min("periodo").alias("first_periodo"),

@@ -11,10 +11,15 @@ from riskframe.sources.keyed_table import KeyedTable
 from riskframe.streaming.upserts import RunningJob, start_upserts, writer
 
 REJECTED_FOLDER = "rejected"
-_SCHEMA = "row_id bigint, cuc string, placa string, periodo int, perini int, duracion int, mto_siniestro double, n_statements bigint"
+_SCHEMA = """
+    row_id bigint, cuc string, placa string, periodo int,
+    perini int, duracion int, mto_siniestro double, n_statements bigint
+"""
 
 
-def start_policy_intake(policies: DataFrame, folder: str, rules: TermRules = TermRules(), every: str | None = None) -> RunningJob:
+def start_policy_intake(
+    policies: DataFrame, folder: str, rules: TermRules = TermRules(), every: str | None = None
+) -> RunningJob:
     """Keep each term's earliest accepted statement and their number. Rejected rows go to ``REJECTED_FOLDER``.
 
     Statements come years late, so there is no watermark: the state holds one short row per term.
@@ -32,4 +37,6 @@ def start_policy_intake(policies: DataFrame, folder: str, rules: TermRules = Ter
 
     judged = with_term_months(policies, rules).select(*policies.columns, rejection_reason(rules).alias("reason"))
     set_aside = writer(judged.where("reason IS NOT NULL"), storage.join(folder, f"{REJECTED_FOLDER}_checkpoint"), every)
-    return RunningJob(job.table, [*job.queries, set_aside.format("parquet").start(storage.join(folder, REJECTED_FOLDER))])
+    return RunningJob(
+        job.table, [*job.queries, set_aside.format("parquet").start(storage.join(folder, REJECTED_FOLDER))]
+    )

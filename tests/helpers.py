@@ -78,7 +78,9 @@ def rank_auc(labels, scores) -> float:
     """The AUC from the rank sum of the positives."""
     positive = pd.Series(list(labels)) == 1
     n_positive, n_negative = positive.sum(), (~positive).sum()
-    return (pd.Series(list(scores)).rank()[positive].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
+    return (
+        pd.Series(list(scores)).rank()[positive].sum() - n_positive * (n_positive + 1) / 2
+    ) / (n_positive * n_negative)
 
 
 def _order(row: tuple) -> tuple:
@@ -95,7 +97,9 @@ def _same(left: object, right: object) -> bool:
 def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Both hold the same rows equally often, floats up to rounding."""
     actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order) for rows in (actual, expected)
+        sorted(
+            map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order
+        ) for rows in (actual, expected)
     )
     for found, wanted in zip(actual, expected, strict=False):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"found {found}, expected {wanted}"

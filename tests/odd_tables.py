@@ -31,10 +31,16 @@ SCHEMAS = {
     "landing_lines": {"line_id": "bigint", "file_path": "string", "line_text": "string"},
 }
 _ARROW_TYPES = {
-    "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us"),
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
 }
 
-_TEXTS = [None, "", " ", "ND", "Nd", "nan", "otro", "OTRO", "A", "A", "A", "a", "Ñ", "it's", 'say "x", \\', "€😀", "l1\r\nl2"]
+_TEXTS = [
+    None, "", " ", "ND", "Nd", "nan", "otro", "OTRO", "A", "A", "A", "a", "Ñ", "it's", 'say "x", \\', "€😀", "l1\r\nl2",
+]
 _BAD_PERIODS = [None, 0, -5, 201713, 201800, 999912, 2147483647]
 _CUSTOMERS = [None, "", "ND", *["6-HOT"] * 12, *[f"1-{n:08d}" for n in range(20)]]
 _PLATES = [None, None, "", "-", "EN TRAMITE", "EN TRAMITE", "abc-1", *[f"ABC-{n}" for n in range(8)]]
@@ -58,10 +64,13 @@ _CHOICES = {
     "prob": [None, NAN, 0.0, 0.25, 0.5, 0.75],
     "ubigeo": [None, -150101, 2, 99, 100, 40101, 99999, 100000, 150101, 1501011],
     "grado_instruccion": [None, "", "SEC", "SECUNDARIA INCOMPLETA", "superior", "ILETRADO", "ETA", "TECNICA COMPLETA "],
-    "fec_nacimiento": [None, "", "1/2/1980", "31/02/1980", "01/02/80", "29/2/2000", "29/2/1900", "1/1/0000", "1/1/1980 ", "198"],
+    "fec_nacimiento": [
+        None, "", "1/2/1980", "31/02/1980", "01/02/80", "29/2/2000", "29/2/1900", "1/1/0000", "1/1/1980 ", "198",
+    ],
     "fec_alta": [
         None, "201803", "201813", "20180229", " 31/12/2017 ", "31-12-2017", "2017-12-31", "1/1/2017", "000001",
-        "31/12/2017 23:59:59", "31/12/2017 23:59:60", "2017-12-31 24:00:00", "2018-03-11 02:30:00", "2017-12-31T10:00:00",
+        "31/12/2017 23:59:59", "31/12/2017 23:59:60", "2017-12-31 24:00:00",
+        "2018-03-11 02:30:00", "2017-12-31T10:00:00",
     ],
     "documento": [None, "", "-", "-123", "+1", "123", "12345678", "123456789", "ñ1", " 12", "7"],
     "tipo_documento": [None, "", "1"],
@@ -69,7 +78,12 @@ _CHOICES = {
     "cal_gral": [None, "", "ok", *["OK"] * 6, "CPP", "PER"],
     "nse_interno": [None, "A", "A ", "E", "D1"],
     "color1": [*_TEXTS, "PLATEADO", "PLATA", "PLOMO", "VERDE"],
-    "descrip": [None, "", "x", *["PLAN (full)/Año a-b auto_1 plan", "plan AÑO 1ª m² Ã± full", "Plan " * 300 + "año"] * 6],
+    "descrip": [
+        None,
+        "",
+        "x",
+        *["PLAN (full)/Año a-b auto_1 plan", "plan AÑO 1ª m² Ã± full", "Plan " * 300 + "año"] * 6,
+    ],
 }
 _DEFAULTS = {
     "string": _TEXTS,
@@ -78,7 +92,9 @@ _DEFAULTS = {
     "timestamp_ntz": [None, datetime(2018, 1, 31, 23), datetime(2018, 2, 1), datetime(2018, 3, 2, 22, 59, 59, 999999)],
 }
 
-VEHICLE_HEADER = "PLACA,MOTOR,MARCA_REVISADA,MODELO,CLASE,LONGITUD,ANCHO,ALTURA,VALOR_AUTO_NUEVO,ANHO_FAB,COLOR1,PUERTAS,ASIENTOS"
+VEHICLE_HEADER = (
+    "PLACA,MOTOR,MARCA_REVISADA,MODELO,CLASE,LONGITUD,ANCHO,ALTURA,VALOR_AUTO_NUEVO,ANHO_FAB,COLOR1,PUERTAS,ASIENTOS"
+)
 _VEHICLE_LINES = [
     '007,M1,Ñandú,"A,B",ND,4.35, 1.5 ,"1,55",1e4,+2015,"ROJO ""FUEGO""", ,5',
     "A1,,€,back\\slash,NA,NaN,Infinity,1d,.5,2147483648,\"\",4+1,-",
@@ -93,11 +109,20 @@ _VEHICLE_LINES = [
 LANDING_FILES = {
     "parque/a/hot.csv": [VEHICLE_HEADER, *_VEHICLE_LINES * 20],
     "parque/a/hot.csv.gz": [VEHICLE_HEADER, *_VEHICLE_LINES],
-    "parque/b c/mes=1/campiña 100%+[1].csv.gz": ['MOTOR,PLACA,placa,PLACA,,"OBS, 1",file_path', "m,P,p,second,x,y,z", "m"],
+    "parque/b c/mes=1/campiña 100%+[1].csv.gz": [
+        'MOTOR,PLACA,placa,PLACA,,"OBS, 1",file_path',
+        "m,P,p,second,x,y,z",
+        "m",
+    ],
     "parque/only_header.csv": [VEHICLE_HEADER + ",EXTRA "],
     "parque/old_summary.csv": ["IGNORED", "1"],
     "parque/COPY.CSV": ["IGNORED", "1"],
-    "personas/one.csv": ["ID_PERSONA,TDOC,DOCUMENTO,INGRESO", "1,01,007,ND", "9223372036854775808,NA, 7,1", "1,2,3,4,5"],
+    "personas/one.csv": [
+        "ID_PERSONA,TDOC,DOCUMENTO,INGRESO",
+        "1,01,007,ND",
+        "9223372036854775808,NA, 7,1",
+        "1,2,3,4,5",
+    ],
     "personas/v1.0/two.csv.gz": ["tdoc,dni,ID_PERSONA,UBIGEO", "1,00012,-3,040101"],
     "personas/v1.0/_READY": ["ok"],
     "personas/.hidden": ["ok"],
@@ -118,7 +143,13 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
 
     def draw(name: str, n_rows: int) -> list[dict]:
         ids = rng.sample(range(-50, 10 * n_rows), n_rows)
-        rows = [{column: rng.choice(_CHOICES.get(column) or _DEFAULTS.get(kind, [i])) for column, kind in SCHEMAS[name].items()} for i in ids]
+        rows = [
+            {
+                column: rng.choice(_CHOICES.get(column) or _DEFAULTS.get(kind, [i]))
+                for column, kind in SCHEMAS[name].items()
+            }
+            for i in ids
+        ]
         return [row | {"loaded_at": datetime(2018, 6, 1) + timedelta(microseconds=rng.randint(-3, 1))} for row in rows]
 
     def date_text(year: int, month: int) -> str | None:
@@ -128,7 +159,10 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     for row in policies:
         year, month = rng.randint(2013, 2018), rng.randint(1, 11)
         row |= {"fecinicert": date_text(year, month), "fecfincert": date_text(year + 1, month + (rng.random() < 0.04))}
-        row |= {name: rng.choice([None, "15-JUL-01", date_text(year, rng.randint(1, 12))]) for name in ("fecanul", "fecanucert")}
+        row |= {
+            name: rng.choice([None, "15-JUL-01", date_text(year, rng.randint(1, 12))])
+            for name in ("fecanul", "fecanucert")
+        }
         row |= {"periodo": rng.choice(_BAD_PERIODS) if rng.random() < 0.05 else year * 100 + month}
         row |= {"modular": None, "hip_ini_24": rng.choice([None, NAN]), "n_hijos": rng.choice([0.0, -0.0])}
     write_table(folder, "policies", policies)

@@ -16,7 +16,9 @@ from riskframe.operators.splits import holdout_flag
 from tests.helpers import assert_rows, rank_auc
 
 FEATURES = FeatureSpace(["noise", "size", "kind", "sometimes"], {"kind": [0, 1, 2, 3]})
-QUICK = BoostingSettings(learning_rate=0.1, feature_share=0.75, max_depth=3, round_limit=20, patience=6, rounds_per_step=5)
+QUICK = BoostingSettings(
+    learning_rate=0.1, feature_share=0.75, max_depth=3, round_limit=20, patience=6, rounds_per_step=5
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,9 @@ def rows(spark):
         f"CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE {draw(3)} END AS sometimes",
     )
     risk = "(size + if(kind IN (0, 2), 1, 0) + if(sometimes < 2, 0, 1))"
-    return features.selectExpr("*", f"100 * {risk} + {draw(4)} AS amount", f"int({draw(5)} < pow({risk} / 3, 2)) AS claim")
+    return features.selectExpr(
+        "*", f"100 * {risk} + {draw(4)} AS amount", f"int({draw(5)} < pow({risk} / 3, 2)) AS claim"
+    )
 
 
 def fit(rows, label, objective, settings=QUICK):
@@ -75,7 +79,9 @@ def test_a_loaded_model_predicts_exactly_the_same(spark, classifier, tmp_path):
 
 def test_growing_rounds_together_is_as_good_as_one_by_one(rows):
     settings = replace(QUICK, learning_rate=0.05, round_limit=12, rounds_per_step=4)
-    together, one_by_one = (fit(rows, "amount", "regression", s) for s in (settings, replace(settings, rounds_per_step=1)))
+    together, one_by_one = (
+        fit(rows, "amount", "regression", s) for s in (settings, replace(settings, rounds_per_step=1))
+    )
     found = held_out(rows, together.model, "amount")
     assert together.score == pytest.approx(math.sqrt(((found.y - found.p) ** 2).mean()))
     assert together.score == pytest.approx(one_by_one.score, rel=0.1)
@@ -83,7 +89,9 @@ def test_growing_rounds_together_is_as_good_as_one_by_one(rows):
 
 
 def test_boosting_stops_when_patience_runs_out(rows):
-    misleading = rows.withColumn("amount", F.when(holdout_flag("id", 1), 200 - F.col("amount")).otherwise(F.col("amount")))
+    misleading = rows.withColumn(
+        "amount", F.when(holdout_flag("id", 1), 200 - F.col("amount")).otherwise(F.col("amount"))
+    )
     stopped = fit(misleading, "amount", "regression", replace(QUICK, round_limit=5000))
     assert (stopped.best_round, len(stopped.curve)) == (1, 1 + QUICK.patience)
 

@@ -26,7 +26,9 @@ def test_labels_follow_each_columns_own_order_however_they_are_joined(spark, tab
     with tiny_slices(spark), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         coded = encoders.apply_labels(df, labels, {"t": "t", "n_code": "n", "x_code": "x"}, "id")
         assert join in physical_plan(coded) if join else "Join" not in physical_plan(coded)
-        assert_rows(coded.select("t", "n_code", "x_code"), [(0, 1, 1), (None, None, None), (2, 0, 0), *[(1, 2, 1)] * 97])
+        assert_rows(
+            coded.select("t", "n_code", "x_code"), [(0, 1, 1), (None, None, None), (2, 0, 0), *[(1, 2, 1)] * 97]
+        )
         restored = encoders.restore_labels(coded, labels, {"t": "t", "n": "n_code"}, "id")
         assert_rows(restored.selectExpr("id", "t", "int(n)"), df.select("id", "t", "n"))
 
@@ -35,11 +37,15 @@ def test_top_values_fold_the_rest(table):
     df = table("id int, t string", enumerate(["a", "a", "b", None, "c"]))
     kept = encoders.learn_top_values(df, "t", n=1, include={"t": ["c", "a"]})
     assert values(encoders.apply_top_values(df, kept, {"t": "t"}), "t") == ["a", "a", "OTRO", None, "c"]
-    assert values(encoders.apply_top_values(df, kept, {"t2": "t"}, keep_nulls=False), "t2") == ["a", "a", "OTRO", "OTRO", "c"]
+    assert values(
+        encoders.apply_top_values(df, kept, {"t2": "t"}, keep_nulls=False), "t2"
+    ) == ["a", "a", "OTRO", "OTRO", "c"]
 
 
 def test_unseen_values_take_the_rare_code_if_there_is_one(table):
-    learned = table("s string, t string", [("a", "z")] * 100 + [("b", None)] * 99 + [(None, "nan")] + [("z", "z")] * 100)
+    learned = table(
+        "s string, t string", [("a", "z")] * 100 + [("b", None)] * 99 + [(None, "nan")] + [("z", "z")] * 100
+    )
     categories = materialize(encoders.learn_categories(learned, ["s", "t"]))
     assert_rows(
         categories.where("column_name = 's'").drop("column_name"),
@@ -53,7 +59,12 @@ def test_unseen_values_take_the_rare_code_if_there_is_one(table):
 @pytest.fixture(params=[tokens.MAX_INLINE_TOKENS, 0], ids=["inline", "joined"])
 def texts(request, monkeypatch, table):
     monkeypatch.setattr(tokens, "MAX_INLINE_TOKENS", request.param)
-    rows = [(1, "AUTO auto/x plan", "auto"), (2, "plan auto (soat) " + "plan " * 5000, None), (3, None, "uno"), (4, "x", "")]
+    rows = [
+        (1, "AUTO auto/x plan", "auto"),
+        (2, "plan auto (soat) " + "plan " * 5000, None),
+        (3, None, "uno"),
+        (4, "x", ""),
+    ]
     df = table("id int, a string, b string", rows)
     return df, materialize(tokens.learn_vocabulary(df, ["a", "b"], min_rows=2))
 
@@ -67,7 +78,9 @@ def test_each_field_counts_its_own_vocabulary_over_the_whole_text(texts):
 
 def test_tokens_beyond_the_column_limit_are_kept_in_a_map(texts):
     df, vocabulary = texts
-    wide = tokens.widen_tokens(df, vocabulary, tokens.token_columns(vocabulary, ["a", "b"], max_per_field=1), "id", total="n")
+    wide = tokens.widen_tokens(
+        df, vocabulary, tokens.token_columns(vocabulary, ["a", "b"], max_per_field=1), "id", total="n"
+    )
     assert wide.columns == ["id", "a_more_tokens", "a__auto", "n"]
     assert_rows(wide, [(1, {"plan": 1}, 2, 3), (2, {"plan": 5001}, 1, 5002), (3, None, None, 0), (4, {}, 0, 0)])
 
@@ -77,5 +90,6 @@ def test_wide_token_columns_hold_the_same_counts_as_the_lists(spark):
     wide = encoding.widen_token_columns(spark, folder)
     assert not set(FREE_TEXT_FIELDS) & set(wide.columns) and "prima_emitida" in wide.columns
     found = wide.unpivot("row_id", [name for name in wide.columns if "__" in name], "name", "n").where("n > 0")
-    listed = f"SELECT row_id, field_name || '__' || unnest(tokens), unnest(token_counts) FROM ({encoding_sql.TEXT_TOKEN_COUNTS})"
+    per_token = "row_id, field_name || '__' || unnest(tokens), unnest(token_counts)"
+    listed = f"SELECT {per_token} FROM ({encoding_sql.TEXT_TOKEN_COUNTS})"
     assert_rows(found, duck(folder).execute(listed).fetchall())

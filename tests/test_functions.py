@@ -23,7 +23,11 @@ def check(table):
 
 
 def test_markers_match_whole_cells_exactly(check):
-    check("x string", missing.markers_to_null("x"), {"ND": None, "": None, "#N/A": None, "Nd": "Nd", "ND ": "ND ", " ": " "})
+    check(
+        "x string",
+        missing.markers_to_null("x"),
+        {"ND": None, "": None, "#N/A": None, "Nd": "Nd", "ND ": "ND ", " ": " "},
+    )
 
 
 def test_sentinel_and_nan_become_null(check):
@@ -40,7 +44,9 @@ def test_period_from_text_reads_by_position(check):
 def test_period_parts_and_shifts(check):
     check("x int", periods.period_year("x"), {201811: 2018, 0: 0, -5: -1, None: None})
     check("x int", periods.period_month("x"), {201811: 11, 201713: 13})
-    check("x int", periods.shift_period("x", 2), {201811: 201901, 201810: 201812, 201713: None, 0: None, 2**31 - 1: None})
+    check(
+        "x int", periods.shift_period("x", 2), {201811: 201901, 201810: 201812, 201713: None, 0: None, 2**31 - 1: None}
+    )
     check("x int", periods.shift_period("x", -18), {201812: 201706, 201806: 201612})
     check("x int", periods.period_label("x", "ren_"), {201901: "ren_enero2019", 201900: None, None: None})
 
@@ -64,16 +70,26 @@ def test_dates_must_be_real_days(check):
 
 
 def test_each_row_finds_its_own_layout(check):
-    cases = {"201803": datetime(2018, 3, 1), "02/03/2018 04:05:06": datetime(2018, 3, 2, 4, 5, 6), "2018-03-02 23:59:60": None}
+    cases = {
+        "201803": datetime(2018, 3, 1),
+        "02/03/2018 04:05:06": datetime(2018, 3, 2, 4, 5, 6),
+        "2018-03-02 23:59:60": None,
+    }
     check("x string", dates.parse_timestamp("x"), cases)
-    check("x string", dates.parse_timestamp("x", ["MM.DD.YYYY"]), {"03.02.2018": datetime(2018, 3, 2), "03x02x2018": None})
+    check(
+        "x string", dates.parse_timestamp("x", ["MM.DD.YYYY"]), {"03.02.2018": datetime(2018, 3, 2), "03x02x2018": None}
+    )
     with pytest.raises(ValueError, match="needs a year"):
         dates.parse_timestamp("x", ["DD/MM"])
 
 
 @pytest.mark.parametrize(
     ("parse", "good", "bad"),
-    [(dates.parse_date, "1/2/1980", "31/2/1980"), (dates.parse_timestamp, "201803", "201813"), (numbers.parse_double, " ", "4+1")],
+    [
+        (dates.parse_date, "1/2/1980", "31/2/1980"),
+        (dates.parse_timestamp, "201803", "201813"),
+        (numbers.parse_double, " ", "4+1"),
+    ],
 )
 def test_strict_mode_names_the_unreadable_text(table, parse, good, bad):
     assert len(table("x string", [(good,), (None,)]).select(parse("x", strict=True)).collect()) == 2
@@ -95,7 +111,11 @@ def test_month_distances(check):
 
 
 def test_age_needs_four_final_digits(check):
-    check("x string", dates.age_in_year("x", 2018), {"01/02/1980": 38, "9999": -7981, "01/02/80": None, "980": None, "-980": None})
+    check(
+        "x string",
+        dates.age_in_year("x", 2018),
+        {"01/02/1980": 38, "9999": -7981, "01/02/80": None, "980": None, "-980": None},
+    )
 
 
 def test_numbers_are_stricter_than_casts(check):
@@ -105,8 +125,19 @@ def test_numbers_are_stricter_than_casts(check):
 
 
 def test_plain_decimal_is_short_and_has_no_exponent(check):
-    cases = {4.35: "4.35", 9640.0: "9640.0", 1.2e7: "12000000.0", -5e-5: "-0.00005", 0.0: "0.0", 2e23: "2" + "0" * 23 + ".0"}
-    check("x double", numbers.plain_decimal("x"), cases | {0.1 + 0.2: "0.30000000000000004", float("-inf"): "-inf", None: None})
+    cases = {
+        4.35: "4.35",
+        9640.0: "9640.0",
+        1.2e7: "12000000.0",
+        -5e-5: "-0.00005",
+        0.0: "0.0",
+        2e23: "2" + "0" * 23 + ".0",
+    }
+    check(
+        "x double",
+        numbers.plain_decimal("x"),
+        cases | {0.1 + 0.2: "0.30000000000000004", float("-inf"): "-inf", None: None},
+    )
 
 
 def test_threshold_includes_equality(check):
@@ -114,15 +145,30 @@ def test_threshold_includes_equality(check):
 
 
 def test_identifiers(check):
-    padded = {"123": "00000123", "-123": "-0000123", "+": "+0000000", "": "00000000", "123456789": "123456789", None: None}
+    padded = {
+        "123": "00000123",
+        "-123": "-0000123",
+        "+": "+0000000",
+        "": "00000000",
+        "123456789": "123456789",
+        None: None,
+    }
     check("x string", text.zero_pad("x"), padded)
     check("a int, b string", text.composite_key("a", "b"), {(1, "007"): "1-007", (None, "007"): None, (1, None): None})
-    check("x int", text.province_of("x"), {150101: "1501", 40101: "0401", 100000: "1000", 100: "0100", 99: None, -150101: None})
+    check(
+        "x int",
+        text.province_of("x"),
+        {150101: "1501", 40101: "0401", 100000: "1000", 100: "0100", 99: None, -150101: None},
+    )
 
 
 def test_tokens_follow_unicode_rules(check):
     check("x string", text.strip_punctuation("x"), {"a(b)/c-d": "ab cd"})
-    check("x string", text.tokenize("x"), {"AUTO auto/x VEHÍCULO m³ a_1": ["auto", "auto", "vehículo", "m³", "a_1"], "": [], None: None})
+    check(
+        "x string",
+        text.tokenize("x"),
+        {"AUTO auto/x VEHÍCULO m³ a_1": ["auto", "auto", "vehículo", "m³", "a_1"], "": [], None: None},
+    )
     check("x string", text.tidy_upper("x"), {" straße ñ ": "STRASSE Ñ", "\ta": "\tA", "  ": None})
 
 

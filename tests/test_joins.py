@@ -27,20 +27,38 @@ def test_salted_lookup_equals_a_plain_join(spark, table, skewed, how, null_safe)
 def test_hot_keys_are_spread_over_the_tasks(spark, skewed):
     counts = skewed.groupBy("key").count()
     with tiny_slices(spark, 50), settings(spark, NO_BROADCAST):
-        per_task = joins.lookup(skewed, counts, "key", "id").groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count"))
+        per_task = joins.lookup(skewed, counts, "key", "id").groupBy(F.spark_partition_id()).agg(
+            F.count("*"), F.max("count")
+        )
         assert max(row[1] for row in per_task.collect()) < 6000 / 4
 
 
 @pytest.fixture
 def policies_and_register(table):
-    policies = table("id int, plate string, engine string", [(1, "A", "m2"), (2, "?", "m1"), (3, None, "m1"), (4, None, None), (5, None, "A")])
-    register = table("no int, placa string, motor string", [(30, "A", None), (10, "A", "m1"), (20, None, "m2"), (5, None, None)])
+    policies = table(
+        "id int, plate string, engine string",
+        [(1, "A", "m2"), (2, "?", "m1"), (3, None, "m1"), (4, None, None), (5, None, "A")],
+    )
+    register = table(
+        "no int, placa string, motor string", [(30, "A", None), (10, "A", "m1"), (20, None, "m2"), (5, None, None)]
+    )
     return policies, register, {"plate": "placa", "engine": "motor"}
 
 
 def test_only_a_null_key_falls_back(policies_and_register):
-    found = joins.fallback_lookup(*policies_and_register, prefer="no", spread_by="id").select("id", "plate", "no", "matched_by")
-    assert_rows(found, [(1, "A", 10, "placa"), (2, "?", None, None), (3, None, 10, "motor"), (4, None, None, None), (5, None, None, None)])
+    found = joins.fallback_lookup(
+        *policies_and_register, prefer="no", spread_by="id"
+    ).select("id", "plate", "no", "matched_by")
+    assert_rows(
+        found,
+        [
+            (1, "A", 10, "placa"),
+            (2, "?", None, None),
+            (3, None, 10, "motor"),
+            (4, None, None, None),
+            (5, None, None, None),
+        ],
+    )
 
 
 def test_null_keys_can_be_recovered_from_the_match(policies_and_register):

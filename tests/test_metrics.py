@@ -19,7 +19,9 @@ EXAMPLE = [(False, 0.1), (None, 0.4), (True, 0.35), (True, 0.8), (True, NAN), (F
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(rows=st.lists(st.tuples(st.booleans(), st.sampled_from([-0.0, 0.0, 0.3, 0.3 + 1e-16, 1.0, math.inf])), max_size=25))
+@given(
+    rows=st.lists(st.tuples(st.booleans(), st.sampled_from([-0.0, 0.0, 0.3, 0.3 + 1e-16, 1.0, math.inf])), max_size=25)
+)
 def test_auc_is_the_share_of_correctly_ranked_pairs(spark, rows):
     pairs = itertools.product([p for y, p in rows if y], [p for y, p in rows if not y])
     wins = [(high > low) + (high == low) / 2 for high, low in pairs]
@@ -29,7 +31,13 @@ def test_auc_is_the_share_of_correctly_ranked_pairs(spark, rows):
 
 
 def test_roc_curve_has_the_origin_and_every_score(table):
-    expected = [(0, None, 0, 0, 0.0, 0.0), (1, 0.8, 1, 0, 0.5, 0.0), (2, 0.4, 1, 1, 0.5, 0.5), (3, 0.35, 2, 1, 1.0, 0.5), (4, 0.1, 2, 2, 1.0, 1.0)]
+    expected = [
+        (0, None, 0, 0, 0.0, 0.0),
+        (1, 0.8, 1, 0, 0.5, 0.0),
+        (2, 0.4, 1, 1, 0.5, 0.5),
+        (3, 0.35, 2, 1, 1.0, 0.5),
+        (4, 0.1, 2, 2, 1.0, 1.0),
+    ]
     assert_rows(metrics.roc_curve(table(SCHEMA, EXAMPLE), F.col("y"), "p"), expected)
     assert_rows(metrics.roc_curve(table(SCHEMA, []), F.col("y"), "p"), [(0, None, 0, 0, None, None)])
 
@@ -49,7 +57,10 @@ def test_even_cutoffs_are_the_nearest_doubles():
 def test_estimated_auc_stays_within_its_error(spark, odd_folder, source):
     folder = odd_folder if source == "odd" else data_folder(source)
     exact = duck(folder).execute(f"FROM {evaluation_sql.auc_per('tipcandes')}").fetchall()
-    expected = {group: (n_positive, n_negative, pytest.approx(auc, abs=0.002)) for group, n_positive, n_negative, _, auc in exact}
+    expected = {
+        group: (n_positive, n_negative, pytest.approx(auc, abs=0.002))
+        for group, n_positive, n_negative, _, auc in exact
+    }
     assert {row[0]: row[1:4] for row in evaluation.approx_auc(spark, folder).collect()} == expected
 
 

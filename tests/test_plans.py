@@ -18,7 +18,9 @@ def test_a_cancellation_needs_both_dates_unless_told_otherwise(table):
     df = table("id int, fecanul string, fecanucert string", [(i, *pair) for i, pair in enumerate(cancellations)])
     df = df.selectExpr("*", "'15-MAR-16' AS fecinicert", "'15-MAR-17' AS fecfincert")
     assert values(terms.with_term_months(df), "duracion") == [3, 12, 12, 12]
-    assert values(terms.with_term_months(df, terms.TermRules(needs_both_cancellations=False)), "duracion") == [3, 3, 12, -2]
+    assert values(
+        terms.with_term_months(df, terms.TermRules(needs_both_cancellations=False)), "duracion"
+    ) == [3, 3, 12, -2]
 
 
 def test_the_history_of_a_renewal_includes_the_term_itself(table):
@@ -48,7 +50,9 @@ def test_merging_an_extract_again_changes_nothing(spark, odd_folder, tmp_path):
     assert_rows(history.read(), merged)
 
     history.merge(rows, 3)
-    expected = duck(odd_folder).execute(f"SELECT *, 'unchanged' AS change_kind FROM ({policies_sql.CLAIM_HISTORY_STATS})")
+    expected = duck(odd_folder).execute(
+        f"SELECT *, 'unchanged' AS change_kind FROM ({policies_sql.CLAIM_HISTORY_STATS})"
+    )
     assert_rows(history.read().select([column[0] for column in expected.description]), expected.fetchall())
 
 
@@ -64,7 +68,12 @@ def test_a_phase_is_complete_only_for_its_own_recipe(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "n_shuffles"),
-    [(policies.clean_policy_terms, 0), (policies.claim_history_stats, 2), (series.rolling_sum, 1), (series.credit_trend_features, 2)],
+    [
+        (policies.clean_policy_terms, 0),
+        (policies.claim_history_stats, 2),
+        (series.rolling_sum, 1),
+        (series.credit_trend_features, 2),
+    ],
 )
 def test_feature_queries_stay_in_the_jvm_with_few_shuffles(spark, query, n_shuffles):
     plan = physical_plan(query(spark, data_folder("sf0.001")))

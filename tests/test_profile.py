@@ -19,7 +19,13 @@ def by_column(df):
 
 
 def test_describe_a_worked_example(table):
-    rows = [("a", 1.0, 10, None), ("a", 2.0, 2, None), ("b", 3.0, None, None), (None, 4.0, None, None), (None, NAN, None, None)]
+    rows = [
+        ("a", 1.0, 10, None),
+        ("a", 2.0, 2, None),
+        ("b", 3.0, None, None),
+        (None, 4.0, None, None),
+        (None, NAN, None, None),
+    ]
     found = by_column(profile.describe(table("t string, x double, n int, at date", rows), top=3))
     assert found["t"][1:12] == ("string", "Categoria", 2, 0.4, 3, 2, "a (2)", "b (1)", "", "a", 2)
     assert found["x"][-7:] == pytest.approx((2.5, 1.2909944, 1.0, 1.75, 2.5, 3.25, 4.0))
@@ -28,7 +34,10 @@ def test_describe_a_worked_example(table):
 
 
 def test_values_are_compared_in_their_own_type(table):
-    rows = [(0.0, 2**53, Decimal("1.00000000000000000001"), date(2018, 1, 1)), (-0.0, 2**53 + 1, Decimal(1), date(2018, 1, 1))]
+    rows = [
+        (0.0, 2**53, Decimal("1.00000000000000000001"), date(2018, 1, 1)),
+        (-0.0, 2**53 + 1, Decimal(1), date(2018, 1, 1)),
+    ]
     df = table("zero double, big bigint, fine decimal(30,20), text date", rows)
     assert_rows(profile.distinct_profile(df), [("zero", 1), ("big", 2), ("fine", 2), ("text", 1)])
 
@@ -37,7 +46,9 @@ def test_exact_quantiles_of_a_column_that_spans_many_slices(spark, table):
     rng = random.Random(1)
     numbers = [1e9 + rng.choice([0.0, rng.gauss(0, 1)]) for _ in range(1001)]
     with tiny_slices(spark):
-        found = profile.numeric_summary(table("x double", [(x,) for x in numbers]), quantiles={"p0": 0, "p13": 0.1337, "p100": 1}).first()
+        found = profile.numeric_summary(
+            table("x double", [(x,) for x in numbers]), quantiles={"p0": 0, "p13": 0.1337, "p100": 1}
+        ).first()
     assert [found.p0, found.p13, found.p100] == pytest.approx(np.quantile(numbers, [0, 0.1337, 1]), abs=1e-6, rel=0)
     assert found.std_value == pytest.approx(np.std(numbers, ddof=1))
 
@@ -56,7 +67,9 @@ def test_an_empty_table_still_reports_every_column(table):
 
 def test_a_domain_must_be_strictly_smaller_than_the_limit(spark):
     df = spark.range(24).selectExpr("id % 11 AS eleven", "id % 12 AS twelve")
-    assert_rows(profile.categorical_domains(df, df.columns, fewer_than=12), [("eleven", 11, [str(n) for n in range(11)])])
+    assert_rows(
+        profile.categorical_domains(df, df.columns, fewer_than=12), [("eleven", 11, [str(n) for n in range(11)])]
+    )
 
 
 def test_value_counts_select_repeated_or_rare_values(table):
@@ -87,7 +100,9 @@ def test_estimated_distinct_counts(spark, policies):
 
 def assert_quartiles(found, numbers):
     numbers = sorted(numbers)
-    assert (found.n_values, found.min_value, found.max_value) == (len(numbers), min(numbers, default=None), max(numbers, default=None))
+    assert (found.n_values, found.min_value, found.max_value) == (
+        len(numbers), min(numbers, default=None), max(numbers, default=None)
+    )
     for name, share in profile.QUARTILES.items() if numbers else ():
         first, last = bisect.bisect_left(numbers, found[name]) + 1, bisect.bisect_right(numbers, found[name])
         slack = 0.001 * len(numbers) + 1
@@ -104,8 +119,12 @@ def test_estimated_quartiles(spark, policies):
 
 def test_estimated_dominant_values(spark, policies):
     folder, frame = policies
-    found = {(row.column_name, row.cell_value): row.n_rows for row in profiles.approx_top_values(spark, folder).collect()}
-    counts = {(name, value): n for name in frame.select_dtypes("object") for value, n in frame[name].value_counts().items()}
+    found = {
+        (row.column_name, row.cell_value): row.n_rows for row in profiles.approx_top_values(spark, folder).collect()
+    }
+    counts = {
+        (name, value): n for name in frame.select_dtypes("object") for value, n in frame[name].value_counts().items()
+    }
     assert {key for key, n in counts.items() if n >= 0.01 * len(frame)} <= set(found)
     for key, estimate in found.items():
         assert counts[key] >= 0.005 * len(frame) and abs(estimate - counts[key]) <= 0.005 * len(frame)
@@ -117,4 +136,6 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark):
     df = spark.range(0, n, 1, 5).selectExpr("id", tag)
     assert_quartiles(sketches.approx_quartiles(df).first(), range(n))
     assert sketches.approx_distinct_profile(df, "id").first().n_distinct == pytest.approx(n, rel=0.05)
-    assert [row[1:] for row in sketches.heavy_hitters(df).collect()] == [("common", pytest.approx(n / 100, abs=0.0025 * n))]
+    assert [
+        row[1:] for row in sketches.heavy_hitters(df).collect()
+    ] == [("common", pytest.approx(n / 100, abs=0.0025 * n))]

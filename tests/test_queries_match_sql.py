@@ -16,7 +16,9 @@ def _queries_with_sql():
         if importlib.util.find_spec(f"{found.name}_sql"):
             module, statements = importlib.import_module(found.name), importlib.import_module(f"{found.name}_sql")
             for name, query in vars(module).items():
-                if getattr(query, "__module__", None) == found.name and hasattr(statements, name.upper()) and name[0] != "_":
+                if getattr(
+                    query, "__module__", None
+                ) == found.name and hasattr(statements, name.upper()) and name[0] != "_":
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 

@@ -20,7 +20,20 @@ from riskframe.sources.datasets import MissingColumns
 from riskframe.sources.snapshots import NoRecentSnapshot
 from tests.helpers import assert_rows, data_folder, duck, rank_auc
 
-LEAKS = {"row_id", "cuc", "placa", "periodo", "perini", "duracion", "prima_emitida", "nro_siniestros", "mto_siniestro", "target1", "target2", "target3"}
+LEAKS = {
+    "row_id",
+    "cuc",
+    "placa",
+    "periodo",
+    "perini",
+    "duracion",
+    "prima_emitida",
+    "nro_siniestros",
+    "mto_siniestro",
+    "target1",
+    "target2",
+    "target3",
+}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +57,11 @@ def scored(spark, folder, scores):
 
 
 def test_fifteen_models_are_validated_on_a_quarter_of_their_rows(scores, training_rows):
-    n_rows = {"target1": len(training_rows), "target2": len(training_rows), "target3": (training_rows.target3 > 0).sum()}
+    n_rows = {
+        "target1": len(training_rows),
+        "target2": len(training_rows),
+        "target3": (training_rows.target3 > 0).sum(),
+    }
     assert sorted(scores.index) == [(target, split_no) for target in n_rows for split_no in range(1, 6)]
     for (target, _), model in scores.iterrows():
         assert model.n_rows == n_rows[target] and abs(model.n_holdout - model.n_rows / 4) <= 2 * math.sqrt(model.n_rows)
@@ -54,7 +71,8 @@ def test_fifteen_models_are_validated_on_a_quarter_of_their_rows(scores, trainin
 
 
 def test_a_stored_model_beats_the_score_it_was_given(spark, folder, scores, training_rows):
-    predicted = models.stored_models(spark, folder).training_predictions(ANY_CLAIM, 1, "prob").toPandas().set_index("row_id")
+    stored = models.stored_models(spark, folder)
+    predicted = stored.training_predictions(ANY_CLAIM, 1, "prob").toPandas().set_index("row_id")
     assert predicted.target2.sort_index().equals(training_rows.target2.sort_index())
     held = predicted[predicted.in_holdout]
     assert rank_auc(held.target2, held.prob) == pytest.approx(scores.score[ANY_CLAIM, 1])
@@ -72,7 +90,9 @@ def test_no_feature_is_only_known_after_the_term(spark, folder, scores):
     ranked = models.feature_importance(spark, folder).toPandas()
     assert "prob_f" in set(ranked.feature) and not LEAKS & set(ranked.feature)
     assert ranked.importance.sum() == pytest.approx(1)
-    assert list(ranked.sort_values(["importance", "feature_no"], ascending=[False, True]).place) == list(range(1, len(ranked) + 1))
+    assert list(
+        ranked.sort_values(["importance", "feature_no"], ascending=[False, True]).place
+    ) == list(range(1, len(ranked) + 1))
 
 
 def test_the_model_holds_up_on_later_terms(spark, folder, scores):
@@ -83,7 +103,10 @@ def test_the_model_holds_up_on_later_terms(spark, folder, scores):
 
 
 def test_every_due_plate_gets_an_expected_loss(scored, folder, training_rows):
-    assert_rows(scored.select("placa", "cuc", "row_id", "churn_prob"), duck(folder).execute(models_sql.PLATES_TO_SCORE).fetchall())
+    assert_rows(
+        scored.select("placa", "cuc", "row_id", "churn_prob"),
+        duck(folder).execute(models_sql.PLATES_TO_SCORE).fetchall(),
+    )
     losses = scored.toPandas()
     assert losses.prob2.between(0, 1).all() and losses.ppr.equals(losses.prob2 * losses.prob3)
     assert 0.5 < losses.ppr.mean() / training_rows.target3.mean() < 2
@@ -125,8 +148,12 @@ def inputs(odd_folder, tmp_path):
 
 def run(inputs, *options):
     work = inputs.parent / "work"
-    cli.main(["renewals", "--inputs", str(inputs), "--work", str(work), "--as-of", "201811", "--round-limit", "2", *options])
-    return pd.concat(pd.read_csv(part, keep_default_na=False) for part in (work / "results/ren_enero2019.csv").glob("part-*"))
+    cli.main(
+        ["renewals", "--inputs", str(inputs), "--work", str(work), "--as-of", "201811", "--round-limit", "2", *options]
+    )
+    return pd.concat(
+        pd.read_csv(part, keep_default_na=False) for part in (work / "results/ren_enero2019.csv").glob("part-*")
+    )
 
 
 def test_nothing_is_written_if_an_input_is_unusable(spark, inputs):
@@ -143,7 +170,9 @@ def test_nothing_is_written_if_an_input_is_unusable(spark, inputs):
 def test_a_stopped_run_from_csv_inputs_resumes_with_the_missing_models(spark, inputs, monkeypatch):
     connection = duck(str(inputs))
     connection.execute(f"COPY policies TO '{inputs}/base.csv.gz'")
-    connection.execute(f"""COPY (SELECT id_asegurado AS "ID_ASEGURADO ", placa AS PLACA FROM renewals) TO '{inputs}/list.csv'""")
+    connection.execute(
+        f"""COPY (SELECT id_asegurado AS "ID_ASEGURADO ", placa AS PLACA FROM renewals) TO '{inputs}/list.csv'"""
+    )
     options = ["--policies", "base.csv", "--renewals", "list"]
     fit, fitted = boosting.fit, []
 
@@ -170,4 +199,6 @@ def test_a_stopped_run_from_csv_inputs_resumes_with_the_missing_models(spark, in
 
     export = Path(urlparse(table.export_path).path)
     exported = pd.concat(pd.read_csv(part, encoding="latin-1", dtype=str) for part in export.glob("part-*.csv.gz"))
-    assert (export.name, exported.shape) == ("training_base_201811.csv.gz", (table.rows.count(), len(table.rows.columns)))
+    assert (export.name, exported.shape) == (
+        "training_base_201811.csv.gz", (table.rows.count(), len(table.rows.columns))
+    )

@@ -25,14 +25,18 @@ def panel(n_rows: int = 1500) -> list[tuple]:
     for i in rng.sample(range(n_rows), n_rows):
         key = rng.choice(["hot", "hot", None, "sparse", "empty", f"k{rng.randrange(40)}"])
         known = rng.random() < {"sparse": 0.015, "empty": 0}.get(key, 0.7)
-        rows.append((i, key, rng.choice([None, 1, 2, 2, 2, 3]), float(rng.randint(-9, 9)) if known else rng.choice([None, NAN])))
+        rows.append(
+            (i, key, rng.choice([None, 1, 2, 2, 2, 3]), float(rng.randint(-9, 9)) if known else rng.choice([None, NAN]))
+        )
     return rows
 
 
 def by_pandas(compute) -> list[tuple]:
     frame = pd.DataFrame(panel(), columns=["id", "key", "month", "x"]).sort_values(ORDER)
     results = frame.groupby("key")["x"].transform(compute)
-    return [(int(i), None if pd.isna(result) else float(result)) for i, result in zip(frame["id"], results, strict=True)]
+    return [
+        (int(i), None if pd.isna(result) else float(result)) for i, result in zip(frame["id"], results, strict=True)
+    ]
 
 
 @pytest.fixture(params=[20, 10**6], ids=["sliced", "whole"])
@@ -41,10 +45,14 @@ def rows(request, spark, table):
         yield table(SCHEMA, panel()).repartition(3)
 
 
-@pytest.mark.parametrize(("statistic", "window", "min_periods"), [("sum", 12, 3), ("mean", 6, 3), ("mean", 1, 1), ("sum", 70, 0)])
+@pytest.mark.parametrize(
+    ("statistic", "window", "min_periods"), [("sum", 12, 3), ("mean", 6, 3), ("mean", 1, 1), ("sum", 70, 0)]
+)
 def test_rolling(rows, statistic, window, min_periods):
     rolled = windows.rolling(rows, statistic, {"y": "x"}, "key", ORDER, window, min_periods)
-    assert_rows(rolled.select("id", "y"), by_pandas(lambda x: x.rolling(window, min_periods=min_periods).agg(statistic)))
+    assert_rows(
+        rolled.select("id", "y"), by_pandas(lambda x: x.rolling(window, min_periods=min_periods).agg(statistic))
+    )
 
 
 @pytest.mark.parametrize("statistic", ["sum", "mean"])

@@ -64,7 +64,9 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, table, t
 def test_restored_files_hold_their_lines_in_order_and_are_all_listed(spark, table, tmp_path):
     lines = [(n * 5000, path, f"línea € {n}") for n in range(-3, 4) for path in ("a b/ñ.csv.gz", "_top")]
     folder = tmp_path / "100% landing"
-    assert files.restore_files(table("line_id bigint, file_path string, line_text string", lines[::-1]), str(folder)) == 2
+    assert files.restore_files(
+        table("line_id bigint, file_path string, line_text string", lines[::-1]), str(folder)
+    ) == 2
     expected = "".join(f"línea ? {n}\n" for n in range(-3, 4)).encode("latin-1")
     assert (folder / "_top").read_bytes() == gzip.decompress((folder / "a b/ñ.csv.gz").read_bytes()) == expected
 
@@ -106,13 +108,17 @@ def test_a_request_under_neither_ending_fails(spark, table, landing):
 def test_a_file_split_across_tasks_has_one_header(spark, tmp_path):
     put(tmp_path / "big.csv", "n\n" + "".join(f"{n}\n" for n in range(3000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}), tiny_slices(spark, 300):
-        assert_rows(CsvFolder.read(spark, str(tmp_path)).typed_table({"n": "int"}), [("big.csv", n) for n in range(3000)])
+        assert_rows(
+            CsvFolder.read(spark, str(tmp_path)).typed_table({"n": "int"}), [("big.csv", n) for n in range(3000)]
+        )
 
 
 def test_the_profile_is_written_beside_the_last_file_and_ignored_by_a_rerun(spark, landing):
     first = profile_folder(spark, str(landing / "people")).collect()
     with open(landing / "people/z/b_summary.csv", encoding="latin-1") as lines:
-        assert [(row["column_name"], row["top_1"]) for row in plain_csv.DictReader(lines)] == [(row.column_name, row.top_1) for row in first]
+        assert [
+            (row["column_name"], row["top_1"]) for row in plain_csv.DictReader(lines)
+        ] == [(row.column_name, row.top_1) for row in first]
     assert spark.read.parquet(*map(str, (landing / "people" / SET_ASIDE_FOLDER).glob("part-*"))).count() == 1
     assert profile_folder(spark, str(landing / "people")).collect() == first
 
@@ -137,7 +143,9 @@ def test_datasets_are_found_by_name_and_held_to_their_schema(spark, table, tmp_p
     put(tmp_path / "list.csv.gz", "ID_ASEGURADO ,PLACA,NOTA\n5,007,x\nND,,y\n")
     datasets = Datasets(spark, str(tmp_path))
     for name in ("list", "list.csv"):
-        assert_rows(datasets.read(name, {"id_asegurado": "bigint", "placa": "string"}), [(5, "007", "x"), (None, None, "y")])
+        assert_rows(
+            datasets.read(name, {"id_asegurado": "bigint", "placa": "string"}), [(5, "007", "x"), (None, None, "y")]
+        )
     table("x int", [(1,)]).createOrReplaceTempView("in_the_catalog")
     assert datasets.read("in_the_catalog", {"x": "bigint"}).dtypes == [("x", "bigint")]
     with pytest.raises(MissingColumns, match="cuc"):
@@ -176,12 +184,16 @@ def test_the_inferred_table_has_the_inferred_types_and_every_value(spark, odd_fo
     inferred = f"SELECT inferred_type, n_values FROM ({files_sql.INFER_CSV_TYPES}) WHERE folder = 'personas'"
     typed = read_csv_inferred(spark, odd_folder).drop("file_path")
     counts = typed.toPandas().count()
-    assert_rows([(kind, int(counts[name])) for name, kind in typed.dtypes], duck(odd_folder).execute(inferred).fetchall())
+    assert_rows(
+        [(kind, int(counts[name])) for name, kind in typed.dtypes], duck(odd_folder).execute(inferred).fetchall()
+    )
 
 
 def test_sorted_files_read_in_name_order_give_sorted_rows(spark, tmp_path):
     with tiny_slices(spark, 100):
-        workspace.store(Series(spark.range(1000).selectExpr("hash(id) AS x"), (), "x").numbered("place"), str(tmp_path / "sorted"))
+        workspace.store(
+            Series(spark.range(1000).selectExpr("hash(id) AS x"), (), "x").numbered("place"), str(tmp_path / "sorted")
+        )
     parts = sorted((tmp_path / "sorted").glob("part-*"))
     assert len(parts) > 5
     assert [place for part in parts for place in pq.read_table(part)["place"].to_pylist()] == list(range(1, 1001))
@@ -203,7 +215,9 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_compaction(spark
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in workspace.materialize(spark.range(3)).inputFiles())
+    assert all(
+        spark.conf.get("spark.checkpoint.dir") in path for path in workspace.materialize(spark.range(3)).inputFiles()
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
