@@ -34,7 +34,7 @@ METRICS: dict[Objective, str] = {"binary": "auc", "regression": "rmse"}
 
 _STEPS_PER_CHECKPOINT = 8
 _MIN_CURVATURE = 1e-6
-_MIN_ROWS_PER_TASK = 8_000
+_MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
@@ -131,10 +131,8 @@ def fit(
     with closing(_grow(fitted, model, settings, seed) if varies else (0.0 for _ in count())) as more_trees:
         while last is None and len(curve) < settings.round_limit:
             # Patience cannot run out before this round, so the rounds up to it are scored together.
-            next_check = min(best + settings.patience, settings.round_limit)
-            next_check = min(
-                math.ceil(next_check / settings.rounds_per_step) * settings.rounds_per_step, settings.round_limit
-            )
+            n_steps = math.ceil((best + settings.patience) / settings.rounds_per_step)
+            next_check = min(n_steps * settings.rounds_per_step, settings.round_limit)
             model = replace(model, trees=[*model.trees, *islice(more_trees, next_check - len(curve))])
             curve += _holdout_scores(holdout, model, first_round=len(curve) + 1)
             best, last = best_and_last_round(curve, settings.patience, maximize=objective == "binary")
@@ -158,13 +156,16 @@ def _arranged(examples: DataFrame, n_rows: int, features: FeatureSpace) -> DataF
     return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
 
 
+def _newton_columns(objective: Objective) -> dict[str, Column]:
+    """A least-squares tree for ``newton_step``, weighted by ``curvature``, minimises the loss to second order."""
+    predicted = response(objective, F.col("margin"))
+    curvature = F.greatest(predicted * (1 - predicted), F.lit(_MIN_CURVATURE)) if objective == "binary" else F.lit(1.0)
+    return {"newton_step": (F.col("label") - predicted) / curvature, "curvature": curvature}
+
+
 def _grow(fitted: DataFrame, start: BoostedTrees, settings: BoostingSettings, seed: int) -> Iterator[Tree]:
     """The tree of each round in turn. A step is only run when its first tree is asked for."""
-    predicted = response(start.objective, F.col("margin"))
-    curvature = F.greatest(
-        predicted * (1 - predicted), F.lit(_MIN_CURVATURE)
-    ) if start.objective == "binary" else F.lit(1.0)
-    newton = {"newton_step": (F.col("label") - predicted) / curvature, "curvature": curvature}
+    newton = _newton_columns(start.objective)
     learner = RandomForestRegressor(
         labelCol="newton_step",
         weightCol="curvature",

@@ -78,9 +78,8 @@ def rank_auc(labels, scores) -> float:
     """The AUC from the rank sum of the positives."""
     positive = pd.Series(list(labels)) == 1
     n_positive, n_negative = positive.sum(), (~positive).sum()
-    return (
-        pd.Series(list(scores)).rank()[positive].sum() - n_positive * (n_positive + 1) / 2
-    ) / (n_positive * n_negative)
+    rank_sum = pd.Series(list(scores)).rank()[positive].sum()
+    return (rank_sum - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
 def _order(row: tuple) -> tuple:
@@ -88,6 +87,10 @@ def _order(row: tuple) -> tuple:
     return exact, [f"{cell + 0.0:.6e}" for cell in row if isinstance(cell, float)]
 
 
+def _sorted_rows(rows: DataFrame | list) -> list[tuple]:
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
@@ -96,11 +99,7 @@ def _same(left: object, right: object) -> bool:
 
 def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Both hold the same rows equally often, floats up to rounding."""
-    actual, expected = (
-        sorted(
-            map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order
-        ) for rows in (actual, expected)
-    )
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual, expected, strict=False):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"found {found}, expected {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
