@@ -11,7 +11,7 @@ All three are null for a null or NaN cell. Within a column, sorting by ``VALUE``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,15 +79,20 @@ def for_every_column(found: DataFrame, columns: Sequence[str]) -> DataFrame:
     return listed.join(found, "column_no", "left").drop("column_no")
 
 
-def partial_aggregates(df: DataFrame, columns: Sequence[str], measures: Callable[[str], str]) -> DataFrame:
+def partial_aggregates(df: DataFrame, columns: Sequence[str], feed: str, measures: str) -> DataFrame:
     """For each ``column_no``, a bounded number of partial results for the caller to merge.
 
-    ``measures`` writes named aggregates of fixed size as SQL, given a column's value. All columns are aggregated
-    side by side in one scan, so no cell is shuffled, and no task ever merges the results of all others.
+    ``feed`` is SQL that makes the input of the aggregates from a column's ``{value}``, and ``measures`` lists named
+    aggregates of fixed size over that ``{input}``. All columns are aggregated side by side in one scan, so no cell
+    is shuffled, and no task ever merges the results of all others.
     """
     if not columns:
         raise ValueError("There are no columns to aggregate")
-    structs = [f"struct({i} AS column_no, {measures(value_sql(df, name))})" for i, name in enumerate(columns)]
-    side_by_side = F.expr(f"array({', '.join(structs)}) AS columns")
-    grouped = df.selectExpr(*map(quoted, columns)).withColumn("__group", task_group()).groupBy("__group")
-    return grouped.agg(side_by_side).selectExpr("inline(columns)")
+    inputs = [f"{feed.format(value=value_sql(df, name))} AS input_{i}" for i, name in enumerate(columns)]
+    structs = [f"struct({i} AS column_no, {measures.format(input=f'input_{i}')})" for i in range(len(columns))]
+    return (
+        df.select(task_group().alias("task_group"), *map(F.expr, inputs))
+        .groupBy("task_group")
+        .agg(F.expr(f"array({', '.join(structs)}) AS columns"))
+        .selectExpr("inline(columns)")
+    )

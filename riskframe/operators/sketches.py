@@ -22,13 +22,13 @@ def approx_distinct_profile(df: DataFrame, columns: Names | None = None, precisi
     The sketch has ``2 ** precision`` registers; 14 gives a standard error of 0.8%.
     """
     columns = df.columns if columns is None else names(columns)
-
-    def measures(value: str) -> str:
-        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        return f"count({value}) AS n, hll_sketch_agg({hashed}, {precision}) AS sketch"
-
-    merged = partial_aggregates(df, columns, measures).groupBy("column_no").agg(
-        F.sum("n").alias("n_values"), F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS n_distinct")
+    hashed = "if({value} IS NULL, NULL, xxhash64({value}))"
+    measures = f"count({{input}}) AS n, hll_sketch_agg({{input}}, {precision}) AS sketch"
+    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n)) AS n_distinct"
+    merged = (
+        partial_aggregates(df, columns, hashed, measures)
+        .groupBy("column_no")
+        .agg(F.sum("n").alias("n_values"), F.expr(estimate))
     )
     return for_every_column(merged, columns).fillna(0)
 
@@ -41,9 +41,7 @@ def approx_quartiles(df: DataFrame, columns: Names | None = None, sketch_size: i
     shares = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
     columns = numeric_columns(df) if columns is None else names(columns)
     merged = (
-        partial_aggregates(
-            df, columns, lambda value: f"kll_sketch_agg_double(double({value}), {sketch_size}) AS sketch"
-        )
+        partial_aggregates(df, columns, "double({value})", f"kll_sketch_agg_double({{input}}, {sketch_size}) AS sketch")
         .groupBy("column_no")
         .agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
         .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
@@ -62,12 +60,9 @@ def heavy_hitters(df: DataFrame, columns: Names | None = None, share: float = 0.
     columns = text_columns(df) if columns is None else names(columns)
     reported = math.ceil(2 / share)
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR * 5 / share)
-
-    def measures(value: str) -> str:
-        return f"count(*) AS n, approx_top_k_accumulate(string({value}), {tracked}) AS sketch"
-
+    measures = f"count(*) AS n, approx_top_k_accumulate({{input}}, {tracked}) AS sketch"
     return (
-        partial_aggregates(df, columns, measures)
+        partial_aggregates(df, columns, "string({value})", measures)
         .groupBy("column_no")
         .agg(F.sum("n").alias("n_all"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("column_no", "n_all", f"inline(approx_top_k_estimate(sketch, {reported})) AS (cell_value, n_rows)")

@@ -5,7 +5,7 @@ read as lines, once, into a Parquet table; gzip is thereby unpacked a single tim
 split however large one file is. Each line is then divided into fields and paired with its own file's header.
 
 A data file ends in .csv or .csv.gz. Its first line is the header, where the first of equal names counts, and
-each later non-empty line is a record. As everywhere in Spark, names starting with ``_`` or ``.`` are hidden.
+each later non-empty line is a record.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe import storage
 from riskframe.expressions import constant, distinct_names, quoted
 from riskframe.functions.missing import ALL_MARKERS, STANDARD_MARKERS, markers_to_null
 from riskframe.functions.numbers import parse_as
 from riskframe.operators.cleaning import null_missing
 from riskframe.operators.joins import lookup
-from riskframe.sources.csv import GZIP_ENDING, LATIN_1, PINNED_NAMES, count_numbers
-from riskframe.sources.files import top_folder
+from riskframe.sources.csv import GZIP_ENDING, LATIN_1, PINNED_NAMES, PLAIN_ENDING, count_numbers
+from riskframe.sources.files import read_lines, top_folder
 from riskframe.workspace import materialize
 
 SUMMARY_SUFFIX = "_summary.csv"
@@ -65,38 +64,21 @@ class CsvFolder:
         encoding: str = LATIN_1,
     ) -> CsvFolder:
         """Read the data files at any depth below ``subfolder``, except those whose name ends in ``skip_suffix``."""
-        prefix = storage.without_scheme(spark, folder).rstrip("/") + "/"
-        lines = (
-            spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
-            .text(storage.join(folder, subfolder))
-            .select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("line_no"),
-                F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
-            )
-        )
-        lines = materialize(lines, "csv-lines")
+        lines = read_lines(spark, folder, (PLAIN_ENDING, GZIP_ENDING), subfolder, encoding)
         headers = (
-            lines.where("block = 0")
-            .groupBy("uri")
+            lines.where(F.col("in_first_block") & ~F.col("file_path").endswith(skip_suffix))
+            .groupBy("file_path")
             .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-            .withColumns(
-                {
-                    "header": split_fields(F.col("header")),
-                    "file_path": F.substr(_path_of("uri"), F.lit(len(prefix) + 1)),
-                }
-            )
-            .where(~F.col("file_path").endswith(skip_suffix))
+            .withColumn("header", split_fields(F.col("header")))
         )
-        return cls(lines.drop("block"), materialize(headers, "csv-headers"))
+        return cls(lines.drop("in_first_block"), materialize(headers, "csv-headers"))
 
     def records(self, **per_file: Column) -> DataFrame:
         """Every record as ``file_path``, ``line_text``, its ``fields`` and its file's ``header``.
 
         ``per_file`` adds columns that are computed from the header, once per file rather than once per line.
         """
-        paired = lookup(self.lines, self.headers.withColumns(per_file), "uri", "line_no", "inner")
+        paired = lookup(self.lines, self.headers.withColumns(per_file), "file_path", "line_no", "inner")
         body = paired.where("line_text != '' AND line_no != header_no")
         return body.select(
             "file_path", "line_text", split_fields(F.col("line_text")).alias("fields"), "header", *per_file
@@ -229,9 +211,3 @@ class CsvFolder:
                 f"{unserved[0]} requests exist neither as .csv nor as .csv.gz, such as {unserved[1]}"
             )
         return served
-
-
-def _path_of(uri: str) -> Column:
-    """The decoded path of a URI. A plus sign is a plus sign there, unlike in a query string."""
-    encoded = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

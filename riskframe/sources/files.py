@@ -1,18 +1,18 @@
-"""Files as data: listing a folder tree, and restoring named files from a table of their lines.
+"""Files as data: listing a folder tree, reading files as a table of lines, and restoring them from one.
 
-Both run in Spark tasks through Arrow's file systems, because Spark's own sources skip hidden and empty files
-and its writers choose their own file names. The task functions are closures, so executors need not have this
-package installed.
+Spark's own sources skip hidden and empty files, and its writers choose their own file names. Where that matters,
+tasks use Arrow's file systems. Their functions are closures, so executors need not have this package installed.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -67,16 +67,15 @@ def list_files(spark: SparkSession, folder: str, fan_out_levels: int = 2) -> Dat
         return open_folders
 
     entries = small_table(spark, [("", True, None)], _ENTRY)
+    n_tasks = spark.sparkContext.defaultParallelism
     for _ in range(fan_out_levels):
-        entries = entries.mapInArrow(opener(False), _ENTRY).repartition(
-            spark.sparkContext.defaultParallelism, "file_path"
-        )
-    return materialize(entries.mapInArrow(opener(True), _ENTRY).where("NOT is_folder").drop("is_folder"), "files")
+        entries = entries.mapInArrow(opener(False), _ENTRY).repartition(n_tasks, "file_path")
+    return entries.mapInArrow(opener(True), _ENTRY).where("NOT is_folder").drop("is_folder")
 
 
 def inventory(files: DataFrame) -> DataFrame:
     """Each ``file_path`` as top ``folder`` and ``relative_path``, with its last ``extension`` and its count."""
-    described = files.select(
+    described = materialize(files, "files").select(
         top_folder("file_path").alias("folder"),
         F.regexp_replace("file_path", "^[^/]*/", "").alias("relative_path"),
         F.regexp_extract("file_path", r"\.[^./]*\z", 0).alias("extension"),
@@ -85,6 +84,52 @@ def inventory(files: DataFrame) -> DataFrame:
     return lookup(described, counts, ["folder", "extension"], "relative_path")
 
 
+def read_lines(
+    spark: SparkSession, folder: str, endings: Sequence[str], subfolder: str = "", encoding: str = LATIN_1
+) -> DataFrame:
+    """Every line of every file below ``subfolder`` that has one of the ``endings``, read once and kept as Parquet.
+
+    ``file_path`` is relative to ``folder``. Large plain files are read in blocks, and ``line_no`` only orders the
+    lines of a block; so a file's first line is the lowest-numbered of those ``in_first_block``.
+
+    Spark's text source silently passes over names that start with ``_`` or ``.``, and over local names that the
+    JVM's locale cannot spell. So its result is checked against a listing, and what it missed is read as well.
+    """
+    root = storage.join(folder, subfolder)
+    # In the path of a URI a plus sign is a plus sign, unlike in the query strings that url_decode is made for.
+    uri_path = F.replace(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    after_root = len(storage.without_scheme(spark, root).rstrip("/")) + 2
+    texts = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(endings) + "}").text(root)
+    lines = texts.select(
+        F.substr(F.url_decode(uri_path), F.lit(after_root)).alias("file_path"),
+        F.expr("_metadata.file_block_start = 0 AS in_first_block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
+    )
+    lines = materialize(lines, "lines")
+
+    has_ending = F.col("file_path").rlike("(" + "|".join(map(re.escape, endings)) + r")\z")
+    listed = list_files(spark, root, fan_out_levels=1).where(has_ending & (F.col("n_bytes") > 0))
+    missed = listed.join(lines.select("file_path").distinct(), "file_path", "left_anti")
+    if missed.count():
+        lines = lines.union(materialize(_read_whole_files(missed, _arrow_uri(spark, root), encoding), "lines"))
+    return lines.withColumn("file_path", F.concat(F.lit(posixpath.join(subfolder, "")), "file_path"))
+
+
+def _read_whole_files(files: DataFrame, uri: str, encoding: str) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            with io.TextIOWrapper(file_system.open_input_stream(posixpath.join(root, path)), encoding) as stream:
+                for block in itertools.batched(enumerate(stream), LINES_PER_BLOCK):
+                    rows = [{"file_path": path, "line_no": n, "line_text": line.rstrip("\n")} for n, line in block]
+                    yield pa.RecordBatch.from_pylist(rows)
+
+    shared_out = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    lines = shared_out.mapInArrow(read, "file_path string, line_no bigint, line_text string")
+    return lines.selectExpr("file_path", "true AS in_first_block", "line_no", "line_text")
+
+
 def restore_files(lines: DataFrame, folder: str, encoding: str = LATIN_1) -> int:
     """Write a table of ``file_path``, ``line_id`` and ``line_text`` as the files it lists, and count them.
 

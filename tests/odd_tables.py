@@ -114,6 +114,8 @@ LANDING_FILES = {
         "m,P,p,second,x,y,z",
         "m",
     ],
+    "parque/_late/hidden.csv.gz": [VEHICLE_HEADER, *_VEHICLE_LINES],
+    "parque/.hidden.csv": ["PLACA", "año"],
     "parque/only_header.csv": [VEHICLE_HEADER + ",EXTRA "],
     "parque/old_summary.csv": ["IGNORED", "1"],
     "parque/COPY.CSV": ["IGNORED", "1"],
