@@ -1,3 +1 @@
 """Table profiling, history features and renewal-risk scoring on Apache Spark."""
-
-__version__ = "0.1.0"

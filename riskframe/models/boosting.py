@@ -75,6 +75,11 @@ class Fit:
         """The number of rounds kept."""
         return len(self.model.trees)
 
+    @property
+    def metric(self) -> str:
+        """The name of the hold-out score."""
+        return METRICS[self.model.objective]
+
     @property
     def score(self) -> float | None:
         """The hold-out AUC or RMSE of the model."""
@@ -118,10 +123,9 @@ def fit(
     examples = prepared.select(
         "key", "values", column(label).cast("double").alias("label"), in_holdout.alias("in_holdout")
     )
-    known = examples.selectExpr("if(in_holdout, NULL, label) AS y")
-    n_fitted, n_holdout, mean, varies = known.selectExpr(
-        "count(y)", "count_if(y IS NULL)", "avg(y)", "min(y) < max(y)"
-    ).first()
+    counts = ["count(y)", "count_if(y IS NULL)", "avg(y)", "min(y) < max(y)"]
+    fitted_labels = examples.selectExpr("if(in_holdout, NULL, label) AS y")
+    n_fitted, n_holdout, mean, varies = fitted_labels.selectExpr(*counts).first()
     fitted = _arranged(examples.where("NOT in_holdout"), n_fitted, features)
     holdout = examples.where("in_holdout")
 

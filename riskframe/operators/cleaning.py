@@ -27,7 +27,8 @@ def value_sql(df: DataFrame, name: str) -> str:
     return f"nanvl({quoted(name)}, NULL)" if _can_be_nan(df, name) else quoted(name)
 
 
-def _rewrite(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+def rewrite(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace columns by SQL expressions in place, all in one projection."""
     return df.selectExpr(*[f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns])
 
 
@@ -38,7 +39,7 @@ def _is_marker(name: str, markers: Iterable[str]) -> str:
 
 def null_nans(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """Turn NaN into null in the given columns, by default in all."""
-    return _rewrite(df, {name: value_sql(df, name) for name in (df.columns if columns is None else names(columns))})
+    return rewrite(df, {name: value_sql(df, name) for name in (df.columns if columns is None else names(columns))})
 
 
 def null_missing(df: DataFrame, markers: Sequence[str] = ALL_MARKERS, count_as: str | None = None) -> DataFrame:
@@ -50,10 +51,9 @@ def null_missing(df: DataFrame, markers: Sequence[str] = ALL_MARKERS, count_as:
     expressions = {name: value_sql(df, name) for name in df.columns}
     expressions |= {name: f"if({_is_marker(name, markers)}, NULL, {quoted(name)})" for name in texts}
     if count_as:
-        df = df.withColumn(
-            count_as, F.expr(" + ".join(["0", *[f"if({_is_marker(name, markers)}, 1, 0)" for name in texts]]))
-        )
-    return _rewrite(df, expressions)
+        found = [f"if({_is_marker(name, markers)}, 1, 0)" for name in texts]
+        df = df.withColumn(count_as, F.expr(" + ".join(found) or "0"))
+    return rewrite(df, expressions)
 
 
 def null_sentinels(df: DataFrame, sentinels: Mapping[str, object]) -> DataFrame:
@@ -85,4 +85,4 @@ def snapshot_deltas(df: DataFrame, measures: Names, offsets: Sequence[int], keep
         if not keep_snapshots:
             current[snapshots[0]] = now
             older += snapshots[1:]
-    return _rewrite(df.selectExpr("*", *differences).drop(*older), current)
+    return rewrite(df.selectExpr("*", *differences).drop(*older), current)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from riskframe.expressions import Names, column, names, quoted
-from riskframe.operators.cleaning import value_sql
+from riskframe.operators.cleaning import rewrite, value_sql
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 _LARGEST_FLOAT = 3.4028234663852886e38
@@ -102,10 +102,5 @@ def _narrowest(integral: bool, low: float, high: float) -> str:
 
 def downcast(df: DataFrame, plan: list[Narrowing] | None = None) -> DataFrame:
     """The table with its numeric columns in the planned types, by default those of ``plan_downcast``."""
-    types = {step.column_name: step.new_type for step in (plan_downcast(df) if plan is None else plan)}
-    return df.selectExpr(
-        *[
-            f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" if name in types else quoted(name)
-            for name in df.columns
-        ]
-    )
+    plan = plan_downcast(df) if plan is None else plan
+    return rewrite(df, {step.column_name: f"CAST({quoted(step.column_name)} AS {step.new_type})" for step in plan})

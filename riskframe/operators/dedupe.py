@@ -46,6 +46,5 @@ def first_with_maximum(df: DataFrame, keys: Names, order_by: Names, value: str,
         .agg(F.min_by(F.struct("*"), sort_key(names(order_by))).alias("__first"), F.max(quoted(value)).alias("__max"))
         .select("__first.*", "__max")
     )
-    return reduced.withColumn(
-        value, F.when(has_null(keys), F.col(quoted(value))).otherwise(F.col("__max"))
-    ).drop("__max")
+    kept = F.when(has_null(keys), F.col(quoted(value))).otherwise(F.col("__max"))
+    return reduced.withColumn(value, kept).drop("__max")

@@ -44,9 +44,8 @@ def learn_labels(df: DataFrame, columns: Names) -> DataFrame:
 def apply_labels(df: DataFrame, labels: DataFrame, outputs: Mapping[str, str], row_key: Names) -> DataFrame:
     """Add the learned code of each value; null for nulls and unseen values. ``row_key`` tells rows apart."""
     probes = {name: (source, column_text(df, source)) for name, source in outputs.items()}
-    return _translate(
-        df, labels.selectExpr("column_name", "cell_value AS old", "code AS new", "n_rows"), probes, row_key
-    )
+    mapping = labels.selectExpr("column_name", "cell_value AS old", "code AS new", "n_rows")
+    return _translate(df, mapping, probes, row_key)
 
 
 def restore_labels(df: DataFrame, labels: DataFrame, code_columns: Mapping[str, str], row_key: Names) -> DataFrame:
@@ -96,12 +95,9 @@ def learn_categories(
     columns = names(columns)
     texts = df.select(*[F.coalesce(column_text(df, name), F.lit(null_as)).alias(name) for name in columns])
     category = F.when(F.col("n_rows") >= min_rows, F.col("text")).otherwise(rare_as)
-    values = materialize(
-        frequencies(texts, columns).select(
-            column_name(columns), F.expr("text AS cell_value"), "n_rows", category.alias("category")
-        ),
-        "categories",
-    )
+    counts = frequencies(texts, columns).withColumn("category", category)
+    values = counts.select(column_name(columns), F.col("text").alias("cell_value"), "n_rows", "category")
+    values = materialize(values, "categories")
     categories = values.groupBy("column_name", "category").agg(F.sum("n_rows").alias("n_rows"))
     coded = Series(categories, "column_name", "category").numbered("place").withColumn("code", F.expr("int(place - 1)"))
     is_rare = F.col("category") == rare_as

@@ -81,7 +81,7 @@ def fallback_lookup(
     index = (
         first_per_key(indexed, ["__kind", "__value"], prefer)
         .withColumns({matched_by: F.col("__kind")} | {slot: column(keys[own]) for own, slot in found_keys.items()})
-        .drop(*keys.values())
+        .drop(*[name for name in keys.values() if name in rows.columns])
     )
     probe = {
         "__kind": F.coalesce(*[F.when(column(own).isNotNull(), other) for own, other in keys.items()]),

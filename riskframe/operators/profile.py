@@ -85,9 +85,8 @@ def categorical_domains(df: DataFrame, columns: Names | None = None, fewer_than:
     """
     columns = text_columns(df) if columns is None else names(columns)
     # A column that fills all the places is too large to be listed, so the values beyond are never needed.
-    smallest = top_per_key(
-        frequencies(df, columns).where(HAS_VALUE), "column_no", ascending(VALUE), fewer_than, "place"
-    )
+    distinct = frequencies(df, columns).where(HAS_VALUE)
+    smallest = top_per_key(distinct, "column_no", ascending(VALUE), fewer_than, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", cell_text().alias("value"))))["value"]
     domains = for_every_column(smallest.groupBy("column_no").agg(in_order.alias("found")), columns)
     listed = F.coalesce("found", F.array().cast("array<string>"))

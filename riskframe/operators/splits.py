@@ -69,9 +69,8 @@ class TimeSplit:
         anchor = cutoff if self.anchor == "cutoff" else latest
         ranges = {"train": PeriodRange(self.first_period, cutoff)}
         for name, (first, last) in self.tests.items():
-            ranges[name] = PeriodRange(
-                months_after(anchor, first), latest if last is None else months_after(anchor, last)
-            )
+            end = latest if last is None else months_after(anchor, last)
+            ranges[name] = PeriodRange(months_after(anchor, first), end)
         return ranges
 
     def flag(self, df: DataFrame, period: str) -> DataFrame:

@@ -58,12 +58,8 @@ def count_tokens(df: DataFrame, vocabulary: DataFrame, fields: Names, row_key: s
         return _count_by_join(df, known, fields, row_key)
     listed = known.collect()
     tokenized = df.withColumns({field: tokenize(field) for field in fields})
-    kept = {
-        field: F.expr(
-            f"filter({quoted(field)}, token -> {_among([row.token for row in listed if row.field_name == field])})"
-        )
-        for field in fields
-    }
+    is_known = {field: _among([row.token for row in listed if row.field_name == field]) for field in fields}
+    kept = {field: F.expr(f"filter({quoted(field)}, token -> {is_known[field]})") for field in fields}
     return _tally(tokenized.withColumns(kept), fields)
 
 
@@ -89,9 +85,11 @@ def token_columns(
 
 
 def widen_tokens(
-    df: DataFrame, vocabulary: DataFrame, layout: Mapping[
-        str, Mapping[str, str]
-    ], row_key: str, total: str | None = None
+    df: DataFrame,
+    vocabulary: DataFrame,
+    layout: Mapping[str, Mapping[str, str]],
+    row_key: str,
+    total: str | None = None,
 ) -> DataFrame:
     """Replace each text field by the count columns that ``token_columns`` laid out; they are null for null text.
 
@@ -103,9 +101,8 @@ def widen_tokens(
     overflow = {f"{field}_more_tokens": field for field in layout if n_tokens.get(field, 0) > len(layout[field])}
     for name, field in overflow.items():
         others = vocabulary.where(F.col("field_name") == field).where(f"NOT {_among(list(layout[field]))}")
-        df = count_tokens(
-            df.withColumn(name, column(field)), others.withColumn("field_name", F.lit(name)), name, row_key
-        )
+        others = others.withColumn("field_name", F.lit(name))
+        df = count_tokens(df.withColumn(name, column(field)), others, name, row_key)
 
     counts = {field: f"__counts_{i}" for i, field in enumerate(layout) if layout[field]}
     for field, slot in counts.items():
@@ -142,9 +139,8 @@ def _tally(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     run_ends, tallies = {}, {}
     for field, end in ends.items():
         tokens = quoted(field)
-        run_ends[end] = F.expr(
-            f"filter(transform({tokens}, (t, i) -> if(t <=> get({tokens}, i + 1), 0, i + 1)), n -> n > 0)"
-        )
+        end_or_zero = f"transform({tokens}, (token, i) -> if(token <=> get({tokens}, i + 1), 0, i + 1))"
+        run_ends[end] = F.expr(f"array_remove({end_or_zero}, 0)")
         runs = f"transform({end}, (n, i) -> struct({tokens}[n - 1], n - coalesce(get({end}, i - 1), 0)))"
         tallies[field] = F.expr(f"map_from_entries({runs})")
     in_order = df.withColumns({field: F.sort_array(column(field)) for field in fields})
@@ -152,23 +148,15 @@ def _tally(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _count_by_join(df: DataFrame, known: DataFrame, fields: Sequence[str], row_key: str) -> DataFrame:
-    texts = _by_field(df, fields, [row_key]).withColumn("content", tokenize("content"))
-    uses = _tally(texts, ["content"]).select(
-        quoted(row_key), "field_name", F.explode_outer("content").alias("token", "n")
-    )
+    texts = _tally(_by_field(df, fields, [row_key]).withColumn("content", tokenize("content")), ["content"])
+    uses = texts.select(quoted(row_key), "field_name", F.explode_outer("content").alias("token", "n"))
     known_uses = lookup(materialize(uses, "token-uses"), known, ["field_name", "token"], row_key, "left_semi")
-    # A group here is one row's tokens, so it is no larger than the texts that it came from.
-    entries = [
-        F.sort_array(
-            F.collect_list(F.when(F.col("field_name") == field, F.struct("token", "n")))
-        ).alias(f"__entries_{i}")
-        for i, field in enumerate(fields)
-    ]
-    tallies = {
-        field: F.when(
-            column(field).isNotNull(), F.coalesce(F.map_from_entries(f"__entries_{i}"), constant({}, "map<string,int>"))
-        )
-        for i, field in enumerate(fields)
-    }
-    gathered = df.join(known_uses.groupBy(quoted(row_key)).agg(*entries), row_key, "left")
-    return gathered.withColumns(tallies).selectExpr(*map(quoted, df.columns))
+    tallies, replacements = [], {}
+    for i, field in enumerate(fields):
+        # A group here is one row's tokens, so it is no larger than the texts that it came from.
+        entries = F.collect_list(F.when(F.col("field_name") == field, F.struct("token", "n")))
+        tallies.append(F.map_from_entries(F.sort_array(entries)).alias(f"__tally_{i}"))
+        tally = F.coalesce(f"__tally_{i}", constant({}, "map<string,int>"))
+        replacements[field] = F.when(column(field).isNotNull(), tally)
+    gathered = df.join(known_uses.groupBy(quoted(row_key)).agg(*tallies), row_key, "left")
+    return gathered.withColumns(replacements).selectExpr(*map(quoted, df.columns))

@@ -13,6 +13,7 @@ from riskframe.plans.terms import CAR_KEY
 HISTORY_TERMS = 7
 LARGE_CLAIM = 4000
 
+_MEASURES = ("nro_siniestros", "mto_siniestro")
 COUNT_LAGS = tuple(lag_names("nro_siniestros", HISTORY_TERMS))
 AMOUNT_LAGS = tuple(lag_names("mto_siniestro", HISTORY_TERMS))
 HISTORY_STATS = (
@@ -39,15 +40,7 @@ def with_claim_history(terms: DataFrame, for_next_term: bool = False) -> DataFra
     the history is the one that the renewal of each term will have, so it includes the term itself.
     """
     # A car has at most one term per month, so its series is short however many rows its customer has.
-    lagged = lags(
-        terms,
-        ["nro_siniestros", "mto_siniestro"],
-        CAR_KEY,
-        "periodo",
-        HISTORY_TERMS,
-        for_next_row=for_next_term,
-        short=True,
-    )
+    lagged = lags(terms, _MEASURES, CAR_KEY, "periodo", HISTORY_TERMS, for_next_row=for_next_term, short=True)
     totalled = lagged.withColumns(
         {
             "flag_renovacion": flag(F.col(COUNT_LAGS[0]).isNotNull()),
@@ -57,9 +50,5 @@ def with_claim_history(terms: DataFrame, for_next_term: bool = False) -> DataFra
             "recencia": steps_since_event(COUNT_LAGS),
         }
     )
-    return totalled.withColumns(
-        {
-            f"{measure}_promedio": F.try_divide(f"{measure}_total", "nro_renovaciones")
-            for measure in ("nro_siniestros", "mto_siniestro")
-        }
-    )
+    averages = {f"{name}_promedio": F.try_divide(f"{name}_total", "nro_renovaciones") for name in _MEASURES}
+    return totalled.withColumns(averages)

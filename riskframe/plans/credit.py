@@ -79,8 +79,7 @@ def debt_snapshots(policies: DataFrame, persons: DataFrame, reports: DataFrame)
     snapshots = offers.groupBy("cuc", shift_period("periodo", F.col("age")).alias("periodo")).agg(
         *[F.expr(f"max_by(saldo_sbs, if(age = {age}, report_id, NULL)) AS saldo_{age}") for age in SNAPSHOT_OFFSETS]
     )
-    found = lookup(
-        policies.select("row_id", "cuc", "periodo"), snapshots, ["cuc", "periodo"], "row_id"
-    ).drop("cuc", "periodo")
+    terms = policies.select("row_id", "cuc", "periodo")
+    found = lookup(terms, snapshots, ["cuc", "periodo"], spread_by="row_id").drop("cuc", "periodo")
     counted = found.withColumn("n_null", row_null_count(snapshots_of("saldo")))
     return snapshot_deltas(counted, "saldo", SNAPSHOT_OFFSETS, keep_snapshots=True)

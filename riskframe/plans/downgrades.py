@@ -21,6 +21,7 @@ from riskframe.plans.customers import CREDIT_RATINGS
 from riskframe.workspace import materialize, store
 
 GOOD_STANDING = "OK"
+CUTOFF_STEP = 0.05
 SETTINGS = BoostingSettings(learning_rate=0.02, round_limit=100, patience=40, max_depth=3)
 
 _CASE_KEY = ("id_unico", "periodo")
@@ -83,8 +84,6 @@ def fit_and_evaluate(
     predicted = store(predicted, storage.join(folder, "predictions"))
     positive = F.col("downgraded") == 1
     store(metrics.auc(predicted, positive, "prob"), storage.join(folder, "auc"))
-    store(
-        metrics.threshold_metrics(predicted, positive, "prob", metrics.even_cutoffs(0.05)),
-        storage.join(folder, "cutoffs"),
-    )
+    per_cutoff = metrics.threshold_metrics(predicted, positive, "prob", metrics.even_cutoffs(CUTOFF_STEP))
+    store(per_cutoff, storage.join(folder, "cutoffs"))
     return predicted

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.dedupe import first_per_key
-from riskframe.operators.series import Series
+from riskframe.operators.windows import lag_names, lags
 from riskframe.plans.claims import HISTORY_TERMS, with_claim_history
 from riskframe.plans.terms import CAR_KEY, TERM_KEY, with_modelled_amount
 from riskframe.sources.keyed_table import VERSION, KeyedTable
@@ -35,15 +35,11 @@ class HistoryStore:
         stored = self._table.read(matching=arrived.select(*CAR_KEY).distinct())
         stored = stored.select(*_STATEMENT, F.lit(False).alias("is_new"), F.col("past_row_ids").alias("stored_past"))
         terms = first_per_key(stored.unionByName(arrived, allowMissingColumns=True), TERM_KEY, ["row_id", "is_new"])
-        with_past = Series(with_claim_history(terms), CAR_KEY, "periodo", short=True).looking_back(
-            HISTORY_TERMS, lambda ordered: {
-                "past_row_ids": F.collect_list("row_id").over(ordered.rowsBetween(-HISTORY_TERMS, -1))
-            }
-        )
+        history = lags(with_claim_history(terms), "row_id", CAR_KEY, "periodo", HISTORY_TERMS, short=True)
+        history = history.withColumn("past_row_ids", F.array(*lag_names("row_id", HISTORY_TERMS)))
         change = "CASE WHEN is_new THEN 'inserted' WHEN NOT past_row_ids <=> stored_past THEN 'updated' END"
-        self._table.upsert(
-            with_past.withColumn("change_kind", F.expr(change)).where("change_kind IS NOT NULL"), extract_no
-        )
+        changed = history.withColumn("change_kind", F.expr(change)).where("change_kind IS NOT NULL")
+        self._table.upsert(changed, extract_no)
 
     def read(self) -> DataFrame:
         """Every term. ``change_kind`` is what the latest extract did to it: inserted, updated or unchanged."""

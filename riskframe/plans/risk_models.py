@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -65,14 +66,24 @@ class RiskModels:
         self.periods = settings.time_split.ranges(table.latest_start)
         self.splits = range(1, settings.n_splits + 1)
 
-    def train(
-        self, targets: Iterable[str] = TARGETS, splits: Sequence[int] | None = None, resume: bool = False
-    ) -> None:
+    def train_all(self, resume: bool = False) -> DataFrame:
+        """``train`` every model. Stores and returns each one's rows, rounds kept, and hold-out AUC or RMSE."""
+        self.train(TARGETS, resume=resume)
+        rows = []
+        for target, split_no in product(TARGETS, self.splits):
+            fit = self.load(target, split_no)
+            n_rows = fit.n_fitted + fit.n_holdout
+            rows.append((target, split_no, n_rows, fit.n_holdout, fit.best_round, fit.metric, fit.score))
+        scores = small_table(self.table.spark, rows, _SCORES)
+        store(scores, storage.join(self.table.work_folder, "models", "holdout_scores"))
+        return scores
+
+    def train(self, targets: Iterable[str], splits: Sequence[int] | None = None, resume: bool = False) -> None:
         """Fit and store one model per target and split, replacing earlier ones.
 
         With ``resume``, models that were completely stored from this table and these settings are kept.
         """
-        wanted = [(target, split_no) for target in targets for split_no in splits or self.splits]
+        wanted = product(targets, splits or self.splits)
         pending = [(t, n) for t, n in wanted if not (resume and self._phase(t, n).is_complete(self._recipe(t)))]
         if not pending:
             return
@@ -111,22 +122,6 @@ class RiskModels:
         """The stored models of a target, one per split."""
         return [self.load(target, split_no).model for split_no in self.splits]
 
-    def holdout_scores(self) -> DataFrame:
-        """One row per stored model: its rows, the rounds kept, and its AUC or RMSE on the held-out rows."""
-        fits = {(target, split_no): self.load(target, split_no) for target in TARGETS for split_no in self.splits}
-        rows = [
-            (
-                *key,
-                fit.n_fitted + fit.n_holdout,
-                fit.n_holdout,
-                fit.best_round,
-                boosting.METRICS[fit.model.objective],
-                fit.score,
-            )
-            for key, fit in fits.items()
-        ]
-        return small_table(self.table.spark, rows, _SCORES)
-
     def training_predictions(self, target: str, split_no: int, name: str) -> DataFrame:
         """``row_id``, the target, ``in_holdout`` and one stored model's prediction for each of its training rows."""
         predicted = self.load(target, split_no).model.prediction().alias(name)
@@ -137,36 +132,24 @@ class RiskModels:
         tests = {name: months for name, months in self.periods.items() if name != "train"}
         model = self.load(target, split_no).model
         predicted = self.later_rows().select("row_id", "perini", target, model.prediction().alias("prob"))
-        memberships = F.array_compact(
-            F.array(*[F.when(months.contains("perini"), name) for name, months in tests.items()])
-        )
-        tested = store(predicted, storage.join(folder, "predictions")).withColumn("test_name", F.explode(memberships))
+        predicted = store(predicted, storage.join(folder, "predictions"))
+        memberships = F.array(*[F.when(months.contains("perini"), name) for name, months in tests.items()])
+        tested = predicted.withColumn("test_name", F.explode(F.array_compact(memberships)))
 
         positive = F.col(target) == 1
         store(metrics.roc_curve(tested, positive, "prob", by="test_name"), storage.join(folder, "roc_points"))
         bounds = [(name, months.first, months.last) for name, months in tests.items()]
-        return (
-            small_table(self.table.spark, bounds, "test_name string, first_period int, last_period int")
-            .join(metrics.auc(tested, positive, "prob", by="test_name"), "test_name", "left")
-            .fillna(0, ["n_positive", "n_negative"])
-            .selectExpr(
-                "test_name",
-                "first_period",
-                "last_period",
-                "n_positive + n_negative AS n_rows",
-                "n_positive",
-                "auc",
-                "gini",
-            )
-        )
+        periods = small_table(self.table.spark, bounds, "test_name string, first_period int, last_period int")
+        scores = metrics.auc(tested, positive, "prob", by="test_name")
+        scores = scores.selectExpr("test_name", "n_positive + n_negative AS n_rows", "n_positive", "auc", "gini")
+        return periods.join(scores, "test_name", "left").fillna(0, ["n_rows", "n_positive"])
 
     def _fit(self, prepared: DataFrame, features: FeatureSpace, target: str, split_no: int) -> None:
-        objective = TARGETS[target].objective
         fit = boosting.fit(
             prepared.where(TARGETS[target].rows),
             features,
             label=target,
-            objective=objective,
+            objective=TARGETS[target].objective,
             in_holdout=in_holdout(split_no),
             settings=self._boosting(target),
             seed=split_seed(split_no),
@@ -174,12 +157,7 @@ class RiskModels:
         phase = self._phase(target, split_no)
         phase.begin()
         fit.model.save(self.table.spark, phase.path("model.json"))
-        facts = {
-            "n_fitted": fit.n_fitted,
-            "n_holdout": fit.n_holdout,
-            boosting.METRICS[objective]: fit.score,
-            "curve": fit.curve,
-        }
+        facts = {"n_fitted": fit.n_fitted, "n_holdout": fit.n_holdout, fit.metric: fit.score, "curve": fit.curve}
         phase.finish(self._recipe(target), **facts)
 
     def _boosting(self, target: str) -> BoostingSettings:

@@ -46,7 +46,7 @@ def top_values_or_other(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rare_category_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The code of every value of eleven policy categories, rare ones folded. The coded rows are stored too."""
-    policies = read_table(spark, sf_dir, "policies").select("row_id", *POLICY_CATEGORIES)
+    policies = read_table(spark, sf_dir, "policies", spread_by="row_id")
     categories = store(encoders.learn_categories(policies, POLICY_CATEGORIES), new_folder(spark, "categories"))
     outputs = {f"{name}_code": name for name in POLICY_CATEGORIES}
     store(encoders.apply_categories(policies, categories, outputs, "row_id"), new_folder(spark, "coded-policies"))
@@ -64,9 +64,8 @@ def encode_with_stored_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     outputs = {f"{name}_code": name for name in storage.read_json(spark, columns_path)}
     later = policies.where("periodo > 201705 OR periodo IS NULL")
-    return encoders.apply_categories(
-        later, spark.read.parquet(codes_path), outputs, "row_id"
-    ).select("row_id", *outputs)
+    coded = encoders.apply_categories(later, spark.read.parquet(codes_path), outputs, "row_id")
+    return coded.select("row_id", *outputs)
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:

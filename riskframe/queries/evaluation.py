@@ -17,16 +17,14 @@ def _has_claim() -> Column:
 
 def threshold_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each churn score as a yes or no at the cut-off 0.5."""
-    return read_table(spark, sf_dir, "churn_scores").select(
-        "row_id", "p_auto", threshold_flag("prob", 0.5).alias("flag")
-    )
+    scores = read_table(spark, sf_dir, "churn_scores")
+    return scores.select("row_id", "p_auto", threshold_flag("prob", 0.5).alias("flag"))
 
 
 def threshold_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recall, accuracy and precision of the claim score at a hundred cut-offs."""
-    return metrics.threshold_metrics(
-        read_table(spark, sf_dir, "policies"), _has_claim(), "prob_f", metrics.even_cutoffs(0.01)
-    )
+    policies = read_table(spark, sf_dir, "policies")
+    return metrics.threshold_metrics(policies, _has_claim(), "prob_f", metrics.even_cutoffs(0.01))
 
 
 def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -43,9 +43,8 @@ def stored_models(spark: SparkSession, sf_dir: str, *targets: str) -> RiskModels
 
 def renewal_loss_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole monthly job, resuming after the last stored phase: the expected loss of each plate that is due."""
-    return renewal_run.run(
-        Datasets(spark, sf_dir), _work_folder(spark, sf_dir), SETTINGS, new_folder(spark, "expected-losses")
-    )
+    output_folder = new_folder(spark, "expected-losses")
+    return renewal_run.run(Datasets(spark, sf_dir), _work_folder(spark, sf_dir), SETTINGS, output_folder)
 
 
 def build_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,9 +60,7 @@ def build_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_risk_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store five models each for large claims, any claim and claim amount, and return their scores."""
-    models = stored_models(spark, sf_dir)
-    models.train()
-    return models.holdout_scores()
+    return stored_models(spark, sf_dir).train_all()
 
 
 def score_renewals(spark: SparkSession, sf_dir: str) -> DataFrame:

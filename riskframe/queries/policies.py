@@ -84,9 +84,8 @@ def customer_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def credit_snapshot_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each policy row's 29 credit measures: the current value and how it differed 6, 12 and 24 months earlier."""
-    return customers.with_credit_features(
-        read_table(spark, sf_dir, "policies")
-    ).selectExpr("row_id", *customers.CREDIT_FEATURES)
+    policies = read_table(spark, sf_dir, "policies")
+    return customers.with_credit_features(policies).selectExpr("row_id", *customers.CREDIT_FEATURES)
 
 
 def row_wise_snapshot_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,15 +18,14 @@ def _policies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "policies", spread_by="row_id")
 
 
+def _by_table(reports: dict[str, DataFrame]) -> DataFrame:
+    return stack([report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items()])
+
+
 def table_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, columns and column names of each input table."""
     tables = ("policies", "vehicles", "persons", "renewals", "churn_scores", "bureau_months", "landing_lines")
-    return stack(
-        [
-            profile.table_shape(read_table(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
-            for name in tables
-        ]
-    )
+    return _by_table({name: profile.table_shape(read_table(spark, sf_dir, name)) for name in tables})
 
 
 def describe_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,21 +62,15 @@ def categorical_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
 def monthly_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each numeric policy column month by month, to spot broken extracts and drifting features."""
     policies = _policies(spark, sf_dir)
-    return profile.grouped_profile(
-        policies, "periodo", columns.numeric_columns(policies, exclude=["row_id", "periodo"])
-    )
+    measures = columns.numeric_columns(policies, exclude=["row_id", "periodo"])
+    return profile.grouped_profile(policies, "periodo", measures)
 
 
 def repeated_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lookup keys that occur more than once, and so would multiply rows in a join."""
     keys = {"vehicles": ["placa", "motor"], "persons": ["cuc"], "renewals": ["placa"]}
-    repeats = [
-        profile.value_counts(
-            read_table(spark, sf_dir, table), names, at_least=2
-        ).select(F.lit(table).alias("table_name"), "*")
-        for table, names in keys.items()
-    ]
-    return stack(repeats).withColumnRenamed("cell_value", "key_value")
+    repeats = {name: profile.value_counts(read_table(spark, sf_dir, name), keys[name], at_least=2) for name in keys}
+    return _by_table(repeats).withColumnRenamed("cell_value", "key_value")
 
 
 def column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,11 +81,8 @@ def column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
         exclude=["row_id", "cuc", "placa", "nro_motor", "periodo"],
         ordinal=["nse_interno", "nse_ubigeo", "segmento_interno", "grado_instruccion", "n_hijos"],
     )
-    store(columns.select_roles(policies, roles, "numerical", keep="row_id"), new_folder(spark, "numerical-columns"))
-    store(
-        columns.select_roles(policies, roles, ["ordinal", "nominal"], keep="row_id"),
-        new_folder(spark, "categorical-columns"),
-    )
+    for label, wanted in {"numerical": ["numerical"], "categorical": ["ordinal", "nominal"]}.items():
+        store(columns.select_roles(policies, roles, wanted, keep="row_id"), new_folder(spark, f"{label}-columns"))
     role = F.element_at(constant(list(roles.values()), "array<string>"), F.col("column_no")).alias("column_role")
     return null_profile(spark, sf_dir).select("column_name", "column_no", role, F.expr("n_rows - n_nulls AS n_values"))
 

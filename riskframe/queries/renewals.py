@@ -24,17 +24,13 @@ def resolve_renewal_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def renewal_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The term to score for each plate due for renewal, with its claim history moved on by one term."""
-    cleaned = terms.first_statements(
-        terms.clean_terms(read_table(spark, sf_dir, "policies").select(*schemas.POLICY_TERMS))
-    )
-    cleaned = materialize(
-        cleaned.select("row_id", *terms.TERM_KEY, "perini", "nro_siniestros", "mto_siniestro"), "terms"
-    )
+    statements = terms.clean_terms(read_table(spark, sf_dir, "policies").select(*schemas.POLICY_TERMS))
+    statements = statements.select("row_id", *terms.TERM_KEY, "perini", "nro_siniestros", "mto_siniestro")
+    cleaned = materialize(terms.first_statements(statements), "terms")
     due = renewals.due_cars(read_table(spark, sf_dir, "renewals"), read_table(spark, sf_dir, "persons"))
     chosen = renewals.cohort(cleaned, due, latest_period(cleaned, "perini"))
-    return chosen.select(
-        "placa", "cuc", "row_id", "periodo", "flag_renovacion", *claims.COUNT_LAGS, *claims.AMOUNT_LAGS
-    )
+    history = ("flag_renovacion", *claims.COUNT_LAGS, *claims.AMOUNT_LAGS)
+    return chosen.select("placa", "cuc", "row_id", "periodo", *history)
 
 
 def renewal_batch_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,6 +54,5 @@ def churn_max_per_plate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def renewal_churn_worklist(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers and plates due for renewal, with the latest churn risk of each."""
-    return churn.worklist(
-        *[read_table(spark, sf_dir, name) for name in ("renewals", "persons", "churn_scores")], as_of=AS_OF
-    )
+    entries, persons, scores = (read_table(spark, sf_dir, name) for name in ("renewals", "persons", "churn_scores"))
+    return churn.worklist(entries, persons, scores, AS_OF)

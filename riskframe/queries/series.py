@@ -48,9 +48,8 @@ def expanding_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 def trailing_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each plate's churn probability smoothed over its last three scores."""
     scores = read_table(spark, sf_dir, "churn_scores")
-    return windows.trailing_mean(
-        scores, {"prob_mean": "prob"}, "p_auto", _ROW_ORDER, window=3
-    ).select("row_id", "prob_mean")
+    smoothed = windows.trailing_mean(scores, {"prob_mean": "prob"}, "p_auto", _ROW_ORDER, window=3)
+    return smoothed.select("row_id", "prob_mean")
 
 
 def fill_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,6 +70,5 @@ def credit_trend_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def credit_snapshots_for_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each policy row's debt snapshots and their differences, rebuilt from the monthly credit reports."""
-    return credit.debt_snapshots(
-        *[read_table(spark, sf_dir, name) for name in ("policies", "persons", "bureau_months")]
-    )
+    policies, persons, reports = (read_table(spark, sf_dir, name) for name in ("policies", "persons", "bureau_months"))
+    return credit.debt_snapshots(policies, persons, reports)

@@ -19,7 +19,7 @@ from riskframe.expressions import column, quoted
 from riskframe.functions.missing import ALL_MARKERS
 from riskframe.functions.numbers import is_number, parse_as, parse_integer
 from riskframe.operators.cells import cells, column_name
-from riskframe.operators.cleaning import null_missing, null_nans
+from riskframe.operators.cleaning import null_missing, null_nans, rewrite
 
 LATIN_1 = "ISO-8859-1"
 PLAIN_ENDING = ".csv"
@@ -152,6 +152,4 @@ def read_export(spark: SparkSession, path: str, schema: StructType, encoding: st
     """Read back what ``write_csv`` wrote from a flat table of this schema. Markers are ordinary text here."""
     as_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
     texts = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True, lineSep="\n").schema(as_text).csv(path)
-    return texts.selectExpr(
-        *[f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
-    )
+    return rewrite(texts, {f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in schema})

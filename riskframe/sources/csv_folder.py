@@ -80,9 +80,8 @@ class CsvFolder:
         """
         paired = lookup(self.lines, self.headers.withColumns(per_file), "file_path", "line_no", "inner")
         body = paired.where("line_text != '' AND line_no != header_no")
-        return body.select(
-            "file_path", "line_text", split_fields(F.col("line_text")).alias("fields"), "header", *per_file
-        )
+        fields = split_fields(F.col("line_text")).alias("fields")
+        return body.select("file_path", "line_text", fields, "header", *per_file)
 
     def surplus_lines(self) -> DataFrame:
         """``file_path`` and ``line_text`` of the records with more fields than their header. Tables leave them out."""
@@ -90,9 +89,8 @@ class CsvFolder:
 
     def column_names(self) -> list[str]:
         """All header names, ordered by their leftmost place in any file."""
-        places = self.headers.selectExpr(
-            "posexplode(header) AS (place, name)"
-        ).groupBy("name").agg(F.min("place").alias("place"))
+        entries = self.headers.selectExpr("posexplode(header) AS (place, name)")
+        places = entries.groupBy("name").agg(F.min("place").alias("place"))
         found = places.orderBy("place", "name").limit(MAX_COLUMNS + 1).collect()
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files have more than {MAX_COLUMNS} different header names")
@@ -112,9 +110,8 @@ class CsvFolder:
         wanted = constant(list(columns.values()), "array<string>")
         places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
         fields = [f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
-        return null_missing(
-            self.records(places=places).where(f"NOT {_HAS_SURPLUS}").selectExpr("file_path", *fields), markers
-        )
+        records = self.records(places=places).where(f"NOT {_HAS_SURPLUS}")
+        return null_missing(records.selectExpr("file_path", *fields), markers)
 
     def typed_table(self, types: Mapping[str, str], markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
         """Like ``text_table``, for the header names in ``types``.
@@ -205,9 +202,7 @@ class CsvFolder:
             .select("requested_path", "file.read_path", "file.fell_back", "file.n_columns", "file.n_rows")
         )
         served = materialize(served, "csv-requests")
-        unserved = served.where("read_path IS NULL").agg(F.count("*"), F.min("requested_path")).first()
-        if unserved[0]:
-            raise FileNotFoundError(
-                f"{unserved[0]} requests exist neither as .csv nor as .csv.gz, such as {unserved[1]}"
-            )
+        n_unserved, example = served.where("read_path IS NULL").agg(F.count("*"), F.min("requested_path")).first()
+        if n_unserved:
+            raise FileNotFoundError(f"{n_unserved} requests exist neither as .csv nor as .csv.gz, such as {example}")
         return served

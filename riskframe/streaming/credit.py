@@ -42,9 +42,8 @@ def start_column_profile(
             F.max("number").alias("max_value"),
         )
     )
-    return start_upserts(
-        profile, KeyedTable(reports.sparkSession, folder, _PROFILE_SCHEMA, ("periodo", "column_name")), every=every
-    )
+    table = KeyedTable(reports.sparkSession, folder, _PROFILE_SCHEMA, ("periodo", "column_name"))
+    return start_upserts(profile, table, every=every)
 
 
 def start_rolling_balance(reports: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -57,9 +56,8 @@ def start_rolling_balance(reports: DataFrame, folder: str, every: str | None = N
 
     def new_frames(batch: DataFrame) -> DataFrame:
         stored = table.read(matching=batch.select("id_unico").distinct()).selectExpr("id_unico", "inline(frame)")
-        latest = top_per_key(
-            settled_reports(batch.unionByName(stored)), "id_unico", [F.desc("periodo")], RECENT_MONTHS, "place"
-        )
+        months = settled_reports(batch.unionByName(stored))
+        latest = top_per_key(months, "id_unico", [F.desc("periodo")], RECENT_MONTHS, "place")
         n_values = F.count("saldo_sbs")
         return latest.groupBy("id_unico").agg(
             F.min("periodo").alias("first_periodo"),

@@ -37,6 +37,5 @@ def start_policy_intake(
 
     judged = with_term_months(policies, rules).select(*policies.columns, rejection_reason(rules).alias("reason"))
     set_aside = writer(judged.where("reason IS NOT NULL"), storage.join(folder, f"{REJECTED_FOLDER}_checkpoint"), every)
-    return RunningJob(
-        job.table, [*job.queries, set_aside.format("parquet").start(storage.join(folder, REJECTED_FOLDER))]
-    )
+    rejections = set_aside.format("parquet").start(storage.join(folder, REJECTED_FOLDER))
+    return RunningJob(job.table, [*job.queries, rejections])

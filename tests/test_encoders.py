@@ -37,9 +37,8 @@ def test_top_values_fold_the_rest(table):
     df = table("id int, t string", enumerate(["a", "a", "b", None, "c"]))
     kept = encoders.learn_top_values(df, "t", n=1, include={"t": ["c", "a"]})
     assert values(encoders.apply_top_values(df, kept, {"t": "t"}), "t") == ["a", "a", "OTRO", None, "c"]
-    assert values(
-        encoders.apply_top_values(df, kept, {"t2": "t"}, keep_nulls=False), "t2"
-    ) == ["a", "a", "OTRO", "OTRO", "c"]
+    without_nulls = encoders.apply_top_values(df, kept, {"t2": "t"}, keep_nulls=False)
+    assert values(without_nulls, "t2") == ["a", "a", "OTRO", "OTRO", "c"]
 
 
 def test_unseen_values_take_the_rare_code_if_there_is_one(table):

@@ -46,9 +46,8 @@ def policies_and_register(table):
 
 
 def test_only_a_null_key_falls_back(policies_and_register):
-    found = joins.fallback_lookup(
-        *policies_and_register, prefer="no", spread_by="id"
-    ).select("id", "plate", "no", "matched_by")
+    matched = joins.fallback_lookup(*policies_and_register, prefer="no", spread_by="id")
+    found = matched.select("id", "plate", "no", "matched_by")
     assert_rows(
         found,
         [

@@ -18,9 +18,8 @@ def test_a_cancellation_needs_both_dates_unless_told_otherwise(table):
     df = table("id int, fecanul string, fecanucert string", [(i, *pair) for i, pair in enumerate(cancellations)])
     df = df.selectExpr("*", "'15-MAR-16' AS fecinicert", "'15-MAR-17' AS fecfincert")
     assert values(terms.with_term_months(df), "duracion") == [3, 12, 12, 12]
-    assert values(
-        terms.with_term_months(df, terms.TermRules(needs_both_cancellations=False)), "duracion"
-    ) == [3, 3, 12, -2]
+    either = terms.TermRules(needs_both_cancellations=False)
+    assert values(terms.with_term_months(df, either), "duracion") == [3, 3, 12, -2]
 
 
 def test_the_history_of_a_renewal_includes_the_term_itself(table):

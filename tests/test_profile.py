@@ -45,10 +45,9 @@ def test_values_are_compared_in_their_own_type(table):
 def test_exact_quantiles_of_a_column_that_spans_many_slices(spark, table):
     rng = random.Random(1)
     numbers = [1e9 + rng.choice([0.0, rng.gauss(0, 1)]) for _ in range(1001)]
+    df = table("x double", [(x,) for x in numbers])
     with tiny_slices(spark):
-        found = profile.numeric_summary(
-            table("x double", [(x,) for x in numbers]), quantiles={"p0": 0, "p13": 0.1337, "p100": 1}
-        ).first()
+        found = profile.numeric_summary(df, quantiles={"p0": 0, "p13": 0.1337, "p100": 1}).first()
     assert [found.p0, found.p13, found.p100] == pytest.approx(np.quantile(numbers, [0, 0.1337, 1]), abs=1e-6, rel=0)
     assert found.std_value == pytest.approx(np.std(numbers, ddof=1))
 
@@ -136,6 +135,5 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark):
     df = spark.range(0, n, 1, 5).selectExpr("id", tag)
     assert_quartiles(sketches.approx_quartiles(df).first(), range(n))
     assert sketches.approx_distinct_profile(df, "id").first().n_distinct == pytest.approx(n, rel=0.05)
-    assert [
-        row[1:] for row in sketches.heavy_hitters(df).collect()
-    ] == [("common", pytest.approx(n / 100, abs=0.0025 * n))]
+    (found,) = sketches.heavy_hitters(df).collect()
+    assert (found.cell_value, found.n_rows) == ("common", pytest.approx(n / 100, abs=0.0025 * n))

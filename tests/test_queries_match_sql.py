@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib.util
+import inspect
 import pkgutil
 
 import pytest
@@ -15,10 +16,8 @@ def _queries_with_sql():
     for found in pkgutil.iter_modules(queries.__path__, prefix="riskframe.queries."):
         if importlib.util.find_spec(f"{found.name}_sql"):
             module, statements = importlib.import_module(found.name), importlib.import_module(f"{found.name}_sql")
-            for name, query in vars(module).items():
-                if getattr(
-                    query, "__module__", None
-                ) == found.name and hasattr(statements, name.upper()) and name[0] != "_":
+            for name, query in inspect.getmembers(module, inspect.isfunction):
+                if not name.startswith("_") and hasattr(statements, name.upper()):
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 

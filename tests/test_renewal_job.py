@@ -90,9 +90,8 @@ def test_no_feature_is_only_known_after_the_term(spark, folder, scores):
     ranked = models.feature_importance(spark, folder).toPandas()
     assert "prob_f" in set(ranked.feature) and not LEAKS & set(ranked.feature)
     assert ranked.importance.sum() == pytest.approx(1)
-    assert list(
-        ranked.sort_values(["importance", "feature_no"], ascending=[False, True]).place
-    ) == list(range(1, len(ranked) + 1))
+    in_order = ranked.sort_values(["importance", "feature_no"], ascending=[False, True])
+    assert list(in_order.place) == list(range(1, len(ranked) + 1))
 
 
 def test_the_model_holds_up_on_later_terms(spark, folder, scores):

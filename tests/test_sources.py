@@ -64,9 +64,8 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last(spark, table, t
 def test_restored_files_hold_their_lines_in_order_and_are_all_listed(spark, table, tmp_path):
     lines = [(n * 5000, path, f"línea € {n}") for n in range(-3, 4) for path in ("a b/ñ.csv.gz", "_top")]
     folder = tmp_path / "100% landing"
-    assert files.restore_files(
-        table("line_id bigint, file_path string, line_text string", lines[::-1]), str(folder)
-    ) == 2
+    archive = table("line_id bigint, file_path string, line_text string", lines[::-1])
+    assert files.restore_files(archive, str(folder)) == 2
     expected = "".join(f"línea ? {n}\n" for n in range(-3, 4)).encode("latin-1")
     assert (folder / "_top").read_bytes() == gzip.decompress((folder / "a b/ñ.csv.gz").read_bytes()) == expected
 
@@ -116,9 +115,8 @@ def test_a_file_split_across_tasks_has_one_header(spark, tmp_path):
 def test_the_profile_is_written_beside_the_last_file_and_ignored_by_a_rerun(spark, landing):
     first = profile_folder(spark, str(landing / "people")).collect()
     with open(landing / "people/z/b_summary.csv", encoding="latin-1") as lines:
-        assert [
-            (row["column_name"], row["top_1"]) for row in plain_csv.DictReader(lines)
-        ] == [(row.column_name, row.top_1) for row in first]
+        written = [(row["column_name"], row["top_1"]) for row in plain_csv.DictReader(lines)]
+        assert written == [(row.column_name, row.top_1) for row in first]
     assert spark.read.parquet(*map(str, (landing / "people" / SET_ASIDE_FOLDER).glob("part-*"))).count() == 1
     assert profile_folder(spark, str(landing / "people")).collect() == first
 
@@ -212,6 +210,9 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_compaction(spark
 
     stored.upsert(table(schema, [("a", 3)]), 2)
     assert_rows(stored.with_versions(matching=table("key string", [("a",), (None,)])), [("a", 3, 2), (None, 2, 1)])
+    stored.upsert(table(schema, []), 5)
+    with pytest.raises(ValueError, match="Version 4"):
+        stored.upsert(table(schema, [("a", 4)]), 4)
 
 
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
