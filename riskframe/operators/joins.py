@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.expressions import Names, column, names, quoted
+from riskframe.operators.columns import rename
 from riskframe.operators.dedupe import first_per_key
 from riskframe.operators.skew import find_hot_keys, key_hash
 
@@ -34,23 +35,30 @@ def lookup(
     against an aggregated table. Spark still broadcasts the table if it measures it to be small.
 
     Where ``rows`` is costly to compute, hot keys can be sought in a table ``like`` it, such as its raw source.
-    Null keys match nothing, unless ``null_safe``.
+    Null keys match nothing, unless ``null_safe``. Other columns that both sides have end in ``_x`` and ``_y``.
     """
     on = names(on)
-    columns = rows.columns + ([name for name in table.columns if name not in on] if how in ("left", "inner") else [])
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*map(quoted, on))
     hot = find_hot_keys(rows if like is None else like, on)
-    join_on = on
     if hot:
-        rows = rows.withColumn(_SALT, F.pmod(key_hash(names(spread_by)), hot.parts(on)).cast("int"))
         as_in_rows = [column(name).try_cast(rows.schema[name].dataType) for name in on]
+        rows = rows.withColumn(_SALT, F.pmod(key_hash(names(spread_by)), hot.parts(on)).cast("int"))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.parts(as_in_rows) - 1)))
-        join_on = [*on, _SALT]
+        on = [*on, _SALT]
+    return _join(rows, table, on, how, null_safe).drop(_SALT)
+
+
+def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, null_safe: bool) -> DataFrame:
+    """A join that leaves the columns of ``rows`` first and in their order."""
+    shared = (set(rows.columns) & set(table.columns)) - set(on)
+    rows = rename(rows, {name: f"{name}_x" for name in shared})
+    table = rename(table, {name: f"{name}_y" for name in shared})
+    columns = rows.columns + [name for name in table.columns if name not in on]
     if null_safe:
-        whole_key = F.struct(*map(quoted, join_on))
-        rows = rows.withColumn(_KEY, whole_key)
-        table = table.withColumn(_KEY, whole_key).drop(*join_on)
-        join_on = [_KEY]
-    return rows.join(table, join_on, how).selectExpr(*map(quoted, columns))
+        whole_key = F.struct(*map(quoted, on))
+        rows, table = rows.withColumn(_KEY, whole_key), table.withColumn(_KEY, whole_key).drop(*on)
+    return rows.join(table, _KEY if null_safe else on, how).selectExpr(*map(quoted, columns))
 
 
 def fallback_lookup(

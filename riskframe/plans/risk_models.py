@@ -44,10 +44,14 @@ _SCORES = "target string, split_no int, n_rows bigint, n_holdout bigint, n_round
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the models are fitted. ``parallel_fits`` of them share the cluster at a time."""
+    """How the models are fitted. ``parallel_fits`` of them share the cluster at a time.
+
+    ``features`` restricts the models to some of the training table's features.
+    """
 
     boosting: BoostingSettings = BoostingSettings()
     time_split: TimeSplit = TimeSplit()
+    features: tuple[str, ...] | None = None
     n_splits: int = 5
     parallel_fits: int = 8
 
@@ -65,6 +69,9 @@ class RiskModels:
         self.settings = settings
         self.periods = settings.time_split.ranges(table.latest_start)
         self.splits = range(1, settings.n_splits + 1)
+        self.features = list(settings.features or table.features)
+        if unknown := sorted(set(self.features) - set(table.features)):
+            raise ValueError(f"These are not features of the training table: {', '.join(unknown)}")
 
     def train_all(self, resume: bool = False) -> DataFrame:
         """``train`` every model. Stores and returns each one's rows, rounds kept, and hold-out AUC or RMSE."""
@@ -87,7 +94,7 @@ class RiskModels:
         pending = [(t, n) for t, n in wanted if not (resume and self._phase(t, n).is_complete(self._recipe(t)))]
         if not pending:
             return
-        features = FeatureSpace.from_categories(self.table.features, self.table.categorical, self.table.categories)
+        features = FeatureSpace.from_categories(self.features, self.table.categorical, self.table.categories)
         in_period = self.table.rows.where(self.periods["train"].contains("perini"))
         prepared = boosting.prepare(in_period, features, "row_id", keep=["row_id", *TARGETS])
         with ThreadPoolExecutor(self.settings.parallel_fits) as pool:
@@ -166,6 +173,7 @@ class RiskModels:
     def _recipe(self, target: str) -> dict:
         return {
             "table": self.table.build_id,
+            "features": self.features,
             "months": asdict(self.periods["train"]),
             "boosting": asdict(self._boosting(target)),
         }

@@ -16,6 +16,7 @@ from riskframe.streaming.upserts import RunningJob, start_upserts
 
 PROFILED_COLUMNS = ("saldo_sbs", "linea_tcmax", "ingreso", "num_ent_sbs")
 
+_PROFILE_KEY = ("periodo", "column_name")
 _PROFILE_SCHEMA = """
     periodo int, column_name string, n_reports bigint, n_nulls bigint,
     mean_value double, min_value double, max_value double
@@ -30,20 +31,38 @@ _FRAME_FIELDS = ("periodo", "report_id", "saldo_sbs")
 def start_column_profile(
     reports: DataFrame, folder: str, columns: Sequence[str] = PROFILED_COLUMNS, every: str | None = None
 ) -> RunningJob:
-    """Keep counts, mean and extremes per month and column. A report counts once, however late its copy comes."""
-    profile = (
-        cells(reports.dropDuplicates(["report_id"]), columns, by=["periodo"])
-        .groupBy("periodo", column_name(columns))
-        .agg(
-            F.count("*").alias("n_reports"),
-            F.expr("count_if(number IS NULL) AS n_nulls"),
-            F.avg("number").alias("mean_value"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-        )
+    """Keep counts, mean and extremes per month and column. A report counts once, however late its copy comes.
+
+    Copies are recognised by an aggregation, because unlike ``dropDuplicates`` it merges them before the shuffle.
+    In a stream ``current_timestamp`` is the time of the batch, also on a replay, so it tells a report's batches apart.
+    """
+    table = KeyedTable(reports.sparkSession, folder, _PROFILE_SCHEMA, _PROFILE_KEY)
+    sightings = (
+        reports.withColumn("batch_time", F.current_timestamp())
+        .groupBy("report_id", "periodo", *columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    table = KeyedTable(reports.sparkSession, folder, _PROFILE_SCHEMA, ("periodo", "column_name"))
-    return start_upserts(profile, table, every=every)
+
+    def new_profiles(batch: DataFrame) -> DataFrame:
+        added = cells(batch.where("is_new"), columns, by=["periodo"]).select(
+            "periodo",
+            column_name(columns),
+            F.lit(1).alias("n_reports"),
+            F.expr("int(number IS NULL) AS n_nulls"),
+            *[F.col("number").alias(name) for name in ("mean_value", "min_value", "max_value")],
+            F.lit(True).alias("is_added"),
+        )
+        merged = added.unionByName(table.read(), allowMissingColumns=True).groupBy(*_PROFILE_KEY)
+        return merged.agg(
+            F.sum("n_reports").alias("n_reports"),
+            F.sum("n_nulls").alias("n_nulls"),
+            F.expr("try_divide(sum(mean_value * (n_reports - n_nulls)), sum(n_reports - n_nulls)) AS mean_value"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.bool_or("is_added").alias("has_changed"),
+        ).where("has_changed")
+
+    return start_upserts(sightings, table, new_profiles, every)
 
 
 def start_rolling_balance(reports: DataFrame, folder: str, every: str | None = None) -> RunningJob:

@@ -24,6 +24,11 @@ def test_salted_lookup_equals_a_plain_join(spark, table, skewed, how, null_safe)
     assert_rows(found, skewed.join(details, matches, how).drop(details.key))
 
 
+def test_columns_that_both_sides_have_are_told_apart(table):
+    found = joins.lookup(table("key int, p int", [(1, 2)]), table("p int, key int", [(3, 1)]), "key", "key")
+    assert found.first().asDict() == {"key": 1, "p_x": 2, "p_y": 3}
+
+
 def test_hot_keys_are_spread_over_the_tasks(spark, skewed):
     counts = skewed.groupBy("key").count()
     with tiny_slices(spark, 50), settings(spark, NO_BROADCAST):

@@ -14,7 +14,7 @@ from riskframe import cli
 from riskframe.functions.rowwise import row_mean
 from riskframe.models import boosting
 from riskframe.plans import training_table
-from riskframe.plans.risk_models import ANY_CLAIM
+from riskframe.plans.risk_models import ANY_CLAIM, ModelSettings, RiskModels
 from riskframe.queries import models, models_sql, streams
 from riskframe.sources.datasets import MissingColumns
 from riskframe.sources.snapshots import NoRecentSnapshot
@@ -94,6 +94,11 @@ def test_no_feature_is_only_known_after_the_term(spark, folder, scores):
     assert list(in_order.place) == list(range(1, len(ranked) + 1))
 
 
+def test_an_outcome_cannot_be_chosen_as_a_feature(spark, folder):
+    with pytest.raises(ValueError, match="nro_siniestros"):
+        RiskModels(models.stored_models(spark, folder).table, ModelSettings(features=("edad", "nro_siniestros")))
+
+
 def test_the_model_holds_up_on_later_terms(spark, folder, scores):
     tests = models.evaluate_out_of_time(spark, folder).toPandas().set_index("test_name")
     assert tuple(tests.loc["recent", ["first_period", "last_period"]]) == (201706, 201811)
