@@ -40,9 +40,14 @@ def ascending(order_by: Names) -> list[Column]:
     return [F.asc_nulls_last(quoted(name)) for name in names(order_by)]
 
 
-def constant(value: Sequence | Mapping, data_type: str) -> Column:
-    """An array or string-keyed map literal. Spark folds the parsing away while planning."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def constant(values: Iterable, array_type: str) -> Column:
+    """An array literal of any length in one round trip. Spark folds the parsing away while planning."""
+    return F.from_json(F.lit(json.dumps(list(values))), array_type, {"mode": "FAILFAST"})
+
+
+def constant_map(entries: Mapping[str, Any], value_type: str) -> Column:
+    """A map literal with text keys."""
+    return F.map_from_arrays(constant(entries, "array<string>"), constant(entries.values(), f"array<{value_type}>"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

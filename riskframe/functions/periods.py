@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.expressions import ColumnOrName, column, constant
+from riskframe.functions.scales import look_up
 
 # Month abbreviations as they stand in dates like 15-MAR-16.
 ENGLISH_MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
@@ -61,7 +62,7 @@ def period_from_text(text: ColumnOrName) -> Column:
     The day is never looked at, so a wrong day such as 31-FEB-18 still gives its month.
     """
     text = column(text)
-    month = F.try_element_at(constant(_MONTH_NUMBERS, "map<string,int>"), F.substring(text, 4, 3))
+    month = look_up(F.substring(text, 4, 3), _MONTH_NUMBERS)
     # The digits around the year rule out what a cast would forgive at either end: signs and white space.
     year_00 = F.concat(F.lit("20"), F.rpad(F.substring(text, 8, 2), 2, "?"), F.lit("00")).try_cast("int")
     return month + year_00

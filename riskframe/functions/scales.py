@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.expressions import ColumnOrName, column, constant
+from riskframe.expressions import ColumnOrName, column, constant_map
 
 
 def look_up(text: ColumnOrName, numbers: Mapping[str, int]) -> Column:
     """The number listed for a text; null if it is not listed. The search is linear, so keep the list short."""
-    return F.try_element_at(constant(dict(numbers), "map<string,int>"), column(text))
+    return F.try_element_at(constant_map(numbers, "int"), column(text))
 
 
 def place_in_scale(text: ColumnOrName, scale: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.expressions import Names, column, constant, names, small_table
+from riskframe.expressions import Names, column, constant_map, names, small_table
 from riskframe.operators.cells import HAS_VALUE, VALUE, cell_text, column_name, column_text, frequencies
 from riskframe.operators.joins import lookup
 from riskframe.operators.profile import DEFAULT_TOP_VALUES, most_frequent
@@ -139,13 +139,13 @@ def _translate(
     joined = too_large | {row.column_name for row in sizes if row.n_entries > MAX_INLINE_ENTRIES}
     # A map literal is searched from its start, so the commonest values go first.
     inlined = sorted(mapping.where(~F.col("column_name").isin(*joined)).collect(), key=lambda entry: -entry.n_rows)
-    map_type = f"map<string,{mapping.schema['new'].dataType.simpleString()}>"
+    new_type = mapping.schema["new"].dataType.simpleString()
 
     rows, results, helpers = df, {}, []
     for i, (name, (source, text)) in enumerate(probes.items()):
         if source not in joined:
             entries = {entry.old: entry.new for entry in inlined if entry.column_name == source}
-            results[name] = F.try_element_at(constant(entries, map_type), text)
+            results[name] = F.try_element_at(constant_map(entries, new_type), text)
             continue
         old, new = f"__old_{i}", f"__new_{i}"
         table = mapping.where(F.col("column_name") == source).selectExpr(f"old AS {old}", f"new AS {new}")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.expressions import Names, column, constant, distinct_names, names, quoted
+from riskframe.expressions import Names, column, constant, constant_map, distinct_names, names, quoted
 from riskframe.functions.text import tokenize
 from riskframe.operators.dedupe import top_per_key
 from riskframe.operators.joins import lookup
@@ -156,7 +156,7 @@ def _count_by_join(df: DataFrame, known: DataFrame, fields: Sequence[str], row_k
         # A group here is one row's tokens, so it is no larger than the texts that it came from.
         entries = F.collect_list(F.when(F.col("field_name") == field, F.struct("token", "n")))
         tallies.append(F.map_from_entries(F.sort_array(entries)).alias(f"__tally_{i}"))
-        tally = F.coalesce(f"__tally_{i}", constant({}, "map<string,int>"))
+        tally = F.coalesce(f"__tally_{i}", constant_map({}, "int"))
         replacements[field] = F.when(column(field).isNotNull(), tally)
     gathered = df.join(known_uses.groupBy(quoted(row_key)).agg(*tallies), row_key, "left")
     return gathered.withColumns(replacements).selectExpr(*map(quoted, df.columns))

@@ -76,7 +76,8 @@ def debt_snapshots(policies: DataFrame, persons: DataFrame, reports: DataFrame)
     monthly = settled_reports(reports.select("report_id", "id_unico", "periodo", "saldo_sbs"))
     owned = lookup(owners.distinct(), monthly, "id_unico", "cuc", "inner", like=owners)
     offers = owned.withColumn("age", F.explode(F.lit(list(SNAPSHOT_OFFSETS))))
-    snapshots = offers.groupBy("cuc", shift_period("periodo", F.col("age")).alias("periodo")).agg(
+    served = offers.withColumn("periodo", shift_period("periodo", F.col("age"))).where(is_valid_period("periodo"))
+    snapshots = served.groupBy("cuc", "periodo").agg(
         *[F.expr(f"max_by(saldo_sbs, if(age = {age}, report_id, NULL)) AS saldo_{age}") for age in SNAPSHOT_OFFSETS]
     )
     terms = policies.select("row_id", "cuc", "periodo")

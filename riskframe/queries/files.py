@@ -31,9 +31,9 @@ def _landing_folder(spark: SparkSession, sf_dir: str) -> str:
     return folder
 
 
-def _deliveries(spark: SparkSession, sf_dir: str, subfolder: str) -> CsvFolder:
+def _deliveries(spark: SparkSession, sf_dir: str, subfolder: str, allow_damage: bool = False) -> CsvFolder:
     """The files of one top folder, after their lines with surplus fields were set aside."""
-    deliveries = CsvFolder.read(spark, _landing_folder(spark, sf_dir), subfolder)
+    deliveries = CsvFolder.read(spark, _landing_folder(spark, sf_dir), subfolder, allow_damage=allow_damage)
     store(deliveries.surplus_lines(), new_folder(spark, "surplus-lines"))
     return deliveries
 
@@ -45,7 +45,7 @@ def file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_csv_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each vehicle file has the thirteen required columns and no line with surplus fields."""
-    return _deliveries(spark, sf_dir, _VEHICLE_FOLDER).check(list(_VEHICLE_HEADERS))
+    return _deliveries(spark, sf_dir, _VEHICLE_FOLDER, allow_damage=True).check(list(_VEHICLE_HEADERS))
 
 
 def read_csv_typed(spark: SparkSession, sf_dir: str) -> DataFrame:

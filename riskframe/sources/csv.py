@@ -22,6 +22,7 @@ from riskframe.operators.cells import cells, column_name
 from riskframe.operators.cleaning import null_missing, null_nans, rewrite
 
 LATIN_1 = "ISO-8859-1"
+UTF_8 = "UTF-8"
 PLAIN_ENDING = ".csv"
 GZIP_ENDING = ".csv.gz"
 MAX_REPORT_ROWS = 100_000

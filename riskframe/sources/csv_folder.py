@@ -10,12 +10,14 @@ each later non-empty line is a record.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe import storage
 from riskframe.expressions import constant, distinct_names, quoted
 from riskframe.functions.missing import ALL_MARKERS, STANDARD_MARKERS, markers_to_null
 from riskframe.functions.numbers import parse_as
@@ -62,14 +64,23 @@ class CsvFolder:
         subfolder: str = "",
         skip_suffix: str = SUMMARY_SUFFIX,
         encoding: str = LATIN_1,
+        allow_damage: bool = False,
     ) -> CsvFolder:
-        """Read the data files at any depth below ``subfolder``, except those whose name ends in ``skip_suffix``."""
-        lines = read_lines(spark, folder, (PLAIN_ENDING, GZIP_ENDING), subfolder, encoding)
+        """Read the data files at any depth below ``subfolder``, except those whose name ends in ``skip_suffix``.
+
+        A damaged gzip file fails the job, unless ``allow_damage`` leaves it for ``check`` to reject.
+        """
+        lines = read_lines(spark, storage.join(folder, subfolder), (PLAIN_ENDING, GZIP_ENDING), encoding, allow_damage)
+        lines = lines.withColumn("file_path", F.concat(F.lit(posixpath.join(subfolder, "")), "file_path"))
         headers = (
             lines.where(F.col("in_first_block") & ~F.col("file_path").endswith(skip_suffix))
             .groupBy("file_path")
-            .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
-            .withColumn("header", split_fields(F.col("header")))
+            .agg(
+                F.min("line_no").alias("header_no"),
+                F.min_by("line_text", "line_no").alias("header"),
+                F.bool_or(F.isnull("line_text")).alias("is_damaged"),
+            )
+            .withColumn("header", F.coalesce(split_fields(F.col("header")), F.array()))
         )
         return cls(lines.drop("in_first_block"), materialize(headers, "csv-headers"))
 
@@ -161,16 +172,16 @@ class CsvFolder:
         return count_numbers(self.cells(markers).withColumn("folder", top_folder("file_path")), ["folder"], pinned)
 
     def file_statistics(self) -> DataFrame:
-        """Per file: its ``header``, ``n_records``, and how many of them are short or have surplus fields."""
+        """Per file: ``header``, ``is_damaged``, ``n_records``, and how many records are short or too long."""
         counts = self.records().groupBy("file_path").agg(
             F.count("*").alias("n_records"),
             F.expr("count_if(size(fields) < size(header)) AS n_short"),
             F.expr("count_if(size(fields) > size(header)) AS n_surplus"),
         )
-        return self.headers.select("file_path", "header").join(counts, "file_path", "left").fillna(0)
+        return self.headers.drop("header_no").join(counts, "file_path", "left").fillna(0)
 
     def check(self, required: Sequence[str]) -> DataFrame:
-        """Per file: missing and extra columns and line counts; ``accepted`` without missing columns or surplus."""
+        """Per file: missing and extra columns and line counts. Missing columns, surplus or damage reject it."""
         wanted = constant(list(required), "array<string>")
         compared = self.file_statistics().select(
             "file_path",
@@ -179,8 +190,10 @@ class CsvFolder:
             "n_records",
             "n_short",
             "n_surplus",
+            "is_damaged",
         )
-        return compared.withColumn("accepted", F.expr("size(missing_columns) = 0 AND n_surplus = 0"))
+        accepted = F.expr("size(missing_columns) = 0 AND n_surplus = 0 AND NOT is_damaged")
+        return compared.withColumn("accepted", accepted).drop("is_damaged")
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """For each ``requested_path``: the file that serves it under either ending, and that file's shape.

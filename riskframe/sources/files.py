@@ -85,49 +85,66 @@ def inventory(files: DataFrame) -> DataFrame:
 
 
 def read_lines(
-    spark: SparkSession, folder: str, endings: Sequence[str], subfolder: str = "", encoding: str = LATIN_1
+    spark: SparkSession, folder: str, endings: Sequence[str], encoding: str = LATIN_1, mark_damage: bool = False
 ) -> DataFrame:
-    """Every line of every file below ``subfolder`` that has one of the ``endings``, read once and kept as Parquet.
+    """Every line of every file under a folder that has one of the ``endings``, read once and kept as Parquet.
 
-    ``file_path`` is relative to ``folder``. Large plain files are read in blocks, and ``line_no`` only orders the
-    lines of a block; so a file's first line is the lowest-numbered of those ``in_first_block``.
+    ``file_path`` is relative. Large plain files are read in blocks, and ``line_no`` only orders the lines of a
+    block; so a file's first line is the lowest-numbered of those ``in_first_block``. A damaged gzip file fails the
+    job, or with ``mark_damage`` ends in a line whose text is null.
 
     Spark's text source silently passes over names that start with ``_`` or ``.``, and over local names that the
     JVM's locale cannot spell. So its result is checked against a listing, and what it missed is read as well.
     """
-    root = storage.join(folder, subfolder)
+    # The text source can skip damage, but cannot say where it was.
+    for_spark = [ending for ending in endings if not (mark_damage and ending.endswith(".gz"))]
+    lines = materialize(_read_with_spark(spark, folder, for_spark, encoding), "lines")
+
+    has_ending = F.col("file_path").rlike("(" + "|".join(map(re.escape, endings)) + r")\z")
+    listed = list_files(spark, folder, fan_out_levels=1).where(has_ending & (F.col("n_bytes") > 0))
+    missed = listed.join(lines.select("file_path").distinct(), "file_path", "left_anti")
+    if mark_damage or missed.count():
+        others = _read_with_arrow(missed, _arrow_uri(spark, folder), encoding, mark_damage)
+        return lines.unionByName(materialize(others, "lines"))
+    return lines
+
+
+def _read_with_spark(spark: SparkSession, folder: str, endings: Sequence[str], encoding: str) -> DataFrame:
     # In the path of a URI a plus sign is a plus sign, unlike in the query strings that url_decode is made for.
     uri_path = F.replace(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
-    after_root = len(storage.without_scheme(spark, root).rstrip("/")) + 2
-    texts = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(endings) + "}").text(root)
-    lines = texts.select(
-        F.substr(F.url_decode(uri_path), F.lit(after_root)).alias("file_path"),
+    after_folder = len(storage.without_scheme(spark, folder).rstrip("/")) + 2
+    texts = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(endings) + "}").text(folder)
+    return texts.select(
+        F.substr(F.url_decode(uri_path), F.lit(after_folder)).alias("file_path"),
         F.expr("_metadata.file_block_start = 0 AS in_first_block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
     )
-    lines = materialize(lines, "lines")
 
-    has_ending = F.col("file_path").rlike("(" + "|".join(map(re.escape, endings)) + r")\z")
-    listed = list_files(spark, root, fan_out_levels=1).where(has_ending & (F.col("n_bytes") > 0))
-    missed = listed.join(lines.select("file_path").distinct(), "file_path", "left_anti")
-    if missed.count():
-        lines = lines.union(materialize(_read_whole_files(missed, _arrow_uri(spark, root), encoding), "lines"))
-    return lines.withColumn("file_path", F.concat(F.lit(posixpath.join(subfolder, "")), "file_path"))
 
+def _read_with_arrow(files: DataFrame, uri: str, encoding: str, mark_damage: bool) -> DataFrame:
+    def lines_of(file_system: FileSystem, path: str) -> Iterator[str | None]:
+        with io.TextIOWrapper(file_system.open_input_stream(path), encoding) as stream:
+            try:
+                yield from (line.rstrip("\n") for line in stream)
+            except OSError:
+                if not mark_damage:
+                    raise
+                yield None
 
-def _read_whole_files(files: DataFrame, uri: str, encoding: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            with io.TextIOWrapper(file_system.open_input_stream(posixpath.join(root, path)), encoding) as stream:
-                for block in itertools.batched(enumerate(stream), LINES_PER_BLOCK):
-                    rows = [{"file_path": path, "line_no": n, "line_text": line.rstrip("\n")} for n, line in block]
-                    yield pa.RecordBatch.from_pylist(rows)
+            numbered = enumerate(lines_of(file_system, posixpath.join(root, path)))
+            for block in itertools.batched(numbered, LINES_PER_BLOCK):
+                numbers, texts = zip(*block, strict=True)
+                yield pa.RecordBatch.from_pydict(
+                    {"file_path": [path] * len(block), "line_no": numbers, "line_text": pa.array(texts, pa.string())}
+                )
 
     shared_out = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
     lines = shared_out.mapInArrow(read, "file_path string, line_no bigint, line_text string")
-    return lines.selectExpr("file_path", "true AS in_first_block", "line_no", "line_text")
+    return lines.withColumn("in_first_block", F.lit(True))
 
 
 def restore_files(lines: DataFrame, folder: str, encoding: str = LATIN_1) -> int:

@@ -72,6 +72,16 @@ def test_row_order_does_not_change_the_model(rows, classifier):
     assert fit(rows.repartition(3, "noise"), "claim", "binary") == classifier
 
 
+def test_losing_every_cached_block_between_steps_does_not_change_the_model(spark, rows, classifier, monkeypatch):
+    def lose_the_cache(forest, weight):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return trees.trees_of(forest, weight)
+
+    monkeypatch.setattr(boosting, "trees_of", lose_the_cache)
+    assert fit(rows, "claim", "binary") == classifier
+
+
 def test_a_loaded_model_predicts_exactly_the_same(spark, classifier, tmp_path):
     classifier.model.save(spark, str(tmp_path / "model.json"))
     assert BoostedTrees.load(spark, str(tmp_path / "model.json")) == classifier.model

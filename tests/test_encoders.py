@@ -33,6 +33,11 @@ def test_labels_follow_each_columns_own_order_however_they_are_joined(spark, tab
         assert_rows(restored.selectExpr("id", "t", "int(n)"), df.select("id", "t", "n"))
 
 
+def test_a_very_long_value_gets_its_code(table):
+    df = table("id int, t string", enumerate(["b" * 100_000, "a"]))
+    assert values(encoders.apply_labels(df, encoders.learn_labels(df, "t"), {"t": "t"}, "id"), "t") == [1, 0]
+
+
 def test_top_values_fold_the_rest(table):
     df = table("id int, t string", enumerate(["a", "a", "b", None, "c"]))
     kept = encoders.learn_top_values(df, "t", n=1, include={"t": ["c", "a"]})

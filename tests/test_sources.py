@@ -98,6 +98,17 @@ def test_a_folder_is_readable_with_its_inferred_types(spark, landing):
     assert_rows(folder.unreadable_cells({"n": "double", "DNI": "string"}), [("cars/c.csv", "n", "1,5", 1)])
 
 
+def test_a_damaged_file_is_rejected_without_stopping_the_check_of_the_others(spark, tmp_path):
+    put(tmp_path / "good.csv.gz", "n\n" + "".join(f"{n}\n" for n in range(50_000)))
+    (tmp_path / "cut.csv.gz").write_bytes((tmp_path / "good.csv.gz").read_bytes()[:-2000])
+    (tmp_path / "fake.csv.gz").write_text("not gzip at all")
+    checked = CsvFolder.read(spark, str(tmp_path), allow_damage=True).check(["n"])
+    verdicts = [("good.csv.gz", [], True), ("cut.csv.gz", [], False), ("fake.csv.gz", ["n"], False)]
+    assert_rows(checked.select("file_path", "missing_columns", "accepted"), verdicts)
+    with pytest.raises(Exception, match=r"(cut|fake)\.csv\.gz"):
+        CsvFolder.read(spark, str(tmp_path))
+
+
 def test_a_request_under_neither_ending_fails(spark, table, landing):
     requests = table("requested_path string", [("cars/c.csv.gz",), ("cars/lost.csv",)])
     with pytest.raises(FileNotFoundError, match=r"cars/lost\.csv"):
