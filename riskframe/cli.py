@@ -1,4 +1,4 @@
-"""The command line: ``riskframe renewals``, ``riskframe profile`` and ``riskframe query``."""
+"""The command line: ``riskframe renewals``, ``profile``, ``stream`` and ``query``."""
 
 from __future__ import annotations
 
@@ -6,16 +6,27 @@ import argparse
 import importlib
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.boosting import MAX_ROUNDS, BoostingSettings
-from riskframe.plans import renewal_run
+from riskframe.plans import renewal_run, schemas
 from riskframe.plans.folder_profile import profile_folder
-from riskframe.plans.risk_models import ModelSettings
-from riskframe.plans.training_table import TableSettings
+from riskframe.plans.risk_models import ModelSettings, RiskModels
+from riskframe.plans.training_table import TableSettings, TrainingTable
 from riskframe.session import build_session
 from riskframe.sources.csv_folder import MAX_COLUMNS, SUMMARY_SUFFIX
 from riskframe.sources.datasets import Datasets
+from riskframe.streaming import churn, credit, policies, scoring
+from riskframe.streaming.arrivals import read_arrivals
+from riskframe.streaming.upserts import RunningJob
+
+_STREAM_SCHEMAS = {
+    "policy-intake": schemas.POLICY_TERMS,
+    "churn": schemas.CHURN_SCORES,
+    "report-profile": schemas.CREDIT_REPORTS,
+    "rolling-balance": schemas.CREDIT_REPORTS,
+    "renewal-scores": schemas.RENEWALS,
+}
 
 
 def _renewals(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -34,6 +45,27 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     profile_folder(spark, args.folder, args.suffix).show(MAX_COLUMNS)
 
 
+def _start_stream(rows: DataFrame, args: argparse.Namespace) -> RunningJob:
+    match args.job:
+        case "policy-intake":
+            return policies.start_policy_intake(rows, args.table, every=args.every)
+        case "churn":
+            return churn.start_churn_upsert(rows, args.table, args.as_of, args.every)
+        case "report-profile":
+            return credit.start_column_profile(rows, args.table, every=args.every)
+        case "rolling-balance":
+            return credit.start_rolling_balance(rows, args.table, args.every)
+        case _:
+            persons = Datasets(rows.sparkSession, args.inputs).read(args.persons, schemas.PERSONS)
+            models = RiskModels(TrainingTable(rows.sparkSession, args.work))
+            return scoring.start_renewal_scoring(rows, persons, models, args.table, args.every)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = read_arrivals(spark, args.arrivals, schemas.as_ddl(_STREAM_SCHEMAS[args.job]))
+    print(f"The table now holds {_start_stream(rows, args).result().count():,} rows.")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     module, _, name = args.name.partition(".")
     result = getattr(importlib.import_module(f"riskframe.queries.{module}"), name)(spark, args.inputs)
@@ -43,46 +75,65 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="riskframe", description="Profiling, features and renewal-risk scoring on Spark."
-    )
-    commands = parser.add_subparsers(required=True)
+def _add_dataset(parser: argparse.ArgumentParser, dataset: str) -> None:
+    option = "--" + dataset.replace("_", "-")
+    parser.add_argument(option, default=dataset, metavar="NAME", help="dataset name (default: %(default)s)")
 
-    renewals = commands.add_parser("renewals", help="run the monthly job, from raw policies to expected losses")
-    renewals.set_defaults(command=_renewals)
-    renewals.add_argument("--inputs", required=True, help="folder that holds the datasets")
-    renewals.add_argument("--work", required=True, help="folder for the training table and the models")
-    renewals.add_argument("--output", help="folder for the result (default: WORK/results)")
-    renewals.add_argument("--as-of", required=True, type=int, metavar="YYYYMM", help="month of the run")
+
+def _describe_renewals(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_renewals)
+    parser.add_argument("--inputs", required=True, help="folder that holds the datasets")
+    parser.add_argument("--work", required=True, help="folder for the training table and the models")
+    parser.add_argument("--output", help="folder for the result (default: WORK/results)")
+    parser.add_argument("--as-of", required=True, type=int, metavar="YYYYMM", help="month of the run")
     for dataset in ("policies", "vehicles", "renewals", "persons", "churn_scores"):
-        renewals.add_argument(
-            f"--{dataset.replace('_', '-')}",
-            default=dataset,
-            metavar="NAME",
-            help="dataset name (default: %(default)s)",
-        )
-    renewals.add_argument(
+        _add_dataset(parser, dataset)
+    parser.add_argument(
         "--round-limit", type=int, default=MAX_ROUNDS, help="most boosting rounds per model (default: %(default)s)"
     )
-    renewals.add_argument(
+    parser.add_argument(
         "--rounds-per-step",
         type=int,
         default=BoostingSettings.rounds_per_step,
         help="trees grown together (default: %(default)s)",
     )
-    renewals.add_argument("--restart", action="store_true", help="redo the phases that an earlier run stored")
-
-    profile = commands.add_parser("profile", help="profile a folder of CSV files, and write the profile beside them")
-    profile.set_defaults(command=_profile)
-    profile.add_argument("folder")
-    profile.add_argument("--suffix", default=SUMMARY_SUFFIX, help="ending of the profile's name (default: %(default)s)")
-
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.set_defaults(command=_query)
-    query.add_argument("name", help="module and function in riskframe.queries, such as profiles.null_profile")
-    query.add_argument("--inputs", required=True, help="folder that holds the datasets")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
+    parser.add_argument("--restart", action="store_true", help="redo the phases that an earlier run stored")
+
+
+def _describe_profile(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_profile)
+    parser.add_argument("folder")
+    parser.add_argument("--suffix", default=SUMMARY_SUFFIX, help="ending of the profile's name (default: %(default)s)")
+
+
+def _describe_stream(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_stream)
+    choices = parser.add_subparsers(dest="job", required=True)
+    jobs = {name: choices.add_parser(name) for name in _STREAM_SCHEMAS}
+    for job in jobs.values():
+        job.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
+        job.add_argument("--table", required=True, help="folder of the table to keep current, and of its checkpoint")
+        job.add_argument("--every", help="such as '5 minutes' (default: work off what has arrived, then end)")
+    jobs["churn"].add_argument("--as-of", required=True, type=int, metavar="YYYYMM", help="last month to accept")
+    jobs["renewal-scores"].add_argument("--work", required=True, help="work folder of a finished monthly job")
+    jobs["renewal-scores"].add_argument("--inputs", required=True, help="folder that holds the persons")
+    _add_dataset(jobs["renewal-scores"], "persons")
+
+
+def _describe_query(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_query)
+    parser.add_argument("name", help="module and function in riskframe.queries, such as profiles.null_profile")
+    parser.add_argument("--inputs", required=True, help="folder that holds the datasets")
+    parser.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskframe", description="Profiling and renewal-risk scoring on Spark.")
+    commands = parser.add_subparsers(required=True)
+    _describe_renewals(commands.add_parser("renewals", help="run the monthly job, from policies to expected losses"))
+    _describe_profile(commands.add_parser("profile", help="profile CSV files, and write the profile beside them"))
+    _describe_stream(commands.add_parser("stream", help="keep a table current while files arrive"))
+    _describe_query(commands.add_parser("query", help="run a ready-made query"))
     return parser
 
 

@@ -6,10 +6,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from riskframe.expressions import Names, column, names, quoted
-from riskframe.operators.cleaning import rewrite, value_sql
+from riskframe.operators.cells import cells
+from riskframe.operators.cleaning import rewrite
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 _LARGEST_FLOAT = 3.4028234663852886e38
@@ -81,12 +83,11 @@ class Narrowing:
 def plan_downcast(df: DataFrame) -> list[Narrowing]:
     """Find for each integer or floating-point column the narrowest type that strictly encloses its range."""
     fields = [field for field in df.schema if isinstance(field.dataType, IntegralType | FloatType | DoubleType)]
-    if not fields:
-        return []
-    values = [value_sql(df, field.name) for field in fields]
-    ranges = df.selectExpr(*[f"array(double(min({value})), double(max({value})))" for value in values]).first()
+    numbers = cells(df, [field.name for field in fields])
+    ranges = dict(numbers.groupBy("column_no").agg(F.array(F.min("number"), F.max("number"))).collect())
     plan = []
-    for field, (low, high) in zip(fields, ranges, strict=True):
+    for column_no, field in enumerate(fields):
+        low, high = ranges.get(column_no, (None, None))
         old_type = field.dataType.simpleString()
         new_type = old_type if low is None else _narrowest(isinstance(field.dataType, IntegralType), low, high)
         plan.append(Narrowing(field.name, old_type, new_type, low, high))

@@ -7,6 +7,7 @@ window runs within each slice, and the little that a slice must know about the o
 * running sums and gap filling get one summary row per slice.
 
 A table without hot series pays for one count and one small sample, and then runs a single plain window.
+As the table is thus read more than once, materialize it first if it is costly to compute.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.expressions import Names, ascending, column, names, quoted
+from riskframe.operators.dedupe import top_per_key
 from riskframe.operators.skew import MAX_SLICES, Slices, has_null, key_hash, slice_series, sort_key
 
 _SLICE = "__slice"
@@ -46,12 +48,8 @@ class Series:
         slices = self._slices(min_rows=reach)
         rows = self._with_slice(slices).withColumn(_BORROWED, F.lit(False))
         if slices.count > 1 and reach > 0:
-            tails = (
-                rows.where(slices.is_cut & self._is_member)
-                .withColumn("__from_end", F.row_number().over(self._in_slice().orderBy(*self._descending())))
-                .where(F.col("__from_end") <= reach)
-                .drop("__from_end")
-            )
+            in_cut_series = rows.where(slices.is_cut & self._is_member)
+            tails = top_per_key(in_cut_series, [*self.keys, _SLICE], self._descending(), reach, "__age").drop("__age")
             rows = rows.unionByName(tails.withColumns({_SLICE: F.col(_SLICE) + 1, _BORROWED: F.lit(True)}))
         built = build(self._in_slice().orderBy(*ascending(self.order_by)))
         return rows.withColumns(self._members_only(built)).where(~F.col(_BORROWED)).drop(_SLICE, _BORROWED)
@@ -73,17 +71,7 @@ class Series:
             return rows.withColumns(self._members_only(results)).drop(_SLICE)
 
         carried = {name: f"__carried_{i}" for i, name in enumerate(results)}
-        across = self._across_slices().orderBy(_SLICE)
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        every = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows = self._with_slice_summaries(
-            rows,
-            slices,
-            per_slice=[F.sum(value).alias(carried[name]) for name, value in {**sums, **totals}.items()],
-            handed_over=[
-                F.sum(slot).over(earlier if name in sums else every).alias(slot) for name, slot in carried.items()
-            ],
-        )
+        rows = self._with_other_slices_sums(rows, slices, sums, totals, carried)
         for name, own in results.items():
             other = F.col(carried[name])
             results[name] = F.coalesce(own + other, own, other) if name in sums else F.coalesce(other, own)
@@ -118,6 +106,23 @@ class Series:
         fills = {name: F.when(self._is_member, F.coalesce(*sources[name])).otherwise(column(name)) for name in columns}
         return rows.withColumns(fills).drop(_SLICE, *carried.values())
 
+    def _with_other_slices_sums(
+        self,
+        rows: DataFrame,
+        slices: Slices,
+        sums: Mapping[str, Column],
+        totals: Mapping[str, Column],
+        carried: Mapping[str, str],
+    ) -> DataFrame:
+        """Give each slice the ``sums`` over the slices before it, and the ``totals`` over all."""
+        forwards = self._across_slices().orderBy(_SLICE)
+        earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+        every = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        per_slice = [F.sum(value).alias(carried[name]) for name, value in {**sums, **totals}.items()]
+        frames = {slot: earlier if name in sums else every for name, slot in carried.items()}
+        handed_over = [F.sum(slot).over(frame).alias(slot) for slot, frame in frames.items()]
+        return self._with_slice_summaries(rows, slices, per_slice, handed_over)
+
     def _with_neighbour_values(self, rows: DataFrame, slices: Slices, carried: Mapping[str, str]) -> DataFrame:
         """Give each slice the first value of the slices after it, or else the last value of its series."""
         order = sort_key(self.order_by)

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskframe.expressions import ascending, column, quoted
-from riskframe.functions.scales import look_up
+from riskframe.expressions import ascending, column, constant, quoted
 
 MIN_SLICE_ROWS_SETTING = "spark.riskframe.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -38,11 +37,6 @@ def key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *map(column, keys))
 
 
-def _hash_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    listed = ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"xxhash64({', '.join(['0', *map(quoted, keys)])}) IN ({listed})")
-
-
 def has_null(keys: Sequence[str]) -> Column:
     """Whether any part of the key is null."""
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in keys) or "false")
@@ -111,7 +105,7 @@ def slice_series(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], mi
         return Slices.uncut()
     listed = F.lit("[" + ",".join(cut.json for cut in found) + "]")
     positions = F.from_json(listed, ArrayType(cuts.schema["position"].dataType), _LOSSLESS_JSON)
-    is_cut = _hash_among(keys, sorted({cut.key_hash for cut in found}))
+    is_cut = key_hash(keys).isin(sorted({cut.key_hash for cut in found}))
     return Slices(len(found) + 1, F.when(is_cut, count_at_most(positions, len(found), position)).otherwise(0), is_cut)
 
 
@@ -137,7 +131,7 @@ def count_at_most(sorted_values: Column, n_values: int, value: Column) -> Column
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Into how many parts each hot key should be divided, by the hash of the key, hottest first."""
+    """Into how many parts each hot key should be divided, by the hash of the key."""
 
     parts_by_hash: dict[int, int] = field(default_factory=dict)
 
@@ -146,9 +140,10 @@ class HotKeys:
 
     def parts(self, keys: Sequence[str | Column]) -> Column:
         """The number of parts for each row's key: 1 unless it is hot."""
-        hashed = key_hash(keys)
-        listed = look_up(hashed.cast("string"), {str(value): n for value, n in self.parts_by_hash.items()})
-        return F.when(hashed.isin(*self.parts_by_hash), listed).otherwise(1)
+        hashed, hot_hashes = key_hash(keys), sorted(self.parts_by_hash)
+        place = count_at_most(constant(hot_hashes, "array<bigint>"), len(hot_hashes), hashed)
+        parts = F.get(constant(map(self.parts_by_hash.get, hot_hashes), "array<int>"), place - 1)
+        return F.when(hashed.isin(hot_hashes), parts).otherwise(1)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators import windows
 from riskframe.plans import credit
 from riskframe.sources.datasets import read_table
+from riskframe.workspace import materialize
 
 _ROW_ORDER = ("periodo", "row_id")
 _REPORT_ORDER = ("periodo", "report_id")
@@ -14,7 +15,8 @@ _REPORT_ORDER = ("periodo", "report_id")
 
 def _reports_once(spark: SparkSession, sf_dir: str, *values: str) -> DataFrame:
     """A redelivered report is an exact copy, so any of its rows will do."""
-    return read_table(spark, sf_dir, "bureau_months").select("report_id", "id_unico", "periodo", *values).distinct()
+    reports = read_table(spark, sf_dir, "bureau_months").select("report_id", "id_unico", "periodo", *values)
+    return materialize(reports.distinct(), "reports")
 
 
 def rolling_sum(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,6 +26,6 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "riskframe", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session. ``settings`` override the defaults; the master is left to ``spark-submit``."""
+    """Create or reuse a session. ``settings`` override the defaults; all else is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -70,13 +70,22 @@ def test_fifteen_models_are_validated_on_a_quarter_of_their_rows(scores, trainin
     assert scores.loc["target3"].score.mean() < training_rows.target3[training_rows.target3 > 0].std()
 
 
-def test_a_stored_model_beats_the_score_it_was_given(spark, folder, scores, training_rows):
-    stored = models.stored_models(spark, folder)
-    predicted = stored.training_predictions(ANY_CLAIM, 1, "prob").toPandas().set_index("row_id")
-    assert predicted.target2.sort_index().equals(training_rows.target2.sort_index())
+@pytest.mark.parametrize(
+    ("query", "target"), [(models.large_claim_model, "target1"), (models.claim_frequency_model, "target2")]
+)
+def test_a_classifier_beats_the_score_it_was_given(spark, folder, scores, training_rows, query, target):
+    predicted = query(spark, folder).toPandas().set_index("row_id")
+    assert predicted[target].sort_index().equals(training_rows[target].sort_index())
     held = predicted[predicted.in_holdout]
-    assert rank_auc(held.target2, held.prob) == pytest.approx(scores.score[ANY_CLAIM, 1])
-    assert rank_auc(held.target2, held.prob) > rank_auc(held.target2, training_rows.prob_f[held.index].fillna(0))
+    assert rank_auc(held[target], held.prob) == pytest.approx(scores.score[target, 1])
+    assert rank_auc(held[target], held.prob) > rank_auc(held[target], training_rows.prob_f[held.index].fillna(0))
+
+
+def test_the_severity_model_beats_the_mean_amount(spark, folder, training_rows):
+    predicted = models.claim_severity_model(spark, folder).toPandas().set_index("row_id")
+    assert predicted.target3.sort_index().equals(training_rows.target3[training_rows.target3 > 0].sort_index())
+    held, mean = predicted[predicted.in_holdout], predicted.target3[~predicted.in_holdout].mean()
+    assert ((held.target3 - held.predicted) ** 2).mean(skipna=False) < ((held.target3 - mean) ** 2).mean()
 
 
 def test_the_learning_curve_marks_the_round_that_is_stored(spark, folder, scores):
@@ -121,6 +130,14 @@ def test_the_whole_run_and_the_stream_agree_with_the_scoring_phase(spark, folder
     assert_rows(streams.stream_renewal_scoring(spark, folder), scored.drop("churn_prob"))
 
 
+def test_the_scoring_stream_can_be_started_from_the_command_line(spark, folder, scored, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{folder}/renewals.parquet", tmp_path / "inbox")
+    places = ["--arrivals", str(tmp_path / "inbox"), "--table", str(tmp_path / "scores"), "--inputs", folder]
+    cli.main(["stream", "renewal-scores", *places, "--work", models.stored_models(spark, folder).table.work_folder])
+    assert f"holds {scored.count()} rows" in capsys.readouterr().out
+
+
 def test_the_ensemble_means_are_those_of_the_single_models(spark, folder, scored):
     members = models.renewal_scores_per_model(spark, folder)
     assert len(members.columns) == 3 + 15
