@@ -34,6 +34,7 @@ IDENTIFIER_NAMES = (
 )
 PINNED_NAMES = frozenset(IDENTIFIER_NAMES) | {name.lower() for name in IDENTIFIER_NAMES}
 
+_HAS_OPEN_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -67,12 +68,16 @@ def count_numbers(texts: DataFrame, by: Sequence[str], pinned: Collection[str])
     return marked.withColumn("inferred_type", F.expr(inferred)).drop("n_integers")
 
 
-def read_csv_text(spark: SparkSession, path: str, encoding: str = LATIN_1, multiline: bool = False) -> DataFrame:
-    """Every field as text, and empty fields as null.
+def read_csv_text(spark: SparkSession, path: str, encoding: str = LATIN_1, multiline: bool | None = None) -> DataFrame:
+    """Every field as text, and empty fields as null. A part file with a different header fails the job.
 
     ``multiline`` allows line breaks inside quotes, at the price that a plain file can no longer be split.
+    Unless the caller knows, one pass over the lines looks for a quote that stays open.
     """
-    return spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline).csv(path)
+    if multiline is None:
+        multiline = path.endswith(GZIP_ENDING) or not spark.read.text(path).where(_HAS_OPEN_QUOTE).isEmpty()
+    by_position = not storage.is_folder(spark, path)
+    return spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=by_position).csv(path)
 
 
 def apply_types(
@@ -99,7 +104,7 @@ def read_csv(
     pinned: Collection[str] = PINNED_NAMES,
     markers: Sequence[str] = ALL_MARKERS,
     encoding: str = LATIN_1,
-    multiline: bool = False,
+    multiline: bool | None = None,
     try_other_ending: bool = True,
 ) -> DataFrame:
     """Read the chosen ``columns`` with missing-value ``markers`` as null, typed as ``apply_types`` describes."""

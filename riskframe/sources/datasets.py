@@ -46,7 +46,7 @@ class Datasets:
     def check(self, name: str, schema: Schema) -> None:
         """Raise unless the dataset exists and has the columns of ``schema``. Only its header is read."""
         path = self._locate(name)
-        _require_columns(self._open(name, path), name, schema, _is_csv(path))
+        _require_columns(self._open(name, path, multiline=True), name, schema, _is_csv(path))
 
     def read(self, name: str, schema: Schema | None = None, spread_by: str | None = None) -> DataFrame:
         """Read a dataset. With a ``schema`` of names and SQL types, check that it has these columns and type them.
@@ -100,10 +100,9 @@ class Datasets:
             return None
         raise FileNotFoundError(f"Dataset {name} is neither a table nor one of {', '.join(self._paths(name))}")
 
-    def _open(self, name: str, path: str | None) -> DataFrame:
+    def _open(self, name: str, path: str | None, multiline: bool | None = None) -> DataFrame:
         if _is_csv(path):
-            # Gzip cannot be split anyway, so it costs nothing there to allow line breaks inside quotes.
-            return read_csv_text(self.spark, path, multiline=path.endswith(GZIP_ENDING))
+            return read_csv_text(self.spark, path, multiline=multiline)
         return self.spark.table(name) if path is None else self.spark.read.parquet(path)
 
     def _spread(self, table: DataFrame, path: str, by: str) -> DataFrame:

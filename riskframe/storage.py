@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -60,8 +66,8 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     if not file_system.exists(location):
         return
     from_a_writer = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_SUCCESS,_temporary,.*.crc}")
-    is_folder = file_system.getFileStatus(location).isDirectory()
-    if not is_folder or len(file_system.listStatus(location)) > len(file_system.listStatus(location, from_a_writer)):
+    n_foreign = len(file_system.listStatus(location)) - len(file_system.listStatus(location, from_a_writer))
+    if n_foreign or not is_folder(spark, path):
         raise FileExistsError(f"{path} holds something other than an earlier output, so it is not replaced")
 
 

@@ -37,6 +37,25 @@ def test_identifiers_stay_text_while_numbers_are_inferred(spark, tmp_path):
     assert_rows(csv.read_csv(spark, path, ["code", "DNI"], {"DNI": "int"}), [(1, 7), (2, None)])
 
 
+def test_line_breaks_inside_quotes_are_noticed(spark, tmp_path):
+    path = put(tmp_path / "a.csv", 'n,note\nñ,"añ\nb"\n2,"ñ"\n')
+    assert_rows(csv.read_csv(spark, path), [("ñ", "añ\nb"), ("2", "ñ")])
+
+
+def test_part_files_are_never_lined_up_against_their_headers(spark, tmp_path):
+    put(tmp_path / "parts.csv/a.csv", "AÑO,y\n1,2\n")
+    put(tmp_path / "parts.csv/b.csv", "AÑO,y\n3,4\n")
+    assert_rows(csv.read_csv(spark, str(tmp_path / "parts.csv"), ["y"]), [(2,), (4,)])
+    put(tmp_path / "parts.csv/c.csv", "y,AÑO\n6,5\n")
+    with pytest.raises(Exception, match=r"FAILED_READ_FILE"):
+        csv.read_csv(spark, str(tmp_path / "parts.csv")).collect()
+
+
+def test_chosen_columns_are_read_from_a_gzip_export(spark, tmp_path):
+    csv.write_csv(spark.range(4).selectExpr("id AS x", "-id AS y"), str(tmp_path / "parts.csv.gz"))
+    assert_rows(csv.read_csv(spark, str(tmp_path / "parts.csv"), ["y"]), [(0,), (-1,), (-2,), (-3,)])
+
+
 def test_the_other_ending_is_tried_only_when_the_file_is_missing(spark, tmp_path):
     plain, packed = put(tmp_path / "a.csv", "x\n1\n"), put(tmp_path / "b.csv.gz", "x\n2\n")
     assert [csv.either_ending(spark, path) for path in (plain, plain + ".gz", packed[:-3])] == [plain, plain, packed]
