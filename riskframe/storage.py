@@ -14,44 +14,45 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path with its scheme, not percent-encoded."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def without_scheme(spark: SparkSession, path: str) -> str:
     """The absolute form of a path within its file system or bucket."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly inside a small folder; empty if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -62,7 +63,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
     Spark's overwrite mode would empty any folder that it is pointed at by mistake.
     """
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return
     from_a_writer = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_SUCCESS,_temporary,.*.crc}")
@@ -73,7 +74,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
     """Location, size and modification time of a file or folder, to notice that an input was replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     content = file_system.getContentSummary(location)
     return {
         "path": file_system.makeQualified(location).toString(),
@@ -85,7 +86,7 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def max_readers(spark: SparkSession, path: str) -> int | None:
     """How many tasks can share a single file: its Parquet row groups, or 1 for gzip. None for anything else."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.getFileStatus(location).isFile():
         return None
     if path.endswith(".parquet"):
@@ -97,7 +98,7 @@ def max_readers(spark: SparkSession, path: str) -> int | None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, replacing an earlier one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(content))
 
@@ -109,7 +110,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """Read a small JSON document; None if it is absent or its writer was stopped halfway."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-"))
         return context.getCheckpointDir()
@@ -46,3 +52,28 @@ def store(df: DataFrame, path: str) -> DataFrame:
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Compute a table once and cut its lineage, in a way that outlives any executor."""
     return store(df, new_folder(df.sparkSession, label))
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Yield a function that materializes tables in a new folder, which is removed when the block ends.
+
+    The shuffle files behind a table are released as soon as it is written, so a job of many steps needs
+    local disk only for its largest.
+    """
+    folder, numbers = new_folder(spark, label), itertools.count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return store(df, storage.join(folder, str(next(numbers))))
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+    file_system, location = storage.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield keep
+    finally:
+        file_system.delete(location, True)
