@@ -15,13 +15,27 @@ from riskframe.llm.byte_bpe import ByteBpe
 from riskframe.llm.compression import CompressionClassifier
 from riskframe.llm.jaccard import JaccardJoin
 from riskframe.llm.line_dedup import dedup_lines
+from riskframe.llm.neighbours import PartitionIndex
 from riskframe.llm.packing import Packer
+from riskframe.llm.pii import PiiDetector
+from riskframe.llm.pii_examples import invented_examples
+from riskframe.llm.pii_spans import BASE_KINDS
 from riskframe.llm.quality_rules import QualityRules
 from riskframe.llm.toxicity import ToxicityClassifier
+from riskframe.llm.url_filter import ALLOW, BLOCK, ListedRule, UrlFilter, mine_rules
 from riskframe.sources.datasets import read_table
 
 DECISION_THRESHOLD = 0.3
 END_OF_DOCUMENT_ID = 1
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
+LISTED_URL_RULES = (
+    ListedRule(ALLOW, "com", "/"),
+    ListedRule(BLOCK, "example.com", "/en/"),
+    ListedRule(ALLOW, "www.example.com", "/en/"),
+    ListedRule(BLOCK, "net", "/es/"),
+    ListedRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +48,14 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block each page's URL. For mining, a page is bad if the labels of its id say toxic or poor."""
+    pages, is_bad = read_table(spark, sf_dir, "pages"), F.expr("toxic = 1 OR quality = 0")
+    labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("page_id"), is_bad.alias("label"))
+    judged = UrlFilter(LISTED_URL_RULES, mine_rules(pages, labels)).judge(pages)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic. The labels of a quarter of the ids are held out for evaluation."""
     docs, held_out = _documents(spark, sf_dir), _id_checksum() % 4 == 2
@@ -41,6 +63,19 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _decided(classifier.score(docs), held_out, "log_ratio_per_word")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that the base patterns find."""
+    docs = _documents(spark, sf_dir)
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
+
+    counts = [F.expr(f"bigint(size(filter(base_spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in BASE_KINDS]
+    digest = F.sha2(listed("base_spans"), 256).alias("base_sha256")
+    found = PiiDetector.fit(invented_examples(docs)).find(docs)
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     return packing_manifest(read_table(spark, sf_dir, "documents")).drop("ids")
@@ -53,6 +88,13 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of each one whose id is divisible by twenty."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    index, asking = PartitionIndex.build(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return index.search(asking, N_NEIGHBOURS, index.probes_for(asking, N_NEIGHBOURS))
+
+
 def compression_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is of good quality. The labels of a fifth of the ids are held out for evaluation."""
     docs, held_out = _documents(spark, sf_dir), _id_checksum() % 5 == 0
