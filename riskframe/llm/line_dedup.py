@@ -50,14 +50,20 @@ def _has_word(line: Column) -> Column:
 
 
 def _window_starts(n_lines: Column, width: int) -> Column:
-    return F.when(n_lines >= width, F.sequence(F.lit(1), n_lines - width + 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(n_lines >= width, F.sequence(F.lit(0), n_lines - width)).otherwise(F.array().cast("array<int>"))
+
+
+def _window(values: Column, start: Column, width: int) -> list[Column]:
+    """Spark's ``slice`` would copy the whole array for each window."""
+    return [values[start + step] for step in range(width)]
 
 
 def _window_hashes(lines: Column, width: int) -> Column:
-    def hashed(window: Column) -> Column:
-        return F.struct(F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"))
+    def hashed(start: Column) -> Column:
+        window = _window(lines, start, width)
+        return F.struct(F.xxhash64(*window).alias("high"), F.xxhash64(F.lit(1), *window).alias("low"))
 
-    return F.transform(_window_starts(F.size(lines), width), lambda start: _let(F.slice(lines, start, width), hashed))
+    return F.transform(_window_starts(F.size(lines), width), hashed)
 
 
 def _without_old_windows(lines: Column, new_starts: Column, width: int) -> Column:
@@ -65,7 +71,7 @@ def _without_old_windows(lines: Column, new_starts: Column, width: int) -> Colum
 
     def remove(worded: Column) -> Column:
         old_starts = F.array_except(_window_starts(F.size(worded), width), new_starts)
-        covered = F.flatten(F.transform(old_starts, lambda start: F.slice(worded, start, width)))
+        covered = F.flatten(F.transform(old_starts, lambda start: F.array(*_window(worded, start, width))))
         return _let(
             F.array_except(F.transform(lines, lambda _, place: place), covered),
             lambda left: F.struct(
