@@ -147,4 +147,6 @@ class _Codec:
         return [[self._ranks[raw]] if raw in self._ranks else ids for raw, ids in zip(pre_tokens, merged, strict=True)]
 
 
-_codec = lru_cache(maxsize=1)(_Codec)
+@lru_cache(maxsize=1)
+def _codec(bpe: ByteBpe) -> _Codec:
+    return _Codec(bpe)
