@@ -28,7 +28,8 @@ def dedup_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """
     document = F.struct(F.isnull("doc_id").alias("last"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     hashes = _let(F.filter(F.split("text", "\n"), _has_word), lambda lines: _window_hashes(lines, width))
-    windows = docs.select(document.alias("document"), F.posexplode(hashes).alias("start", "window"))
+    named = docs.select(document.alias("document"), "text")
+    windows = named.select("document", F.posexplode(hashes).alias("start", "window"))
     firsts = windows.groupBy("window.high", "window.low").agg(F.min(F.struct("document", "start")).alias("first"))
 
     key, slot = free_name(docs, "document"), free_name(docs, "work")
