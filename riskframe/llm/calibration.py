@@ -58,10 +58,10 @@ class PlattScale:
 
 @dataclass(frozen=True)
 class RateScale:
-    """Probabilities from evidence per unit of length.
+    """Probabilities from how far a text's total evidence departs from that of a typical text of its length.
 
-    Each text counts as if ``padding`` units of a typical text were added to it. So a few words cannot give an
-    extreme rate, and an empty text has the score of a typical one.
+    The departure is divided by the text's size plus ``padding``, so that a few words cannot give an extreme rate.
+    An empty text has the score of a typical one.
     """
 
     typical_rate: float
@@ -69,12 +69,14 @@ class RateScale:
     curve: PlattScale
 
     @classmethod
-    def fit(cls, totals: np.ndarray, lengths: np.ndarray, labels: np.ndarray, padding: float) -> RateScale:
-        """Fit on the total evidence and length of held-out texts, in any order."""
-        order = np.lexsort((labels, lengths, totals))
-        totals, lengths, labels = totals[order], lengths[order], labels[order]
+    def fit(
+        cls, totals: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, labels: np.ndarray, padding: float
+    ) -> RateScale:
+        """Fit on held-out texts, in any order."""
         typical = float(np.median(totals[lengths > 0] / lengths[lengths > 0])) if lengths.any() else 0.0
-        return cls(typical, padding, PlattScale.fit((totals + typical * padding) / (lengths + padding), labels))
+        rates = (totals - typical * lengths) / (sizes + padding)
+        order = np.lexsort((labels, rates))
+        return cls(typical, padding, PlattScale.fit(rates[order], labels[order]))
 
-    def __call__(self, totals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return self.curve((totals + self.typical_rate * self.padding) / (lengths + self.padding))
+    def __call__(self, totals: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return self.curve((totals - self.typical_rate * lengths) / (sizes + self.padding))

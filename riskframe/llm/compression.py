@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.calibration import RateScale
 from riskframe.llm.examples import bounded_sample, labelled_texts
-from riskframe.llm.tasks import Columns, annotate, map_batches, text_of
+from riskframe.llm.tasks import Columns, annotate, as_matrix, map_batches, text_of
 from riskframe.llm.texts import as_bytes
 from riskframe.workspace import scratch
 
@@ -21,7 +21,7 @@ from riskframe.workspace import scratch
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 110 << 10
 LEVEL = 3
-_PADDING_BYTES = 200
+_PADDING_BYTES = 60
 _MIN_TRAINING_BYTES = 8 * BLOCK_BYTES
 _FOLDS = 3
 
@@ -38,16 +38,20 @@ class Dictionaries:
         """Build them from the bad and the good blocks, but for those of one fold."""
         return cls(*(_dictionary(own["block"].filter(own["fold"].to_numpy() != without_fold)) for own in blocks))
 
-    def saving(self, text: bytes) -> int:
-        """How many bytes smaller the whole text gets with the good dictionary than with the bad."""
-        with_bad, with_good = _compressors(self)
-        blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
-        return sum(len(with_bad.compress(block)) - len(with_good.compress(block)) for block in blocks)
+    def measure(self, text: bytes) -> tuple[int, int, int]:
+        """The bytes that the good dictionary saves over the bad on a whole text, and its size before and after."""
+        blocks = [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
+        with_bad, with_good = (sum(map(len, map(compressor.compress, blocks))) for compressor in _compressors(self))
+        return with_bad - with_good, len(text), with_good
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Turns the saving per byte of text into the probability that the text is good."""
+    """Turns the saving into the probability that the text is good.
+
+    It is normalised by the compressed size. Per byte of text, endless repetition, which neither dictionary helps,
+    would look almost like good text.
+    """
 
     dictionaries: Dictionaries
     scale: RateScale
@@ -70,12 +74,12 @@ class CompressionClassifier:
 
             def held_out(rows: pa.RecordBatch) -> Columns:
                 texts, folds = as_bytes(rows["text"]), rows["fold"].to_pylist()
-                savings = [unseen_by[fold].saving(text) for fold, text in zip(folds, texts, strict=True)]
-                return {"saving": savings, "length": list(map(len, texts)), "label": rows["label"]}
+                sizes = [unseen_by[fold].measure(text) for fold, text in zip(folds, texts, strict=True)]
+                return {"sizes": sizes, "label": rows["label"]}
 
-            measured = map_batches(examples, "text", held_out, "saving long, length long, label int")
-            savings, lengths, truth = (values.to_numpy() for values in measured.toArrow().columns)
-        return cls(Dictionaries.build(blocks), RateScale.fit(savings, lengths, truth, _PADDING_BYTES))
+            measured = map_batches(examples, "text", held_out, "sizes array<long>, label int").toArrow()
+        scale = RateScale.fit(*as_matrix(measured["sizes"], 3).T, measured["label"].to_numpy(), _PADDING_BYTES)
+        return cls(Dictionaries.build(blocks), scale)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``saving_per_byte`` and ``score``, from 0 to 1, replacing columns of these names.
@@ -86,9 +90,8 @@ class CompressionClassifier:
         return annotate(docs, text_of(text), self._scores, "saving_per_byte double, score double")
 
     def _scores(self, texts: pa.Array) -> Columns:
-        raw = as_bytes(texts)
-        savings, lengths = np.array(list(map(self.dictionaries.saving, raw))), np.array(list(map(len, raw)))
-        return {"saving_per_byte": savings / np.maximum(lengths, 1), "score": self.scale(savings, lengths)}
+        savings, lengths, sizes = np.array(list(map(self.dictionaries.measure, as_bytes(texts)))).T
+        return {"saving_per_byte": savings / np.maximum(lengths, 1), "score": self.scale(savings, lengths, sizes)}
 
 
 def _sample_blocks(examples: DataFrame, max_blocks: int) -> pa.Table:
