@@ -7,7 +7,7 @@ Operators that touch hundreds of columns at once write their expressions as SQL
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -40,6 +40,11 @@ def ascending(order_by: Names) -> list[Column]:
     return [F.asc_nulls_last(quoted(name)) for name in names(order_by)]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, rather than at each use or each turn of an inner loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def constant(values: Iterable, array_type: str) -> Column:
     """An array literal of any length in one round trip. Spark folds the parsing away while planning."""
     return F.from_json(F.lit(json.dumps(list(values))), array_type, {"mode": "FAILFAST"})

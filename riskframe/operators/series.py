@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskframe.expressions import Names, ascending, column, names, quoted
 from riskframe.operators.dedupe import top_per_key
-from riskframe.operators.skew import MAX_SLICES, Slices, has_null, key_hash, slice_series, sort_key
+from riskframe.operators.skew import Slices, has_null, key_hash, slice_series, sort_key
 
 _SLICE = "__slice"
 _BORROWED = "__borrowed"
@@ -156,7 +156,7 @@ class Series:
 
     def _with_slice(self, slices: Slices) -> DataFrame:
         # Rows without a series need no neighbours, so they are scattered instead of meeting under the null key.
-        scattered = F.pmod(key_hash(self.order_by), F.lit(MAX_SLICES)).cast("int")
+        scattered = F.pmod(key_hash(self.order_by), F.lit(2**31 - 1)).cast("int")
         return self.df.withColumn(_SLICE, F.when(self._is_member, slices.number).otherwise(scattered))
 
     def _members_only(self, results: Mapping[str, Column]) -> dict[str, Column]:

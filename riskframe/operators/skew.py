@@ -1,8 +1,8 @@
 """Finding keys that hold too many rows for one task, so that windows and joins can divide them.
 
-A table is thought of as up to ``MAX_SLICES`` slices of equal size, and a key is hot if it fills more than
-one. Hot keys are found in a sample of a few dozen rows per slice. The sample only decides how work is
-divided: results are exact whatever it holds. At most ``MAX_CUTS`` short rows are ever collected, and
+A table is thought of as a few slices of equal size per shuffle partition, and a key is hot if it fills more
+than one. Hot keys are found in a sample of a few dozen rows per slice. The sample only decides how work is
+divided: results are exact whatever it holds. At most two short rows per slice are collected, and
 they enter the plan as literals, so a retried task sends each row where the first attempt sent it.
 """
 
@@ -11,16 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from riskframe.expressions import ascending, column, constant, quoted
+from riskframe.expressions import ascending, column, constant, let, quoted
 
 MIN_SLICE_ROWS_SETTING = "spark.riskframe.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
-MAX_SLICES = 8192
-MAX_CUTS = 2 * MAX_SLICES
+AMPLE_SLICES = 8192
 SLICES_PER_TASK = 8
 SAMPLE_ROWS_PER_SLICE = 32
 TASK_GROUPS = 1024
@@ -50,6 +49,12 @@ def task_group() -> Column:
     return F.spark_partition_id() % TASK_GROUPS
 
 
+def _max_slices(spark: SparkSession) -> int:
+    """Several slices per task, or just one where there are thousands of tasks."""
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(n_tasks, min(SLICES_PER_TASK * n_tasks, AMPLE_SLICES))
+
+
 def _sample(df: DataFrame, columns: Sequence[str], rows_per_slice: int, row_weight: int = 1) -> DataFrame | None:
     """About ``rows_per_slice`` rows for each slice; None if the whole table is too small to need slices.
 
@@ -57,9 +62,8 @@ def _sample(df: DataFrame, columns: Sequence[str], rows_per_slice: int, row_weig
     """
     spark = df.sparkSession
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_rows = df.count()
-    n_slices = min(n_rows * row_weight // min_slice_rows, SLICES_PER_TASK * n_tasks, MAX_SLICES)
+    n_slices = min(n_rows * row_weight // min_slice_rows, _max_slices(spark))
     if n_slices < 2:
         return None
     share = min(1.0, n_slices * rows_per_slice / n_rows)
@@ -98,7 +102,7 @@ def slice_series(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], mi
         .select(position.alias("position"), key_hash(keys).alias("key_hash"), sampled_before.alias("before"))
         .where(f"before > 0 AND before % {stride} = 0")
         .orderBy("position")
-        .limit(MAX_CUTS)
+        .limit(2 * _max_slices(df.sparkSession))
     )
     found = cuts.select(F.to_json("position", _LOSSLESS_JSON).alias("json"), "key_hash").collect()
     if not found:
@@ -125,8 +129,7 @@ def count_at_most(sorted_values: Column, n_values: int, value: Column) -> Column
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    # Passing the value through an array computes it once, rather than at every step.
-    return F.transform(F.array(value), search)[0]
+    return let(value, search)
 
 
 @dataclass(frozen=True)
@@ -156,6 +159,6 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         .agg(F.ceil(F.count("*") / SAMPLE_ROWS_PER_SLICE).alias("parts"))
         .where("parts > 1")
         .orderBy(F.desc("parts"))
-        .limit(MAX_SLICES)
+        .limit(2 * _max_slices(df.sparkSession))
     )
     return HotKeys({key.key_hash: key.parts for key in hot.collect()})

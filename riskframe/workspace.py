@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-"))
         return context.getCheckpointDir()
@@ -50,18 +50,34 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
-    """Compute a table once and cut its lineage, in a way that outlives any executor."""
-    return store(df, new_folder(df.sparkSession, label))
+    """Compute a table once and cut its lineage. Its files outlive any executor, and go when the application ends."""
+    folder = new_folder(df.sparkSession, label)
+    stored = store(df, folder)
+    file_system, location = storage.locate(df.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed when the block ends."""
+    folder = new_folder(spark, label)
+    file_system, location = storage.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
 
 
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[Keep]:
-    """Yield a function that materializes tables in a new folder, which is removed when the block ends.
+    """Yield a function that materializes tables in a ``temporary_folder``.
 
     The shuffle files behind a table are released as soon as it is written, so a job of many steps needs
     local disk only for its largest.
     """
-    folder, numbers = new_folder(spark, label), itertools.count()
+    numbers = itertools.count()
 
     def keep(df: DataFrame) -> DataFrame:
         before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
@@ -71,9 +87,5 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Keep]:
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
-    file_system, location = storage.locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
+    with temporary_folder(spark, label) as folder:
         yield keep
-    finally:
-        file_system.delete(location, True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.skew import MIN_SLICE_ROWS_SETTING
+from riskframe.workspace import application_folder
 
 TABLES = ("policies", "vehicles", "persons", "renewals", "churn_scores", "bureau_months", "landing_lines")
 NAN = float("nan")
@@ -32,13 +33,15 @@ _SPARK_TYPES = {
 
 def data_folder(scale: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, tables: Sequence[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
 
@@ -69,6 +72,11 @@ def values(df: DataFrame, name: str, order_by: str = "id") -> list:
     return [row[name] for row in sorted(df.collect(), key=lambda row: row[order_by])]
 
 
+def last_written(spark: SparkSession, label: str) -> Path:
+    """The newest of the folders that this application has stored under a label."""
+    return max(Path(application_folder(spark)).glob(f"{label}-*"), key=lambda folder: folder.stat().st_mtime_ns)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as Spark would run it."""
     return df._jdf.queryExecution().executedPlan().toString()
@@ -105,9 +113,9 @@ def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str, tables: Sequence[str] = TABLES) -> None:
     """A result has the columns, types and rows of a DuckDB statement over the tables of a folder."""
-    connection = duck(folder)
+    connection = duck(folder, tables)
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
     assert actual.dtypes == [(name, _SPARK_TYPES[data_type]) for name, data_type, *_ in described]
     assert_rows(actual, connection.execute(sql).fetchall())
