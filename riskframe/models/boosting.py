@@ -1,41 +1,40 @@
-"""Gradient boosting with early stopping, on MLlib's distributed tree learner.
+"""MLlib's gradient-boosted trees, cut back to the round that scores best on held-out rows.
 
-MLlib's own boosting cannot be continued, stopped on AUC with patience, or cut back to its best round, and it
-does not shrink its first tree. So the loop lives here, and MLlib grows the trees. A round adds one tree,
-fitted to the Newton step of the loss on its own sample of rows and features, and shrunk by the learning rate.
-
-Growing a tree takes one pass over all rows per level, and at a small learning rate the gradients hardly move
-from one round to the next. The trees of ``rounds_per_step`` rounds are therefore grown in the same passes, from
-the same gradients. With ``rounds_per_step=1`` this is classical, strictly sequential boosting.
+MLlib bins the rows once per fit, and grows each round's tree on the gradients of all earlier ones. Its first tree
+is the starting model, and every later one is shrunk by the learning rate. It cannot stop on AUC with patience, nor
+continue a model. So a few hundred rounds are grown, and if the hold-out score is still rising, the fit is repeated
+with three times as many; the same seed gives the same trees again, and then more.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import count, islice
+from typing import Literal
 
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.expressions import Names, column, names
 from riskframe.models.features import FeatureSpace
-from riskframe.models.trees import BoostedTrees, Objective, Tree, response, trees_of
-from riskframe.operators import metrics
+from riskframe.models.trees import BoostedTrees, Objective, Tree, trees_of
+from riskframe.models.validation import BUCKETS_PER_LOGIT, METRICS, Validation
 from riskframe.workspace import shared_folder
 
 MAX_ROUNDS = 5000
-METRICS: dict[Objective, str] = {"binary": "auc", "regression": "rmse"}
 
-_STEPS_PER_CHECKPOINT = 8
-_MIN_CURVATURE = 1e-6
-_MIN_ROWS_PER_TASK = 4_000
-_MAX_ROWS_PER_TASK = 250_000
+_GROWTH = 3
+_MIN_SHARE = 1e-6
+_MAX_OFFSET = 30.0
+_MIN_ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 100_000
+_AMPLE_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -50,23 +49,24 @@ class BoostingSettings:
     max_bins: int = 32
     round_limit: int = MAX_ROUNDS
     patience: int = 100
-    rounds_per_step: int = 20
 
     def __post_init__(self) -> None:
         if not 1 <= self.round_limit <= MAX_ROUNDS:
             raise ValueError(f"round_limit must be from 1 to {MAX_ROUNDS}")
-        if self.patience < 1 or self.rounds_per_step < 1:
-            raise ValueError("patience and rounds_per_step must be at least 1")
-        if not 0 < self.learning_rate * self.rounds_per_step <= 1:
-            raise ValueError("learning_rate times rounds_per_step must be at most 1, or a step overshoots")
+        if self.patience < 1:
+            raise ValueError("patience must be at least 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model as of its best round, and the hold-out score after every round that was grown; None if undefined."""
+    """A model as of its best round, with its hold-out ``score`` (None if undefined) and the trees that came after."""
 
     model: BoostedTrees
-    curve: Sequence[float | None]
+    score: float | None
+    later_trees: Sequence[Tree]
+    ended_by: Literal["patience", "round_limit"]
     n_fitted: int
     n_holdout: int
 
@@ -80,31 +80,28 @@ class Fit:
         """The name of the hold-out score."""
         return METRICS[self.model.objective]
 
-    @property
-    def score(self) -> float | None:
-        """The hold-out AUC or RMSE of the model."""
-        return self.curve[self.best_round - 1]
-
-
-def best_and_last_round(curve: Sequence[float | None], patience: int, maximize: bool) -> tuple[int, int | None]:
-    """The earliest best round, and the round at which patience ran out; None if it has not yet. Rounds count from 1."""
-    best, best_score = 1, -math.inf
-    for round_no, score in enumerate(curve, start=1):
-        if score is not None and (merit := score if maximize else -score) > best_score:
-            best, best_score = round_no, merit
-        if round_no - best >= patience:
-            return best, round_no
-    return best, None
+    def curve(self, holdout: DataFrame, label: str) -> list[float | None]:
+        """The exact score after every round that was grown. This ranks the held-out rows once per round."""
+        grown = replace(self.model, trees=[*self.model.trees, *self.later_trees])
+        rows = holdout.select(column(label).cast("double").alias("label"), grown.features.values().alias("values"))
+        return Validation(rows, grown).scores(range(1, len(grown.trees) + 1))
 
 
 def prepare(rows: DataFrame, features: FeatureSpace, row_key: Names, keep: Names) -> DataFrame:
-    """Assemble the features once, for any number of fits. ``keep`` names the labels and whatever else they filter on.
+    """Arrange the rows and build their vectors once, for any number of fits. ``keep`` names what else fits need.
 
-    ``row_key`` tells rows apart. It fixes their order, so the same rows give the same model however they were stored.
+    MLlib draws its row samples per partition. The partitions and their order therefore follow from ``row_key``, which
+    tells rows apart, and from nothing else: the same rows give the same model on any cluster, however they were stored.
     """
     shared_folder(rows.sparkSession)
+    n_rows = rows.count()
+    n_tasks = max(1, min(n_rows // _MIN_ROWS_PER_TASK, _AMPLE_TASKS), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     key = F.struct(*map(column, names(row_key))).alias("key")
-    return rows.select(key, features.values().alias("values"), *map(column, names(keep))).checkpoint()
+    dense = array_to_vector(features.values()).alias("dense", metadata=features.attributes())
+    # The assembler stores a vector as sparse where that is smaller, as it is with many token columns.
+    assembler = VectorAssembler(inputCols=["dense"], outputCol="features")
+    vectors = assembler.transform(rows.select(key, dense, *map(column, names(keep)))).drop("dense")
+    return vectors.repartition(n_tasks, "key").sortWithinPartitions("key").drop("key").checkpoint()
 
 
 def fit(
@@ -118,90 +115,69 @@ def fit(
 ) -> Fit:
     """Fit on the rows outside the hold-out, and keep the round that scores best on those inside.
 
-    The rows come from ``prepare``. ``label`` is never null, and 0 or 1 for the binary objective.
+    The rows come from ``prepare``, and are not shuffled again. ``label`` is never null, and 0 or 1 for the binary
+    objective. A classifier is then shifted so that its mean probability is the share of ones among the fitted rows.
     """
-    examples = prepared.select(
-        "key", "values", column(label).cast("double").alias("label"), in_holdout.alias("in_holdout")
-    )
+    examples = prepared.select("features", column(label).cast("double").alias("label"), in_holdout.alias("in_holdout"))
     counts = ["count(y)", "count_if(y IS NULL)", "avg(y)", "min(y) < max(y)"]
     fitted_labels = examples.selectExpr("if(in_holdout, NULL, label) AS y")
     n_fitted, n_holdout, mean, varies = fitted_labels.selectExpr(*counts).first()
-    fitted = _arranged(examples.where("NOT in_holdout"), n_fitted, features)
-    holdout = examples.where("in_holdout")
-
-    model = BoostedTrees(objective, features, _base_margin(objective, mean or 0.0), [])
-    curve: list[float | None] = []
-    best, last = 1, None
-    with closing(_grow(fitted, model, settings, seed) if varies else (0.0 for _ in count())) as more_trees:
-        while last is None and len(curve) < settings.round_limit:
-            # Patience cannot run out before this round, so the rounds up to it are scored together.
-            n_steps = math.ceil((best + settings.patience) / settings.rounds_per_step)
-            next_check = min(n_steps * settings.rounds_per_step, settings.round_limit)
-            model = replace(model, trees=[*model.trees, *islice(more_trees, next_check - len(curve))])
-            curve += _holdout_scores(holdout, model, first_round=len(curve) + 1)
-            best, last = best_and_last_round(curve, settings.patience, maximize=objective == "binary")
-    return Fit(model.up_to(best), curve[:last], n_fitted, n_holdout)
-
-
-def _base_margin(objective: Objective, mean: float) -> float:
-    if objective == "regression":
-        return mean
-    share = min(max(mean, _MIN_CURVATURE), 1 - _MIN_CURVATURE)
-    return math.log(share / (1 - share))
-
-
-def _arranged(examples: DataFrame, n_rows: int, features: FeatureSpace) -> DataFrame:
-    """Evenly sized partitions in a fixed order, so that a recomputed partition draws the same row samples."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(n_rows // _MIN_ROWS_PER_TASK, cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    in_order = examples.repartition(n_tasks, "key").sortWithinPartitions("key")
-    dense = in_order.select("label", array_to_vector("values").alias("dense", metadata=features.attributes()))
-    # The assembler stores a vector as sparse where that is smaller, which spares MLlib every look at a zero.
-    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
-
-
-def _newton_columns(objective: Objective) -> dict[str, Column]:
-    """A least-squares tree for ``newton_step``, weighted by ``curvature``, minimises the loss to second order."""
-    predicted = response(objective, F.col("margin"))
-    curvature = F.greatest(predicted * (1 - predicted), F.lit(_MIN_CURVATURE)) if objective == "binary" else F.lit(1.0)
-    return {"newton_step": (F.col("label") - predicted) / curvature, "curvature": curvature}
-
-
-def _grow(fitted: DataFrame, start: BoostedTrees, settings: BoostingSettings, seed: int) -> Iterator[Tree]:
-    """The tree of each round in turn. A step is only run when its first tree is asked for."""
-    newton = _newton_columns(start.objective)
-    learner = RandomForestRegressor(
-        labelCol="newton_step",
-        weightCol="curvature",
+    fitted = examples.where("NOT in_holdout").withMetadata("features", features.attributes(n_fitted))
+    holdout = examples.where("in_holdout").select("label", vector_to_array(F.col("features")).alias("values"))
+
+    n_rounds, last = settings.patience, None
+    while last is None:
+        n_rounds = min(_GROWTH * n_rounds, settings.round_limit)
+        if varies:
+            grown = _grow(fitted, features, objective, replace(settings, round_limit=n_rounds), seed)
+        else:
+            grown = BoostedTrees(objective, features, _constant_margin(objective, mean or 0.0), [0.0] * n_rounds)
+        best, score = Validation(holdout, grown).best_round(settings.patience)
+        if best + settings.patience <= n_rounds or n_rounds == settings.round_limit:
+            last = min(best + settings.patience, n_rounds)
+
+    model = grown.up_to(best)
+    if varies and objective == "binary":
+        model = replace(model, base=_unbiasing_offset(fitted, model, mean))
+    ended_by = "patience" if last == best + settings.patience else "round_limit"
+    return Fit(model, score, grown.trees[best:last], ended_by, n_fitted, n_holdout)
+
+
+def _grow(
+    fitted: DataFrame, features: FeatureSpace, objective: Objective, settings: BoostingSettings, seed: int
+) -> BoostedTrees:
+    learner = (GBTClassifier if objective == "binary" else GBTRegressor)(
+        maxIter=settings.round_limit,
+        # The gradient of MLlib's squared error is twice the residual.
+        stepSize=settings.learning_rate / (1 if objective == "binary" else 2),
         maxDepth=settings.max_depth,
-        maxBins=max([settings.max_bins, *[len(codes) + 1 for codes in start.features.levels.values()]]),
+        maxBins=max([settings.max_bins, *[n_codes + 1 for n_codes in features.n_codes.values()]]),
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(float(settings.feature_share)),
         subsamplingRate=settings.row_share,
-        bootstrap=False,
+        seed=seed * MAX_ROUNDS,
     )
-    state = previous = fitted.withColumn("margin", F.lit(start.base)).persist()
-    try:
-        for step, grown in enumerate(range(0, settings.round_limit, settings.rounds_per_step), start=1):
-            n_trees = min(settings.rounds_per_step, settings.round_limit - grown)
-            forest = learner.setNumTrees(n_trees).setSeed(seed * MAX_ROUNDS + step).fit(state.withColumns(newton))
-            if previous is not state:
-                previous.unpersist()
-            yield from trees_of(forest, settings.learning_rate)
-            moved = F.col("margin") + settings.learning_rate * n_trees * F.col("prediction")
-            updated = forest.transform(state).withColumn("margin", moved).drop("prediction")
-            previous, state = state, updated.checkpoint() if step % _STEPS_PER_CHECKPOINT == 0 else updated.persist()
-    finally:
-        state.unpersist()
-        previous.unpersist()
-
-
-def _holdout_scores(holdout: DataFrame, model: BoostedTrees, first_round: int) -> list[float | None]:
-    margins = holdout.select("label", model.margins_by_round(F.col("values"), first_round).alias("margins"))
-    staged = margins.selectExpr("label", "posexplode_outer(margins) AS (stage, margin)")
-    if model.objective == "binary":
-        scores = metrics.auc(staged, F.col("label") == 1, "margin", by="stage")
-    else:
-        scores = metrics.rmse(staged, "label", "margin", by="stage")
-    by_stage = dict(scores.select("stage", METRICS[model.objective]).collect())
-    return [by_stage.get(stage) for stage in range(len(model.trees) - first_round + 1)]
+    ensemble = learner.fit(fitted)
+    # MLlib's classifier sums to half the log-odds.
+    weights = [weight * (2 if objective == "binary" else 1) for weight in ensemble.treeWeights]
+    return BoostedTrees(objective, features, 0.0, trees_of(fitted.sparkSession, ensemble, weights))
+
+
+def _constant_margin(objective: Objective, mean: float) -> float:
+    if objective == "regression":
+        return mean
+    share = min(max(mean, _MIN_SHARE), 1 - _MIN_SHARE)
+    return math.log(share / (1 - share))
+
+
+def _unbiasing_offset(fitted: DataFrame, model: BoostedTrees, share: float) -> float:
+    """What to add to all margins for a mean probability of ``share``, by bisection on their histogram."""
+    margin = model.margins_after([len(model.trees)], vector_to_array(F.col("features")))[0]
+    buckets = fitted.select(F.round(margin * BUCKETS_PER_LOGIT).alias("bucket")).groupBy("bucket").count()
+    margins, n_rows = (np.array(sorted(buckets.collect())) / [BUCKETS_PER_LOGIT, 1]).T
+    low, high = -_MAX_OFFSET, _MAX_OFFSET
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        is_too_low = np.average(1 / (1 + np.exp(-margins - middle)), weights=n_rows) < share
+        low, high = (middle, high) if is_too_low else (low, middle)
+    return low

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -10,57 +11,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.expressions import quoted
-from riskframe.operators.dedupe import top_per_key
 
 # Stands for null, NaN and infinity. It lies below every real value, so one split can set the missing rows apart.
 MISSING = -1e300
-MAX_LEVELS = 15
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
     """The features of a model, in order.
 
-    ``levels`` lists, for each categorical feature, the codes that trees may tell apart in any combination.
-    All its other codes share one more level. Every other feature is split by size.
+    ``n_codes`` says for each categorical feature how many codes, from 0 up, it has. Trees may tell them apart in any
+    combination, with one more level for a missing or unknown code. Every other feature is split by size.
     """
 
     names: Sequence[str]
-    levels: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    n_codes: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_categories(
-        cls, names: Sequence[str], categorical: Mapping[str, str], categories: DataFrame, max_levels: int = MAX_LEVELS
+        cls, names: Sequence[str], categorical: Mapping[str, str], categories: DataFrame
     ) -> FeatureSpace:
-        """Give the commonest codes of ``encoders.learn_categories`` levels of their own.
+        """Give every code of ``encoders.learn_categories`` a level of its own.
 
         ``categorical`` maps each code column to the column that its codes were learned from.
         """
-        sizes = categories.groupBy("column_name", "code").agg(F.sum("n_rows").alias("n_rows"))
-        commonest = top_per_key(sizes, "column_name", [F.desc("n_rows"), F.asc("code")], max_levels, "place").collect()
-        levels = {
-            name: sorted(row.code for row in commonest if row.column_name == source)
-            for name, source in categorical.items()
-        }
-        return cls(list(names), {name: codes for name, codes in levels.items() if codes})
+        found = dict(categories.groupBy("column_name").agg(F.max("code") + 1).collect())
+        return cls(list(names), {name: found[categorical[name]] for name in names if categorical.get(name) in found})
 
     def values(self) -> Column:
         """The features of a row as an array of finite doubles. No missing value drops a row."""
         finite = f"if(abs(x) < {-MISSING}D, x, {MISSING}D)"
         return F.expr(f"transform(array({', '.join(map(self._value, self.names))}), x -> {finite})")
 
-    def attributes(self) -> dict[str, Any]:
-        """The column metadata from which MLlib learns which features are categorical."""
+    def attributes(self, n_rows: float = math.inf) -> dict[str, Any]:
+        """The column metadata from which MLlib learns which features are categorical.
+
+        MLlib refuses a feature with more levels than there are rows to fit, so such a one is split by its codes' size.
+        """
         kinds: dict[str, list] = {}
         for index, name in enumerate(self.names):
-            if name in self.levels:
-                kinds.setdefault("nominal", []).append({"idx": index, "num_vals": len(self.levels[name]) + 1})
+            if self.n_codes.get(name, math.inf) < n_rows:
+                kinds.setdefault("nominal", []).append({"idx": index, "num_vals": self.n_codes[name] + 1})
             else:
                 kinds.setdefault("numeric", []).append({"idx": index})
         return {"ml_attr": {"attrs": kinds, "num_attrs": len(self.names)}}
 
     def _value(self, name: str) -> str:
-        if name in self.levels:
-            codes = ", ".join(map(str, self.levels[name]))
-            return f"double(coalesce(array_position(array({codes}), {quoted(name)}), 0))"
+        if name in self.n_codes:
+            return f"if({quoted(name)} >= 0 AND {quoted(name)} < {self.n_codes[name]}, {quoted(name)} + 1D, 0D)"
         return f"double({quoted(name)})"

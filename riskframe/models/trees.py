@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -10,37 +9,36 @@ from typing import Any, Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import storage
 from riskframe.expressions import small_table
 from riskframe.models.features import FeatureSpace
+from riskframe.workspace import temporary_folder
 
 Objective = Literal["binary", "regression"]
 # A leaf's value, or a split: {"feature": 3, "at_most": 0.5 or "among": [0, 2], "yes": Tree, "no": Tree}.
 Tree = float | dict[str, Any]
 
-_NODE = re.compile(
-    r"Predict: (?P<value>\S+)|If \(feature (?P<feature>\d+) (?:<= (?P<at_most>\S+)|in \{(?P<among>.*)\})\)"
-)
 
+def trees_of(spark: SparkSession, ensemble: MLWritable, weights: Sequence[float]) -> list[Tree]:
+    """The trees of an MLlib ensemble, from the table of nodes that it saves. Each tree's leaves get its weight."""
+    with temporary_folder(spark, "ensemble") as folder:
+        ensemble.save(storage.join(folder, "model"))
+        rows = spark.read.parquet(storage.join(folder, "model", "data")).select("treeID", "nodeData.*").collect()
+    nodes = {(row.treeID, row.id): row for row in rows}
 
-def trees_of(forest: RandomForestRegressionModel, weight: float) -> list[Tree]:
-    """The trees of an MLlib forest, with their leaves multiplied by ``weight``."""
-    nodes = _NODE.finditer(forest.toDebugString)
+    def subtree(tree: int, node_id: int) -> Tree:
+        node = nodes[tree, node_id]
+        if node.leftChild < 0:
+            return weights[tree] * node.prediction
+        feature, limits, n_categories = node.split
+        test = {"at_most": limits[0]} if n_categories < 0 else {"among": sorted(map(int, limits))}
+        return {"feature": feature, **test, "yes": subtree(tree, node.leftChild), "no": subtree(tree, node.rightChild)}
 
-    def subtree(node: re.Match) -> Tree:
-        if node["value"]:
-            return weight * float(node["value"])
-        if node["at_most"]:
-            test = {"at_most": float(node["at_most"])}
-        else:
-            test = {"among": [int(float(level)) for level in node["among"].split(",") if level]}
-        return {"feature": int(node["feature"]), **test, "yes": subtree(next(nodes)), "no": subtree(next(nodes))}
-
-    return [subtree(root) for root in nodes]
+    return [subtree(tree, 0) for tree in range(len(weights))]
 
 
 def response(objective: Objective, margin: Column) -> Column:
@@ -65,9 +63,9 @@ class BoostedTrees:
         """The prediction for each row of a table that has the model's feature columns; never null."""
         return mean_prediction([self])
 
-    def margins_by_round(self, values: Column, first_round: int = 1) -> Column:
-        """For an array of feature ``values``, the array of margins after each round from ``first_round`` on."""
-        return _tree_sums(self.trees, [(self.base, 0, end) for end in range(first_round, len(self.trees) + 1)], values)
+    def margins_after(self, rounds: Sequence[int], values: Column) -> Column:
+        """For an array of feature ``values``, the array of margins after each of the rounds."""
+        return _tree_sums(self.trees[: max(rounds)], [(self.base, 0, end) for end in rounds], values)
 
     def importances(self) -> list[float]:
         """Each feature's share of all splits, a split counting half as much as the one above it."""

@@ -8,10 +8,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskframe.expressions import Names, column, constant, constant_map, distinct_names, names, quoted
 from riskframe.functions.text import tokenize
-from riskframe.operators.dedupe import top_per_key
 from riskframe.operators.joins import lookup
 from riskframe.operators.series import Series
 from riskframe.workspace import materialize
@@ -19,7 +19,12 @@ from riskframe.workspace import materialize
 MIN_TOKEN_ROWS = 1000
 # Up to this many tokens travel with the plan as a hash set; a larger vocabulary is joined.
 MAX_INLINE_TOKENS = 20_000
-MAX_COLUMNS_PER_FIELD = 500
+
+
+def tokenized(df: DataFrame, fields: Names) -> DataFrame:
+    """Replace each text field by the array of its tokens. All functions here take a field in either form."""
+    texts = [field for field in names(fields) if not isinstance(df.schema[field].dataType, ArrayType)]
+    return df.withColumns({field: tokenize(field) for field in texts})
 
 
 def learn_vocabulary(df: DataFrame, fields: Names, min_rows: int = MIN_TOKEN_ROWS) -> DataFrame:
@@ -29,9 +34,8 @@ def learn_vocabulary(df: DataFrame, fields: Names, min_rows: int = MIN_TOKEN_ROW
     ``vocabulary_no`` is null for rarer tokens.
     """
     counts = (
-        _by_field(df, names(fields))
-        .select("field_name", tokenize("content").alias("tokens"))
-        .selectExpr("field_name", "tokens", "array_distinct(tokens) AS once")
+        tokenized(_by_field(df, names(fields)), "content")
+        .selectExpr("field_name", "content AS tokens", "array_distinct(content) AS once")
         # One explosion serves both counts: first each token once, then every use.
         .selectExpr("field_name", "size(once) AS n_once", "concat(once, tokens) AS both")
         .selectExpr("field_name", "n_once", "posexplode_outer(both) AS (place, token)")
@@ -57,10 +61,9 @@ def count_tokens(df: DataFrame, vocabulary: DataFrame, fields: Names, row_key: s
     if known.count() > MAX_INLINE_TOKENS:
         return _count_by_join(df, known, fields, row_key)
     listed = known.collect()
-    tokenized = df.withColumns({field: tokenize(field) for field in fields})
     is_known = {field: _among([row.token for row in listed if row.field_name == field]) for field in fields}
     kept = {field: F.expr(f"filter({quoted(field)}, token -> {is_known[field]})") for field in fields}
-    return _tally(tokenized.withColumns(kept), fields)
+    return _tally(tokenized(df, fields).withColumns(kept), fields)
 
 
 def token_lists(counted: DataFrame, fields: Names, keep: Names) -> DataFrame:
@@ -71,43 +74,27 @@ def token_lists(counted: DataFrame, fields: Names, keep: Names) -> DataFrame:
     )
 
 
-def token_columns(
-    vocabulary: DataFrame, fields: Names, max_per_field: int = MAX_COLUMNS_PER_FIELD
-) -> dict[str, dict[str, str]]:
-    """For each field, the column names ``<field>__<token>`` of its commonest vocabulary tokens, by token."""
-    known = vocabulary.where("vocabulary_no IS NOT NULL")
-    commonest = top_per_key(known, "field_name", [F.desc("n_rows"), F.asc("token")], max_per_field, "place").collect()
+def token_columns(vocabulary: DataFrame, fields: Names) -> dict[str, dict[str, str]]:
+    """For each field, the column name ``<field>__<token>`` of every vocabulary token, by token."""
+    known = vocabulary.where("vocabulary_no IS NOT NULL").select("field_name", "token").collect()
     layout = {}
     for field in names(fields):
-        tokens = sorted(row.token for row in commonest if row.field_name == field)
+        tokens = sorted(row.token for row in known if row.field_name == field)
         layout[field] = dict(zip(tokens, distinct_names(f"{field}__{token}" for token in tokens), strict=True))
     return layout
 
 
-def widen_tokens(
-    df: DataFrame,
-    vocabulary: DataFrame,
-    layout: Mapping[str, Mapping[str, str]],
-    row_key: str,
-    total: str | None = None,
-) -> DataFrame:
+def widen_tokens(df: DataFrame, layout: Mapping[str, Mapping[str, str]], total: str | None = None) -> DataFrame:
     """Replace each text field by the count columns that ``token_columns`` laid out; they are null for null text.
 
-    A vocabulary grows with the data, but a row cannot grow without end. Where a field has more tokens than
-    columns, the counts of the others go into the map ``<field>_more_tokens``, so nothing is lost.
-    ``total`` names an extra column for the sum of all a row's counts.
+    ``total`` names an extra column for the sum of all a row's counts. The table gets as wide as the vocabulary
+    is large; where that is too wide, learn it with a higher ``min_rows``, or use the maps of ``count_tokens``.
     """
-    n_tokens = dict(vocabulary.groupBy("field_name").agg(F.count("vocabulary_no")).collect())
-    overflow = {f"{field}_more_tokens": field for field in layout if n_tokens.get(field, 0) > len(layout[field])}
-    for name, field in overflow.items():
-        others = vocabulary.where(F.col("field_name") == field).where(f"NOT {_among(list(layout[field]))}")
-        others = others.withColumn("field_name", F.lit(name))
-        df = count_tokens(df.withColumn(name, column(field)), others, name, row_key)
-
+    df = tokenized(df, list(layout))
     counts = {field: f"__counts_{i}" for i, field in enumerate(layout) if layout[field]}
     for field, slot in counts.items():
         vectorizer = CountVectorizerModel.from_vocabulary(list(layout[field]), inputCol="__tokens", outputCol=slot)
-        vectors = vectorizer.transform(df.withColumn("__tokens", tokenize(F.coalesce(column(field), F.lit("")))))
+        vectors = vectorizer.transform(df.withColumn("__tokens", F.coalesce(column(field), F.array())))
         dense = F.when(column(field).isNotNull(), vector_to_array(F.col(slot)).cast("array<int>"))
         df = vectors.withColumn(slot, dense).drop("__tokens")
 
@@ -117,8 +104,7 @@ def widen_tokens(
         for i, name in enumerate(layout[field].values())
     ]
     if total:
-        parts = [*counts.values(), *[f"map_values({quoted(name)})" for name in overflow]]
-        sums = [f"coalesce(aggregate({part}, 0, (so_far, n) -> so_far + n), 0)" for part in parts]
+        sums = [f"coalesce(aggregate({part}, 0, (so_far, n) -> so_far + n), 0)" for part in counts.values()]
         flat.append(f"{' + '.join(sums) or 0} AS {quoted(total)}")
     return df.selectExpr("*", *flat).drop(*layout, *counts.values())
 

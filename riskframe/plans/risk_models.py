@@ -39,7 +39,10 @@ TARGETS = {
     ANY_CLAIM: Target("binary", min_leaf_rows=30),
     CLAIM_AMOUNT: Target("regression", min_leaf_rows=30, rows="target3 > 0"),
 }
-_SCORES = "target string, split_no int, n_rows bigint, n_holdout bigint, n_rounds int, metric string, score double"
+_SCORES = """
+    target string, split_no int, n_rows bigint, n_holdout bigint, n_rounds int, metric string, score double,
+    ended_by string
+"""
 
 
 @dataclass(frozen=True)
@@ -74,13 +77,13 @@ class RiskModels:
             raise ValueError(f"These are not features of the training table: {', '.join(unknown)}")
 
     def train_all(self, resume: bool = False) -> DataFrame:
-        """``train`` every model. Stores and returns each one's rows, rounds kept, and hold-out AUC or RMSE."""
+        """``train`` every model. Stores and returns each one's rows, rounds kept, score, and what ended it."""
         self.train(TARGETS, resume=resume)
         rows = []
         for target, split_no in product(TARGETS, self.splits):
             fit = self.load(target, split_no)
             n_rows = fit.n_fitted + fit.n_holdout
-            rows.append((target, split_no, n_rows, fit.n_holdout, fit.best_round, fit.metric, fit.score))
+            rows.append((target, split_no, n_rows, fit.n_holdout, fit.best_round, fit.metric, fit.score, fit.ended_by))
         scores = small_table(self.table.spark, rows, _SCORES)
         store(scores, storage.join(self.table.work_folder, "models", "holdout_scores"))
         return scores
@@ -117,13 +120,17 @@ class RiskModels:
         return self.table.rows.where(F.col("perini") > F.lit(self.periods["train"].last))
 
     def load(self, target: str, split_no: int) -> Fit:
-        """A stored model with its learning curve. Raises if it is missing or stems from another training table."""
+        """A stored model with its hold-out score. Raises if it is missing or stems from another training table."""
         phase = self._phase(target, split_no)
         manifest = phase.manifest()
         if manifest["recipe"]["table"] != self.table.build_id:
             raise ValueError(f"The model in {phase.folder} was fitted on an earlier training table; train it again")
         model = BoostedTrees.load(self.table.spark, phase.path("model.json"))
-        return Fit(model, manifest["curve"], manifest["n_fitted"], manifest["n_holdout"])
+        return Fit(model, **manifest["fit"])
+
+    def learning_curve(self, target: str, split_no: int) -> list[float | None]:
+        """The exact hold-out score of a stored model after each round that was grown."""
+        return self.load(target, split_no).curve(self.training_rows(target).where(in_holdout(split_no)), target)
 
     def ensemble(self, target: str) -> list[BoostedTrees]:
         """The stored models of a target, one per split."""
@@ -164,8 +171,8 @@ class RiskModels:
         phase = self._phase(target, split_no)
         phase.begin()
         fit.model.save(self.table.spark, phase.path("model.json"))
-        facts = {"n_fitted": fit.n_fitted, "n_holdout": fit.n_holdout, fit.metric: fit.score, "curve": fit.curve}
-        phase.finish(self._recipe(target), **facts)
+        facts = {name: value for name, value in vars(fit).items() if name != "model"}
+        phase.finish(self._recipe(target), metric=fit.metric, fit=facts)
 
     def _boosting(self, target: str) -> BoostingSettings:
         return replace(self.settings.boosting, min_leaf_rows=TARGETS[target].min_leaf_rows)

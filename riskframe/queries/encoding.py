@@ -87,4 +87,4 @@ def widen_token_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The policy table with its free-text fields replaced by a count column ``<field>__<token>`` per token."""
     vocabulary = text_vocabulary(spark, sf_dir)
     policies = read_table(spark, sf_dir, "policies", spread_by="row_id")
-    return tokens.widen_tokens(policies, vocabulary, tokens.token_columns(vocabulary, FREE_TEXT_FIELDS), "row_id")
+    return tokens.widen_tokens(policies, tokens.token_columns(vocabulary, FREE_TEXT_FIELDS))

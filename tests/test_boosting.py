@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 
 import pytest
@@ -9,16 +10,17 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from riskframe.models import boosting, trees
-from riskframe.models.boosting import BoostingSettings, best_and_last_round
+from riskframe.models.boosting import BoostingSettings
 from riskframe.models.features import FeatureSpace
 from riskframe.models.trees import BoostedTrees
+from riskframe.models.validation import Validation, best_with_patience
+from riskframe.operators import encoders, tokens
 from riskframe.operators.splits import holdout_flag
-from tests.helpers import assert_rows, rank_auc
+from riskframe.workspace import materialize
+from tests.helpers import assert_rows, rank_auc, settings
 
-FEATURES = FeatureSpace(["noise", "size", "kind", "sometimes"], {"kind": [0, 1, 2, 3]})
-QUICK = BoostingSettings(
-    learning_rate=0.1, feature_share=0.75, max_depth=3, round_limit=20, patience=6, rounds_per_step=5
-)
+FEATURES = FeatureSpace(["noise", "size", "kind", "sometimes"], {"kind": 4})
+QUICK = BoostingSettings(learning_rate=0.1, feature_share=0.75, max_depth=3, round_limit=20, patience=6)
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +43,13 @@ def rows(spark):
     )
 
 
-def fit(rows, label, objective, settings=QUICK):
+def fit(rows, label, objective, chosen=QUICK):
     prepared = boosting.prepare(rows, FEATURES, "id", keep=["id", label])
-    return boosting.fit(prepared, FEATURES, label, objective, holdout_flag("id", 1), settings)
+    return boosting.fit(prepared, FEATURES, label, objective, holdout_flag("id", 1), chosen)
+
+
+def curve(rows, fitted, label):
+    return fitted.curve(rows.where(holdout_flag("id", 1)), label)
 
 
 def held_out(rows, model, label):
@@ -57,29 +63,66 @@ def classifier(rows):
 
 def test_the_planted_signal_is_found_with_unbiased_probabilities(rows, classifier):
     found = held_out(rows, classifier.model, "claim")
-    assert rank_auc(found.y, found.p) == pytest.approx(classifier.score) == max(classifier.curve)
+    assert rank_auc(found.y, found.p) == pytest.approx(classifier.score) == max(curve(rows, classifier, "claim"))
     assert classifier.score > 0.8
     assert found.p.between(0, 1).all() and found.p.mean() == pytest.approx(found.y.mean(), abs=0.03)
 
 
 def test_the_curve_scores_the_model_of_each_round(rows, classifier):
+    scores = curve(rows, classifier, "claim")
     for round_no in (1, 7):
         found = held_out(rows, classifier.model.up_to(round_no), "claim")
-        assert rank_auc(found.y, found.p) == pytest.approx(classifier.curve[round_no - 1])
+        assert rank_auc(found.y, found.p) == pytest.approx(scores[round_no - 1])
 
 
 def test_row_order_does_not_change_the_model(rows, classifier):
     assert fit(rows.repartition(3, "noise"), "claim", "binary") == classifier
 
 
-def test_losing_every_cached_block_between_steps_does_not_change_the_model(spark, rows, classifier, monkeypatch):
-    def lose_the_cache(forest, weight):
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return trees.trees_of(forest, weight)
+def test_the_size_of_the_cluster_does_not_change_the_model(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 2000)
+    fits = []
+    for cores in (1, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            fits.append(fit(rows.repartition(cores), "claim", "binary", replace(QUICK, round_limit=4)).model)
+    assert fits[0] == fits[1]
+
+
+def test_losing_every_cached_block_again_and_again_does_not_change_the_model(spark, rows, classifier):
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(fit, rows, "claim", "binary")
+        while wait([fitting], timeout=0.5).not_done:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().keys():
+                spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+    assert fitting.result() == classifier
+
+
+def test_only_the_rounds_that_may_be_best_are_ranked(rows, classifier, monkeypatch):
+    ranked, scores = [], Validation.scores
+    monkeypatch.setattr(Validation, "scores", lambda self, rounds: ranked.extend(rounds) or scores(self, rounds))
+    holdout = rows.where(holdout_flag("id", 1)).select(F.col("claim").alias("label"), FEATURES.values().alias("values"))
+    assert Validation(holdout, classifier.model).best_round(100) == (classifier.best_round, classifier.score)
+    assert len(ranked) < classifier.best_round
 
-    monkeypatch.setattr(boosting, "trees_of", lose_the_cache)
-    assert fit(rows, "claim", "binary") == classifier
+
+def test_signals_in_a_rare_category_and_in_the_last_of_many_tokens_are_found(spark):
+    common = "array_join(transform(sequence(0, 29), i -> 'w' || (100 + pmod(xxhash64(id, i), 599))), ' ')"
+    raw = spark.range(4000).selectExpr(
+        "id",
+        "if(id % 67 = 0, 'rarest', string(id % 39)) AS kind",
+        f"{common} || if(id % 53 = 0, ' zzz', '') AS note",
+        "int(id % 67 = 0 OR id % 53 = 0) AS claim",
+    )
+    categories = materialize(encoders.learn_categories(raw, "kind", min_rows=10))
+    layout = tokens.token_columns(tokens.learn_vocabulary(raw, "note", min_rows=10), "note")
+    wide = tokens.widen_tokens(encoders.apply_categories(raw, categories, {"code": "kind"}, "id"), layout)
+    space = FeatureSpace.from_categories(["code", *layout["note"].values()], {"code": "kind"}, categories)
+    assert (len(space.names), space.names[-1], space.n_codes) == (601, "note__zzz", {"code": 40})
+
+    prepared = boosting.prepare(wide, space, "id", keep=["id", "claim"])
+    found = boosting.fit(prepared, space, "claim", "binary", holdout_flag("id", 1), replace(QUICK, round_limit=4))
+    assert found.score > 0.999 and found.model.importances()[0] > 0 < found.model.importances()[-1]
 
 
 def test_a_loaded_model_predicts_exactly_the_same(spark, classifier, tmp_path):
@@ -87,15 +130,17 @@ def test_a_loaded_model_predicts_exactly_the_same(spark, classifier, tmp_path):
     assert BoostedTrees.load(spark, str(tmp_path / "model.json")) == classifier.model
 
 
-def test_growing_rounds_together_is_as_good_as_one_by_one(rows):
-    settings = replace(QUICK, learning_rate=0.05, round_limit=12, rounds_per_step=4)
-    together, one_by_one = (
-        fit(rows, "amount", "regression", s) for s in (settings, replace(settings, rounds_per_step=1))
-    )
-    found = held_out(rows, together.model, "amount")
-    assert together.score == pytest.approx(math.sqrt(((found.y - found.p) ** 2).mean()))
-    assert together.score == pytest.approx(one_by_one.score, rel=0.1)
-    assert together.score < 0.75 * found.y.std()
+def test_each_tree_fits_what_all_earlier_trees_left_over(rows):
+    regressor = fit(rows, "amount", "regression", replace(QUICK, row_share=1.0, round_limit=5))
+    fitted = rows.where(~holdout_flag("id", 1))
+    staged = fitted.select("amount", regressor.model.margins_after(range(1, 6), FEATURES.values()).alias("after"))
+    for before in range(4):
+        step = staged.selectExpr(f"round(after[{before + 1}] - after[{before}], 6) AS leaf", "*").groupBy("leaf")
+        for leaf, residual in step.agg(F.expr(f"avg(amount - after[{before}])")).collect():
+            assert leaf == pytest.approx(QUICK.learning_rate * residual, abs=1e-5)
+    found = held_out(rows, regressor.model, "amount")
+    assert regressor.score == pytest.approx(math.sqrt(((found.y - found.p) ** 2).mean()))
+    assert regressor.score < 0.75 * found.y.std() and regressor.ended_by == "round_limit"
 
 
 def test_boosting_stops_when_patience_runs_out(rows):
@@ -103,26 +148,30 @@ def test_boosting_stops_when_patience_runs_out(rows):
         "amount", F.when(holdout_flag("id", 1), 200 - F.col("amount")).otherwise(F.col("amount"))
     )
     stopped = fit(misleading, "amount", "regression", replace(QUICK, round_limit=5000))
-    assert (stopped.best_round, len(stopped.curve)) == (1, 1 + QUICK.patience)
+    assert (stopped.best_round, len(stopped.later_trees), stopped.ended_by) == (1, QUICK.patience, "patience")
 
 
 @pytest.mark.parametrize("condition", ["claim = 0", "false"], ids=["one class", "no rows"])
 def test_without_anything_to_learn_the_model_is_constant(rows, condition):
     trivial = fit(rows.where(condition), "claim", "binary")
-    assert (trivial.best_round, trivial.curve) == (1, [None] * (1 + QUICK.patience))
+    assert (trivial.best_round, curve(rows.where(condition), trivial, "claim")) == (1, [None] * (1 + QUICK.patience))
     assert trivial.model.importances() == [0.0] * 4
     assert held_out(rows, trivial.model, "claim").p.between(0, 1e-5).all()
 
 
 def test_the_earliest_best_round_wins_and_later_gains_come_too_late():
-    assert best_and_last_round([0.5, 0.7, 0.7, 0.6, 0.9], patience=2, maximize=True) == (2, 4)
-    assert best_and_last_round([3.0, 2.0, 2.5], patience=2, maximize=False) == (2, None)
+    def best(scores, maximize):
+        return best_with_patience(lambda rounds: {n: scores[n - 1] for n in rounds}, len(scores), 2, maximize)
+
+    assert best([0.5, 0.7, 0.7, 0.6, 0.9], maximize=True) == (2, 0.7)
+    assert best([0.5, 0.4, 0.6, 0.5, 0.9], maximize=True) == (5, 0.9)
+    assert best([3.0, 2.0, 2.5], maximize=False) == (2, 2.0)
 
 
-def test_extracted_trees_predict_what_mllib_predicts(rows):
+def test_extracted_trees_predict_what_mllib_predicts(spark, rows):
     vectors = rows.select("*", array_to_vector(FEATURES.values()).alias("features", metadata=FEATURES.attributes()))
     forest = RandomForestRegressor(labelCol="amount", numTrees=4, maxDepth=6, seed=1).fit(vectors)
-    model = BoostedTrees("regression", FEATURES, 0.0, trees.trees_of(forest, 1 / 4))
+    model = BoostedTrees("regression", FEATURES, 0.0, trees.trees_of(spark, forest, [1 / 4] * 4))
     assert_rows(rows.select("id", model.prediction()), forest.transform(vectors).select("id", "prediction"))
 
 

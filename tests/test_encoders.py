@@ -80,13 +80,11 @@ def test_each_field_counts_its_own_vocabulary_over_the_whole_text(texts):
     assert values(counted, "b") == [{}, None, {}, {}]
 
 
-def test_tokens_beyond_the_column_limit_are_kept_in_a_map(texts):
+def test_every_vocabulary_token_gets_a_column(texts):
     df, vocabulary = texts
-    wide = tokens.widen_tokens(
-        df, vocabulary, tokens.token_columns(vocabulary, ["a", "b"], max_per_field=1), "id", total="n"
-    )
-    assert wide.columns == ["id", "a_more_tokens", "a__auto", "n"]
-    assert_rows(wide, [(1, {"plan": 1}, 2, 3), (2, {"plan": 5001}, 1, 5002), (3, None, None, 0), (4, {}, 0, 0)])
+    wide = tokens.widen_tokens(df, tokens.token_columns(vocabulary, ["a", "b"]), total="n")
+    assert wide.columns == ["id", "a__auto", "a__plan", "n"]
+    assert_rows(wide, [(1, 2, 1, 3), (2, 1, 5001, 5002), (3, None, None, 0), (4, 0, 0, 0)])
 
 
 def test_wide_token_columns_hold_the_same_counts_as_the_lists(spark):
