@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from riskframe.expressions import ColumnOrName, column, constant
 from riskframe.functions.missing import fail_where_unreadable, nan_to_null
 
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+FLOAT_TYPES = ("float", "double")
+
 # Spark's own casts are more generous: they also accept 'NaN', 'Infinity', '1d' and hexadecimal.
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *\z"
@@ -34,9 +37,9 @@ def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
 
 def parse_as(text: ColumnOrName, data_type: str) -> Column:
     """A text as a value of the named SQL type, or null if it is none."""
-    if data_type in ("tinyint", "smallint", "int", "bigint"):
+    if data_type in INTEGER_TYPES:
         return parse_integer(text, data_type)
-    if data_type in ("float", "double"):
+    if data_type in FLOAT_TYPES:
         return parse_double(text).cast(data_type)
     return column(text).try_cast(data_type)
 

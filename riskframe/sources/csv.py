@@ -1,7 +1,7 @@
 """Reading and writing one CSV dataset: a file, or a folder of part files that share a header.
 
-Files are comma-separated with a header, Latin-1 unless told otherwise, and plain or gzip. Fields may be quoted,
-with inner quotes doubled. For folders whose files have different headers, see ``csv_folder``.
+Files have a header, are plain or gzip, and follow a ``Dialect``: by default commas and Latin-1. Fields may be
+quoted, with inner quotes doubled. For folders whose files have different headers, see ``csv_folder``.
 """
 
 from __future__ import annotations
@@ -9,17 +9,19 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, FractionalType, MapType, StructType
 
 from riskframe import storage
 from riskframe.expressions import column, quoted
 from riskframe.functions.missing import ALL_MARKERS
-from riskframe.functions.numbers import is_number, parse_as, parse_integer
+from riskframe.functions.numbers import FLOAT_TYPES, INTEGER_TYPES, is_number, parse_integer
 from riskframe.operators.cells import cells, column_name
 from riskframe.operators.cleaning import null_missing, null_nans, rewrite
+from riskframe.workspace import materialize, store
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
@@ -34,8 +36,59 @@ IDENTIFIER_NAMES = (
 )
 PINNED_NAMES = frozenset(IDENTIFIER_NAMES) | {name.lower() for name in IDENTIFIER_NAMES}
 
-_HAS_OPEN_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Where a record came from: its file, the block of that file, and a number that counts up within the block.
+FILE, BLOCK, LINE = ORIGIN = ("__file", "__block", "__line")
+_MISFIT = "__misfit"
+
+
+class MalformedCsv(ValueError):
+    """A file cannot be read without losing records or shifting values."""
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a file is spelled. The ``decimal`` mark applies to numeric columns only.
+
+    ``multiline`` lets a reader accept line breaks inside quotes, at the price that a plain file cannot be split.
+    """
+
+    separator: str = ","
+    decimal: str = "."
+    encoding: str = LATIN_1
+    multiline: bool = False
+
+    def __post_init__(self) -> None:
+        if any(len(sign) != 1 or not sign.isascii() or sign in '"\r\n' for sign in (self.separator, self.decimal)):
+            raise ValueError("The separator and the decimal mark must each be one ASCII sign")
+
+    @property
+    def options(self) -> dict[str, object]:
+        """The options that Spark's reader and writer share."""
+        spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        return {"header": True, "sep": self.separator, "escape": '"', "encoding": self.encoding, **spaces}
+
+    def swap_decimal(self, number: Column) -> Column:
+        """A number's text with the point and the dialect's mark exchanged, for writing as for reading."""
+        return number if self.decimal == "." else F.translate(number, "." + self.decimal, self.decimal + ".")
+
+    def count_fields(self, record: Column) -> Column:
+        """The number of fields in the text of a record."""
+        return F.regexp_count(self._without_quoted_fields(record), F.lit(self._separator_pattern)) + 1
+
+    def leaves_quote_open(self, line: Column) -> Column:
+        """Whether a line ends within a quoted field."""
+        return self._without_quoted_fields(line).rlike(f'(?<![^{self._separator_pattern}])"')
+
+    def is_whole_record(self, line: Column) -> Column:
+        """Whether every field of a line is either properly quoted or free of quotes."""
+        return ~self._without_quoted_fields(line, f"(?![^{self._separator_pattern}])").contains('"')
+
+    @property
+    def _separator_pattern(self) -> str:
+        return f"\\x{ord(self.separator):02x}"
+
+    def _without_quoted_fields(self, record: Column, followed_by: str = "") -> Column:
+        return F.regexp_replace(record, f'(?<![^{self._separator_pattern}])"(?:[^"]++|"")*+"{followed_by}', "x")
 
 
 def either_ending(spark: SparkSession, path: str) -> str:
@@ -68,20 +121,67 @@ def count_numbers(texts: DataFrame, by: Sequence[str], pinned: Collection[str])
     return marked.withColumn("inferred_type", F.expr(inferred)).drop("n_integers")
 
 
-def read_csv_text(spark: SparkSession, path: str, encoding: str = LATIN_1, multiline: bool | None = None) -> DataFrame:
-    """Every field as text, and empty fields as null. A part file with a different header fails the job.
+def read_header(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> list[str]:
+    """The column names, made distinct. No record is read."""
+    return spark.read.options(**dialect.options, multiLine=True).csv(path).columns
+
+
+def read_records(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), set_aside: str | None = None
+) -> DataFrame:
+    """Parse a dataset once, into Parquet: every field as text, empty and absent ones as null, and then the ``ORIGIN``.
 
-    ``multiline`` allows line breaks inside quotes, at the price that a plain file can no longer be split.
-    Unless the caller knows, one pass over the lines looks for a quote that stays open.
+    Raises ``MalformedCsv``, naming the file, if a quote stays open. So does a record with more fields than the header,
+    unless ``set_aside`` is a path to store such records under. A part file with a different header fails the job.
     """
-    if multiline is None:
-        multiline = path.endswith(GZIP_ENDING) or not spark.read.text(path).where(_HAS_OPEN_QUOTE).isEmpty()
-    by_position = not storage.is_folder(spark, path)
-    return spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=by_position).csv(path)
+    _check_quotes(spark, path, dialect)
+    header = read_header(spark, path, dialect)
+    reader = spark.read.schema(_as_text([*header, _MISFIT])).options(
+        **dialect.options,
+        multiLine=dialect.multiline,
+        enforceSchema=not storage.is_folder(spark, path),
+        columnNameOfCorruptRecord=_MISFIT,
+    )
+    origin = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    records = materialize(reader.csv(path).select("*", *origin).toDF(*header, _MISFIT, *ORIGIN), "csv-records")
+
+    has_surplus = F.isnotnull(_MISFIT) & (dialect.count_fields(F.col(_MISFIT)) > len(header))
+    surplus = records.where(has_surplus).select(F.col(FILE).alias("file_path"), F.col(_MISFIT).alias("line_text"))
+    if set_aside:
+        store(surplus, set_aside)
+    elif example := surplus.first():
+        raise MalformedCsv(f"{example.file_path} has more fields than its header in: {example.line_text[:200]}")
+    return records.where(~has_surplus).drop(_MISFIT)
+
+
+def _check_quotes(spark: SparkSession, path: str, dialect: Dialect) -> None:
+    """Where fields may span lines, each line that opens one needs a line that closes one."""
+    line = F.col("value")
+    quoting = spark.read.text(path).where(line.contains('"')).select("_metadata.file_path", "value")
+    opens = dialect.leaves_quote_open(line)
+    if dialect.multiline:
+        # A line that closes a field and opens none is whole once that field gets its opening quote back.
+        closes = dialect.is_whole_record(F.concat(F.lit('"'), line))
+        is_odd = F.regexp_count(line, F.lit('"')) % 2 == 1
+        counts = [F.count_if(opens).alias("n_opens"), F.count_if(closes).alias("n_closes"), F.count("*").alias("n_odd")]
+        per_file = quoting.where(is_odd).groupBy("file_path").agg(*counts)
+        broken = per_file.where("n_opens > 0 AND (n_odd % 2 = 1 OR 2 * least(n_opens, n_closes) < n_odd)")
+    else:
+        broken = quoting.where(opens)
+    if example := broken.select("file_path").first():
+        hint = "" if dialect.multiline else " on its line; if fields may span lines, read it as multiline"
+        raise MalformedCsv(f"{example.file_path} has a quote that is not closed{hint}")
+
+
+def _as_text(header: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in header)
 
 
 def apply_types(
-    texts: DataFrame, types: Mapping[str, str] | None = None, pinned: Collection[str] = PINNED_NAMES
+    texts: DataFrame,
+    types: Mapping[str, str] | None = None,
+    pinned: Collection[str] = PINNED_NAMES,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Give text columns their declared ``types``, and infer the others from all rows in one pass.
 
@@ -90,9 +190,24 @@ def apply_types(
     types = dict.fromkeys(pinned, "string") | dict(types or {})
     undeclared = [name for name in texts.columns if name not in types]
     if undeclared:
-        evidence = count_numbers(cells(texts, undeclared).select(column_name(undeclared), "text"), (), pinned)
+        as_numbers = dialect.swap_decimal(F.col("text")).alias("text")
+        evidence = count_numbers(cells(texts, undeclared).select(column_name(undeclared), as_numbers), (), pinned)
         types |= {row.column_name: row.inferred_type for row in evidence.collect()}
-    return texts.select(*[parse_as(name, types.get(name, "string")).alias(name) for name in texts.columns])
+    return texts.select(*[parse_field(name, types.get(name, "string"), dialect).alias(name) for name in texts.columns])
+
+
+def parse_field(name: str, data_type: str, dialect: Dialect = Dialect()) -> Column:
+    """A text column as the named SQL type, or null where it is none.
+
+    Beyond ``parse_as`` it accepts what other writers make of ordinary values: ``201903.0`` for an integer in a column
+    that has nulls, and ``inf`` or ``Infinity``. The zero fraction is dropped as text, so that 64-bit ids stay exact.
+    """
+    number = dialect.swap_decimal(column(name))
+    if data_type in INTEGER_TYPES:
+        return parse_integer(F.regexp_replace(number, r"\.0* *\z", ""), data_type)
+    if data_type in FLOAT_TYPES:
+        return F.when(is_number(number) | number.rlike(r"(?i)\A[+-]?inf(inity)?\z"), number.try_cast(data_type))
+    return (number if data_type.startswith("decimal") else column(name)).try_cast(data_type)
 
 
 def read_csv(
@@ -101,33 +216,33 @@ def read_csv(
     columns: Sequence[str] | None = None,
     types: Mapping[str, str] | None = None,
     *,
+    dialect: Dialect = Dialect(),
     pinned: Collection[str] = PINNED_NAMES,
     markers: Sequence[str] = ALL_MARKERS,
-    encoding: str = LATIN_1,
-    multiline: bool | None = None,
+    set_aside: str | None = None,
     try_other_ending: bool = True,
 ) -> DataFrame:
-    """Read the chosen ``columns`` with missing-value ``markers`` as null, typed as ``apply_types`` describes."""
-    texts = read_csv_text(spark, either_ending(spark, path) if try_other_ending else path, encoding, multiline)
-    if columns is not None:
-        texts = texts.select(*map(quoted, columns))
-    return apply_types(null_missing(texts, markers), types, pinned)
+    """The chosen ``columns`` of ``read_records``, with missing-value ``markers`` as null, typed by ``apply_types``."""
+    records = read_records(spark, either_ending(spark, path) if try_other_ending else path, dialect, set_aside)
+    texts = records.drop(*ORIGIN) if columns is None else records.select(*map(quoted, columns))
+    return apply_types(null_missing(texts, markers), types, pinned, dialect)
 
 
 def write_csv(
-    df: DataFrame, path: str, *, compress: bool = True, encoding: str = LATIN_1, folder_per: str | None = None
+    df: DataFrame, path: str, dialect: Dialect = Dialect(), *, compress: bool = True, folder_per: str | None = None
 ) -> None:
     """Write part files, each with a header, replacing an earlier export.
 
     Null and NaN become empty fields, nested values JSON, and characters that the encoding lacks ``?``.
     ``folder_per`` names a column whose values each get a folder; then only the folders written are replaced.
     """
-    nested: dict[str, Column] = {
-        field.name: F.to_json(column(field.name))
-        for field in df.schema
-        if isinstance(field.dataType, ArrayType | MapType | StructType)
-    }
-    flat = null_nans(df).withColumns(nested)
+    spelled: dict[str, Column] = {}
+    for field in df.schema:
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            spelled[field.name] = F.to_json(column(field.name))
+        elif isinstance(field.dataType, FractionalType) and dialect.decimal != ".":
+            spelled[field.name] = dialect.swap_decimal(column(field.name).cast("string"))
+    flat = null_nans(df).withColumns(spelled)
     if folder_per:
         writer = flat.hint("rebalance", column(folder_per)).write.partitionBy(folder_per)
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -135,8 +250,7 @@ def write_csv(
         storage.check_replaceable(df.sparkSession, path)
         writer = flat.write
     writer.mode("overwrite").options(
-        **_DIALECT,
-        encoding=encoding,
+        **dialect.options,
         compression="gzip" if compress else "none",
         emptyValue="",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -154,8 +268,15 @@ def write_report(report: DataFrame, path: str, encoding: str = LATIN_1) -> None:
     storage.write_bytes(report.sparkSession, path, text.getvalue().encode(encoding, "replace"))
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1) -> DataFrame:
-    """Read back what ``write_csv`` wrote from a flat table of this schema. Markers are ordinary text here."""
-    as_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
-    texts = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True, lineSep="\n").schema(as_text).csv(path)
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, dialect: Dialect = Dialect(), with_text: Sequence[str] = ()
+) -> DataFrame:
+    """Read back what ``write_csv`` wrote from a flat table of this schema. Markers are ordinary text here.
+
+    For each column ``x`` in ``with_text``, ``x_text`` follows with the field as it stands in the file.
+    """
+    texts = spark.read.options(**dialect.options, multiLine=True, lineSep="\n").schema(_as_text(schema.names)).csv(path)
+    fractions = [field.name for field in schema if isinstance(field.dataType, FractionalType)]
+    respelled = {name: dialect.swap_decimal(column(name)) for name in fractions if dialect.decimal != "."}
+    texts = texts.withColumns(respelled | {f"{name}_text": column(name) for name in with_text})
     return rewrite(texts, {f.name: f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in schema})

@@ -13,12 +13,13 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import storage
-from riskframe.expressions import constant, distinct_names, quoted
+from riskframe.expressions import column, constant, distinct_names, quoted
 from riskframe.functions.missing import ALL_MARKERS, STANDARD_MARKERS, markers_to_null
 from riskframe.functions.numbers import parse_as
 from riskframe.operators.cleaning import null_missing
@@ -31,6 +32,7 @@ SUMMARY_SUFFIX = "_summary.csv"
 # More header names than this means files without headers, not a table.
 MAX_COLUMNS = 10_000
 
+_SURPLUS = "__surplus"
 _FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 # Counting commas is much cheaper than splitting, and settles nearly every line.
 _HAS_SURPLUS = """if(octet_length(line_text) - octet_length(replace(line_text, ',')) < size(header),
@@ -49,6 +51,23 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def places_of(names: Column) -> Column:
+    """Where each of the names first stands in a file's ``header``, from 0; -1 if it is absent."""
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+class ParsedFolder(NamedTuple):
+    """A typed table and all that did not get into it.
+
+    ``unreadable_cells`` has ``file_path``, ``column_name``, ``cell_value`` and ``n_rows`` of the texts that do not fit
+    their type.
+    """
+
+    typed_table: DataFrame
+    surplus_lines: DataFrame
+    unreadable_cells: DataFrame
+
+
 @dataclass(frozen=True)
 class CsvFolder:
     """The lines and headers of the data files under a folder. ``file_path`` is always relative to that folder."""
@@ -116,22 +135,26 @@ class CsvFolder:
         appended where names differ only in case.
         """
         if columns is None:
-            found = self.column_names()
-            columns = dict(zip(distinct_names(["file_path", *found])[1:], found, strict=True))
-        wanted = constant(list(columns.values()), "array<string>")
-        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-        fields = [f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
-        records = self.records(places=places).where(f"NOT {_HAS_SURPLUS}")
-        return null_missing(records.selectExpr("file_path", *fields), markers)
+            columns = _column_names(self.column_names())
+        return self._fields(columns, markers).where(F.isnull(_SURPLUS)).drop(_SURPLUS)
 
     def typed_table(self, types: Mapping[str, str], markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
-        """Like ``text_table``, for the header names in ``types``.
-
-        Text that does not fit its type becomes null; ``unreadable_cells`` reports it.
-        """
-        columns = dict(zip(distinct_names(["file_path", *types])[1:], types, strict=True))
-        typed = [parse_as(name, types[header]).alias(name) for name, header in columns.items()]
-        return self.text_table(columns, markers).select("file_path", *typed)
+        """Like ``text_table``, for the header names in ``types``. Text that does not fit its type becomes null."""
+        return _typed(self.text_table(_column_names(types), markers), types)
+
+    def parse(self, types: Mapping[str, str], markers: Sequence[str] = ALL_MARKERS) -> ParsedFolder:
+        """The ``typed_table`` together with its reports. Each line is split once for all three."""
+        fields = materialize(self._fields(_column_names(types), markers), "csv-fields")
+        texts = fields.where(F.isnull(_SURPLUS))
+        surplus = fields.where(F.isnotnull(_SURPLUS)).select("file_path", F.col(_SURPLUS).alias("line_text"))
+        return ParsedFolder(_typed(texts, types), surplus, _unreadable(texts, types))
+
+    def _fields(self, columns: Mapping[str, str], markers: Sequence[str]) -> DataFrame:
+        """Every record's chosen fields, and its whole text if it has surplus ones."""
+        records = self.records(places=places_of(constant(list(columns.values()), "array<string>")))
+        fields = [f"get(fields, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
+        surplus = f"if({_HAS_SURPLUS}, line_text, NULL) AS {_SURPLUS}"
+        return null_missing(records.selectExpr("file_path", *fields, surplus), markers)
 
     def as_inferred(self, inferred: DataFrame, subfolder: str, markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
         """The files of one top folder as a ``typed_table``, with the types that ``inferred_types`` found."""
@@ -140,29 +163,20 @@ class CsvFolder:
         types = dict(inferred.where(F.col("folder") == subfolder).select("column_name", "inferred_type").collect())
         return part.typed_table({name: types.get(name, "string") for name in header_names}, markers)
 
-    def unreadable_cells(self, types: Mapping[str, str], markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
-        """``file_path``, ``column_name``, ``cell_value`` and ``n_rows`` of the texts that do not fit their type."""
-        checked = {name: data_type for name, data_type in types.items() if data_type != "string"}
-        texts = self.text_table({f"text_{i}": name for i, name in enumerate(checked)}, markers)
-        misfits = [
-            F.when(parse_as(f"text_{i}", kind).isNull(), F.col(f"text_{i}")) for i, kind in enumerate(checked.values())
-        ]
-        by_name = F.map_from_arrays(constant(list(checked), "array<string>"), F.array(*misfits).cast("array<string>"))
-        return (
-            texts.select("file_path", F.explode_outer(by_name).alias("column_name", "cell_value"))
-            .where("cell_value IS NOT NULL")
-            .groupBy("file_path", "column_name", "cell_value")
-            .agg(F.count("*").alias("n_rows"))
-        )
+    def cells(self, markers: Sequence[str] = ALL_MARKERS, names: Column | None = None) -> DataFrame:
+        """``file_path``, ``column_name`` and ``text`` of every cell, and one more for each file and name.
 
-    def cells(self, markers: Sequence[str] = ALL_MARKERS) -> DataFrame:
-        """``file_path``, ``column_name`` and ``text`` of every cell, and a null cell for each name of each header."""
-        names_once = F.expr("transform(header, (name, i) -> if(array_position(header, name) = i + 1, name, NULL))")
-        records = self.records(names=names_once).where(f"NOT {_HAS_SURPLUS}").select("file_path", "names", "fields")
+        These last are null and not ``in_record``; they keep the columns of files without records in view.
+        ``names`` chooses the columns per file, from its ``file_path`` and ``header``; by default all that it has.
+        """
+        names = F.array_distinct("header" if names is None else names)
+        records = self.records(names=names, places=places_of(names)).where(f"NOT {_HAS_SURPLUS}")
+        no_fields = F.array().cast("array<string>")
         return (
-            records.union(self.headers.selectExpr("file_path", "header", "CAST(array() AS array<string>)"))
-            .selectExpr("file_path", "fields", "posexplode_outer(names) AS (place, column_name)")
-            .selectExpr("file_path", "column_name", "get(fields, place) AS text")
+            records.select("file_path", "names", "places", "fields", F.lit(True).alias("in_record"))
+            .union(self.headers.select("file_path", names, places_of(names), no_fields, F.lit(False)))
+            .selectExpr("*", "posexplode_outer(names) AS (number, column_name)")
+            .selectExpr("file_path", "column_name", "get(fields, places[number]) AS text", "in_record")
             .where("column_name IS NOT NULL")
             .withColumn("text", markers_to_null("text", markers))
         )
@@ -219,3 +233,24 @@ class CsvFolder:
         if n_unserved:
             raise FileNotFoundError(f"{n_unserved} requests exist neither as .csv nor as .csv.gz, such as {example}")
         return served
+
+
+def _column_names(header_names: Collection[str]) -> dict[str, str]:
+    return dict(zip(distinct_names(["file_path", *header_names])[1:], header_names, strict=True))
+
+
+def _typed(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    typed = [parse_as(name, types[header]).alias(name) for name, header in _column_names(types).items()]
+    return texts.select("file_path", *typed)
+
+
+def _unreadable(texts: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    checked = {header: name for name, header in _column_names(types).items() if types[header] != "string"}
+    misfits = [F.when(parse_as(name, types[header]).isNull(), column(name)) for header, name in checked.items()]
+    by_name = F.map_from_arrays(constant(list(checked), "array<string>"), F.array(*misfits).cast("array<string>"))
+    return (
+        texts.select("file_path", F.explode_outer(by_name).alias("column_name", "cell_value"))
+        .where("cell_value IS NOT NULL")
+        .groupBy("file_path", "column_name", "cell_value")
+        .agg(F.count("*").alias("n_rows"))
+    )

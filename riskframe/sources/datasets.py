@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,41 +12,54 @@ from pyspark.sql import functions as F
 
 from riskframe import storage
 from riskframe.expressions import column, distinct_names
-from riskframe.functions.numbers import parse_as
-from riskframe.operators.joins import lookup
+from riskframe.functions.missing import ALL_MARKERS
+from riskframe.operators.cells import cells, column_name
+from riskframe.operators.joins import lookup, stack
 from riskframe.operators.series import Series
-from riskframe.sources.csv import GZIP_ENDING, PLAIN_ENDING, read_csv_text
+from riskframe.sources import csv
+from riskframe.sources.csv import GZIP_ENDING, PLAIN_ENDING, Dialect
 from riskframe.sources.snapshots import NoRecentSnapshot, latest_snapshot, recent_months
-from riskframe.workspace import materialize
+from riskframe.workspace import materialize, store
 
 PARQUET_ENDING = ".parquet"
 ROW_ID = "row_id"
 MONTH_IN_NAME = "{month}"
 
 Schema = Mapping[str, str]
-_BLOCK = ("__file", "__block")
-_LINE = "__line"
+_BLOCK = (csv.FILE, csv.BLOCK)
 
 
 class MissingColumns(ValueError):
     """A dataset lacks columns that a job needs."""
 
 
+class UnreadableColumns(ValueError):
+    """Columns that a job needs hold text that is neither a value of their type nor a missing-value marker."""
+
+
 @dataclass(frozen=True)
 class Datasets:
     """The datasets of one folder.
 
     The dataset ``x`` is the first that exists of ``x.parquet``, ``x.csv.gz``, ``x.csv`` and the catalog table ``x``.
     A name that has a CSV ending is tried as it is, and then under the other ending.
+
+    CSV never loses a record or a value unnoticed. Reading fails on an open quote, and if more than a share of
+    ``max_unreadable`` of a required column's cells do not fit its type. Under ``report_folder`` each dataset leaves its
+    counts of ``unreadable_cells`` and its ``surplus_lines``; without that folder, a surplus field fails too.
     """
 
     spark: SparkSession
     folder: str
+    dialect: Dialect = Dialect()
+    report_folder: str | None = None
+    max_unreadable: float = 0.0
 
     def check(self, name: str, schema: Schema) -> None:
         """Raise unless the dataset exists and has the columns of ``schema``. Only its header is read."""
         path = self._locate(name)
-        _require_columns(self._open(name, path, multiline=True), name, schema, _is_csv(path))
+        header = csv.read_header(self.spark, path, self.dialect) if _is_csv(path) else self._open(name, path).columns
+        _require_columns(header, name, schema, _is_csv(path))
 
     def read(self, name: str, schema: Schema | None = None, spread_by: str | None = None) -> DataFrame:
         """Read a dataset. With a ``schema`` of names and SQL types, check that it has these columns and type them.
@@ -58,12 +71,12 @@ class Datasets:
         would leave most cores idle, its rows are then shared out by that column.
         """
         path = self._locate(name)
+        if _is_csv(path):
+            return self._read_csv(name, path, schema)
         table = self._open(name, path)
         if schema is not None:
-            _require_columns(table, name, schema, _is_csv(path))
-            if _is_csv(path):
-                return self._parsed_once(table, path, schema)
-            table = _typed(table, schema)
+            _require_columns(table.columns, name, schema, can_be_numbered=False)
+            table = _typed(table, schema, self.dialect)
         return self._spread(table, path, spread_by) if spread_by and path else table
 
     def read_latest(self, name: str, schema: Schema, as_of: int, period: str = "periodo") -> DataFrame:
@@ -100,9 +113,7 @@ class Datasets:
             return None
         raise FileNotFoundError(f"Dataset {name} is neither a table nor one of {', '.join(self._paths(name))}")
 
-    def _open(self, name: str, path: str | None, multiline: bool | None = None) -> DataFrame:
-        if _is_csv(path):
-            return read_csv_text(self.spark, path, multiline=multiline)
+    def _open(self, name: str, path: str | None) -> DataFrame:
         return self.spark.table(name) if path is None else self.spark.read.parquet(path)
 
     def _spread(self, table: DataFrame, path: str, by: str) -> DataFrame:
@@ -110,13 +121,39 @@ class Datasets:
         leaves_cores_idle = 2 * (storage.max_readers(self.spark, path) or cores) < cores
         return table.repartition(cores, column(by)) if leaves_cores_idle else table
 
-    def _parsed_once(self, texts: DataFrame, path: str, schema: Schema) -> DataFrame:
-        origin = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
-        placed = texts.select("*", *origin).toDF(*texts.columns, *_BLOCK, _LINE)
-        rows = materialize(_typed(self._spread(placed, path, _LINE), schema), "csv-rows")
+    def _read_csv(self, name: str, path: str, schema: Schema | None) -> DataFrame:
+        self.check(name, schema or {})
+        texts = csv.read_records(self.spark, path, self.dialect, self._report_path(name, "surplus_lines"))
+        if schema is None:
+            return texts.drop(*csv.ORIGIN)
+        texts = self._spread(texts.toDF(*_plain_names(texts.columns)), path, csv.LINE)
+        self._check_cells(texts, name, schema)
+        rows = materialize(_typed(texts, schema, self.dialect), "csv-rows")
         if ROW_ID in schema and ROW_ID not in rows.columns:
             rows = _numbered_in_file_order(rows)
-        return rows.drop(*_BLOCK, _LINE)
+        return rows.drop(*csv.ORIGIN)
+
+    def _check_cells(self, texts: DataFrame, name: str, schema: Schema) -> None:
+        """Count the cells of each required column that hold something, and those of them that do not fit its type."""
+        counted = []
+        for data_type in sorted({schema.get(found, "string") for found in texts.columns} - {"string"}):
+            alike = [found for found in texts.columns if schema.get(found) == data_type]
+            filled = cells(texts, alike).where(~F.trim("text").isin(*ALL_MARKERS))
+            misfit = F.when(csv.parse_field("text", data_type, self.dialect).isNull(), F.col("text"))
+            counted.append(filled.select(column_name(alike), misfit.alias("misfit")))
+        if not counted:
+            return
+        report = stack(counted).groupBy("column_name", "misfit").count().groupBy("column_name")
+        measures = ("sum(count) AS n_filled", "sum(nvl2(misfit, count, 0)) AS n_unreadable", "min(misfit) AS example")
+        report = report.agg(*map(F.expr, measures))
+        if path := self._report_path(name, "unreadable_cells"):
+            report = store(report, path)
+        if failed := report.where(F.col("n_unreadable") > F.col("n_filled") * self.max_unreadable).collect():
+            listed = ", ".join(f"{row.column_name} ({row.n_unreadable:,}, such as {row.example!r})" for row in failed)
+            raise UnreadableColumns(f"Dataset {name} has unreadable cells in {listed}")
+
+    def _report_path(self, name: str, report: str) -> str | None:
+        return self.report_folder and storage.join(self.report_folder, re.sub(r"\W", "_", name), report)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
@@ -128,21 +165,21 @@ def _is_csv(path: str | None) -> bool:
     return path is not None and path.endswith((PLAIN_ENDING, GZIP_ENDING))
 
 
-def _plain_names(table: DataFrame) -> list[str]:
-    return distinct_names(header.strip().lower() for header in table.columns)
+def _plain_names(header: Sequence[str]) -> list[str]:
+    return distinct_names(name.strip().lower() for name in header)
 
 
-def _require_columns(table: DataFrame, name: str, schema: Schema, can_be_numbered: bool) -> None:
-    found = _plain_names(table) + ([ROW_ID] if can_be_numbered else [])
+def _require_columns(header: Sequence[str], name: str, schema: Schema, can_be_numbered: bool) -> None:
+    found = _plain_names(header) + ([ROW_ID] if can_be_numbered else [])
     missing = [wanted for wanted in schema if wanted not in found]
     if missing:
         raise MissingColumns(f"Dataset {name} lacks the required columns {', '.join(missing)}")
 
 
-def _typed(table: DataFrame, schema: Schema) -> DataFrame:
-    table = table.toDF(*_plain_names(table))
+def _typed(table: DataFrame, schema: Schema, dialect: Dialect) -> DataFrame:
+    table = table.toDF(*_plain_names(table.columns))
     retyped = {
-        name: parse_as(name, schema[name]) if found == "string" else column(name).try_cast(schema[name])
+        name: csv.parse_field(name, schema[name], dialect) if found == "string" else column(name).try_cast(schema[name])
         for name, found in table.dtypes
         if found != schema.get(name, found)
     }
@@ -151,7 +188,7 @@ def _typed(table: DataFrame, schema: Schema) -> DataFrame:
 
 def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
     """Lines are numbered consecutively within a block of a file, so only the blocks need to be put in order."""
-    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("n_rows"), F.max(_LINE).alias("last_line"))
+    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("n_rows"), F.max(csv.LINE).alias("last_line"))
     counted = Series(blocks, (), _BLOCK).running_sums({"n_so_far": F.col("n_rows")})
-    shifted = lookup(rows, counted.selectExpr(*_BLOCK, "n_so_far - last_line AS __shift"), _BLOCK, _LINE)
-    return shifted.withColumn(ROW_ID, F.col(_LINE) + F.col("__shift")).drop("__shift")
+    shifted = lookup(rows, counted.selectExpr(*_BLOCK, "n_so_far - last_line AS __shift"), _BLOCK, csv.LINE)
+    return shifted.withColumn(ROW_ID, F.col(csv.LINE) + F.col("__shift")).drop("__shift")

@@ -6,6 +6,7 @@ tasks use Arrow's file systems. Their functions are closures, so executors need
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import io
 import itertools
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 
 from riskframe import storage
 from riskframe.expressions import ColumnOrName, column, small_table
-from riskframe.operators.joins import lookup
+from riskframe.operators.joins import lookup, stack
 from riskframe.sources.csv import LATIN_1
 from riskframe.workspace import materialize
 
 LINES_PER_BLOCK = 8192
+_BYTES_PER_BLOCK = 1 << 20
 _ENTRY = "file_path string, is_folder boolean, n_bytes bigint"
 
 
@@ -96,24 +98,28 @@ def read_lines(
     Spark's text source silently passes over names that start with ``_`` or ``.``, and over local names that the
     JVM's locale cannot spell. So its result is checked against a listing, and what it missed is read as well.
     """
-    # The text source can skip damage, but cannot say where it was.
-    for_spark = [ending for ending in endings if not (mark_damage and ending.endswith(".gz"))]
-    lines = materialize(_read_with_spark(spark, folder, for_spark, encoding), "lines")
+    lines = materialize(_read_with_spark(spark, folder, endings, encoding, mark_damage), "lines")
+    uri, n_tasks = _arrow_uri(spark, folder), spark.sparkContext.defaultParallelism
 
     has_ending = F.col("file_path").rlike("(" + "|".join(map(re.escape, endings)) + r")\z")
     listed = list_files(spark, folder, fan_out_levels=1).where(has_ending & (F.col("n_bytes") > 0))
-    missed = listed.join(lines.select("file_path").distinct(), "file_path", "left_anti")
-    if mark_damage or missed.count():
-        others = _read_with_arrow(missed, _arrow_uri(spark, folder), encoding, mark_damage)
-        return lines.unionByName(materialize(others, "lines"))
-    return lines
+    missed = listed.join(lines.where("in_first_block").select("file_path").distinct(), "file_path", "left_anti")
+    others = []
+    if missed.count():
+        others.append(_read_with_arrow(missed.repartition(n_tasks, "file_path"), uri, encoding, mark_damage))
+    if mark_damage:
+        others.append(_damage_marks(listed.where("endswith(file_path, '.gz')").repartition(n_tasks, "file_path"), uri))
+    return stack([lines, *[materialize(other, "lines") for other in others]])
 
 
-def _read_with_spark(spark: SparkSession, folder: str, endings: Sequence[str], encoding: str) -> DataFrame:
+def _read_with_spark(
+    spark: SparkSession, folder: str, endings: Sequence[str], encoding: str, stop_at_damage: bool
+) -> DataFrame:
     # In the path of a URI a plus sign is a plus sign, unlike in the query strings that url_decode is made for.
     uri_path = F.replace(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
     after_folder = len(storage.without_scheme(spark, folder).rstrip("/")) + 2
-    texts = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(endings) + "}").text(folder)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*{" + ",".join(endings) + "}")
+    texts = reader.option("ignoreCorruptFiles", stop_at_damage).text(folder)
     return texts.select(
         F.substr(F.url_decode(uri_path), F.lit(after_folder)).alias("file_path"),
         F.expr("_metadata.file_block_start = 0 AS in_first_block"),
@@ -122,15 +128,40 @@ def _read_with_spark(spark: SparkSession, folder: str, endings: Sequence[str], e
     )
 
 
-def _read_with_arrow(files: DataFrame, uri: str, encoding: str, mark_damage: bool) -> DataFrame:
-    def lines_of(file_system: FileSystem, path: str) -> Iterator[str | None]:
+def _damage_marks(files: DataFrame, uri: str) -> DataFrame:
+    """A last, null line for each gzip file that cannot be unpacked to its end. The bytes are not looked at."""
+
+    def is_damaged(file_system: FileSystem, path: str) -> bool:
+        with file_system.open_input_stream(path) as stream:
+            try:
+                while stream.read(_BYTES_PER_BLOCK):
+                    pass
+            except OSError:
+                return True
+        return False
+
+    def damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            found = [is_damaged(file_system, posixpath.join(root, path)) for path in batch["file_path"].to_pylist()]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    marks = ("true AS in_first_block", f"{2**63 - 1} AS line_no", "string(NULL) AS line_text")
+    return files.select("file_path").mapInArrow(damaged, "file_path string").selectExpr("file_path", *marks)
+
+
+def _read_with_arrow(files: DataFrame, uri: str, encoding: str, stop_at_damage: bool) -> DataFrame:
+    """Read files as Spark's text source would have, which drops a byte-order mark."""
+    byte_order_mark = codecs.BOM_UTF8.decode(encoding)
+
+    def lines_of(file_system: FileSystem, path: str) -> Iterator[str]:
         with io.TextIOWrapper(file_system.open_input_stream(path), encoding) as stream:
             try:
+                yield stream.readline().removeprefix(byte_order_mark).rstrip("\n")
                 yield from (line.rstrip("\n") for line in stream)
             except OSError:
-                if not mark_damage:
+                if not stop_at_damage:
                     raise
-                yield None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -142,8 +173,7 @@ def _read_with_arrow(files: DataFrame, uri: str, encoding: str, mark_damage: boo
                     {"file_path": [path] * len(block), "line_no": numbers, "line_text": pa.array(texts, pa.string())}
                 )
 
-    shared_out = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
-    lines = shared_out.mapInArrow(read, "file_path string, line_no bigint, line_text string")
+    lines = files.mapInArrow(read, "file_path string, line_no bigint, line_text string")
     return lines.withColumn("in_first_block", F.lit(True))
 
 
