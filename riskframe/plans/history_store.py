@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe import storage
 from riskframe.operators.dedupe import first_per_key
 from riskframe.operators.windows import lag_names, lags
 from riskframe.plans.claims import HISTORY_TERMS, with_claim_history
@@ -23,15 +24,17 @@ class HistoryStore:
     """One row per term with the statistics of its previous terms, as if all extracts had come at once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, _SCHEMA, TERM_KEY)
+        self._table = KeyedTable(spark, folder, _SCHEMA, TERM_KEY, bucket_by=CAR_KEY)
 
     def merge(self, extract: DataFrame, extract_no: int) -> None:
         """Merge raw policy rows, late and restated terms included. Extract numbers must rise.
 
         Only the cars in the extract are recomputed, and only terms that changed are written. Repeating a merge
-        is harmless, whether it had finished or was stopped.
+        is harmless, whether it had finished or was stopped. Another extract under a used number is refused.
         """
         arrived = with_modelled_amount(extract).select(*_STATEMENT, F.lit(True).alias("is_new"))
+        if self._was_merged(arrived, extract_no):
+            return
         stored = self._table.read(matching=arrived.select(*CAR_KEY).distinct())
         stored = stored.select(*_STATEMENT, F.lit(False).alias("is_new"), F.col("past_row_ids").alias("stored_past"))
         terms = first_per_key(stored.unionByName(arrived, allowMissingColumns=True), TERM_KEY, ["row_id", "is_new"])
@@ -46,3 +49,15 @@ class HistoryStore:
         is_latest = F.col(VERSION) == F.lit(self._table.latest_version())
         kind = F.when(is_latest, F.col("change_kind")).otherwise("unchanged")
         return self._table.with_versions().withColumn("change_kind", kind).drop(VERSION, "past_row_ids")
+
+    def _was_merged(self, statements: DataFrame, extract_no: int) -> bool:
+        """Compare the extract's row count and hash with those recorded under its number, or else record them."""
+        n_rows, digest = statements.agg(F.count("*"), F.sum(F.xxhash64(*_STATEMENT).cast("decimal(38, 0)"))).first()
+        spark, path = statements.sparkSession, storage.join(self._table.folder, "extracts", f"{extract_no}.json")
+        content = {"n_rows": n_rows, "digest": str(digest)}
+        if not self._table.has_version(extract_no):
+            storage.write_json(spark, path, content)
+            return False
+        if storage.read_json(spark, path) != content:
+            raise ValueError(f"A different extract was already merged as number {extract_no}")
+        return True

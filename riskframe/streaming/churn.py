@@ -16,12 +16,15 @@ _SCHEMA = "p_auto string, periodo int, prob double, n_scores bigint"
 def start_churn_upsert(scores: DataFrame, folder: str, as_of: int, every: str | None = None) -> RunningJob:
     """Keep the highest probability and the number of scores of each plate's newest month up to ``as_of``.
 
-    The month takes precedence in the table, so a late row of an older month never replaces a newer one.
+    A plate's stored row is all the state there is: a batch is added to it, and only the newest month is kept again.
     """
-    months = (
-        scores.where(F.col("p_auto").isNotNull() & (F.col("periodo") <= as_of))
-        .groupBy("p_auto", "periodo")
-        .agg(F.max(nan_to_null("prob")).alias("prob"), F.count("*").alias("n_scores"))
-    )
-    table = KeyedTable(scores.sparkSession, folder, _SCHEMA, ("p_auto",), precedence=("periodo",))
-    return start_upserts(months, table, lambda changed: last_per_key(changed, "p_auto", "periodo"), every)
+    table = KeyedTable(scores.sparkSession, folder, _SCHEMA, ("p_auto",), bucket_by=("p_auto",))
+
+    def newest_months(batch: DataFrame) -> DataFrame:
+        both = batch.unionByName(table.read(matching=batch.select("p_auto").distinct()))
+        months = both.groupBy("p_auto", "periodo").agg(F.max("prob").alias("prob"), F.sum("n_scores").alias("n_scores"))
+        return last_per_key(months, "p_auto", "periodo")
+
+    accepted = scores.where(F.col("p_auto").isNotNull() & (F.col("periodo") <= as_of))
+    counted = accepted.select("p_auto", "periodo", nan_to_null("prob").alias("prob"), F.lit(1).alias("n_scores"))
+    return start_upserts(counted, table, newest_months, every)

@@ -71,7 +71,7 @@ def start_rolling_balance(reports: DataFrame, folder: str, every: str | None = N
     A month that has left the frame can never return to it. So the stored ``frame`` is all the state there is:
     a batch is settled together with the frames of its customers, and the latest months are kept again.
     """
-    table = KeyedTable(reports.sparkSession, folder, _BALANCE_SCHEMA, ("id_unico",))
+    table = KeyedTable(reports.sparkSession, folder, _BALANCE_SCHEMA, ("id_unico",), bucket_by=("id_unico",))
 
     def new_frames(batch: DataFrame) -> DataFrame:
         stored = table.read(matching=batch.select("id_unico").distinct()).selectExpr("id_unico", "inline(frame)")
