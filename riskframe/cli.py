@@ -1,4 +1,4 @@
-"""The command line: ``riskframe renewals``, ``profile``, ``stream`` and ``query``."""
+"""The command line: ``riskframe renewals``, ``rescore``, ``profile``, ``stream`` and ``query``."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe import storage
 from riskframe.models.boosting import MAX_ROUNDS, BoostingSettings
 from riskframe.plans import renewal_run, schemas
-from riskframe.plans.folder_profile import profile_folder
+from riskframe.plans.folder_profile import ProfileOptions, profile_folder
 from riskframe.plans.risk_models import ModelSettings, RiskModels
 from riskframe.plans.training_table import TableSettings, TrainingTable
 from riskframe.session import build_session
+from riskframe.sources.csv import Dialect
 from riskframe.sources.csv_folder import MAX_COLUMNS, SUMMARY_SUFFIX
 from riskframe.sources.datasets import Datasets
 from riskframe.streaming import churn, credit, policies, scoring
@@ -29,20 +31,34 @@ _STREAM_SCHEMAS = {
 }
 
 
+def _datasets(spark: SparkSession, args: argparse.Namespace, reports_under: str) -> Datasets:
+    dialect = Dialect(args.separator, args.decimal, args.encoding, args.multiline)
+    reports = storage.join(reports_under, renewal_run.INPUT_REPORTS)
+    return Datasets(spark, args.inputs, dialect, reports, args.max_unreadable)
+
+
 def _renewals(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = renewal_run.RunSettings(
         table=TableSettings(args.as_of, args.policies, args.vehicles),
-        models=ModelSettings(BoostingSettings(round_limit=args.round_limit, rounds_per_step=args.rounds_per_step)),
+        models=ModelSettings(BoostingSettings(round_limit=args.round_limit)),
         renewals=args.renewals,
         persons=args.persons,
         churn_scores=args.churn_scores,
     )
-    losses = renewal_run.run(Datasets(spark, args.inputs), args.work, settings, args.output, resume=not args.restart)
+    losses = renewal_run.run(_datasets(spark, args, args.work), args.work, settings, args.output, not args.restart)
+    print(f"Wrote the expected losses of {losses.count():,} plates.")
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = TableSettings(args.as_of, args.policies, args.vehicles)
+    settings = renewal_run.RunSettings(table, renewals=args.renewals, persons=args.persons)
+    losses = renewal_run.rescore(_datasets(spark, args, args.output), args.work, settings, args.output)
     print(f"Wrote the expected losses of {losses.count():,} plates.")
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
-    profile_folder(spark, args.folder, args.suffix).show(MAX_COLUMNS)
+    options = ProfileOptions(args.columns, args.summary)
+    profile_folder(spark, args.folder, args.suffix, options=options).show(MAX_COLUMNS)
 
 
 def _start_stream(rows: DataFrame, args: argparse.Namespace) -> RunningJob:
@@ -80,30 +96,45 @@ def _add_dataset(parser: argparse.ArgumentParser, dataset: str) -> None:
     parser.add_argument(option, default=dataset, metavar="NAME", help="dataset name (default: %(default)s)")
 
 
+def _add_inputs(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--inputs", required=True, help="folder that holds the datasets")
+    parser.add_argument("--as-of", required=True, type=int, metavar="YYYYMM", help="month of the run")
+    for dataset in ("policies", "vehicles", "renewals", "persons"):
+        _add_dataset(parser, dataset)
+    files = parser.add_argument_group("CSV inputs")
+    for option in ("separator", "decimal", "encoding"):
+        files.add_argument(f"--{option}", default=getattr(Dialect, option), help="default: %(default)s")
+    files.add_argument("--multiline", action="store_true", help="accept line breaks inside quotes")
+    files.add_argument(
+        "--max-unreadable", type=float, default=0.0, metavar="SHARE", help="of a column's cells (default: none)"
+    )
+
+
 def _describe_renewals(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_renewals)
-    parser.add_argument("--inputs", required=True, help="folder that holds the datasets")
+    _add_inputs(parser)
+    _add_dataset(parser, "churn_scores")
     parser.add_argument("--work", required=True, help="folder for the training table and the models")
     parser.add_argument("--output", help="folder for the result (default: WORK/results)")
-    parser.add_argument("--as-of", required=True, type=int, metavar="YYYYMM", help="month of the run")
-    for dataset in ("policies", "vehicles", "renewals", "persons", "churn_scores"):
-        _add_dataset(parser, dataset)
     parser.add_argument(
         "--round-limit", type=int, default=MAX_ROUNDS, help="most boosting rounds per model (default: %(default)s)"
     )
-    parser.add_argument(
-        "--rounds-per-step",
-        type=int,
-        default=BoostingSettings.rounds_per_step,
-        help="trees grown together (default: %(default)s)",
-    )
     parser.add_argument("--restart", action="store_true", help="redo the phases that an earlier run stored")
 
 
+def _describe_rescore(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_rescore)
+    _add_inputs(parser)
+    parser.add_argument("--work", required=True, help="work folder of a finished monthly job; it is only read")
+    parser.add_argument("--output", required=True, help="folder for the result")
+
+
 def _describe_profile(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_profile)
     parser.add_argument("folder")
     parser.add_argument("--suffix", default=SUMMARY_SUFFIX, help="ending of the profile's name (default: %(default)s)")
+    parser.add_argument("--columns", nargs="+", metavar="NAME", help="header names to profile (default: all)")
+    parser.add_argument("--no-summary", dest="summary", action="store_false", help="leave the summary columns empty")
 
 
 def _describe_stream(parser: argparse.ArgumentParser) -> None:
@@ -131,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description="Profiling and renewal-risk scoring on Spark.")
     commands = parser.add_subparsers(required=True)
     _describe_renewals(commands.add_parser("renewals", help="run the monthly job, from policies to expected losses"))
+    _describe_rescore(commands.add_parser("rescore", help="score a newer extract with the models of an earlier run"))
     _describe_profile(commands.add_parser("profile", help="profile CSV files, and write the profile beside them"))
     _describe_stream(commands.add_parser("stream", help="keep a table current while files arrive"))
     _describe_query(commands.add_parser("query", help="run a ready-made query"))

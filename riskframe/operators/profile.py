@@ -66,15 +66,15 @@ def value_counts(df: DataFrame, columns: Names, at_least: int = 1, fewer_than: i
     return counts.select(column_name(columns), cell_text().alias("cell_value"), "n_rows")
 
 
-def most_frequent(counts: DataFrame, n: int) -> DataFrame:
+def most_frequent(counts: DataFrame, n: int, by: Names = "column_no") -> DataFrame:
     """From ``cells.frequencies``, each column's ``n`` commonest values with their ``place``; ties by value."""
-    return top_per_key(counts.where(HAS_VALUE), "column_no", [F.desc("n_rows"), *ascending(VALUE)], n, "place")
+    return top_per_key(counts.where(HAS_VALUE), by, [F.desc("n_rows"), *ascending(VALUE)], n, "place")
 
 
 def top_values(df: DataFrame, columns: Names | None = None, n: int = DEFAULT_TOP_VALUES) -> DataFrame:
     """Per column: ``top_1`` to ``top_<n>`` as ``value (1,234)``, and empty text in the places left over."""
     columns = _chosen(df, columns)
-    labels = _top_labels(frequencies(df, columns), n).drop("top_value", "top_count")
+    labels = top_labels(frequencies(df, columns), n).drop("top_value", "top_count")
     return for_every_column(labels, columns).fillna("")
 
 
@@ -145,7 +145,7 @@ def describe(
         .fillna(0, ["n_nulls", "n_values", "n_distinct"])
     )
     if top > 0:
-        profile = profile.join(_top_labels(counts, top), "column_no", "left").fillna("", _top_names(top))
+        profile = profile.join(top_labels(counts, top), "column_no", "left").fillna("", top_names(top))
     if summary:
         profile = profile.join(_number_statistics(counts, QUARTILES).drop("n_values"), "column_no", "left")
     return profile.drop("column_no")
@@ -155,16 +155,18 @@ def _named(measures: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()]
 
 
-def _top_names(n: int) -> list[str]:
+def top_names(n: int) -> list[str]:
+    """The columns that hold the ``n`` commonest values."""
     return [f"top_{place}" for place in range(1, n + 1)]
 
 
-def _top_labels(counts: DataFrame, n: int) -> DataFrame:
+def top_labels(counts: DataFrame, n: int, by: Names = "column_no") -> DataFrame:
+    """The ``most_frequent`` values side by side as ``value (1,234)``, and the first as ``top_value``, ``top_count``."""
     shown = F.coalesce("text", F.col("whole").cast("string"), plain_decimal("number"))
-    ranked = most_frequent(counts, n).withColumn("shown", shown).withColumn("label", with_count("shown", "n_rows"))
-    measures = {name: f"max(if(place = {place}, label, NULL))" for place, name in enumerate(_top_names(n), start=1)}
+    ranked = most_frequent(counts, n, by).withColumn("shown", shown).withColumn("label", with_count("shown", "n_rows"))
+    measures = {name: f"max(if(place = {place}, label, NULL))" for place, name in enumerate(top_names(n), start=1)}
     measures |= {"top_value": "max(if(place = 1, shown, NULL))", "top_count": "max(n_rows)"}
-    return ranked.groupBy("column_no").agg(*_named(measures))
+    return ranked.groupBy(*names(by)).agg(*_named(measures))
 
 
 def _number_statistics(counts: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:

@@ -1,0 +1,37 @@
+"""Handing the inputs of the monthly job over as CSV, in the form in which the insurer's other tools deliver them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe import storage
+from riskframe.expressions import column
+from riskframe.functions.numbers import INTEGER_TYPES
+from riskframe.sources.csv import GZIP_ENDING, PLAIN_ENDING, Dialect, write_csv
+from riskframe.sources.datasets import MONTH_IN_NAME, Datasets
+
+DIALECT = Dialect(multiline=True)
+MONTHLY_CHURN = f"churn_scores/month={MONTH_IN_NAME}"
+
+_ENDINGS = {"policies": GZIP_ENDING, "vehicles": GZIP_ENDING, "persons": GZIP_ENDING, "renewals": PLAIN_ENDING}
+_ODD_HEADERS = {"id_asegurado": "ID_ASEGURADO "}
+
+
+def deliver(tables: Datasets, folder: str) -> Datasets:
+    """Write the five inputs whole, and return them as datasets. The churn scores are named ``MONTHLY_CHURN``."""
+    for name, ending in _ENDINGS.items():
+        rows = _as_delivered(tables.read(name, spread_by="row_id" if name == "policies" else None))
+        write_csv(rows, storage.join(folder, name + ending), DIALECT, compress=ending == GZIP_ENDING)
+    months = _as_delivered(tables.read("churn_scores")).withColumn("month", F.concat("periodo", F.lit(PLAIN_ENDING)))
+    write_csv(months, storage.join(folder, "churn_scores"), DIALECT, compress=False, folder_per="month")
+    return Datasets(tables.spark, folder, DIALECT)
+
+
+def _as_delivered(table: DataFrame) -> DataFrame:
+    """Headers are in upper case, and an integer column that has a null carries a zero fraction, as pandas writes it."""
+    integers = [name for name, data_type in table.dtypes if data_type in INTEGER_TYPES]
+    n_rows, *n_values = table.agg(F.count("*"), *map(F.count, map(column, integers))).first()
+    with_nulls = [name for name, n_filled in zip(integers, n_values, strict=True) if n_filled < n_rows]
+    spelled = table.withColumns({name: F.concat(column(name), F.lit(".0")) for name in with_nulls})
+    return spelled.toDF(*[_ODD_HEADERS.get(name, name.upper()) for name in table.columns])

@@ -1,22 +1,44 @@
-"""The profiling job: a folder of CSV files, read as one text table and described column by column."""
+"""The profiling jobs: folders of CSV files, read as text tables and described column by column."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe import storage
 from riskframe.expressions import constant
-from riskframe.operators.profile import DEFAULT_TOP_VALUES, describe
-from riskframe.sources.csv import PLAIN_ENDING, write_report
+from riskframe.functions.missing import STANDARD_MARKERS
+from riskframe.operators.cells import frequencies
+from riskframe.operators.profile import DEFAULT_TOP_VALUES, describe, top_labels, top_names
+from riskframe.sources.csv import PLAIN_ENDING, Dialect, write_report
 from riskframe.sources.csv_folder import SUMMARY_SUFFIX, CsvFolder
+from riskframe.sources.files import restore_files, top_folder
 from riskframe.workspace import materialize, store
 
 SET_ASIDE_FOLDER = "_surplus_lines"
+SUMMARY_COLUMNS = ("n_values", "top_value", "top_count")
+
+
+@dataclass(frozen=True)
+class ProfileOptions:
+    """Which header names to profile, by default all, and whether to fill the ``SUMMARY_COLUMNS``.
+
+    A chosen name that the files lack is null in every record.
+    """
+
+    columns: Sequence[str] | None = None
+    summary: bool = True
 
 
 def profile_folder(
-    spark: SparkSession, folder: str, suffix: str = SUMMARY_SUFFIX, top: int = DEFAULT_TOP_VALUES
+    spark: SparkSession,
+    folder: str,
+    suffix: str = SUMMARY_SUFFIX,
+    top: int = DEFAULT_TOP_VALUES,
+    options: ProfileOptions = ProfileOptions(),
 ) -> DataFrame:
     """Profile the data files under a folder, one row per header name.
 
@@ -24,17 +46,72 @@ def profile_folder(
     Files with that suffix are never inputs, so a rerun gives the same result. Lines with surplus fields are
     left out and kept in the hidden subfolder ``SET_ASIDE_FOLDER``.
     """
-    files = CsvFolder.read(spark, folder, skip_suffix=suffix)
-    store(files.surplus_lines(), storage.join(folder, SET_ASIDE_FOLDER))
+    files = _data_files(spark, folder, suffix)
 
     # Header names may be empty or differ only in case, so columns go by their number until the end.
-    headers = files.column_names()
+    headers = files.column_names() if options.columns is None else options.columns
     numbered = {str(number): header for number, header in enumerate(headers)}
     profile = materialize(describe(files.text_table(numbered), numbered, top, summary=False), "folder-profile")
     number = F.col("column_name").cast("int")
     profile = profile.orderBy(number).withColumn("column_name", F.get(constant(headers, "array<string>"), number))
+    profile = _with_summary_if(profile, F.lit(options.summary))
 
     last_file = files.headers.agg(F.max("file_path")).first()[0]
     if last_file is not None:
         write_report(profile, storage.join(folder, last_file.removesuffix(".gz").removesuffix(PLAIN_ENDING) + suffix))
     return profile
+
+
+def profile_deliveries(
+    spark: SparkSession, folder: str, options: Mapping[str, ProfileOptions], suffix: str = SUMMARY_SUFFIX
+) -> DataFrame:
+    """Do what ``profile_folder`` does for each ``delivery``, a second-level folder, with its top folder's ``options``.
+
+    All deliveries are read, counted and written together, so the number of jobs does not grow with theirs.
+    """
+    delivery = F.regexp_extract("file_path", "^([^/]+/[^/]+)/", 1)
+    files = _data_files(spark, folder, suffix)
+    files = replace(files, headers=files.headers.where(delivery != ""))
+    chosen = [
+        F.when(top_folder("file_path") == name, constant(own.columns, "array<string>"))
+        for name, own in options.items()
+        if own.columns is not None
+    ]
+    cells = files.cells(STANDARD_MARKERS, F.coalesce(*chosen, "header")).withColumn("delivery", delivery)
+
+    key, places = ["delivery", "column_name"], top_names(DEFAULT_TOP_VALUES)
+    counts = materialize(frequencies(cells, ["text"], by=[*key, "in_record"]), "frequencies")
+    totals = counts.groupBy(*key).agg(
+        F.expr("sum(if(in_record, n_rows, 0)) AS n_rows"),
+        F.expr("sum(if(text IS NULL, 0, n_rows)) AS n_values"),
+        F.count("text").alias("n_distinct"),
+    )
+    profile = totals.join(top_labels(counts, len(places), key), key, "left").fillna("", places)
+    profile = profile.withColumn("n_nulls", F.expr("n_rows - n_values"))
+    profile = profile.select(*key, "n_rows", "n_nulls", "n_distinct", *places, *SUMMARY_COLUMNS)
+    is_brief = top_folder("delivery").isin([name for name, own in options.items() if not own.summary])
+    profile = materialize(_with_summary_if(profile, ~is_brief), "delivery-profiles")
+
+    beside_last_file = F.concat(F.regexp_replace(F.max("file_path"), r"\.csv(\.gz)?\z", ""), F.lit(suffix))
+    targets = files.headers.groupBy(delivery.alias("delivery")).agg(beside_last_file.alias("file_path"))
+    restore_files(_as_csv_lines(profile.join(targets, "delivery"), profile.columns[1:]), folder)
+    return profile
+
+
+def _data_files(spark: SparkSession, folder: str, suffix: str) -> CsvFolder:
+    files = CsvFolder.read(spark, folder, skip_suffix=suffix)
+    store(files.surplus_lines(), storage.join(folder, SET_ASIDE_FOLDER))
+    return files
+
+
+def _with_summary_if(profile: DataFrame, wanted: Column) -> DataFrame:
+    present = [name for name in SUMMARY_COLUMNS if name in profile.columns]
+    return profile.withColumns({name: F.when(wanted, F.col(name)) for name in present})
+
+
+def _as_csv_lines(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The lines of each ``file_path``: a header, and its rows in order of the first column."""
+    options = {name: str(value) for name, value in Dialect().options.items()} | {"emptyValue": ""}
+    number = F.row_number().over(Window.partitionBy("file_path").orderBy(columns[0]))
+    body = rows.select("file_path", number.alias("line_id"), F.to_csv(F.struct(*columns), options).alias("line_text"))
+    return body.union(rows.select("file_path", F.lit(0), F.lit(",".join(columns))).distinct())

@@ -76,17 +76,17 @@ def moved(period: str, months: int) -> str:
     return f"(({month_no(period)} + {months}) // 12 * 100 + ({month_no(period)} + {months}) % 12 + 1)"
 
 
-def top_labels(counts: str) -> str:
+def top_labels(counts: str, by: str = "column_name") -> str:
     """From ``counts`` with column_name, shown, sort_key and n: the six labels and the top value per column."""
     labels = each(
         "coalesce(max(shown || ' (' || format('{:,}', n) || ')') FILTER (place = @), '') AS top_@", range(1, 7)
     )
     return f"""
-        SELECT column_name, {labels},
+        SELECT {by}, {labels},
                max(shown) FILTER (place = 1) AS top_value, max(n) FILTER (shown IS NOT NULL) AS top_count
-        FROM (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY shown IS NULL, n DESC, sort_key) AS place
+        FROM (SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY shown IS NULL, n DESC, sort_key) AS place
               FROM {counts})
-        GROUP BY column_name"""
+        GROUP BY {by}"""
 
 
 CLEAN_POLICIES = f"""(SELECT * REPLACE ({each(no_marker("@") + " AS @", POLICY_TEXTS)},

@@ -45,11 +45,11 @@ FROM policies
 RARE_CATEGORY_CODES = category_codes("policies", POLICY_CATEGORIES)
 
 _STORED = ["giro", "canaldes", "entidad_princ_0", "tipcandes"]
-_STORED_CODE = """coalesce((SELECT code FROM codes WHERE column_name = '@' AND cell_value = coalesce(@, 'nan')),
+STORED_CODE = """coalesce((SELECT code FROM codes WHERE column_name = '@' AND cell_value = coalesce(@, 'nan')),
     (SELECT max(code) FROM codes WHERE column_name = '@' AND category = 'otro')) AS @_code"""
 ENCODE_WITH_STORED_CODES = f"""
 WITH codes AS ({category_codes("(FROM policies WHERE periodo <= 201705)", _STORED)})
-SELECT row_id, {each(_STORED_CODE, _STORED)} FROM policies WHERE coalesce(periodo > 201705, true)
+SELECT row_id, {each(STORED_CODE, _STORED)} FROM policies WHERE coalesce(periodo > 201705, true)
 """
 
 TEXT_VOCABULARY = f"""

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import storage
+from riskframe.operators.joins import stack
 from riskframe.operators.series import Series
-from riskframe.plans.folder_profile import profile_folder
+from riskframe.plans.folder_profile import ProfileOptions, profile_deliveries, profile_folder
 from riskframe.plans.schemas import VEHICLE_DETAILS
 from riskframe.plans.terms import TERM_KEY
 from riskframe.sources import csv, files
@@ -21,6 +22,11 @@ from riskframe.workspace import new_folder, store
 _VEHICLE_FOLDER = "parque"
 _PERSON_FOLDER = "personas"
 _VEHICLE_HEADERS = {name.upper(): data_type for name, data_type in VEHICLE_DETAILS.items()}
+_PROFILE_OPTIONS = {
+    _VEHICLE_FOLDER: ProfileOptions(["PLACA", "MOTOR", "COLOR1"]),
+    _PERSON_FOLDER: ProfileOptions(["CUC", "DOCUMENTO"], summary=False),
+}
+_DIALECTS = {"semicolon": csv.Dialect(";", decimal=","), "pipe": csv.Dialect("|", encoding=csv.UTF_8)}
 
 
 def _landing_folder(spark: SparkSession, sf_dir: str) -> str:
@@ -50,9 +56,10 @@ def check_csv_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_csv_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vehicle files as one typed table. Numbers that cannot be read are null, and are stored as a report."""
-    deliveries = _deliveries(spark, sf_dir, _VEHICLE_FOLDER)
-    store(deliveries.unreadable_cells(_VEHICLE_HEADERS), new_folder(spark, "unreadable-numbers"))
-    return deliveries.typed_table(_VEHICLE_HEADERS).toDF("file_path", *VEHICLE_DETAILS)
+    parsed = CsvFolder.read(spark, _landing_folder(spark, sf_dir), _VEHICLE_FOLDER).parse(_VEHICLE_HEADERS)
+    store(parsed.surplus_lines, new_folder(spark, "surplus-lines"))
+    store(parsed.unreadable_cells, new_folder(spark, "unreadable-numbers"))
+    return parsed.typed_table.toDF("file_path", *VEHICLE_DETAILS)
 
 
 def union_csv_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,6 +106,22 @@ def profile_csv_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile_folder(spark, storage.join(_landing_folder(spark, sf_dir), _VEHICLE_FOLDER)).drop("dtype", "tipo")
 
 
+def profile_each_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The profile of the key columns of every delivery, also written into each, so that a broken one stands out."""
+    return profile_deliveries(spark, _landing_folder(spark, sf_dir), _PROFILE_OPTIONS)
+
+
+def exchange_csv_dialects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The vehicle register, written and read back as semicolon files with decimal commas, and as UTF-8 pipe files."""
+    vehicles, folder, read_back = read_table(spark, sf_dir, "vehicles"), new_folder(spark, "dialects"), []
+    for name, dialect in _DIALECTS.items():
+        path = storage.join(folder, name + csv.PLAIN_ENDING)
+        csv.write_csv(vehicles, path, dialect, compress=False)
+        rows = csv.read_export(spark, path, vehicles.schema, dialect, with_text=["longitud"])
+        read_back.append(rows.select(F.lit(name).alias("dialect"), "*"))
+    return stack(read_back)
+
+
 def export_csv_latin1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the whole policy table as gzip Latin-1 CSV, and read some columns of every kind back from it."""
     policies = read_table(spark, sf_dir, "policies", spread_by="row_id")

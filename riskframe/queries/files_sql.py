@@ -113,6 +113,27 @@ sizes AS (
 SELECT * FROM sizes JOIN ({top_labels("counts")}) USING (column_name)
 """
 
+PROFILE_EACH_DELIVERY = f"""
+WITH {_RECORDS},
+files AS (SELECT *, regexp_extract(file_path, '^([^/]+/[^/]+)/', 1) AS delivery FROM headers WHERE delivery != ''),
+chosen AS (
+    SELECT DISTINCT delivery, unnest(CASE folder WHEN 'parque' THEN ['PLACA', 'MOTOR', 'COLOR1']
+                                     WHEN 'personas' THEN ['CUC', 'DOCUMENTO'] ELSE header END) AS column_name
+    FROM files),
+counts AS (
+    SELECT delivery, column_name, {no_marker(_field("column_name"), STANDARD_MARKERS)} AS shown, shown AS sort_key,
+           count(fields) AS n
+    FROM chosen LEFT JOIN (SELECT delivery, whole.* FROM whole JOIN files USING (file_path)) USING (delivery)
+    GROUP BY 1, 2, 3),
+sizes AS (
+    SELECT delivery, column_name, sum(n)::BIGINT AS n_rows, sum(if(shown IS NULL, n, 0))::BIGINT AS n_nulls,
+           count(shown) AS n_distinct, n_rows - n_nulls AS n_values
+    FROM counts GROUP BY 1, 2)
+SELECT delivery, column_name, n_rows, n_nulls, n_distinct, {each("top_@", range(1, 7))},
+       {each("if(delivery LIKE 'personas/%', NULL, @) AS @", ["n_values", "top_value", "top_count"])}
+FROM sizes JOIN ({top_labels("counts", "delivery, column_name")}) USING (delivery, column_name)
+"""
+
 _WRITTEN_TEXT = f"nullif({_latin_1('@')}, '') AS @"
 EXPORT_CSV_LATIN1 = f"""
 SELECT row_id, {each(_WRITTEN_TEXT, ["cuc", "placa"])}, periodo,
@@ -122,6 +143,13 @@ SELECT row_id, {each(_WRITTEN_TEXT, ["cuc", "placa"])}, periodo,
 FROM policies
 """
 
+_VEHICLE_NUMBERS = each(no_nan("@") + " AS @", VEHICLE_DOUBLES)
+VEHICLES_IN_BOTH_DIALECTS = f"""
+SELECT 'semicolon' AS dialect, * REPLACE ({each(_WRITTEN_TEXT, VEHICLE_TEXTS)}, {_VEHICLE_NUMBERS}) FROM vehicles
+UNION ALL
+SELECT 'pipe', * REPLACE ({each("nullif(@, '') AS @", VEHICLE_TEXTS)}, {_VEHICLE_NUMBERS}) FROM vehicles
+"""
+
 EXPORT_SORTED_PANEL = """
 SELECT row_id, row_number() OVER (ORDER BY cuc NULLS LAST, placa NULLS LAST, periodo NULLS LAST, row_id) AS sort_no,
        cuc, placa, periodo

@@ -2,32 +2,44 @@
 
 Within one application these queries share a work folder per input folder, as the phases of a real run do.
 A query always redoes its own phase, and takes earlier phases from that folder if they are completely stored.
+The queries that run a whole job do all of it, in a folder of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe import storage
 from riskframe.expressions import small_table
 from riskframe.models.boosting import BoostingSettings
 from riskframe.models.trees import rank_features
-from riskframe.plans import downgrades, renewal_run, schemas, scoring, training_table
+from riskframe.plans import deliveries, downgrades, renewal_run, schemas, scoring, training_table
 from riskframe.plans.risk_models import ANY_CLAIM, CLAIM_AMOUNT, LARGE_CLAIM, ModelSettings, RiskModels
 from riskframe.queries.settings import AS_OF
 from riskframe.sources.datasets import Datasets
 from riskframe.workspace import application_folder, new_folder
 
+ROUND_LIMIT_SETTING = "spark.riskframe.roundLimit"
 # Enough rounds for a sound model within minutes. A production run allows up to 5,000.
 ROUND_LIMIT = 120
-SETTINGS = renewal_run.RunSettings(
-    training_table.TableSettings(AS_OF), ModelSettings(BoostingSettings(round_limit=ROUND_LIMIT))
-)
+OLD_EXTRACT_END = "2018-06-01 00:00"
 _FIRST_SPLIT = 1
 
 
+def run_settings(spark: SparkSession) -> renewal_run.RunSettings:
+    """The settings of these queries. The session's ``ROUND_LIMIT_SETTING`` replaces the default round limit."""
+    boosting = BoostingSettings(round_limit=_round_limit(spark, ROUND_LIMIT))
+    return renewal_run.RunSettings(training_table.TableSettings(AS_OF), ModelSettings(boosting))
+
+
+def _round_limit(spark: SparkSession, default: int) -> int:
+    return int(spark.conf.get(ROUND_LIMIT_SETTING, str(default)))
+
+
 def _work_folder(spark: SparkSession, sf_dir: str) -> str:
     source = hashlib.sha256(storage.qualified(spark, sf_dir).encode()).hexdigest()[:12]
     return storage.join(application_folder(spark), f"renewal-job-{source}")
@@ -35,8 +47,9 @@ def _work_folder(spark: SparkSession, sf_dir: str) -> str:
 
 def stored_models(spark: SparkSession, sf_dir: str, *targets: str) -> RiskModels:
     """The model store of an input folder, with the training table and the ensembles of ``targets`` in place."""
-    table = training_table.build(Datasets(spark, sf_dir), _work_folder(spark, sf_dir), SETTINGS.table, resume=True)
-    models = RiskModels(table, SETTINGS.models)
+    settings = run_settings(spark)
+    table = training_table.build(Datasets(spark, sf_dir), _work_folder(spark, sf_dir), settings.table, resume=True)
+    models = RiskModels(table, settings.models)
     models.train(targets, resume=True)
     return models
 
@@ -49,7 +62,8 @@ def _fit_one(spark: SparkSession, sf_dir: str, target: str, resume: bool = False
 
 def build_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the training table, and return a cross-section of its columns."""
-    table = training_table.build(Datasets(spark, sf_dir), new_folder(spark, "training-table"), SETTINGS.table)
+    work_folder = new_folder(spark, "training-table")
+    table = training_table.build(Datasets(spark, sf_dir), work_folder, run_settings(spark).table)
     return table.rows.select(
         *("row_id", "cuc", "placa", "periodo", "perini", "duracion", "target1", "target2", "target3"),
         *("flag_renovacion", "nro_siniestros_1", "nro_renovaciones", "recencia", "mto_siniestro_promedio"),
@@ -75,10 +89,10 @@ def claim_severity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def boosting_early_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hold-out AUC of the claim model after each boosting round, until it stopped improving."""
-    fit = _fit_one(spark, sf_dir, ANY_CLAIM).load(ANY_CLAIM, _FIRST_SPLIT)
-    rounds = [
-        (round_no, ROUND_LIMIT, auc, round_no == fit.best_round) for round_no, auc in enumerate(fit.curve, start=1)
-    ]
+    models = _fit_one(spark, sf_dir, ANY_CLAIM)
+    limit, best = models.settings.boosting.round_limit, models.load(ANY_CLAIM, _FIRST_SPLIT).best_round
+    curve = enumerate(models.learning_curve(ANY_CLAIM, _FIRST_SPLIT), start=1)
+    rounds = [(round_no, limit, auc, round_no == best) for round_no, auc in curve]
     return small_table(spark, rounds, "round_no int, round_limit int, holdout_auc double, is_best boolean")
 
 
@@ -90,7 +104,7 @@ def evaluate_out_of_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_risk_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store five models each for large claims, any claim and claim amount, and return their scores."""
-    return stored_models(spark, sf_dir).train_all()
+    return stored_models(spark, sf_dir).train_all().drop("ended_by")
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,9 +115,9 @@ def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_renewals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Claim probability, claim amount, expected loss and churn score of each plate that is due."""
     datasets = Datasets(spark, sf_dir)
-    renewals = datasets.read(SETTINGS.renewals, schemas.RENEWALS)
-    persons = datasets.read(SETTINGS.persons, schemas.PERSONS)
-    churn_scores = datasets.read_latest(SETTINGS.churn_scores, schemas.CHURN_SCORES, AS_OF)
+    renewals = datasets.read("renewals", schemas.RENEWALS)
+    persons = datasets.read("persons", schemas.PERSONS)
+    churn_scores = datasets.read_latest("churn_scores", schemas.CHURN_SCORES, AS_OF)
     models = stored_models(spark, sf_dir, ANY_CLAIM, CLAIM_AMOUNT)
     return scoring.score_renewals(models, renewals, persons, churn_scores, AS_OF, new_folder(spark, "renewal-scores"))
 
@@ -111,8 +125,8 @@ def score_renewals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def renewal_scores_per_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each of the fifteen stored models predicts for each due plate, to see where an ensemble is unsure."""
     datasets = Datasets(spark, sf_dir)
-    renewals = datasets.read(SETTINGS.renewals, schemas.RENEWALS)
-    persons = datasets.read(SETTINGS.persons, schemas.PERSONS)
+    renewals = datasets.read("renewals", schemas.RENEWALS)
+    persons = datasets.read("persons", schemas.PERSONS)
     models = stored_models(spark, sf_dir, LARGE_CLAIM, ANY_CLAIM, CLAIM_AMOUNT)
     return scoring.Scorer(models, with_large_claims=True).score_per_model(scoring.due_terms(models, renewals, persons))
 
@@ -123,12 +137,48 @@ def expected_loss_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def renewal_loss_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole monthly job, resuming after the last stored phase: the expected loss of each plate that is due."""
+    """The whole monthly job, all three phases: the expected loss of each plate that is due, as it was written."""
+    work_folder, output_folder = new_folder(spark, "monthly-job"), new_folder(spark, "expected-losses")
+    renewal_run.run(Datasets(spark, sf_dir), work_folder, run_settings(spark), output_folder)
+    return scoring.read_result(spark, output_folder, AS_OF)
+
+
+def renewal_run_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hand the five inputs over as CSV deliveries and run the monthly job from these alone.
+
+    Beside each plate's written loss stand its scored term and the size of the training table, which show that
+    nothing was lost on the way.
+    """
+    work_folder, output_folder = new_folder(spark, "monthly-job"), new_folder(spark, "expected-losses")
+    delivered = deliveries.deliver(Datasets(spark, sf_dir), new_folder(spark, "deliveries"))
+    delivered = replace(delivered, report_folder=storage.join(work_folder, renewal_run.INPUT_REPORTS))
+    settings = replace(run_settings(spark), churn_scores=deliveries.MONTHLY_CHURN)
+    scored = renewal_run.run(delivered, work_folder, settings, output_folder)
+
+    terms = training_table.TrainingTable(spark, work_folder).rows
+    sizes = terms.selectExpr("count(*) AS n_terms", f"count_if({ANY_CLAIM} = 1) AS n_claim_terms").first().asDict()
+    of_term = ("periodo", ANY_CLAIM, CLAIM_AMOUNT, "vehicle_row_id", "n_tokens")
+    described = scored.join(terms.select("row_id", *of_term), "row_id").select(
+        "placa", "cuc", "row_id", *of_term, "churn_prob", *[F.lit(n).cast("long").alias(of) for of, n in sizes.items()]
+    )
+    return described.join(scoring.read_result(spark, output_folder, AS_OF).drop("batch"), "placa")
+
+
+def score_without_retraining(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train on the policy rows loaded before June 2018, then score the list from all rows, learning nothing anew."""
+    datasets, settings, work_folder = Datasets(spark, sf_dir), run_settings(spark), new_folder(spark, "old-extract")
+    old_table = training_table.build(datasets, work_folder, replace(settings.table, loaded_before=OLD_EXTRACT_END))
+    RiskModels(old_table, settings.models).train([ANY_CLAIM, CLAIM_AMOUNT])
+
+    encoded = ("modelo_code", "dep_per_code", "tipcandes_code", "n_tokens")
     output_folder = new_folder(spark, "expected-losses")
-    return renewal_run.run(Datasets(spark, sf_dir), _work_folder(spark, sf_dir), SETTINGS, output_folder)
+    scored = renewal_run.rescore(datasets, work_folder, settings, output_folder, keep=["loaded_at", *encoded])
+    is_new = F.expr(f"loaded_at >= TIMESTAMP_NTZ '{OLD_EXTRACT_END}' AS is_new")
+    return scored.select("placa", "cuc", "row_id", is_new, *encoded, "prob2", "prob3", "ppr")
 
 
 def credit_downgrade_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each month in good standing after 2017, the predicted chance of a worse rating next month."""
     reports = Datasets(spark, sf_dir).read("bureau_months", schemas.CREDIT_REPORTS).select(*schemas.CREDIT_REPORTS)
-    return downgrades.fit_and_evaluate(reports, fit_until=201712, folder=new_folder(spark, "downgrade-model"))
+    settings = replace(downgrades.SETTINGS, round_limit=_round_limit(spark, downgrades.SETTINGS.round_limit))
+    return downgrades.fit_and_evaluate(reports, 201712, new_folder(spark, "downgrade-model"), settings)

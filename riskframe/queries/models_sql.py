@@ -2,7 +2,7 @@
 
 from riskframe.queries import policies_sql as steps
 from riskframe.queries.common_sql import CLEAN_POLICIES, CLEAN_VEHICLES, each, moved
-from riskframe.queries.encoding_sql import category_codes, token_tables
+from riskframe.queries.encoding_sql import STORED_CODE, category_codes, token_tables
 from riskframe.queries.renewals_sql import LATEST_CHURN_SNAPSHOT, cohort
 from riskframe.queries.series_sql import SETTLED_REPORTS
 
@@ -33,6 +33,32 @@ SELECT placa, cuc, row_id, (SELECT max(prob) FROM ({LATEST_CHURN_SNAPSHOT}) WHER
 FROM ({cohort(CLEAN_POLICIES)})
 """
 
+SCORED_TERMS = f"""
+SELECT p.placa, p.cuc, row_id, periodo, target2, target3, vehicle_row_id, n_tokens, churn_prob, n_terms, n_claim_terms
+FROM ({PLATES_TO_SCORE}) p JOIN (
+    SELECT *, count(*) OVER () AS n_terms, count(*) FILTER (target2 = 1) OVER () AS n_claim_terms
+    FROM ({BUILD_TRAINING_TABLE})) USING (row_id)
+"""
+
+
+def _described(policies: str) -> str:
+    terms = steps.with_vehicle(steps.deduplicated(steps.cleaned(policies)), CLEAN_VEHICLES)
+    places = f"SELECT row_id, dep_per FROM (SELECT row_id, {steps.DEMOGRAPHIC_COLUMNS} FROM {terms})"
+    return f"FROM {terms} JOIN ({places}) USING (row_id)"
+
+
+TERMS_UNDER_OLD_CODES = f"""
+WITH old_terms AS MATERIALIZED ({_described(f"(FROM {CLEAN_POLICIES} WHERE loaded_at < '2018-06-01')")}),
+all_terms AS MATERIALIZED ({_described(CLEAN_POLICIES)}),
+codes AS ({category_codes("old_terms", _CODED)}),
+old_tokens AS (WITH {token_tables("old_terms")} FROM vocabulary),
+token_totals AS (WITH {token_tables("all_terms")}
+                 SELECT row_id, sum(n) AS total FROM uses JOIN old_tokens USING (field_name, token) GROUP BY row_id)
+SELECT placa, cuc, row_id, loaded_at >= '2018-06-01' AS is_new, {each(STORED_CODE, _CODED)},
+       coalesce(total, 0)::INT AS n_tokens
+FROM all_terms SEMI JOIN ({cohort(CLEAN_POLICIES)}) USING (row_id) LEFT JOIN token_totals USING (row_id)
+"""
+
 DOWNGRADE_CASES = f"""
 SELECT c.id_unico, c.periodo, (n.cal_gral != 'OK')::INT AS downgraded
 FROM {SETTLED_REPORTS} c JOIN {SETTLED_REPORTS} n ON n.id_unico = c.id_unico AND n.periodo = {moved("c.periodo", 1)}

@@ -9,16 +9,24 @@ from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskframe import cli
 from riskframe.functions.rowwise import row_mean
 from riskframe.models import boosting
-from riskframe.plans import training_table
+from riskframe.models.features import FeatureSpace
+from riskframe.models.trees import BoostedTrees
+from riskframe.plans import scoring, training_table
+from riskframe.plans.renewals import terms_to_renew
 from riskframe.plans.risk_models import ANY_CLAIM, ModelSettings, RiskModels
 from riskframe.queries import models, models_sql, streams
-from riskframe.sources.datasets import MissingColumns
+from riskframe.sources.datasets import MissingColumns, read_table
+from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.snapshots import NoRecentSnapshot
-from tests.helpers import assert_rows, data_folder, duck, rank_auc
+from riskframe.streaming.arrivals import read_arrivals
+from riskframe.streaming.scoring import start_renewal_scoring
+from tests.helpers import assert_matches_sql, assert_rows, data_folder, duck, last_written, rank_auc, settings
 
 LEAKS = {
     "row_id",
@@ -113,6 +121,8 @@ def test_the_model_holds_up_on_later_terms(spark, folder, scores):
     assert tuple(tests.loc["recent", ["first_period", "last_period"]]) == (201706, 201811)
     assert tests.n_rows[["test1", "test2", "test3"]].sum() == tests.n_rows["test_all"]
     assert tests.auc["recent"] > 0.6
+    points = spark.read.parquet(str(last_written(spark, "out-of-time") / "roc_points")).toPandas()
+    assert points.groupby("test_name").n_true_positive.max().to_dict() == tests.n_positive.to_dict()
 
 
 def test_every_due_plate_gets_an_expected_loss(scored, folder, training_rows):
@@ -125,11 +135,91 @@ def test_every_due_plate_gets_an_expected_loss(scored, folder, training_rows):
     assert 0.5 < losses.ppr.mean() / training_rows.target3.mean() < 2
 
 
-def test_the_whole_run_and_the_stream_agree_with_the_scoring_phase(spark, folder, scored):
+@pytest.fixture
+def fitted(monkeypatch):
+    """The label of every model that is fitted from now on."""
+    fit, labels = boosting.fit, []
+
+    def record(*args, label, **kwargs):
+        labels.append(label)
+        return fit(*args, label=label, **kwargs)
+
+    monkeypatch.setattr(boosting, "fit", record)
+    return labels
+
+
+def test_the_whole_run_trains_anew_and_agrees_with_the_single_phases(spark, folder, scored, fitted):
     assert_rows(models.renewal_loss_run(spark, folder), scored.selectExpr("placa", "'ren_enero2019'", "ppr"))
+    assert len(fitted) == 15
+    stored = spark.read.parquet(str(last_written(spark, "monthly-job") / "models/holdout_scores")).toPandas()
+    assert len(stored) == 15
+    assert (stored.ended_by == "patience").equals(stored.n_rounds + 100 <= models.ROUND_LIMIT)
+
+
+def test_a_run_from_csv_deliveries_loses_nothing(spark, folder, fitted):
+    with settings(spark, {models.ROUND_LIMIT_SETTING: 2}):
+        found = models.renewal_run_from_csv(spark, folder)
+    assert_matches_sql(found.drop("ppr"), models_sql.SCORED_TERMS, folder)
+    assert len(fitted) == 15 and found.where("ppr IS NULL OR isnan(ppr)").isEmpty()
+    part = next((last_written(spark, "deliveries") / "policies.csv.gz").glob("part-*"))
+    assert pd.read_csv(part, encoding="latin-1", dtype=str).NRO_SINIESTROS.dropna().str.endswith(".0").all()
+
+
+def test_a_newer_extract_is_scored_with_the_stored_state_which_stays_as_it_is(spark, folder, fitted, tmp_path):
+    with settings(spark, {models.ROUND_LIMIT_SETTING: 2}):
+        found = models.score_without_retraining(spark, folder)
+    assert_matches_sql(found.drop("prob2", "prob3", "ppr"), models_sql.TERMS_UNDER_OLD_CODES, folder)
+    work = last_written(spark, "old-extract")
+    before = {path: path.stat().st_mtime_ns for path in work.rglob("*")}
+
+    command = ["rescore", "--inputs", folder, "--as-of", "201811", "--output", str(tmp_path / "out"), "--work"]
+    with pytest.raises(FileNotFoundError):
+        cli.main([*command, str(tmp_path / "never trained")])
+    assert not (tmp_path / "out").exists()
+    cli.main([*command, str(work)])
+    assert_rows(scoring.read_result(spark, str(tmp_path / "out"), 201811).drop("batch"), found.select("placa", "ppr"))
+    assert len(fitted) == 10 and before == {path: path.stat().st_mtime_ns for path in work.rglob("*")}
+
+
+def test_the_models_see_the_claim_history_moved_on_by_one_term(spark, folder, monkeypatch):
+    had_a_claim = {"feature": 0, "at_most": 0.5, "yes": 0.0, "no": 1.0}
+    by_hand = BoostedTrees("regression", FeatureSpace(["nro_siniestros_1"]), 0.0, [had_a_claim])
+    monkeypatch.setattr(RiskModels, "ensemble", lambda self, target: [by_hand])
+    stored = models.stored_models(spark, folder)
+    due = scoring.due_terms(stored, *[read_table(spark, folder, name) for name in ("renewals", "persons")])
+    found = scoring.Scorer(stored).score(due).join(stored.table.rows, "row_id").toPandas()
+    assert (found.prob2 == (found.nro_siniestros > 0)).all() and (found.prob2 != (found.nro_siniestros_1 > 0)).any()
+
+
+def test_the_stream_agrees_with_the_scoring_phase(spark, folder, scored):
     assert_rows(streams.stream_renewal_scoring(spark, folder), scored.drop("churn_prob"))
 
 
+def test_a_stopped_scoring_stream_gives_way_to_an_earlier_customer_key(spark, folder, scores, tmp_path, monkeypatch):
+    stored = models.stored_models(spark, folder)
+    cars = terms_to_renew(stored.table.rows, stored.table.latest_start).groupBy("placa")
+    plate, low, high = cars.agg(F.min("cuc").alias("low"), F.max("cuc").alias("high")).where("low < high").first()
+    persons = spark.createDataFrame([(1, low), (2, high)], "id_persona bigint, cuc string")
+    upsert = KeyedTable.upsert
+
+    def list_under(person):
+        entry = spark.createDataFrame([(person, plate)], "id_asegurado bigint, placa string")
+        entry.write.mode("append").parquet(str(tmp_path / "inbox"))
+        entries = read_arrivals(spark, str(tmp_path / "inbox"), entry.schema)
+        return start_renewal_scoring(entries, persons, stored, str(tmp_path / "table")).result().select("placa", "cuc")
+
+    def stop_after_storing(table, changed, version):
+        upsert(table, changed, version)
+        if table.folder == str(tmp_path / "table"):
+            assert_rows(table.read().select("placa", "cuc"), [(plate, high)])
+            raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patched.setattr(KeyedTable, "upsert", stop_after_storing)
+        list_under(2)
+    assert_rows(list_under(1), [(plate, low)])
+
+
 def test_the_scoring_stream_can_be_started_from_the_command_line(spark, folder, scored, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{folder}/renewals.parquet", tmp_path / "inbox")
@@ -160,6 +250,10 @@ def test_downgrades_are_predicted_for_later_months_only(spark):
     assert_rows(predicted.drop("prob"), cases)
     found = predicted.toPandas()
     assert rank_auc(found.downgraded, found.prob) >= 0.7
+    stored = last_written(spark, "downgrade-model")
+    assert BoostedTrees.load(spark, str(stored / "model.json")).features.n_codes
+    assert spark.read.parquet(str(stored / "auc")).first().auc == pytest.approx(rank_auc(found.downgraded, found.prob))
+    assert spark.read.parquet(str(stored / "cutoffs")).count() == 20
 
 
 @pytest.fixture
@@ -194,7 +288,7 @@ def test_a_stopped_run_from_csv_inputs_resumes_with_the_missing_models(spark, in
     connection.execute(
         f"""COPY (SELECT id_asegurado AS "ID_ASEGURADO ", placa AS PLACA FROM renewals) TO '{inputs}/list.csv'"""
     )
-    options = ["--policies", "base.csv", "--renewals", "list"]
+    options = ["--policies", "base.csv", "--renewals", "list", "--multiline"]
     fit, fitted = boosting.fit, []
 
     def stop_at_severity(*args, label, **kwargs):

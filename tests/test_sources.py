@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import csv as plain_csv
 import gzip
+from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from riskframe import workspace
+from riskframe import storage, workspace
 from riskframe.operators.series import Series
-from riskframe.plans.folder_profile import SET_ASIDE_FOLDER, profile_folder
+from riskframe.plans.folder_profile import SET_ASIDE_FOLDER, ProfileOptions, profile_deliveries, profile_folder
 from riskframe.queries import files_sql
-from riskframe.queries.files import read_csv_inferred
+from riskframe.queries.files import exchange_csv_dialects, read_csv_inferred
 from riskframe.sources import csv, files, snapshots
 from riskframe.sources.csv_folder import CsvFolder
-from riskframe.sources.datasets import Datasets, MissingColumns
+from riskframe.sources.datasets import Datasets, MissingColumns, UnreadableColumns
 from riskframe.sources.keyed_table import KeyedTable
-from tests.helpers import NAN, assert_rows, duck, settings, tiny_slices
+from tests.helpers import NAN, assert_matches_sql, assert_rows, duck, settings, tiny_slices
+
+MULTILINE = csv.Dialect(multiline=True)
 
 
 def put(path, text):
@@ -37,9 +41,67 @@ def test_identifiers_stay_text_while_numbers_are_inferred(spark, tmp_path):
     assert_rows(csv.read_csv(spark, path, ["code", "DNI"], {"DNI": "int"}), [(1, 7), (2, None)])
 
 
-def test_line_breaks_inside_quotes_are_noticed(spark, tmp_path):
-    path = put(tmp_path / "a.csv", 'n,note\nñ,"añ\nb"\n2,"ñ"\n')
-    assert_rows(csv.read_csv(spark, path), [("ñ", "añ\nb"), ("2", "ñ")])
+def test_line_breaks_inside_quotes_are_read_on_request_and_otherwise_refused(spark, tmp_path):
+    path = put(tmp_path / "a.csv", 'n,note\nñ,"añ\nb"\n2,"ñ"\n3,"\n"\n')
+    assert_rows(csv.read_csv(spark, path, dialect=MULTILINE), [("ñ", "añ\nb"), ("2", "ñ"), ("3", "\n")])
+    with pytest.raises(csv.MalformedCsv, match="multiline"):
+        csv.read_csv(spark, path)
+
+
+@pytest.mark.parametrize("dialect", [csv.Dialect(), MULTILINE], ids=["by line", "multiline"])
+@pytest.mark.parametrize(("name", "strays"), [("a.csv", [10]), ("a.csv.gz", [10, 500])])
+def test_a_stray_quote_cannot_swallow_the_lines_after_it(spark, tmp_path, dialect, name, strays):
+    lines = [f'P{n},"open' if n in strays else f"P{n},fine" for n in range(1000)]
+    with pytest.raises(csv.MalformedCsv, match=name):
+        csv.read_csv(spark, put(tmp_path / name, "\n".join(["placa,note", *lines])), dialect=dialect)
+
+
+@pytest.mark.parametrize("dialect", [csv.Dialect(), MULTILINE], ids=["by line", "multiline"])
+def test_a_line_with_surplus_fields_fails_or_is_set_aside(spark, tmp_path, dialect):
+    path = put(tmp_path / "a.csv", 'placa,prima,n\nA,1,55,3\n"B,b",2,4\nC 5" rim,3\nD,1,55,\n')
+    with pytest.raises(csv.MalformedCsv, match="A,1,55,3"):
+        csv.read_csv(spark, path, dialect=dialect)
+    kept = csv.read_csv(spark, path, dialect=dialect, set_aside=str(tmp_path / "aside"))
+    assert_rows(kept, [("B,b", 2, 4), ('C 5" rim', 3, None)])
+    aside = spark.read.parquet(str(tmp_path / "aside")).collect()
+    assert [row.line_text.strip() for row in aside if row.file_path.endswith("a.csv")] == ["A,1,55,3", "D,1,55,"]
+
+
+def test_separator_decimal_mark_and_encoding_are_the_callers(spark, table, tmp_path):
+    dialect, rows = csv.Dialect(";", ",", csv.UTF_8), [("4.0", 1.5, "€;x"), ("1.000", -2e-9, "a,b")]
+    csv.write_csv(table("t string, x double, u string", rows).coalesce(1), str(tmp_path / "a"), dialect, compress=False)
+    (part,) = (tmp_path / "a").glob("part-*")
+    assert part.read_text("utf-8").splitlines() == ["t;x;u", '4.0;1,5;"€;x"', "1.000;-2,0E-9;a,b"]
+    assert_rows(csv.read_csv(spark, str(tmp_path / "a"), dialect=dialect), rows)
+
+
+def test_the_register_survives_both_dialects(spark, odd_folder):
+    found = exchange_csv_dialects(spark, odd_folder)
+    assert_matches_sql(found.drop("longitud_text"), files_sql.VEHICLES_IN_BOTH_DIALECTS, odd_folder)
+    for dialect, number, text in found.select("dialect", "longitud", "longitud_text").dropna().collect():
+        assert float(text.replace(",", ".")) == number and ("." if dialect == "semicolon" else ",") not in text
+
+
+def test_integers_as_pandas_writes_them_are_read_exactly(spark, tmp_path):
+    put(tmp_path / "a.csv", "ID,PERIODO,X\n9007199254740993.0,201903.0,inf\n,,1.5\n")
+    found = Datasets(spark, str(tmp_path)).read("a", {"id": "bigint", "periodo": "int", "x": "double"})
+    assert_rows(found, [(9007199254740993, 201903, float("inf")), (None, None, 1.5)])
+
+
+def test_unreadable_cells_are_reported_and_fail_beyond_the_tolerated_share(spark, tmp_path):
+    put(tmp_path / "a.csv", "n,x\n1,1\n2.5,2\nND,3\n4, \n5,5\n")
+    strict, schema = Datasets(spark, str(tmp_path), report_folder=str(tmp_path / "seen")), {"n": "int", "x": "double"}
+    with pytest.raises(UnreadableColumns, match=r"in n \(1, such as '2\.5'\)$"):
+        strict.read("a", schema)
+    assert_rows(spark.read.parquet(str(tmp_path / "seen/a/unreadable_cells")), [("n", 4, 1, "2.5"), ("x", 4, 0, None)])
+    assert replace(strict, max_unreadable=0.25).read("a", schema).count() == 5
+
+
+def test_equal_bytes_get_equal_verdicts_under_any_name(spark, tmp_path):
+    for name in ("a.csv", "a.csv.gz", "_a.csv", "_a.csv.gz"):
+        put(tmp_path / name, "\xef\xbb\xbfPLACA,n\r\nA,1\rB\n")
+    checked = CsvFolder.read(spark, str(tmp_path), allow_damage=True).check(["PLACA"])
+    assert_rows(checked.drop("file_path"), [([], ["n"], 2, 1, 0, True)] * 4)
 
 
 def test_part_files_are_never_lined_up_against_their_headers(spark, tmp_path):
@@ -114,7 +176,9 @@ def test_a_folder_is_readable_with_its_inferred_types(spark, landing):
     assert people.dtypes == [("DNI", "string"), ("TDOC", "string"), ("n", "double"), ("tdoc_2", "string")]
     assert_rows(people, [("007", None, 1.0, "x"), (None, "01", 2.5, None), (None, "02", None, None)])
     assert_rows(folder.surplus_lines(), [("people/a.csv", "008,1,x,surplus")])
-    assert_rows(folder.unreadable_cells({"n": "double", "DNI": "string"}), [("cars/c.csv", "n", "1,5", 1)])
+    parsed = folder.parse({"n": "double", "DNI": "string"})
+    assert_rows(parsed.unreadable_cells, [("cars/c.csv", "n", "1,5", 1)])
+    assert_rows(parsed.surplus_lines, folder.surplus_lines())
 
 
 def test_a_damaged_file_is_rejected_without_stopping_the_check_of_the_others(spark, tmp_path):
@@ -151,6 +215,25 @@ def test_the_profile_is_written_beside_the_last_file_and_ignored_by_a_rerun(spar
     assert profile_folder(spark, str(landing / "people")).collect() == first
 
 
+def test_a_profile_covers_the_chosen_columns_only(spark, landing):
+    brief = profile_folder(spark, str(landing / "people"), options=ProfileOptions(["n", "absent"], summary=False))
+    expected = [("n", 1, "1 (1)", None), ("absent", 3, "", None)]
+    assert_rows(brief.select("column_name", "n_nulls", "top_1", "top_value"), expected)
+
+
+def test_each_delivery_receives_its_own_profile(spark, tmp_path):
+    put(tmp_path / "cars/1/a.csv", "n,x\n1,2\n")
+    put(tmp_path / "cars/1/deep/b.csv.gz", 'n\n"a,""ñ"""\n')
+    put(tmp_path / "people/1/c.csv", "y\n")
+    options = {"cars": ProfileOptions(["n"])}
+    first = profile_deliveries(spark, str(tmp_path), options)
+    summaries = ("cars/1/deep/b_summary.csv", "people/1/c_summary.csv")
+    written = [pd.read_csv(tmp_path / name, encoding="latin-1") for name in summaries]
+    assert [(list(own.column_name), list(own.n_rows)) for own in written] == [(["n"], [2]), (["y"], [0])]
+    assert written[0].top_2[0] == 'a,"ñ" (1)'
+    assert_rows(profile_deliveries(spark, str(tmp_path), options), first)
+
+
 def test_a_folder_without_data_files_has_an_empty_profile(spark, tmp_path):
     put(tmp_path / "readme.txt", "nothing here")
     assert profile_folder(spark, str(tmp_path)).collect() == []
@@ -245,6 +328,24 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_compaction(spark
         stored.upsert(table(schema, [("a", 4)]), 4)
 
 
+def test_a_small_lookup_reads_only_its_own_buckets(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id bigint", ("id",), bucket_by=("id",))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "parquet.page.row.count.limit": 500}):
+        stored.upsert(spark.range(100_000), 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = stored.read(matching=table("id int", [(7,), (99_999,)]))
+        assert_rows(found, [(7,), (99_999,)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
+
+
+def test_scratch_tables_are_removed_even_if_their_job_fails(spark):
+    with pytest.raises(InterruptedError), workspace.scratch(spark, "doomed") as keep:
+        (path, *_) = keep(spark.range(3)).inputFiles()
+        raise InterruptedError
+    assert not storage.exists(spark, path)
+
+
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert all(
         spark.conf.get("spark.checkpoint.dir") in path for path in workspace.materialize(spark.range(3)).inputFiles()
