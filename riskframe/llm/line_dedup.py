@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.expressions import let
 from riskframe.llm.tasks import free_name
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -27,7 +26,7 @@ def dedup_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     of the corpus shares costs no task more than one row. Texts are shuffled once, by document.
     """
     document = F.struct(F.isnull("doc_id").alias("last"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    hashes = _let(F.filter(F.split("text", "\n"), _has_word), lambda lines: _window_hashes(lines, width))
+    hashes = let(F.filter(F.split("text", "\n"), _has_word), lambda lines: _window_hashes(lines, width))
     named = docs.select(document.alias("document"), "text")
     windows = named.select("document", F.posexplode(hashes).alias("start", "window"))
     firsts = windows.groupBy("window.high", "window.low").agg(F.min(F.struct("document", "start")).alias("first"))
@@ -36,16 +35,11 @@ def dedup_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     new_windows = firsts.groupBy(F.col("first.document").alias(key)).agg(F.collect_list("first.start").alias(slot))
     matched = docs.withColumn(key, document).join(new_windows, key, "left")
     new_starts = F.coalesce(F.col(slot), F.array().cast("array<int>"))
-    outcome = _let(F.split("text", "\n"), lambda lines: _without_old_windows(lines, new_starts, width))
+    outcome = let(F.split("text", "\n"), lambda lines: _without_old_windows(lines, new_starts, width))
     counts = {name: F.coalesce(F.col(slot)[name], F.lit(0)).cast("long") for name in ("n_lines", "n_removed_lines")}
     return matched.withColumn(slot, outcome).withColumns({"text": F.col(slot)["text"], **counts}).drop(key, slot)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once per row. Spark would otherwise compute it anew for each element of an inner loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _has_word(line: Column) -> Column:
     return line.rlike(HAS_WORD)
 
@@ -73,7 +67,7 @@ def _without_old_windows(lines: Column, new_starts: Column, width: int) -> Colum
     def remove(worded: Column) -> Column:
         old_starts = F.array_except(_window_starts(F.size(worded), width), new_starts)
         covered = F.flatten(F.transform(old_starts, lambda start: F.array(*_window(worded, start, width))))
-        return _let(
+        return let(
             F.array_except(F.transform(lines, lambda _, place: place), covered),
             lambda left: F.struct(
                 F.array_join(F.transform(left, lambda place: lines[place]), "\n").alias("text"),
@@ -82,4 +76,4 @@ def _without_old_windows(lines: Column, new_starts: Column, width: int) -> Colum
             ),
         )
 
-    return _let(F.array_compact(F.transform(lines, lambda line, place: F.when(_has_word(line), place))), remove)
+    return let(F.array_compact(F.transform(lines, lambda line, place: F.when(_has_word(line), place))), remove)

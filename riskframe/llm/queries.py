@@ -49,9 +49,15 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block each page's URL. For mining, a page is bad if the labels of its id say toxic or poor."""
-    pages, is_bad = read_table(spark, sf_dir, "pages"), F.expr("toxic = 1 OR quality = 0")
-    labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("page_id"), is_bad.alias("label"))
+    """Allow or block each page's URL.
+
+    For mining, a page is bad if the list blocks it, or if it is unlisted and the labels of its id say toxic or poor.
+    """
+    pages = read_table(spark, sf_dir, "pages")
+    flagged = read_table(spark, sf_dir, "labels").selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS flagged")
+    listed = pages.select("page_id", UrlFilter(LISTED_URL_RULES).listed_rule("url")["verdict"].alias("verdict"))
+    is_bad = F.coalesce(F.col("verdict") == BLOCK, F.col("flagged"), F.lit(False))
+    labels = listed.join(flagged, "page_id", "left").select("page_id", is_bad.alias("label"))
     judged = UrlFilter(LISTED_URL_RULES, mine_rules(pages, labels)).judge(pages)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 

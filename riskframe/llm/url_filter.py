@@ -15,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.expressions import let
 from riskframe.llm.examples import labelled_sample
 from riskframe.llm.tasks import Columns, annotate, free_name, text_of
 from riskframe.workspace import scratch
@@ -79,22 +80,26 @@ class UrlFilter:
 
         slot = free_name(pages, "listed")
         judged = annotate(pages, url_tokens(url), first_match, "mined_rule string, confidence double")
-        judged = judged.withColumns({"host": url_host(url), "path": url_path(url)})
-        judged = judged.withColumn(slot, self._listed_rule())
+        judged = judged.withColumns({"host": url_host(url), "path": url_path(url), slot: self.listed_rule(url)})
         verdict = F.coalesce(F.col(slot)["verdict"], F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK))
         return judged.withColumns({"rule": F.col(slot)["rule"], "verdict": verdict}).drop(slot)
 
-    def _listed_rule(self) -> Column:
-        dotted_host = F.concat(F.lit("."), F.col("host"))
+    def listed_rule(self, url: str) -> Column:
+        """The ``rule`` and ``verdict`` of the longest listed rule that fits, or null."""
         longest_first = sorted(self.listed, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-        outcomes = [
-            F.when(
-                dotted_host.endswith("." + rule.host) & F.col("path").startswith(rule.path),
-                F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-            )
-            for rule in longest_first
-        ]
-        return F.coalesce(*outcomes, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+        def first_fitting(address: Column) -> Column:
+            outcomes = [
+                F.when(
+                    address["host"].endswith("." + rule.host) & address["path"].startswith(rule.path),
+                    F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+                )
+                for rule in longest_first
+            ]
+            return F.coalesce(*outcomes, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+        dotted_host = F.concat(F.lit("."), url_host(url))
+        return let(F.struct(dotted_host.alias("host"), url_path(url).alias("path")), first_fitting)
 
 
 def url_host(url: str) -> Column:
