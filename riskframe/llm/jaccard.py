@@ -37,6 +37,7 @@ from riskframe.workspace import Keep, materialize, scratch
 _MIN_WEIGHT = 256
 _VISITORS_PER_RESIDENT = 4
 _SCREEN_MARGIN = 0.1
+_FILTER_WORDS = 1 << 21
 _PAIRS_AT_ONCE = 1 << 15
 _BITSET_WORDS_AT_ONCE = 1 << 20
 
@@ -107,7 +108,8 @@ class JaccardJoin:
         may_link = F.col("size") - F.coalesce("n_own", F.lit(0)) >= self._least_overlap("size")
         document = F.struct("doc_id", "key").alias("document")
         wanted = keep(distinct.join(own, "key", "left").where(may_link).select(document, "copies"))
-        fetched = texts.select(document, "text").join(wanted, "document").select("document.key", "copies", "text")
+        likely = _possibly_among(texts, wanted.select("document.key"))
+        fetched = likely.select(document, "text").join(wanted, "document").select("document.key", "copies", "text")
         return self._shingled(fetched.dropDuplicates(["key"]), 1.0)
 
     def _with_rare_shingles_first(self, sets: DataFrame, keep: Keep) -> DataFrame:
@@ -217,6 +219,16 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("key", F.explode("shingles").alias("shingle"))
 
 
+def _possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key`` is not among the keys, before any shuffle, by a bitmap of fixed size.
+
+    The more keys there are, the more other rows get through; the exact join that follows removes them.
+    """
+    word, bit = F.pmod(F.shiftright("key", 6), F.lit(_FILTER_WORDS)), F.expr("shiftleft(1L, int(key & 63))")
+    bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _linked_texts(distinct: DataFrame, found: DataFrame, keep: Keep) -> DataFrame:
     """``key``, ``n_links`` and the ``first`` document of the class, for each text with a copy or a partner."""
     roots = component_roots(found.select("key", "root"), keep).withColumnRenamed("node", "key")
