@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.examples import bounded_sample
-from riskframe.llm.pii_spans import CUES, KINDS, SPANS_TYPE, Span, digits_of, iban_remainder, passes_luhn
+from riskframe.llm.pii_spans import CUES, SPANS_TYPE, Span, digits_of, iban_remainder, passes_luhn
 from riskframe.llm.tasks import Columns, annotate, text_of
 
 # In a layout, ``<d3>`` stands for three random signs of the alphabet ``d``, and ``<a3-8>`` for three to eight of ``a``.
@@ -89,7 +89,7 @@ _CARRIER_WORDS = 200
 
 
 def invented_examples(docs: DataFrame, n_examples: int = 8_000, max_carriers: int = 200) -> DataFrame:
-    """``n_examples`` short texts with their ``spans``. Each has one invented value amid words of the corpus.
+    """``n_examples`` short texts with their ``spans``. Each has a few invented values amid words of the corpus.
 
     The words come from at most ``max_carriers`` documents. Only plain words are taken, so that no real personal
     data enters the examples unmarked. The same corpus always gives the same examples.
@@ -107,12 +107,18 @@ def invented_examples(docs: DataFrame, n_examples: int = 8_000, max_carriers: in
 def _plant(words: Sequence[str], seeds: pa.Array) -> Columns:
     texts, spans = [], []
     for random in map(Random, seeds.to_pylist()):
-        kind, cue, value = _invent(random)
-        cut = random.randint(0, len(words))
-        before = "".join(word + " " for word in words[max(0, cut - random.randint(0, 8)) : cut]) + cue
+        cut, own = random.randint(0, len(words)), []
+        text = " ".join(words[max(0, cut - random.randint(0, 8)) : cut])
+        planted = [_invent(random)]
+        # Values that run together defeat the base patterns, which then see one value that is too long.
+        if random.random() < 0.15:
+            planted = [_evident(random, cued=False) for _ in range(random.randint(2, 3))]
+        for kind, cue, value in planted:
+            text = f"{text} {cue}{value}"
+            own += [Span(kind, len(text) - len(value), len(text))] if kind else []
         closing = '"' if cue.endswith('"') else random.choice(("", "", ",", "."))
-        texts.append(" ".join([before + value + closing, *words[cut : cut + random.randint(0, 4)]]))
-        spans.append([Span(kind, len(before), len(before) + len(value))] if kind else [])
+        texts.append(" ".join([text + closing, *words[cut : cut + random.randint(0, 4)]]))
+        spans.append(own)
     return {"text": texts, "spans": spans}
 
 
@@ -121,9 +127,7 @@ def _invent(random: Random) -> tuple[str | None, str, str]:
     neutral = random.choice(("", _cue(random, random.choice(("reference", "figure")))))
     draw = random.random()
     if draw < 0.4:
-        kind = random.choice(KINDS)
-        value = _with_check_digits(kind, _fill(random, random.choice(_EVIDENT[kind])))
-        return kind, random.choice(("", "", _cue(random, kind))), value
+        return _evident(random, cued=random.random() < 0.3)
     if draw < 0.7:
         kind = random.choice(list(_AMBIGUOUS))
         value = _fill(random, random.choice(_AMBIGUOUS[kind]))
@@ -134,6 +138,11 @@ def _invent(random: Random) -> tuple[str | None, str, str]:
     return None, neutral, _fill(random, random.choice(_HARMLESS))
 
 
+def _evident(random: Random, cued: bool) -> tuple[str, str, str]:
+    kind, layout = random.choice([(kind, layout) for kind, layouts in _EVIDENT.items() for layout in layouts])
+    return kind, _cue(random, kind) if cued else "", _with_check_digits(kind, _fill(random, layout))
+
+
 def _cue(random: Random, group: str) -> str:
     joints = ("=", ": ", " = ", ' = "') if group == "secret" else (" ", ": ", " no. ", " is ", " me at ")
     return random.choice(CUES[group]) + random.choice(joints)

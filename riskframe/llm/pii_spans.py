@@ -98,8 +98,9 @@ GENERATORS = (
     Pattern("ip", r"\b[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}\b"),
     Pattern("ip", r"\b\d{1,3}(?:(?:\[\.\]|\.)\d{1,3}){3}\b"),
     Pattern("card", r"\d(?:[ .\-]{0,2}\d){11,24}"),
+    Pattern("card", r"\b\d{4}(?:[ .\-]?\d{4}){3}\b"),
     Pattern("phone", r"[+(]?\d(?:[ ().\-/]{0,2}\d){5,24}"),
-    Pattern("phone", r"\(?\b\d{3}\)?[ .\-]\d{3}[ .\-]\d{4}\b"),
+    Pattern("phone", r"(?:\+\d{1,3} )?\(?\b\d{3}\)?[ .\-]\d{3}[ .\-]\d{4}\b"),
     Pattern("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Pattern("ssn", r"\b\d{3}[ \-]?\d{2}[ \-]?\d{4}\b"),
     Pattern("secret", r"""(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?([^\s"']{5,}[^\s"'.,;])"""),
@@ -170,5 +171,7 @@ def _context(span: Span, before: str, after: str) -> list[float]:
         before.rstrip(" \"'").endswith((":", "=")),
         before.endswith(("$", "€", "£", "#", "/")),
         before[-1:].isalnum(),
+        before.rstrip()[-1:].isdigit(),
+        after.lstrip()[:1].isdigit(),
         after[:1].isalnum() or after[:1] in (".", "-", ":", "(") and after[1:].isalnum(),
     ]

@@ -66,6 +66,7 @@ def test_the_trees_add_what_the_patterns_miss_and_leave_look_alikes_alone(docs,
         "paid with 4111.1111.1111.1111 once": "paid with [CARD] once",
         "from 2001:db8:85a3:0:7334:8a2e:370:7334 at night": "from [IP] at night",
         "to DE89 3704 0044 0532 0130 00 please": "to [IBAN] please",
+        "see +1 (984) 555-0127 4111111111111111 there": "see [PHONE] [CARD] there",
         "ssn 900-12-3456 here": "ssn [SSN] here",
         "use password=9f86d081884c7d659a now": "use password=[SECRET] now",
         "é 10.0.0.1 and 4111111111111111@x.org!": "é [IP] and [EMAIL]!",
