@@ -33,13 +33,6 @@ SELECT placa, cuc, row_id, (SELECT max(prob) FROM ({LATEST_CHURN_SNAPSHOT}) WHER
 FROM ({cohort(CLEAN_POLICIES)})
 """
 
-SCORED_TERMS = f"""
-SELECT p.placa, p.cuc, row_id, periodo, target2, target3, vehicle_row_id, n_tokens, churn_prob, n_terms, n_claim_terms
-FROM ({PLATES_TO_SCORE}) p JOIN (
-    SELECT *, count(*) OVER () AS n_terms, count(*) FILTER (target2 = 1) OVER () AS n_claim_terms
-    FROM ({BUILD_TRAINING_TABLE})) USING (row_id)
-"""
-
 
 def _described(policies: str) -> str:
     terms = steps.with_vehicle(steps.deduplicated(steps.cleaned(policies)), CLEAN_VEHICLES)

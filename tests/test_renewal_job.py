@@ -17,11 +17,12 @@ from riskframe.functions.rowwise import row_mean
 from riskframe.models import boosting
 from riskframe.models.features import FeatureSpace
 from riskframe.models.trees import BoostedTrees
-from riskframe.plans import scoring, training_table
+from riskframe.plans import schemas, scoring, training_table
 from riskframe.plans.renewals import terms_to_renew
 from riskframe.plans.risk_models import ANY_CLAIM, ModelSettings, RiskModels
 from riskframe.queries import models, models_sql, streams
-from riskframe.sources.datasets import MissingColumns, read_table
+from riskframe.sources.csv import UTF_8, Dialect
+from riskframe.sources.datasets import Datasets, MissingColumns, read_table
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.snapshots import NoRecentSnapshot
 from riskframe.streaming.arrivals import read_arrivals
@@ -148,21 +149,28 @@ def fitted(monkeypatch):
     return labels
 
 
-def test_the_whole_run_trains_anew_and_agrees_with_the_single_phases(spark, folder, scored, fitted):
-    assert_rows(models.renewal_loss_run(spark, folder), scored.selectExpr("placa", "'ren_enero2019'", "ppr"))
-    assert len(fitted) == 15
-    stored = spark.read.parquet(str(last_written(spark, "monthly-job") / "models/holdout_scores")).toPandas()
-    assert len(stored) == 15
-    assert (stored.ended_by == "patience").equals(stored.n_rounds + 100 <= models.ROUND_LIMIT)
-
-
-def test_a_run_from_csv_deliveries_loses_nothing(spark, folder, fitted):
-    with settings(spark, {models.ROUND_LIMIT_SETTING: 2}):
-        found = models.renewal_run_from_csv(spark, folder)
-    assert_matches_sql(found.drop("ppr"), models_sql.SCORED_TERMS, folder)
-    assert len(fitted) == 15 and found.where("ppr IS NULL OR isnan(ppr)").isEmpty()
-    part = next((last_written(spark, "deliveries") / "policies.csv.gz").glob("part-*"))
-    assert pd.read_csv(part, encoding="latin-1", dtype=str).NRO_SINIESTROS.dropna().str.endswith(".0").all()
+def test_the_whole_run_trains_anew_and_agrees_with_the_single_phases(spark, fitted):
+    folder = data_folder("sf0.001")
+    with settings(spark, {models.ROUND_LIMIT_SETTING: 3}):
+        models.train_risk_models(spark, folder)
+        scored = models.score_renewals(spark, folder)
+        assert_rows(models.renewal_loss_run(spark, folder), scored.selectExpr("placa", "'ren_enero2019'", "ppr"))
+    assert len(fitted) == 15 + 15
+    stored = spark.read.parquet(str(last_written(spark, "monthly-job") / "models/holdout_scores"))
+    assert_rows(stored.select("ended_by"), [("round_limit",)] * 15)
+
+
+def test_csv_written_by_pandas_gives_the_same_terms_and_plates_as_parquet(spark, folder, tmp_path):
+    for name in ("policies", "vehicles", "renewals", "persons"):
+        pd.read_parquet(f"{folder}/{name}.parquet").to_csv(tmp_path / f"{name}.csv", index=False)
+    delivered = Datasets(spark, str(tmp_path), Dialect(encoding=UTF_8, multiline=True))
+    table = training_table.build(delivered, str(tmp_path / "work"), models.run_settings(spark).table)
+    expected = duck(folder).execute(models_sql.BUILD_TRAINING_TABLE)
+    assert_rows(table.rows.select(*[name for name, *_ in expected.description]), expected.fetchall())
+
+    lists = [delivered.read("renewals", schemas.RENEWALS), delivered.read("persons", schemas.PERSONS)]
+    plates = duck(folder).execute(f"SELECT placa, row_id FROM ({models_sql.PLATES_TO_SCORE})").fetchall()
+    assert_rows(scoring.due_terms(RiskModels(table), *lists).select("placa", "row_id"), plates)
 
 
 def test_a_newer_extract_is_scored_with_the_stored_state_which_stays_as_it_is(spark, folder, fitted, tmp_path):
