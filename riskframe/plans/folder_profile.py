@@ -80,22 +80,20 @@ def profile_deliveries(
     cells = files.cells(STANDARD_MARKERS, F.coalesce(*chosen, "header")).withColumn("delivery", delivery)
 
     key, places = ["delivery", "column_name"], top_names(DEFAULT_TOP_VALUES)
-    counts = materialize(frequencies(cells, ["text"], by=[*key, "in_record"]), "frequencies")
-    totals = counts.groupBy(*key).agg(
-        F.expr("sum(if(in_record, n_rows, 0)) AS n_rows"),
-        F.expr("sum(if(text IS NULL, 0, n_rows)) AS n_values"),
-        F.count("text").alias("n_distinct"),
-    )
+    beside_last_file = F.concat(F.regexp_replace(F.max("file_path"), r"\.csv(\.gz)?\z", ""), F.lit(suffix))
+    deliveries = files.file_statistics().groupBy(delivery.alias("delivery"))
+    deliveries = deliveries.agg(F.expr("sum(n_records - n_surplus) AS n_rows"), beside_last_file.alias("file_path"))
+    counts = materialize(frequencies(cells, ["text"], by=key), "frequencies")
+    measures = ("sum(if(text IS NULL, 0, n_rows)) AS n_values", "count(text) AS n_distinct")
+    totals = counts.groupBy(*key).agg(*map(F.expr, measures)).join(deliveries, "delivery")
     profile = totals.join(top_labels(counts, len(places), key), key, "left").fillna("", places)
     profile = profile.withColumn("n_nulls", F.expr("n_rows - n_values"))
-    profile = profile.select(*key, "n_rows", "n_nulls", "n_distinct", *places, *SUMMARY_COLUMNS)
     is_brief = top_folder("delivery").isin([name for name, own in options.items() if not own.summary])
     profile = materialize(_with_summary_if(profile, ~is_brief), "delivery-profiles")
 
-    beside_last_file = F.concat(F.regexp_replace(F.max("file_path"), r"\.csv(\.gz)?\z", ""), F.lit(suffix))
-    targets = files.headers.groupBy(delivery.alias("delivery")).agg(beside_last_file.alias("file_path"))
-    restore_files(_as_csv_lines(profile.join(targets, "delivery"), profile.columns[1:]), folder)
-    return profile
+    reported = ["column_name", "n_rows", "n_nulls", "n_distinct", *places, *SUMMARY_COLUMNS]
+    restore_files(_as_csv_lines(profile, reported), folder)
+    return profile.select("delivery", *reported)
 
 
 def _data_files(spark: SparkSession, folder: str, suffix: str) -> CsvFolder:

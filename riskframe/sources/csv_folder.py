@@ -164,19 +164,18 @@ class CsvFolder:
         return part.typed_table({name: types.get(name, "string") for name in header_names}, markers)
 
     def cells(self, markers: Sequence[str] = ALL_MARKERS, names: Column | None = None) -> DataFrame:
-        """``file_path``, ``column_name`` and ``text`` of every cell, and one more for each file and name.
+        """``file_path``, ``column_name`` and ``text`` of every cell, and a null cell for each file and name.
 
-        These last are null and not ``in_record``; they keep the columns of files without records in view.
         ``names`` chooses the columns per file, from its ``file_path`` and ``header``; by default all that it has.
         """
         names = F.array_distinct("header" if names is None else names)
         records = self.records(names=names, places=places_of(names)).where(f"NOT {_HAS_SURPLUS}")
         no_fields = F.array().cast("array<string>")
         return (
-            records.select("file_path", "names", "places", "fields", F.lit(True).alias("in_record"))
-            .union(self.headers.select("file_path", names, places_of(names), no_fields, F.lit(False)))
+            records.select("file_path", "names", "places", "fields")
+            .union(self.headers.select("file_path", names, places_of(names), no_fields))
             .selectExpr("*", "posexplode_outer(names) AS (number, column_name)")
-            .selectExpr("file_path", "column_name", "get(fields, places[number]) AS text", "in_record")
+            .selectExpr("file_path", "column_name", "get(fields, places[number]) AS text")
             .where("column_name IS NOT NULL")
             .withColumn("text", markers_to_null("text", markers))
         )

@@ -224,12 +224,13 @@ def test_a_profile_covers_the_chosen_columns_only(spark, landing):
 def test_each_delivery_receives_its_own_profile(spark, tmp_path):
     put(tmp_path / "cars/1/a.csv", "n,x\n1,2\n")
     put(tmp_path / "cars/1/deep/b.csv.gz", 'n\n"a,""ñ"""\n')
+    put(tmp_path / "people/1/b.csv", "z\n1\n")
     put(tmp_path / "people/1/c.csv", "y\n")
     options = {"cars": ProfileOptions(["n"])}
     first = profile_deliveries(spark, str(tmp_path), options)
     summaries = ("cars/1/deep/b_summary.csv", "people/1/c_summary.csv")
     written = [pd.read_csv(tmp_path / name, encoding="latin-1") for name in summaries]
-    assert [(list(own.column_name), list(own.n_rows)) for own in written] == [(["n"], [2]), (["y"], [0])]
+    assert [(list(own.column_name), list(own.n_rows)) for own in written] == [(["n"], [2]), (["y", "z"], [1, 1])]
     assert written[0].top_2[0] == 'a,"ñ" (1)'
     assert_rows(profile_deliveries(spark, str(tmp_path), options), first)
 
