@@ -26,18 +26,20 @@ from riskframe.workspace import store
 
 @dataclass(frozen=True)
 class Target:
-    """What is predicted, on which of the training rows, and how many rows a leaf needs."""
+    """What is predicted, on which of the training rows, and how far its trees may divide them."""
 
     objective: Objective
     min_leaf_rows: int
     rows: str = "true"
+    fewer_levels: int = 0
 
 
 LARGE_CLAIM, ANY_CLAIM, CLAIM_AMOUNT = "target1", "target2", "target3"
 TARGETS = {
     LARGE_CLAIM: Target("binary", min_leaf_rows=100),
     ANY_CLAIM: Target("binary", min_leaf_rows=30),
-    CLAIM_AMOUNT: Target("regression", min_leaf_rows=30, rows="target3 > 0"),
+    # Under a quarter of the terms have an amount, and a few huge ones would decide the splits of deeper trees.
+    CLAIM_AMOUNT: Target("regression", min_leaf_rows=30, rows="target3 > 0", fewer_levels=2),
 }
 _SCORES = """
     target string, split_no int, n_rows bigint, n_holdout bigint, n_rounds int, metric string, score double,
@@ -175,7 +177,8 @@ class RiskModels:
         phase.finish(self._recipe(target), metric=fit.metric, fit=facts)
 
     def _boosting(self, target: str) -> BoostingSettings:
-        return replace(self.settings.boosting, min_leaf_rows=TARGETS[target].min_leaf_rows)
+        max_depth = max(1, self.settings.boosting.max_depth - TARGETS[target].fewer_levels)
+        return replace(self.settings.boosting, min_leaf_rows=TARGETS[target].min_leaf_rows, max_depth=max_depth)
 
     def _recipe(self, target: str) -> dict:
         return {
