@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskframe.llm.id_memo import IdMemo
-from riskframe.llm.tasks import arrow_schema, ship_library, small_batches, text_of
+from riskframe.llm.tasks import arrow_schema, prepare_tasks, small_batches, text_of
 from riskframe.llm.texts import TextBatch, as_bytes
 
 ID_BYTES = 4
@@ -79,7 +79,7 @@ class Packer:
         Each task packs its own rows, so nothing is shuffled, and only its last sequence can be far from full.
         It takes them in sorted order, so a retry gives the same sequences. Their ids are unique but have gaps.
         """
-        ship_library(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
         rows = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).sortWithinPartitions("doc_id", "text")
         return rows.mapInArrow(partial(self._pack_task, fields=arrow_schema(PIECES_SCHEMA)), PIECES_SCHEMA)
 

@@ -24,10 +24,22 @@ BATCH_SIZE = 1 << 20
 ROW_SIZE = 128
 
 Columns = Mapping[str, Any]
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _applications_with_library: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for this package's tasks.
+
+    Unless the session has its own limit, Arrow batches are held to a few megabytes. Spark's default suits short
+    rows; with documents, the buffers on both sides of each worker would take hundreds of megabytes.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, 4 * BATCH_SIZE)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in the application's tasks, whether or not the executors have it installed."""
     context = spark.sparkContext
     if context.applicationId in _applications_with_library:
@@ -70,7 +82,7 @@ def annotate(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Colu
 
     Only ``source`` travels to Python, and nothing is shuffled.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def in_small_batches(values: pa.Array) -> pa.Array:
@@ -86,7 +98,7 @@ def annotate(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Colu
 
 def map_batches(rows: DataFrame, sized_by: str, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Turn each batch of rows, kept small by the size of one column, into any number of rows of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
