@@ -56,6 +56,9 @@ class Packer:
 
     ``tokenizer_json`` is a tokenizer of the ``tokenizers`` library. Where the best fill leaves more than
     ``max_slack`` places free, one more piece is cut to fit them. A task lets ``pool_tokens`` ids wait for partners.
+
+    ``power_of_two_tails`` is for trainers that also take shorter sequences unpadded, if their length is a power of
+    two. What a task has left at its end is then cut into such sequences, by the binary digits of its length.
     """
 
     tokenizer_json: str = field(repr=False)
@@ -63,6 +66,7 @@ class Packer:
     capacity: int = 2048
     max_slack: int = 8
     pool_tokens: int = 1 << 22
+    power_of_two_tails: bool = False
 
     @classmethod
     def from_file(cls, tokenizer_path: str | Path, end_id: int, **options: int) -> Packer:
@@ -76,7 +80,7 @@ class Packer:
         is the end id alone, repeated rows are packed as often as they occur, and a null ``doc_id`` stays null.
         Of equally long pieces, the one from the smaller ``doc_id`` is used first.
 
-        Each task packs its own rows, so nothing is shuffled, and only its last sequence can be far from full.
+        Each task packs its own rows, so nothing is shuffled, and only its last sequences can be far from full.
         It takes them in sorted order, so a retry gives the same sequences. Their ids are unique but have gaps.
         """
         prepare_tasks(docs.sparkSession)
@@ -95,7 +99,10 @@ class Packer:
             while pool.n_tokens > max(self.pool_tokens, self.capacity):
                 yield self._fill(pool)
         while pool.n_tokens:
-            yield self._fill(pool)
+            if self.power_of_two_tails and pool.n_tokens < self.capacity - self.max_slack:
+                yield _fill_exactly(pool, 1 << pool.n_tokens.bit_length() - 1)
+            else:
+                yield self._fill(pool)
 
     def _fill(self, pool: _Pool) -> list[Piece]:
         longest = pool.take(pool.lengths[-1])
@@ -103,9 +110,7 @@ class Packer:
         lengths = best_fill(pool.counts_up_to(room), room)
         pieces, slack = [longest, *map(pool.take, lengths)], room - sum(lengths)
         if slack > self.max_slack and pool.n_tokens:
-            too_long = pool.take(pool.lengths[-1])
-            pieces.append(too_long.part(0, slack))
-            pool.add(too_long.part(slack, too_long.length))
+            pieces.append(pool.cut(slack))
         return pieces
 
     def _documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
@@ -150,6 +155,13 @@ def best_fill(counts: Iterable[tuple[int, int]], room: int) -> list[int]:
     return chosen[::-1]
 
 
+def _fill_exactly(pool: _Pool, room: int) -> list[Piece]:
+    """Pieces of just ``room`` ids, from a pool that has as many. One is cut only if no multiset fits."""
+    lengths = best_fill(pool.counts_up_to(room), room)
+    pieces, slack = list(map(pool.take, lengths)), room - sum(lengths)
+    return [*pieces, pool.cut(slack)] if slack else pieces
+
+
 class _Pool:
     """Pieces that wait for a sequence, by length."""
 
@@ -171,6 +183,12 @@ class _Pool:
         self.n_tokens -= length
         return piece
 
+    def cut(self, length: int) -> Piece:
+        """Take the first ids of the longest piece, which must have more. Its rest goes on waiting."""
+        longest = self.take(self.lengths[-1])
+        self.add(longest.part(length, longest.length))
+        return longest.part(0, length)
+
     def counts_up_to(self, room: int) -> Iterator[tuple[int, int]]:
         """Longest first, so that the short pieces, which close gaps best, last longest."""
         fitting = self.lengths[: bisect_right(self.lengths, room)]

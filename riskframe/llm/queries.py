@@ -88,9 +88,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens, and give each piece the checksum of its ids."""
-    pieces = Packer.from_file(_tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT_ID).pack(docs)
-    checksum = F.crc32("ids").alias("ids_crc32")
+    """Pack documents into sequences of 2,048 tokens or a lesser power of two, with a checksum of each piece's ids."""
+    packer = Packer.from_file(_tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT_ID, power_of_two_tails=True)
+    pieces, checksum = packer.pack(docs), F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 

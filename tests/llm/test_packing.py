@@ -50,7 +50,9 @@ def test_the_order_in_which_a_task_receives_its_rows_does_not_matter(docs):
 def test_the_sample_corpus_is_packed_with_hardly_any_padding_or_cuts(spark):
     folder, rows = data_folder("sf0.01"), sample_documents()
     pieces = queries.packing_manifest(spark.read.parquet(f"{folder}/documents.parquet")).collect()
-    assert np.mean(assert_packed(pieces, rows, 2048)) > 0.995 * 2048
+    lengths = assert_packed(pieces, rows, 2048)
+    assert sum(2048 - length for length in lengths if length.bit_count() > 1) < 0.0005 * sum(lengths)
+    assert sum(length for length in lengths if length < 2040) < 2048
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
     assert sum(piece.start % 2048 > 0 for piece in pieces) < 0.02 * len(rows)
     assert_rows(queries.packed_sequences(spark, folder), [piece[:-1] for piece in pieces])
@@ -64,6 +66,17 @@ def test_the_fill_is_the_best_of_all_subsets(lengths, room):
     assert Counter(chosen) <= Counter(lengths) and sum(chosen) == max(total for total in sums if total <= room)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 150), max_size=12))
+def test_with_short_tails_every_sequence_is_a_power_of_two(lengths):
+    documents = [Piece(n, 0, length, length, bytes(4 * length)) for n, length in enumerate(lengths)]
+    sequences = list(Packer("", 1, capacity=64, max_slack=0, power_of_two_tails=True).sequences(documents))
+    tail = [size for size in (32, 16, 8, 4, 2, 1) if sum(lengths) & size]
+    assert [sum(piece.length for piece in pieces) for pieces in sequences] == [64] * (sum(lengths) // 64) + tail
+    placed = [(piece.doc_id, piece.start + n) for pieces in sequences for piece in pieces for n in range(piece.length)]
+    assert sorted(placed) == [(doc_id, n) for doc_id, length in enumerate(lengths) for n in range(length)]
+
+
 @pytest.mark.parametrize(
     ("lengths", "max_slack", "expected"),
     [
