@@ -10,6 +10,10 @@ partner. None of these steps loses a link:
 4. A text visits the tiles that hold one of its first few shingles. A tile with many visitors is copied.
 5. A tile reports link counts and a spanning forest, never its pairs, and the forests are merged into classes.
 
+Counting the links of a family takes time in the square of its size. Where only classes are wanted, all texts first
+search trees that hold a few hubs of each large family. The texts that this connects form a circle, and in step 4
+they skip their own circle, where no link could change a class.
+
 Texts and shingles are identified by 64-bit hashes.
 """
 
@@ -36,6 +40,9 @@ from riskframe.workspace import Keep, materialize, scratch
 # In a tile, a text weighs as many shingles as it has, but at least this, which bounds the texts of a tile too.
 _MIN_WEIGHT = 256
 _VISITORS_PER_RESIDENT = 4
+_HUBS_PER_FAMILY = 8
+# The home of a set that visits tiles but lives in none. It is lower than any other.
+_NO_HOME = -1
 _SCREEN_MARGIN = 0.1
 _FILTER_WORDS = 1 << 21
 _PAIRS_AT_ONCE = 1 << 15
@@ -58,13 +65,15 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
 
-    def classes(self, docs: DataFrame) -> DataFrame:
+    def classes(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """One row for each row of ``docs``, of which only ``doc_id`` and the whole ``text`` are read.
 
         It holds ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the smallest id that links lead to,
         its own included), ``n_links`` (the other rows that it is similar to) and ``is_first`` (it stands for its
         class). A text that is null or has no words links to nothing. Repeated rows link to each other. A null id
         comes after all others, and rows that share an id are told apart by their texts.
+
+        Without ``count_links`` there is no ``n_links``. The classes are the same, and large families cost far less.
         """
         texts = docs.select("doc_id", F.xxhash64(text_of()).alias("key"), "text")
         with scratch(docs.sparkSession, "jaccard") as keep:
@@ -72,14 +81,15 @@ class JaccardJoin:
             distinct = rows.where("size > 0").groupBy("key")
             distinct = keep(distinct.agg(*[F.min(name).alias(name) for name in ("doc_id", "size")], _count("copies")))
             sets = keep(self._with_rare_shingles_first(keep(self._suspects(texts, distinct, keep)), keep))
-            found = keep(self._search_tiles(keep(self._housed(sets)), keep))
-            linked = keep(_linked_texts(distinct, found, keep))
-            return materialize(_per_row(rows, linked), "similar-classes")
+            found = self._all_links(sets, keep) if count_links else self._connecting_links(sets, keep)
+            classes = _per_row(rows, keep(_linked_texts(distinct, found, keep)))
+            return materialize(classes if count_links else classes.drop("n_links"), "similar-classes")
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """Of each class, the row with the smallest id, unchanged. Of rows equal in id and text, any one stays."""
         slot = free_name(docs, "document")
-        firsts = self.classes(docs).where("is_first").select(F.struct("doc_id", "text_hash").alias(slot))
+        classes = self.classes(docs, count_links=False)
+        firsts = classes.where("is_first").select(F.struct("doc_id", "text_hash").alias(slot))
         keyed = docs.withColumn(slot, F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash")))
         return keyed.join(firsts.distinct(), slot, "left_semi").dropDuplicates([slot]).drop(slot)
 
@@ -117,40 +127,67 @@ class JaccardJoin:
         frequencies = _postings(sets).groupBy("shingle").agg(_count("n_texts")).where("n_texts > 1")
         ranked = lookup(_postings(sets), frequencies, "shingle", "key", "inner")
         in_order = F.sort_array(F.collect_list(F.struct("n_texts", "shingle")))["shingle"]
-        shared = sets.drop("shingles").join(ranked.groupBy("key").agg(in_order.alias("shingles")), "key")
+        gathered = ranked.groupBy("key").agg(in_order.alias("shingles"), F.sum("n_texts").alias("n_holders"))
+        shared = sets.drop("shingles").join(gathered, "key")
         return shared.where(F.size("shingles") >= self._least_overlap("size")).withColumns(
             {"family": F.array_min("shingles"), "weight": F.greatest(F.size("shingles"), F.lit(_MIN_WEIGHT))}
         )
 
+    def _all_links(self, sets: DataFrame, keep: Keep) -> DataFrame:
+        """What the tiles find among the sets. If these have a ``circle``, links within one are not sought."""
+        return keep(self._search_tiles(keep(self._housed(sets)), keep))
+
+    def _connecting_links(self, sets: DataFrame, keep: Keep) -> DataFrame:
+        """Enough links to connect every class: those to the hubs, and then all that are not within a circle."""
+        hubs = keep(self._hubs(sets))
+        if hubs.isEmpty():
+            return self._all_links(sets, keep)
+        to_hubs = keep(self._search_tiles(keep(sets.join(hubs, "key", "left").fillna(_NO_HOME, "home")), keep))
+        roots = component_roots(to_hubs.select("key", "root"), keep)
+        circles = keep(roots.selectExpr("explode(array(node, root)) AS key", "root AS circle").distinct())
+        regrouped = sets.join(circles, "key", "left").withColumn("family", F.coalesce("circle", "family"))
+        return self._all_links(regrouped, keep).union(circles.selectExpr("key", "circle AS root", "1L AS n_links"))
+
+    def _hubs(self, sets: DataFrame) -> DataFrame:
+        """``key`` and ``home`` of a few sets with the commonest shingles, from each family that overflows a tile."""
+        most_typical = F.expr("max(struct(n_holders / size AS typicality, key)).key AS key")
+        shares = sets.groupBy("family", F.pmod("key", F.lit(_HUBS_PER_FAMILY)).alias("share"))
+        families = shares.agg(most_typical, F.sum("weight").alias("weight")).groupBy("family")
+        families = families.agg(F.collect_list("key").alias("hubs"), F.sum("weight").alias("weight"))
+        home = F.shiftrightunsigned(F.xxhash64("family"), 1).alias("home")
+        return families.where(F.col("weight") > self.tile_shingles).select(F.explode("hubs").alias("key"), home)
+
     def _housed(self, sets: DataFrame) -> DataFrame:
         """Add ``home``: a part of the set's family that fits a tile. Larger families have higher homes."""
         families = sets.groupBy("family").agg(F.sum("weight").alias("family_weight"))
         part = F.pmod("key", F.ceil(F.col("family_weight") / self.tile_shingles))
         home = F.shiftleft(F.ceil(F.log2("family_weight")), 56) + F.shiftrightunsigned(F.xxhash64("family", part), 8)
         housed = lookup(sets, families, "family", "key", "inner")
-        return housed.select("key", "size", "copies", "weight", "shingles", home.alias("home"))
+        return housed.withColumn("home", home).drop("family", "family_weight", "n_holders")
 
-    def _visits(self, sets: DataFrame, n_tiles: int) -> DataFrame:
+    def _visits(self, sets: DataFrame, n_tiles: int, keep: Keep) -> DataFrame:
         """The tiles where each set may have a partner. Of two sets, the one with the lower home travels."""
         leading = F.slice("shingles", 1, (F.size("shingles") - self._least_overlap("size") + 1).cast("int"))
-        postings = sets.select("key", "size", "weight", "home", F.explode(leading).alias("shingle"))
-        hosts = postings.groupBy("shingle", F.col("home").alias("host")).agg(
-            F.min("size").alias("least"), F.max("size").alias("most")
-        )
+        circle = ["circle"] if "circle" in sets.columns else []
+        postings = sets.select("key", "size", "weight", "home", *circle, F.explode(leading).alias("shingle"))
+        hosts = _with_home(postings).groupBy("shingle", F.col("home").alias("host"), *circle)
+        hosts = hosts.agg(F.min("size").alias("least"), F.max("size").alias("most"))
+        if circle:
+            postings, hosts = _apart_from_own_circle(postings, keep(hosts))
         fits = (F.col("most") >= self._least_overlap("size")) & (F.col("size") >= self._least_overlap("least"))
         met = lookup(postings, hosts, "shingle", "key", "inner").where(fits & F.expr("host >= home"))
         return met.select("key", "weight", (F.col("host") % n_tiles).alias("tile")).distinct()
 
     def _search_tiles(self, sets: DataFrame, keep: Keep) -> DataFrame:
         """``key``, ``root`` and ``n_links`` of the linked sets, for each copy of each tile."""
-        n_tiles = 1 + (sets.agg(F.sum("weight")).first()[0] or 0) // self.tile_shingles
-        visits = keep(self._visits(sets, n_tiles))
+        n_tiles = 1 + (_with_home(sets).agg(F.sum("weight")).first()[0] or 0) // self.tile_shingles
+        visits = keep(self._visits(sets, n_tiles, keep))
         n_copies = F.ceil(F.sum("weight") / (_VISITORS_PER_RESIDENT * self.tile_shingles))
         tiles = visits.groupBy("tile").agg(n_copies.alias("n_copies"))
         visitors = lookup(visits, tiles, "tile", "key", "inner").selectExpr(
             "key", "tile", "pmod(xxhash64(key), n_copies) AS copy", "true AS visits"
         )
-        residents = sets.select("key", (F.col("home") % n_tiles).alias("tile")).join(tiles, "tile")
+        residents = _with_home(sets).select("key", (F.col("home") % n_tiles).alias("tile")).join(tiles, "tile")
         residents = residents.selectExpr("key", "tile", "explode(sequence(0, n_copies - 1))", "false")
         seats = visitors.union(residents).repartition("key").groupBy("key", "tile", "copy")
         seated = seats.agg(F.max("visits").alias("visits"), (~F.min("visits")).alias("resides")).join(sets, "key")
@@ -219,6 +256,23 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("key", F.explode("shingles").alias("shingle"))
 
 
+def _with_home(sets: DataFrame) -> DataFrame:
+    return sets.where(F.col("home") != _NO_HOME)
+
+
+def _apart_from_own_circle(postings: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each circle its own names for its shingles, and list only the hosts outside it under them.
+
+    A join by ``shingle`` then never pairs a circle with itself. To filter such pairs afterwards would be quadratic.
+    """
+    own_name = F.when(F.isnull("circle"), F.col("shingle")).otherwise(F.xxhash64("shingle", "circle"))
+    circles = hosts.where("circle IS NOT NULL").select("shingle", "circle").distinct()
+    hosts = hosts.withColumnRenamed("circle", "host_circle")
+    outside = lookup(hosts, circles, "shingle", "host", "inner").where("NOT host_circle <=> circle")
+    outside = outside.withColumn("shingle", own_name).drop("circle")
+    return postings.withColumn("shingle", own_name), hosts.unionByName(outside)
+
+
 def _possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop most rows whose ``key`` is not among the keys, before any shuffle, by a bitmap of fixed size.
 

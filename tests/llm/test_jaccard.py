@@ -60,6 +60,30 @@ def test_it_equals_comparing_all_pairs_when_tiles_overflow_and_keys_are_salted(s
     assert_rows(found.select(*REPORTED), all_pairs(families()))
 
 
+def test_the_classes_are_the_same_when_links_within_circles_are_skipped(spark, docs):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = JaccardJoin(tile_shingles=1000).classes(docs(families()), count_links=False)
+    assert "n_links" not in found.columns
+    assert_rows(found.select(*REPORTED[:-1]), [row[:-1] for row in all_pairs(families())])
+
+
+def test_a_text_of_a_family_that_fills_fifty_tiles_visits_only_a_few(docs, monkeypatch):
+    n_visits, visits_of = [], JaccardJoin._visits
+
+    def counted(*arguments):
+        visits = visits_of(*arguments)
+        n_visits.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(JaccardJoin, "_visits", counted)
+    family = [(n, f"{prose(0, 100)} copy{n}") for n in range(2, 1002)]
+    # The longer of these two is similar to no hub, so its only way into the class is through the other.
+    outliers = [(1, f"{prose(0, 100)} {prose(1, 20)}"), (0, f"{prose(0, 100)} {prose(1, 50)}")]
+    kept = JaccardJoin(tile_shingles=20 * 256).keep_first(docs([*family, *outliers, (2000, prose(2))]))
+    assert_rows(kept.select("doc_id"), [(0,), (2000,)])
+    assert sum(n_visits) < 2 * len(family)
+
+
 def test_threshold_and_width_are_the_callers(docs):
     assert_rows(JaccardJoin(0.4, 2).classes(docs(families())).select(*REPORTED), all_pairs(families(), 40, 2))
     with pytest.raises(ValueError, match="threshold"):
