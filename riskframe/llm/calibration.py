@@ -5,7 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskframe.operators.series import Series
+from riskframe.workspace import Keep
+
+_RATE_BUCKETS = 1 << 16
 _NEWTON_STEPS = 60
 _RIDGE = 1e-3
 
@@ -23,27 +29,32 @@ class PlattScale:
     intercept: float
 
     @classmethod
-    def fit(cls, evidence: np.ndarray, labels: np.ndarray) -> PlattScale:
-        """Fit on held-out evidence. If it says nothing, or a class is missing, all get the smoothed share of ones."""
-        n_ones = int(labels.sum())
-        n_zeros = len(labels) - n_ones
+    def fit(cls, evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> PlattScale:
+        """Fit on held-out evidence. If it says nothing, or a class is missing, all get the smoothed share of ones.
+
+        ``counts`` says how many examples each entry stands for.
+        """
+        counts = np.ones(len(labels)) if counts is None else counts
+        n_ones = int((counts * labels).sum())
+        n_zeros = int(counts.sum()) - n_ones
         flat = cls(0.0, float(np.log((n_ones + 1) / (n_zeros + 1))))
         if not n_ones or not n_zeros or np.ptp(evidence) < 1e-12:
             return flat
         # Targets just short of 0 and 1 keep the slope finite when the classes do not overlap.
         targets = np.where(labels == 1, (n_ones + 1) / (n_ones + 2), 1 / (n_zeros + 2))
-        centre, spread = evidence.mean(), evidence.std()
+        centre = np.average(evidence, weights=counts)
+        spread = np.sqrt(np.average((evidence - centre) ** 2, weights=counts))
         design = np.column_stack([(evidence - centre) / spread, np.ones(len(evidence))])
 
         def loss(weights: np.ndarray) -> float:
             margins = design @ weights
-            return float(np.sum(np.logaddexp(0.0, margins) - targets * margins))
+            return float(np.sum(counts * (np.logaddexp(0.0, margins) - targets * margins)))
 
         weights = np.array([0.0, flat.intercept])
         for _ in range(_NEWTON_STEPS):
             fitted = sigmoid(design @ weights)
-            curvature = (design.T * (fitted * (1 - fitted))) @ design + _RIDGE * np.eye(2)
-            step, current = np.linalg.solve(curvature, design.T @ (targets - fitted)), loss(weights)
+            curvature = (design.T * (counts * fitted * (1 - fitted))) @ design + _RIDGE * np.eye(2)
+            step, current = np.linalg.solve(curvature, design.T @ (counts * (targets - fitted))), loss(weights)
             while loss(weights + step) > current:
                 step /= 2
             weights += step
@@ -78,5 +89,26 @@ class RateScale:
         order = np.lexsort((labels, rates))
         return cls(typical, padding, PlattScale.fit(rates[order], labels[order]))
 
+    @classmethod
+    def fit_table(cls, texts: DataFrame, padding: float, keep: Keep) -> RateScale:
+        """``fit`` on any number of rows of ``total``, ``length``, ``size`` and ``label``, which are read three times.
+
+        Every row counts. Of a large table, the curve sees the size and mean rate of each class in many narrow buckets.
+        """
+        typical = _median(texts.where("length > 0").selectExpr("total / length AS value"), keep)
+        rate = (F.col("total") - typical * F.col("length")) / (F.col("size") + padding)
+        n_texts, low, high = texts.agg(F.count("*"), F.min(rate), F.max(rate)).first()
+        bucket = rate if n_texts <= _RATE_BUCKETS else F.floor((rate - low) / (high - low or 1.0) * _RATE_BUCKETS)
+        buckets = texts.groupBy(bucket, "label").agg(F.avg(rate).alias("rate"), F.count("*").alias("n"))
+        found = buckets.select("rate", "label", "n").toArrow().sort_by([("rate", "ascending"), ("label", "ascending")])
+        return cls(typical, padding, PlattScale.fit(*(values.to_numpy() for values in found.columns)))
+
     def __call__(self, totals: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return self.curve((totals - self.typical_rate * lengths) / (sizes + self.padding))
+
+
+def _median(values: DataFrame, keep: Keep) -> float:
+    """The exact median of the column ``value``; 0 without rows."""
+    in_order = Series(keep(values.groupBy("value").agg(F.count("*").alias("n"))), (), "value")
+    ranked = in_order.running_sums({"so_far": F.col("n")}, totals={"n_all": F.col("n")})
+    return ranked.where("2 * so_far >= n_all AND 2 * (so_far - n) <= n_all").agg(F.avg("value")).first()[0] or 0.0

@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples to fit models on."""
+"""The labelled rows that models are fitted on: all of them, or a bounded, repeatable sample."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.tasks import text_of
+from riskframe.operators.joins import selective_join
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
@@ -21,12 +22,22 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, key: str, max_examples:
     ``labels`` has the columns ``key`` and ``label``. Null keys and labels other than 0 and 1 are ignored, and a key
     that has both labels counts as 1.
     """
-    known = labels.select(key, F.col("label").try_cast("int")).where("label IN (0, 1)")
-    present = known.groupBy(key).agg(F.max("label").alias("label")).join(rows.select(key).distinct(), key)
+    present = _label_per_key(labels, key).join(rows.select(key).distinct(), key)
     return rows.join(F.broadcast(bounded_sample(present, max_examples, key)), key)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``max_examples`` labelled documents. Copies of a text count once."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int | None = None) -> DataFrame:
+    """``text`` and ``label`` of all labelled documents, or of at most ``max_examples``. Copies of a text count once."""
     texts = docs.select("doc_id", text_of().alias("text"))
-    return labelled_sample(texts, labels, "doc_id", max_examples).select("text", "label").distinct()
+    if max_examples is not None:
+        return labelled_sample(texts, labels, "doc_id", max_examples).select("text", "label").distinct()
+    # Copies are found by their digests, so that the texts themselves are shuffled only once, by their id.
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    labelled = texts.drop("text").join(_label_per_key(labels, "doc_id"), "doc_id")
+    firsts = labelled.groupBy(F.col("digest").alias("wanted"), "label").agg(F.min("doc_id").alias("doc_id"))
+    return selective_join(texts, firsts, "doc_id").distinct().where("digest = wanted").select("text", "label")
+
+
+def _label_per_key(labels: DataFrame, key: str) -> DataFrame:
+    known = labels.select(key, F.col("label").try_cast("int")).where("label IN (0, 1)")
+    return known.groupBy(key).agg(F.max("label").alias("label"))

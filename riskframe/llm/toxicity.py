@@ -97,16 +97,17 @@ class ToxicityClassifier:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        max_examples: int = 500_000,
+        max_examples: int | None = None,
         max_terms: int = 100_000,
         max_bigrams: int = 2_000_000,
     ) -> ToxicityClassifier:
-        """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``label``) calls toxic or not.
+        """Learn from every document that ``labels`` (``doc_id``, ``label``) calls toxic or not.
 
         Spark counts every word and bigram of these. The models keep at most ``max_terms`` telling terms and
         ``max_bigrams`` bigrams, the commonest; the probability of the others goes to the backoff. The calibration
         uses four more model pairs, counted in the same passes, each of which scores the texts that it has not seen.
-        Without examples of both classes, all texts get the smoothed share of toxic ones.
+        Without examples of both classes, all texts get the smoothed share of toxic ones. A sample is only drawn if
+        the caller asks for one with ``max_examples``.
         """
         with scratch(docs.sparkSession, "toxicity") as keep:
             examples = labelled_texts(docs, labels, max_examples)
@@ -118,8 +119,8 @@ class ToxicityClassifier:
             counts = gather_counts(bigrams, sizes, max_bigrams, keep)
             *unseen_by, models = map(ModelPair.from_counts, vocabularies, counts[0::2], counts[1::2])
             scored = map_batches(examples, "text", partial(_held_out, unseen_by), "ratio double, n long, label int")
-            ratios, lengths, truth = (values.to_numpy() for values in scored.toArrow().columns)
-        return cls(models, RateScale.fit(ratios, lengths, lengths, truth, _PADDING_WORDS))
+            evidence = keep(scored).selectExpr("ratio AS total", "n AS length", "n AS size", "label")
+            return cls(models, RateScale.fit_table(evidence, _PADDING_WORDS, keep))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``log_ratio_per_word`` and ``score``, from 0 to 1, replacing columns of these names.

@@ -7,8 +7,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from riskframe.llm import queries
-from riskframe.llm.calibration import PlattScale, sigmoid
+from riskframe.llm import examples, queries
+from riskframe.llm.calibration import PlattScale, RateScale, sigmoid
 from riskframe.llm.compression import CompressionClassifier
 from riskframe.llm.examples import labelled_texts
 from riskframe.llm.kneser_ney import BigramModel, gather_counts, shared_backoff
@@ -91,6 +91,27 @@ def test_held_out_labels_and_the_order_of_rows_change_no_score(spark, tmp_path,
     assert_rows(query(spark, str(tmp_path)), scored)
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(examples, "bounded_sample", lambda *args: pytest.fail("A sample was drawn"))
+    rows = spark.range(998).selectExpr("id AS doc_id", "'text ' || id AS text", "1 AS label")
+    classifier = ToxicityClassifier.fit(rows, rows.select("doc_id", "label"))
+    # With a single class, the score is (n + 1) / (n + 2), and so tells how many examples were counted.
+    assert classifier.score(rows).first().score == pytest.approx(999 / 1000, abs=1e-12)
+
+
+@pytest.mark.parametrize("n_texts", [3000, 3001, 70_000])
+def test_calibrating_on_a_table_equals_calibrating_on_its_rows(spark, table, n_texts):
+    random = np.random.default_rng(0)
+    labels, lengths = random.integers(0, 2, n_texts), np.arange(n_texts) % 301
+    totals = (random.normal(labels, 1.0) * lengths).round()
+    rows = zip(totals.tolist(), lengths.tolist(), lengths.tolist(), labels.tolist(), strict=True)
+    with scratch(spark, "test") as keep:
+        found = RateScale.fit_table(table("total double, length long, size long, label int", rows), 30, keep)
+    expected = RateScale.fit(totals, lengths, lengths, labels, 30)
+    assert found.typical_rate == expected.typical_rate
+    assert found(totals, lengths, lengths) == pytest.approx(expected(totals, lengths, lengths), abs=1e-8)
+
+
 def test_a_sample_keeps_its_bound_whatever_the_partitions(table, docs):
     rows, labels = docs([(n, str(n)) for n in range(500)]), table(LABELS, [(n, n % 2) for n in range(1000)])
     sample = labelled_texts(rows, labels, 40).collect()

@@ -91,3 +91,11 @@ def test_the_first_row_takes_the_maximum_unless_its_key_is_null(table):
     once = dedupe.first_with_maximum(table("id int, plate string, p double, tag string", rows), "plate", "id", "p")
     assert_rows(once, [(1, "A", 0.9, "x"), (4, None, 0.1, "x")])
     assert_rows(dedupe.first_with_maximum(once, "plate", "id", "p"), once)
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 20], ids=["full filter", "roomy filter"])
+@pytest.mark.parametrize("key_type", ["int", "bigint"])
+def test_a_selective_join_equals_a_plain_join(table, skewed, monkeypatch, filter_words, key_type):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    chosen = table(f"key {key_type}, n int", [(7, 1), (7, 2), (None, 3), *[(key, 4) for key in range(-50, 900, 7)]])
+    assert_rows(joins.selective_join(skewed, chosen, "key"), skewed.join(chosen, "key"))
