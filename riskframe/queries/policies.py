@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import rowwise
 from riskframe.operators import splits
+from riskframe.operators.joins import selective_join
 from riskframe.plans import claims, customers, schemas, terms
 from riskframe.plans.history_store import HistoryStore
 from riskframe.queries.settings import AS_OF
@@ -42,7 +43,8 @@ def policy_intake_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     outcomes = terms.intake_outcomes(_statements(spark, sf_dir), read_table(spark, sf_dir, "vehicles"))
     outcomes = store(outcomes, new_folder(spark, "intake-outcomes"))
     dropped = outcomes.where("is_dropped").select("row_id", "outcome")
-    store(read_table(spark, sf_dir, "policies").join(dropped, "row_id"), new_folder(spark, "dropped-policies"))
+    dropped = selective_join(read_table(spark, sf_dir, "policies"), dropped, "row_id")
+    store(dropped, new_folder(spark, "dropped-policies"))
     return outcomes.groupBy("periodo", "outcome").agg(
         F.count("*").alias("n_rows"), F.expr("coalesce(sum(prima_emitida), 0) AS prima_total")
     )

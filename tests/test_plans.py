@@ -10,7 +10,7 @@ from riskframe.plans import renewals, terms
 from riskframe.plans.history_store import HistoryStore
 from riskframe.plans.phases import Phase
 from riskframe.queries import policies, policies_sql, series
-from tests.helpers import assert_rows, data_folder, duck, physical_plan, values
+from tests.helpers import assert_rows, data_folder, duck, physical_plan, settings, values
 
 
 def test_a_cancellation_needs_both_dates_unless_told_otherwise(table):
@@ -84,3 +84,13 @@ def test_the_premium_filter_and_the_column_list_reach_the_scan(spark, capsys):
     policies.clean_policy_terms(spark, data_folder("sf0.001")).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThan(prima_emitida,200.0)" in plan and "sumaseg" not in plan
+
+
+def test_policies_that_were_kept_are_not_shuffled_to_write_the_dropped_ones(spark, odd_folder, monkeypatch):
+    store, written = policies.store, []
+    monkeypatch.setattr(policies, "store", lambda df, path: written.append(df) or store(df, path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        policies.policy_intake_funnel(spark, odd_folder)
+        outcomes, dropped = written
+        assert re.search(r"Exchange hashpartitioning\(row_id.*\n.*BroadcastHashJoin.*LeftSemi", physical_plan(dropped))
+    assert_rows(dropped.select("row_id", "outcome"), outcomes.where("is_dropped").select("row_id", "outcome"))
