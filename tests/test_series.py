@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import windows
 from riskframe.operators.series import Series
 from riskframe.operators.skew import slice_series
-from tests.helpers import NAN, assert_rows, physical_plan, tiny_slices, values
+from tests.helpers import NAN, assert_rows, physical_plan, settings, tiny_slices, values
 
 SCHEMA = "id int, key string, month int, x double"
 ORDER = ["month", "id"]
@@ -112,3 +112,10 @@ def test_impossible_windows_are_refused(table):
         windows.rolling(table(SCHEMA, []), "sum", {"y": "x"}, "key", ORDER, window=2)
     with pytest.raises(ValueError, match="Unknown statistic"):
         windows.expanding(table(SCHEMA, []), "median", {"y": "x"}, "key", ORDER)
+
+
+def test_a_whole_table_is_numbered_in_few_enough_slices_to_be_streamed_into_the_shuffle(spark):
+    with tiny_slices(spark), settings(spark, {"spark.sql.shuffle.partitions": 100}):
+        numbered = Series(spark.range(20_000), (), "id").numbered("place")
+        assert 150 < numbered.rdd.getNumPartitions() <= 200
+        assert [tuple(row) for row in numbered.collect()] == [(n, n + 1) for n in range(20_000)]
