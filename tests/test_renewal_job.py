@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
 from riskframe import cli
@@ -279,6 +280,19 @@ def run(inputs, *options):
     )
 
 
+def test_token_counts_are_stored_sparsely_and_read_and_exported_as_columns(spark, odd_folder, tmp_path):
+    every_token = training_table.TableSettings(201811, min_token_rows=1)
+    table = training_table.build(Datasets(spark, odd_folder), str(tmp_path), every_token)
+    counts = [name for name in table.features if "__" in name]
+    stored = spark.read.parquet(str(tmp_path / "training_table" / "rows"))
+    assert counts and not set(counts) & set(stored.columns) and stored.schema["descrip"].dataType == VectorUDT()
+    wide = table.rows.select("n_tokens", *counts).toPandas()
+    assert wide.n_tokens.sum() > 0 and (wide[counts].sum(axis=1) == wide.n_tokens).all()
+    parts = Path(urlparse(table.export_path).path).glob("part-*.csv.gz")
+    exported = pd.concat(pd.read_csv(part, encoding="latin-1") for part in parts)
+    assert list(exported.filter(like="__").sum()) == list(wide[counts].sum())
+
+
 def test_nothing_is_written_if_an_input_is_unusable(spark, inputs):
     pd.read_parquet(inputs / "vehicles.parquet").drop(columns="motor").to_parquet(inputs / "partial.parquet")
     with pytest.raises(MissingColumns, match="motor"):
