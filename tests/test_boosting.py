@@ -181,3 +181,9 @@ def test_ensembles_average_predictions_and_importances(spark, rows):
     assert rows.select(trees.mean_prediction([on_size, constant])).first()[0] == pytest.approx((0.75 + 0.5) / 2)
     ranked = trees.rank_features(spark, [on_size, constant], top=3)
     assert_rows(ranked, [("size", 2, 0.5, 1), ("noise", 1, 0.0, 2), ("kind", 3, 0.0, 3)])
+
+
+def test_large_tables_are_fitted_in_few_partitions_of_bounded_size():
+    wide = FeatureSpace([f"x{i}" for i in range(600)])
+    assert [boosting._n_tasks(n_rows, wide) for n_rows in (0, 200_000, 2_000_000)] == [1, 4, 24]
+    assert 10**9 / boosting._n_tasks(10**9, wide) * 4 * 600 < 256 << 20
