@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import shutil
+import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -161,6 +162,21 @@ def test_the_whole_run_trains_anew_and_agrees_with_the_single_phases(spark, fitt
     assert_rows(stored.select("ended_by"), [("round_limit",)] * 15)
 
 
+def test_fits_take_turns_where_their_rows_cannot_be_cached_together(spark, odd_folder, tmp_path, monkeypatch):
+    table = training_table.build(Datasets(spark, odd_folder), str(tmp_path), models.run_settings(spark).table)
+    fit, threads = boosting.fit, set()
+    monkeypatch.setattr(boosting, "fit", lambda *args, **more: threads.add(threading.get_ident()) or fit(*args, **more))
+    quick = RiskModels(table, ModelSettings(boosting.BoostingSettings(round_limit=1), n_splits=2))
+    quick.train([ANY_CLAIM])
+    assert len(threads) == 2
+    together = quick.ensemble(ANY_CLAIM)
+
+    threads.clear()
+    monkeypatch.setattr(boosting, "cache_bytes", lambda spark: 1)
+    quick.train([ANY_CLAIM])
+    assert len(threads) == 1 and quick.ensemble(ANY_CLAIM) == together
+
+
 def test_csv_written_by_pandas_gives_the_same_terms_and_plates_as_parquet(spark, folder, tmp_path):
     for name in ("policies", "vehicles", "renewals", "persons"):
         pd.read_parquet(f"{folder}/{name}.parquet").to_csv(tmp_path / f"{name}.csv", index=False)
