@@ -216,6 +216,17 @@ def test_the_models_see_the_claim_history_moved_on_by_one_term(spark, folder, mo
     assert (found.prob2 == (found.nro_siniestros > 0)).all() and (found.prob2 != (found.nro_siniestros_1 > 0)).any()
 
 
+def test_terms_are_chosen_before_their_tokens_become_columns(spark, odd_folder, monkeypatch):
+    stored = models.stored_models(spark, odd_folder)
+    constant = BoostedTrees("regression", FeatureSpace(stored.features), 0.0, [1.0])
+    monkeypatch.setattr(RiskModels, "ensemble", lambda self, target: [constant])
+    due = terms_to_renew(stored.table.rows, stored.table.latest_start).orderBy("row_id").limit(3)
+    widened, n_widened = stored.table.widened, []
+    monkeypatch.setattr(stored.table, "widened", lambda rows: n_widened.append(rows.count()) or widened(rows))
+    assert_rows(scoring.Scorer(stored).score(due).select("row_id", "ppr"), due.selectExpr("row_id", "1D"))
+    assert n_widened == [3]
+
+
 def test_the_stream_agrees_with_the_scoring_phase(spark, folder, scored):
     assert_rows(streams.stream_renewal_scoring(spark, folder), scored.drop("churn_prob"))
 
