@@ -125,6 +125,14 @@ def test_signals_in_a_rare_category_and_in_the_last_of_many_tokens_are_found(spa
     assert found.score > 0.999 and found.model.importances()[0] > 0 < found.model.importances()[-1]
 
 
+def test_a_split_on_many_categories_sends_every_code_its_way(spark):
+    chosen = list(range(0, 900, 3))
+    split = {"feature": 0, "among": chosen, "yes": 1.0, "no": 0.0}
+    model = BoostedTrees("regression", FeatureSpace(["id"], {"id": 1000}), 0.0, [split])
+    expected = [(code, float(not 0 <= code < 1000 or code + 1 in chosen)) for code in range(-2, 1002)]
+    assert_rows(spark.range(-2, 1002).select("id", model.prediction()), expected)
+
+
 def test_a_loaded_model_predicts_exactly_the_same(spark, classifier, tmp_path):
     classifier.model.save(spark, str(tmp_path / "model.json"))
     assert BoostedTrees.load(spark, str(tmp_path / "model.json")) == classifier.model
