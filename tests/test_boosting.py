@@ -195,3 +195,11 @@ def test_large_tables_are_fitted_in_few_partitions_of_bounded_size():
     wide = FeatureSpace([f"x{i}" for i in range(600)])
     assert [boosting._n_tasks(n_rows, wide) for n_rows in (0, 200_000, 2_000_000)] == [1, 4, 24]
     assert 10**9 / boosting._n_tasks(10**9, wide) * 4 * 600 < 256 << 20
+
+
+def test_predictions_read_only_the_features_that_are_split_on(table):
+    on_kind = {"feature": 2, "among": [1], "yes": 1.0, "no": 2.0}
+    on_sometimes = {"feature": 3, "at_most": -5.0, "yes": 10.0, "no": 20.0}
+    ensemble = [BoostedTrees("regression", FEATURES, 0.0, [tree]) for tree in (on_kind, on_sometimes)]
+    narrow = table("id int, kind int, sometimes double", [(1, 0, 0.5), (2, 9, None), (3, None, math.inf)])
+    assert_rows(narrow.select("id", trees.mean_prediction(ensemble)), [(1, 10.5), (2, 6.0), (3, 6.0)])
