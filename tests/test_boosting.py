@@ -203,3 +203,11 @@ def test_predictions_read_only_the_features_that_are_split_on(table):
     ensemble = [BoostedTrees("regression", FEATURES, 0.0, [tree]) for tree in (on_kind, on_sometimes)]
     narrow = table("id int, kind int, sometimes double", [(1, 0, 0.5), (2, 9, None), (3, None, math.inf)])
     assert_rows(narrow.select("id", trees.mean_prediction(ensemble)), [(1, 10.5), (2, 6.0), (3, 6.0)])
+
+
+def test_the_curve_reads_only_the_features_that_are_split_on(table):
+    first = {"feature": 1, "at_most": 0.5, "yes": 0.0, "no": 1.0}
+    later = {"feature": 3, "at_most": 0.5, "yes": 0.0, "no": 2.0}
+    fitted = boosting.Fit(BoostedTrees("binary", FEATURES, 0.0, [first]), 0.75, [later], "round_limit", 9, 3)
+    narrow = table("claim int, size double, sometimes double", [(0, 0.0, 0.0), (1, 1.0, 0.0), (1, 0.0, 1.0)])
+    assert fitted.curve(narrow, "claim") == [0.75, 1.0]
