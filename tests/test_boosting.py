@@ -211,3 +211,14 @@ def test_the_curve_reads_only_the_features_that_are_split_on(table):
     fitted = boosting.Fit(BoostedTrees("binary", FEATURES, 0.0, [first]), 0.75, [later], "round_limit", 9, 3)
     narrow = table("claim int, size double, sometimes double", [(0, 0.0, 0.0), (1, 1.0, 0.0), (1, 0.0, 1.0)])
     assert fitted.curve(narrow, "claim") == [0.75, 1.0]
+
+
+def test_sparse_token_counts_give_the_same_vectors_as_their_columns(table):
+    texts = table("id int, size double, note string", [(1, 2.0, "bb aa bb"), (2, None, "zz"), (3, 0.0, None)])
+    layout = {"note": {"aa": "note__aa", "bb": "note__bb"}}
+    space, packed = FeatureSpace(["size", "note__aa", "note__bb"]), {"note": ["note__aa", "note__bb"]}
+    compact = tokens.count_vectors(texts, layout)
+    from_columns = boosting.prepare(tokens.widen_tokens(texts, layout), space, "id", "id")
+    assert boosting.prepare(compact, space, "id", "id", packed).collect() == from_columns.collect()
+    with pytest.raises(ValueError, match="last"):
+        boosting.prepare(compact, space.subset([1, 2, 0]), "id", "id", packed)
