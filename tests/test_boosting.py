@@ -222,3 +222,11 @@ def test_sparse_token_counts_give_the_same_vectors_as_their_columns(table):
     assert boosting.prepare(compact, space, "id", "id", packed).collect() == from_columns.collect()
     with pytest.raises(ValueError, match="last"):
         boosting.prepare(compact, space.subset([1, 2, 0]), "id", "id", packed)
+
+
+def test_rows_keep_their_partition_and_order_when_others_are_not_needed(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 1000)
+    among_all = boosting.prepare(rows, FEATURES, "id", ["id", "claim"]).where("claim = 1")
+    alone = boosting.prepare(rows, FEATURES, "id", ["id", "claim"], needed="claim = 1")
+    placed = [prepared.withColumn("task", F.spark_partition_id()).collect() for prepared in (alone, among_all)]
+    assert placed[0] == placed[1] and {row.task for row in placed[0]} == {0, 1, 2, 3}
