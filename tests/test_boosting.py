@@ -230,3 +230,15 @@ def test_rows_keep_their_partition_and_order_when_others_are_not_needed(rows, mo
     alone = boosting.prepare(rows, FEATURES, "id", ["id", "claim"], needed="claim = 1")
     placed = [prepared.withColumn("task", F.spark_partition_id()).collect() for prepared in (alone, among_all)]
     assert placed[0] == placed[1] and {row.task for row in placed[0]} == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("n_leaves", [256, 257])
+def test_every_leaf_of_a_large_tree_is_reached(spark, n_leaves):
+    def tree(low, high):
+        middle = (low + high) // 2
+        if low == high:
+            return float(low)
+        return {"feature": 1, "at_most": middle, "yes": tree(low, middle), "no": tree(middle + 1, high)}
+
+    model = BoostedTrees("regression", FeatureSpace(["unused", "id"]), 0.5, [tree(0, n_leaves - 1)])
+    assert_rows(spark.range(n_leaves).select("id", model.prediction()), [(i, i + 0.5) for i in range(n_leaves)])
