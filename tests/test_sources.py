@@ -97,6 +97,18 @@ def test_unreadable_cells_are_reported_and_fail_beyond_the_tolerated_share(spark
     assert replace(strict, max_unreadable=0.25).read("a", schema).count() == 5
 
 
+def test_columns_that_hold_only_numbers_are_parsed_once(spark, tmp_path, monkeypatch):
+    # The misspelled numbers are made up for the test.
+    put(tmp_path / "a.csv", "n,x,empty\n1,,\ntwo,inf,ND\nthree,3,\n")
+    parse, parsed = csv.parse_field, []
+    monkeypatch.setattr(csv, "parse_field", lambda name, *more: parsed.append(name) or parse(name, *more))
+    tolerant = Datasets(spark, str(tmp_path), report_folder=str(tmp_path / "seen"), max_unreadable=1.0)
+    tolerant.read("a", {"n": "int", "x": "double", "empty": "double"})
+    assert sorted(parsed) == ["empty", "empty", "n", "n", "x"]
+    report = spark.read.parquet(str(tmp_path / "seen/a/unreadable_cells"))
+    assert_rows(report, [("n", 3, 2, "three"), ("x", 2, 0, None)])
+
+
 def test_equal_bytes_get_equal_verdicts_under_any_name(spark, tmp_path):
     for name in ("a.csv", "a.csv.gz", "_a.csv", "_a.csv.gz"):
         put(tmp_path / name, "\xef\xbb\xbfPLACA,n\r\nA,1\rB\n")
