@@ -14,12 +14,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import functions as F
 
-from riskframe import cli
+from riskframe import cli, workspace
 from riskframe.functions.rowwise import row_mean
 from riskframe.models import boosting
 from riskframe.models.features import FeatureSpace
 from riskframe.models.trees import BoostedTrees
-from riskframe.plans import schemas, scoring, training_table
+from riskframe.plans import renewal_run, schemas, scoring, training_table
 from riskframe.plans.renewals import terms_to_renew
 from riskframe.plans.risk_models import ANY_CLAIM, ModelSettings, RiskModels
 from riskframe.queries import models, models_sql, streams
@@ -206,6 +206,19 @@ def test_a_newer_extract_is_scored_with_the_stored_state_which_stays_as_it_is(sp
     assert len(fitted) == 10 and before == {path: path.stat().st_mtime_ns for path in work.rglob("*")}
 
 
+def test_a_newer_extract_is_scored_without_storing_its_features(spark, odd_folder, tmp_path, monkeypatch):
+    work_folder = models.stored_models(spark, odd_folder).table.work_folder
+    by_debt = {"feature": 0, "at_most": 0.0, "yes": 1.0, "no": 2.0}
+    by_hand = BoostedTrees("regression", FeatureSpace(["saldo_sbs_d1"]), 0.0, [by_debt])
+    monkeypatch.setattr(RiskModels, "ensemble", lambda self, target: [by_hand])
+    store, written = workspace.store, set()
+    monkeypatch.setattr(workspace, "store", lambda df, path: written.update(df.columns) or store(df, path))
+    extract = Datasets(spark, odd_folder)
+    scored = renewal_run.rescore(extract, work_folder, models.run_settings(spark), str(tmp_path), ["saldo_sbs_d1"])
+    assert scored.count() > 0 and "row_id" in written and "saldo_sbs_d1" not in written
+    assert_rows(scored.select("placa", "ppr"), scored.selectExpr("placa", "if(saldo_sbs_d1 > 0, 4D, 1D)"))
+
+
 def test_the_models_see_the_claim_history_moved_on_by_one_term(spark, folder, monkeypatch):
     had_a_claim = {"feature": 0, "at_most": 0.5, "yes": 0.0, "no": 1.0}
     by_hand = BoostedTrees("regression", FeatureSpace(["nro_siniestros_1"]), 0.0, [had_a_claim])
