@@ -21,7 +21,7 @@ from riskframe.models.features import FeatureSpace
 from riskframe.models.trees import BoostedTrees
 from riskframe.plans import renewal_run, schemas, scoring, training_table
 from riskframe.plans.renewals import terms_to_renew
-from riskframe.plans.risk_models import ANY_CLAIM, ModelSettings, RiskModels
+from riskframe.plans.risk_models import ANY_CLAIM, CLAIM_AMOUNT, ModelSettings, RiskModels
 from riskframe.queries import models, models_sql, streams
 from riskframe.sources.csv import UTF_8, Dialect
 from riskframe.sources.datasets import Datasets, MissingColumns, read_table
@@ -177,6 +177,24 @@ def test_fits_take_turns_where_their_rows_cannot_be_cached_together(spark, odd_f
     assert len(threads) == 1 and quick.ensemble(ANY_CLAIM) == together
 
 
+def test_fits_on_few_rows_run_together_where_those_on_all_rows_take_turns(spark, odd_folder, tmp_path, monkeypatch):
+    table = training_table.build(Datasets(spark, odd_folder), str(tmp_path), models.run_settings(spark).table)
+    stored, space = RiskModels(table, ModelSettings(n_splits=2)), FeatureSpace(table.features)
+    n_all, n_amounts = (stored.training_rows(target).count() for target in (ANY_CLAIM, CLAIM_AMOUNT))
+    assert 0 < n_amounts < n_all
+    monkeypatch.setattr(boosting, "cache_bytes", lambda spark: 2 * boosting._cached_bytes(n_amounts, space))
+    both_running, threads = threading.Barrier(2, timeout=30), {ANY_CLAIM: set(), CLAIM_AMOUNT: set()}
+
+    def record(prepared, features, target, split_no):
+        threads[target].add(threading.get_ident())
+        if target == CLAIM_AMOUNT:
+            both_running.wait()
+
+    monkeypatch.setattr(stored, "_fit", record)
+    stored.train([ANY_CLAIM, CLAIM_AMOUNT])
+    assert [len(used) for used in threads.values()] == [1, 2]
+
+
 def test_csv_written_by_pandas_gives_the_same_terms_and_plates_as_parquet(spark, folder, tmp_path):
     for name in ("policies", "vehicles", "renewals", "persons"):
         pd.read_parquet(f"{folder}/{name}.parquet").to_csv(tmp_path / f"{name}.csv", index=False)
