@@ -41,9 +41,12 @@ class PiiDetector:
         does, or has no examples, gets no added spans.
         """
         schema = "kind string, features array<double>, label int"
-        candidates = map_batches(examples.select(text_of().alias("text"), "spans"), "text", _labelled, schema)
         with scratch(examples.sparkSession, "pii") as keep:
-            sample = bounded_sample(keep(candidates), max_examples, "features", "label").toArrow()
+            # Examples often come from a Python step, and two such steps in one task take two workers per core.
+            # Executors keep all their workers and use them in turn, so each would grow to a later job's full size.
+            stored = keep(examples.select(text_of().alias("text"), "spans"))
+            candidates = keep(map_batches(stored, "text", _labelled, schema))
+            sample = bounded_sample(candidates, max_examples, "features", "label").toArrow()
         features = as_matrix(sample["features"], len(describe("?", Span(KINDS[0], 0, 1), 0)))
         kinds, labels = sample["kind"].to_numpy(), sample["label"].to_numpy()
 

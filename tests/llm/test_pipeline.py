@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 
 import corpus_pipeline
+from riskframe import workspace
 from riskframe.workspace import materialize
-from tests.helpers import assert_rows, data_folder
+from tests.helpers import assert_rows, data_folder, physical_plan
 from tests.llm.corpus import prose
 from tests.llm.test_packing import assert_packed
 
@@ -49,3 +52,10 @@ def test_a_stage_takes_awkward_rows_and_leaves_other_columns_alone(spark, awkwar
 def test_an_empty_corpus_gives_no_sequences(spark, table, tmp_path):
     write_inputs(table, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_redacting_needs_only_one_python_worker_per_core(spark, docs, monkeypatch):
+    plans, store = [], workspace.store
+    monkeypatch.setattr(workspace, "store", lambda df, path: plans.append(physical_plan(df)) or store(df, path))
+    materialize(corpus_pipeline.redact_personal_data(spark, docs([(n, prose(n)) for n in range(5)]), ""))
+    assert max(len(re.findall("EvalPython|MapInArrow", plan)) for plan in plans) == 1
