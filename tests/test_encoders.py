@@ -95,3 +95,16 @@ def test_wide_token_columns_hold_the_same_counts_as_the_lists(spark):
     per_token = "row_id, field_name || '__' || unnest(tokens), unnest(token_counts)"
     listed = f"SELECT {per_token} FROM ({encoding_sql.TEXT_TOKEN_COUNTS})"
     assert_rows(found, duck(folder).execute(listed).fetchall())
+
+
+def test_widening_copies_a_row_only_for_its_counts_and_for_its_columns(table):
+    df = materialize(table("id int, a string, b string", [(1, "b-b/(aa) BB", None), (2, None, "cc"), (3, "", "zz")]))
+    wide = tokens.widen_tokens(df, {"a": {"aa": "a__aa", "bb": "a__bb"}, "b": {"cc": "b__cc", "dd": "b__dd"}})
+    assert physical_plan(wide).count("Project [") == 2
+    assert_rows(wide, [(1, 1, 2, None, None), (2, None, None, 1, 0), (3, 0, 0, 0, 0)])
+
+
+def test_texts_with_and_without_repeats_add_up_to_the_rows_and_uses_of_a_token(table):
+    df = table("a string", [("aa bb",), ("bb aa bb bb",), ("cc",), ("",), (None,)])
+    expected = [("a", "aa", 2, 2, 0), ("a", "bb", 2, 4, 1), ("a", "cc", 1, 1, None)]
+    assert_rows(tokens.learn_vocabulary(df, "a", min_rows=2), expected)
