@@ -106,6 +106,41 @@ def test_only_the_rounds_that_may_be_best_are_ranked(rows, classifier, monkeypat
     assert len(ranked) < classifier.best_round
 
 
+@pytest.fixture(scope="module")
+def holdout(rows):
+    held = rows.where(holdout_flag("id", 1))
+    return held.select(F.col("claim").alias("label"), FEATURES.values().alias("values"))
+
+
+def test_a_rising_score_is_bounded_once_and_ranked_once(spark, monkeypatch):
+    space = FeatureSpace(["id"])
+    one_more_right = [{"feature": 0, "at_most": n, "yes": 1.0, "no": 0.0} for n in range(9)]
+    held = spark.range(20).select(F.expr("int(id < 9) AS label"), space.values().alias("values"))
+    passes, bounds, scores = [], Validation._auc_bounds, Validation.scores
+    monkeypatch.setattr(Validation, "_auc_bounds", lambda self, some: passes.append([*some]) or bounds(self, some))
+    monkeypatch.setattr(Validation, "scores", lambda self, some: passes.append([*some]) or scores(self, some))
+    assert Validation(held, BoostedTrees("binary", space, 0.0, one_more_right)).best_round(2) == (9, 1.0)
+    assert passes == [list(range(1, 10)), [9]]
+
+
+def test_bucket_counts_from_many_batches_and_tasks_bound_the_exact_auc(spark, holdout, classifier):
+    validation, rounds = Validation(holdout.repartition(3), classifier.model), range(1, classifier.best_round + 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        bounds = sorted(validation._auc_bounds(rounds).collect())
+    assert [row.round_no for row in bounds] == list(rounds)
+    for row, exact in zip(bounds, validation.scores(rounds), strict=True):
+        assert abs(row.estimate - exact) <= row.error + 1e-12 < 0.005
+
+
+@pytest.mark.parametrize("leaf", [1.0, 1e-6], ids=["narrow bounds", "wide bounds"])
+def test_bounds_stop_where_ranking_every_round_would(holdout, leaf):
+    by_size, by_absence = ({"feature": n, "at_most": limit, "yes": 0.0} for n, limit in [(1, 0.5), (3, -1.0)])
+    grown = [0.0, {**by_size, "no": leaf}, 0.0, 0.0, {**by_absence, "no": -leaf}, 0.0]
+    validation = Validation(holdout, BoostedTrees("binary", FEATURES, 0.0001, grown))
+    exact = validation.scores(range(1, 7))
+    assert [validation.best_round(patience) for patience in (2, 3)] == [(2, exact[1]), (5, exact[4])]
+
+
 def test_signals_in_a_rare_category_and_in_the_last_of_many_tokens_are_found(spark):
     common = "array_join(transform(sequence(0, 29), i -> 'w' || (100 + pmod(xxhash64(id, i), 599))), ' ')"
     raw = spark.range(4000).selectExpr(
