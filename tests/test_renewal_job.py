@@ -21,7 +21,7 @@ from riskframe.models.features import FeatureSpace
 from riskframe.models.trees import BoostedTrees
 from riskframe.plans import renewal_run, schemas, scoring, training_table
 from riskframe.plans.renewals import terms_to_renew
-from riskframe.plans.risk_models import ANY_CLAIM, CLAIM_AMOUNT, ModelSettings, RiskModels
+from riskframe.plans.risk_models import ANY_CLAIM, CLAIM_AMOUNT, TARGETS, ModelSettings, RiskModels
 from riskframe.queries import models, models_sql, streams
 from riskframe.sources.csv import UTF_8, Dialect
 from riskframe.sources.datasets import Datasets, MissingColumns, read_table
@@ -114,6 +114,11 @@ def test_no_feature_is_only_known_after_the_term(spark, folder, scores):
     assert list(in_order.place) == list(range(1, len(ranked) + 1))
 
 
+def test_only_categorical_features_are_described_to_the_learner():
+    space = FeatureSpace([*[f"note__{i}" for i in range(600)], "kind"], {"kind": 4})
+    assert space.attributes() == {"ml_attr": {"attrs": {"nominal": [{"idx": 600, "num_vals": 5}]}, "num_attrs": 601}}
+
+
 def test_an_outcome_cannot_be_chosen_as_a_feature(spark, folder):
     with pytest.raises(ValueError, match="nro_siniestros"):
         RiskModels(models.stored_models(spark, folder).table, ModelSettings(features=("edad", "nro_siniestros")))
@@ -195,6 +200,17 @@ def test_fits_on_few_rows_run_together_where_those_on_all_rows_take_turns(spark,
     assert [len(used) for used in threads.values()] == [1, 2]
 
 
+def test_all_fifteen_fits_start_together_where_memory_just_holds_them(spark, odd_folder, tmp_path, monkeypatch):
+    table = training_table.build(Datasets(spark, odd_folder), str(tmp_path), models.run_settings(spark).table)
+    stored, space = RiskModels(table), FeatureSpace(table.features)
+    needed = 5 * sum(boosting._cached_bytes(stored.training_rows(target).count(), space) for target in TARGETS)
+    monkeypatch.setattr(boosting, "cache_bytes", lambda spark: needed * 11 // 10)
+    all_running, started = threading.Barrier(15, timeout=30), []
+    monkeypatch.setattr(stored, "_fit", lambda *model: started.append(all_running.wait()))
+    stored.train(TARGETS)
+    assert sorted(started) == list(range(15))
+
+
 def test_csv_written_by_pandas_gives_the_same_terms_and_plates_as_parquet(spark, folder, tmp_path):
     for name in ("policies", "vehicles", "renewals", "persons"):
         pd.read_parquet(f"{folder}/{name}.parquet").to_csv(tmp_path / f"{name}.csv", index=False)
